@@ -41,14 +41,14 @@ UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in ACCEN
 def match_renamed(returns: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame:
     """Each name that occurs only in the base year, with its ``matched_name`` or null.
 
-    Every pass accepts the pairs that are the cheapest for both of their names, and the names left
-    over try again, so no new name is used twice and no candidate is cut off.
+    Names that lose their first choice to a closer rival try again in the next pass, so no new name
+    is used twice and no candidate is cut off.
     """
     names = materialize(_one_year_names(returns, comparison))
     old_names = names.where("is_old").select(*COUNTY_KEY)
     accepted = []
     while True:
-        pairs = materialize(_mutual_best(_candidate_pairs(names)))
+        pairs = materialize(_accepted(_candidate_pairs(names)))
         accepted.append(pairs)
         if pairs.isEmpty():
             return old_names.join(reduce(DataFrame.union, accepted), list(COUNTY_KEY), "left")
@@ -138,12 +138,9 @@ def _variants() -> Column:
     )
 
 
-def _mutual_best(pairs: DataFrame) -> DataFrame:
-    """The pairs that both names like best. The cheapest of all is always among them."""
-    best_for_old, best_for_new = (
-        pairs.groupBy("state", name)
-        .agg(F.min_by(other, F.struct("cost", other)).alias(other))
-        .select(*COUNTY_KEY, "matched_name")
-        for name, other in (("county_name", "matched_name"), ("matched_name", "county_name"))
-    )
-    return best_for_old.join(best_for_new, [*COUNTY_KEY, "matched_name"], "left_semi")
+def _accepted(pairs: DataFrame) -> DataFrame:
+    """Each old name asks for its cheapest new name, which takes the cheapest of those that ask."""
+    for chooser, chosen in (("county_name", "matched_name"), ("matched_name", "county_name")):
+        best = F.min(F.struct("cost", chosen)).alias("best")
+        pairs = pairs.groupBy("state", chooser).agg(best).select("state", chooser, "best.*")
+    return pairs.select(*COUNTY_KEY, "matched_name")

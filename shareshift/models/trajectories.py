@@ -1,20 +1,21 @@
 """Types of county by the shape of their share over the years, found with repeatable k-means.
 
-Several seeded starts compete on a sample of bounded size, and the best is refined on all
-counties. The sample is chosen by hash and the sums are whole numbers, so neither the order of
-the rows nor their partitioning can change the grouping.
+Several seeded starts compete on a weighted sample of bounded size, and the best is refined on all
+counties. Samples are chosen by hash and the sums are whole numbers, so neither the order of the
+rows nor their partitioning can change the grouping.
 """
 
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shareshift.operators.history import COUNTY_KEY
 from shareshift.scratch import materialize
 
-SAMPLE_SIZE = 2000
+SAMPLE_SIZE = 1000
 STARTS = 10
 MAX_PASSES = 30
 
@@ -29,36 +30,61 @@ def trajectory_clusters(records: DataFrame, n_years: int, k: int = 5, seed: int
     """Each county's ``mean_share`` and the ``cluster`` of its ``shares`` less that mean."""
     shares = [F.col("shares")[index] for index in range(n_years)]
     offsets = [F.rint((share - F.col("mean_share")) * UNITS).cast("bigint") for share in shares]
+    lot = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *COUNTY_KEY), 11) + 1) / 2.0**53
     counties = materialize(
         records.withColumn("mean_share", sum(shares) / n_years).select(
-            *COUNTY_KEY, "mean_share", F.array(*offsets).alias("path")
+            *COUNTY_KEY, "mean_share", F.array(*offsets).alias("path"), lot.alias("lot")
         )
     )
-    sample = counties.orderBy(F.xxhash64(F.lit(seed), *COUNTY_KEY), "path").select("path").take(SAMPLE_SIZE)
-    if not sample:
+    centres = _starting_centres(counties, k, np.random.default_rng(seed))
+    if centres is None:
         return counties.select(*COUNTY_KEY, "mean_share", F.lit(0).alias("cluster"))
-    centres = _best_start(np.array([row.path for row in sample], dtype=float), k, seed)
     for _ in range(MAX_PASSES):
         centres, settled = _refined(counties, centres)
         if settled:
             break
-    return counties.select(*COUNTY_KEY, "mean_share", _nearest(centres).alias("cluster"))
+    return counties.select(*COUNTY_KEY, "mean_share", _nearest(centres)["cluster"].alias("cluster"))
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    """The number of the centre nearest to ``path``."""
-    distances = [
-        " + ".join(f"pow(path[{axis}] - ({float(value)!r}D), 2)" for axis, value in enumerate(centre))
-        for centre in centres
-    ]
-    candidates = (F.struct(F.expr(text).alias("distance"), F.lit(n).alias("n")) for n, text in enumerate(distances))
-    return F.array_min(F.array(*candidates))["n"]
+    """The ``cluster`` whose centre is nearest to ``path``, and the squared distance as ``cost``."""
+    costs = (
+        " + ".join(f"pow(path[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
+        for centre in centres.tolist()
+    )
+    choices = [F.expr(f"named_struct('cost', {cost}, 'cluster', {n})") for n, cost in enumerate(costs)]
+    return F.least(*choices) if len(choices) > 1 else choices[0]
+
+
+def _starting_centres(counties: DataFrame, k: int, random: np.random.Generator) -> np.ndarray | None:
+    """Fit a uniform sample, add counties in proportion to how badly that fits them, and fit again.
+
+    The second draw is what finds a type too rare to show in a uniform sample.
+    """
+    uniform, chance = _priority_sample(counties, F.lit(1.0))
+    if uniform.empty:
+        return None
+    paths = np.stack(uniform["path"]).astype(float)
+    centres = _best_start(paths, np.ones(len(paths)), k, random)
+
+    badly_fitted, chance_per_cost = _priority_sample(counties, _nearest(centres)["cost"] + 1)
+    sample = pd.concat([uniform, badly_fitted]).drop_duplicates("lot")
+    paths = np.stack(sample["path"]).astype(float)
+    costs = _squared_distances(paths, centres).min(axis=1) + 1
+    return _best_start(paths, 1 / np.minimum(np.maximum(costs * chance_per_cost, chance), 1), k, random)
+
+
+def _priority_sample(counties: DataFrame, importance: Column) -> tuple[pd.DataFrame, float]:
+    """Up to ``SAMPLE_SIZE`` counties, and the chance per unit of importance to be among them."""
+    ranked = counties.select("path", "lot", (F.col("lot") / importance).alias("priority"))
+    drawn = ranked.orderBy("priority", "path").limit(SAMPLE_SIZE + 1).toArrow().to_pandas()
+    return drawn[:SAMPLE_SIZE], drawn["priority"].get(SAMPLE_SIZE, np.inf)
 
 
 def _refined(counties: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, bool]:
     """Move each centre to the mean of its counties; one row per centre comes back from Spark."""
     axes = [F.col("path")[axis] for axis in range(centres.shape[1])]
-    clusters = counties.groupBy(_nearest(centres).alias("cluster")).agg(
+    clusters = counties.groupBy(_nearest(centres)["cluster"].alias("cluster")).agg(
         F.count("*").alias("n"),
         F.array(*(F.sum(axis) for axis in axes)).alias("sums"),
         F.sum(sum(axis * axis for axis in axes).cast("decimal(20, 0)")).alias("squares"),
@@ -72,31 +98,31 @@ def _refined(counties: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, bool
     return moved, gain <= TOLERANCE * max(error, 1.0)
 
 
-def _best_start(sample: np.ndarray, k: int, seed: int) -> np.ndarray:
-    random = np.random.default_rng(seed)
-    starts = [_fit_sample(sample, _spread_out(sample, k, random)) for _ in range(STARTS)]
-    return min(starts, key=lambda centres: _squared_distances(sample, centres).min(axis=1).sum())
+def _best_start(paths: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    starts = [_fit_sample(paths, weights, _spread_out(paths, weights, k, random)) for _ in range(STARTS)]
+    return min(starts, key=lambda centres: weights @ _squared_distances(paths, centres).min(axis=1))
 
 
-def _spread_out(sample: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding; gives fewer than ``k`` centres only if there are no more distinct points."""
-    centres = sample[[random.integers(len(sample))]]
-    while len(centres) < k and (costs := _squared_distances(sample, centres).min(axis=1)).any():
-        centres = np.vstack([centres, sample[random.choice(len(sample), p=costs / costs.sum())]])
-    return centres
+def _spread_out(paths: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """k-means++ seeding; gives fewer than ``k`` centres only if there are no more distinct paths."""
+    chosen, odds = [], weights
+    while len(chosen) < k and odds.any():
+        chosen.append(random.choice(len(paths), p=odds / odds.sum()))
+        odds = weights * _squared_distances(paths, paths[chosen]).min(axis=1)
+    return paths[chosen]
 
 
-def _fit_sample(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
+def _fit_sample(paths: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
     for _ in range(MAX_PASSES):
-        members = np.eye(len(centres))[_squared_distances(sample, centres).argmin(axis=1)]
-        sizes = members.sum(axis=0)[:, None]
-        moved = np.divide(members.T @ sample, sizes, out=centres.copy(), where=sizes > 0)
+        members = np.eye(len(centres))[:, _squared_distances(paths, centres).argmin(axis=1)] * weights
+        sizes = members.sum(axis=1, keepdims=True)
+        moved = np.divide(members @ paths, sizes, out=centres.copy(), where=sizes > 0)
         if np.array_equal(moved, centres):
             break
         centres = moved
     return centres
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    gaps = points[:, None, :] - centres[None, :, :]
+def _squared_distances(paths: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    gaps = paths[:, None, :] - centres[None, :, :]
     return np.einsum("pcd,pcd->pc", gaps, gaps)

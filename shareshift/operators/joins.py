@@ -1,10 +1,10 @@
-"""Joins in which null matches null and one key may hold a large part of all rows."""
+"""Joins for keys that may be null, or may hold a large part of all rows."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shareshift.scratch import materialize
@@ -16,7 +16,10 @@ MAX_SALTS = 1024
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Like ``left.join(right, keys, how)``, except that null keys match each other."""
+    """Like ``left.join(right, keys, how)``, except that null keys match each other.
+
+    Unless one side is broadcast both are shuffled afresh, which lets Spark split a hot key.
+    """
     twins = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
     joined = left.join(right.withColumnsRenamed(twins), matches, how)
@@ -38,19 +41,11 @@ def join_salted(
     part, so the largest state is never one task. Spark broadcasts the lookup instead, and skips
     the shuffle of ``rows``, once it has measured it to be small.
     """
-    salts = salt_count(rows.sparkSession)
+    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    spread = rows.withColumn("_salt", salt(spread_by, salts))
-    return join_on(spread, copies, [*keys, "_salt"], how).drop("_salt")
-
-
-def salt_count(spark: SparkSession) -> int:
-    return min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-
-
-def salt(column: str, salts: int) -> Column:
-    """A part number that depends on the row alone, so a retried task assigns the same one."""
-    return F.pmod(F.xxhash64(column), F.lit(salts)).cast("int")
+    # The salt depends on the row alone, so a retried task assigns the same one.
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
+    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:

@@ -34,8 +34,10 @@ def counter_trend(states: DataFrame, counties: DataFrame, comparison: Comparison
     shift = F.col(comparison.shift)
     national_shift = states.agg(exact_mean(shift)).scalar()
     against = counties.withColumn("national_shift", national_shift).where(shift * F.col("national_shift") < 0)
-    own_state = states.select(*STATE.place, shift.alias("state_shift"))
-    return join_salted(against, own_state, STATE.place, "county_name", "left").select(
+    # As part of a struct, a null postal code matches a null one.
+    place = F.struct(*STATE.place).alias("place")
+    own_state = states.select(place, shift.alias("state_shift"))
+    return join_salted(against.select("*", place), own_state, ["place"], "county_name", "left").select(
         *COUNTY.place, *comparison.shifts, "state_shift", "national_shift"
     )
 

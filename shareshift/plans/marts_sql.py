@@ -124,7 +124,8 @@ FROM (
 RESULTS_ROLLUP = f"""
 WITH history AS ({COUNTY_HISTORY}), placed AS (
   SELECT 'state' AS level, state AS place, h.* FROM history h
-  UNION ALL SELECT 'region', region, h.* FROM history h JOIN region_presets p ON h.state = p.state
+  UNION ALL SELECT 'region', region, h.*
+    FROM history h JOIN (SELECT DISTINCT * FROM region_presets) p ON h.state = p.state
   UNION ALL SELECT 'nation', NULL, h.* FROM history h
 ), sums AS (
   SELECT level, place, year, count(*) AS n_counties,

@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 
 from shareshift.operators.joins import broadcast_if_small
 from shareshift.scratch import materialize
-from shareshift.filesystem import Folder
-from shareshift.sources.tables import BYTES_PER_BATCH, FILES, read_table, stream_table
+from shareshift.sources.tables import BYTES_PER_BATCH, FILES, has_table, read_table, stream_table
 
 CHUNK_LINES = 1000
 WHOLE_FILE_BYTES = 32 * 2**20
@@ -27,14 +26,14 @@ CSV_FILE_NAMES = "*.[cC][sS][vV]{,.gz,.bz2}"
 
 def read_chunks(spark: SparkSession, source: str) -> DataFrame:
     """Chunks from a data folder with a table of delivered files, a folder of CSV files or one file."""
-    if _has_files_table(spark, source):
+    if has_table(spark, source, FILES):
         return file_chunks(read_table(spark, source, FILES))
     return folder_chunks(spark, source)
 
 
 def stream_chunks(spark: SparkSession, source: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """As :func:`read_chunks`, as files arrive. A folder's files are read whole and have no id."""
-    if _has_files_table(spark, source):
+    if has_table(spark, source, FILES):
         return file_chunks(stream_table(spark, source, FILES, bytes_per_batch))
     texts = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch).text(
         str(source), wholetext=True, pathGlobFilter=CSV_FILE_NAMES, recursiveFileLookup=True
@@ -117,10 +116,6 @@ def numbered_lines(chunks: DataFrame, *keep: str) -> DataFrame:
     return lines.select(*keep, line_no.alias("line_no"), "raw_line")
 
 
-def _has_files_table(spark: SparkSession, source: str) -> bool:
-    return Folder(spark, source).has(f"{FILES}.parquet")
-
-
 def _digest(content: Column) -> Column:
     return F.sha2(F.concat(F.sha2("file_name", 256), content), 256).alias("digest")
 

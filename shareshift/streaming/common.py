@@ -13,6 +13,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shareshift.scratch import scratch_scope
+
 
 def writer(stream: DataFrame, table_path: str, interval: str | None) -> DataStreamWriter:
     """A writer that runs every ``interval``, such as "1 minute", or else catches up and stops."""
@@ -28,8 +30,12 @@ def for_each_batch(
     interval: str | None,
 ) -> StreamingQuery:
     """Start a stream that hands each batch of an aggregation to ``apply``."""
-    batches = writer(stream, table_path, interval).outputMode(mode)
-    return batches.foreachBatch(lambda batch, _: apply(batch)).start()
+
+    def run_batch(batch: DataFrame, _: int) -> None:
+        with scratch_scope():
+            apply(batch)
+
+    return writer(stream, table_path, interval).outputMode(mode).foreachBatch(run_batch).start()
 
 
 def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:

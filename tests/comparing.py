@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import io
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,12 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return _sorted_rows(result.select(*(columns or ["*"])).toArrow())
 
 
+def plan_of(result: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str | Path, sql: str) -> None:
     """Same columns, types and rows. Doubles may differ only by the order of their arithmetic."""
     actual, expected = result.toArrow(), sql_table(data_dir, sql)
