@@ -23,6 +23,10 @@ class Party:
     members: str
     adjective: str
 
+    def __post_init__(self) -> None:
+        if not (self.prefix.isascii() and self.prefix.isidentifier()):
+            raise ValueError(f"{self.prefix!r} cannot start a column name")
+
     @property
     def votes(self) -> str:
         return f"{self.prefix}_votes"
@@ -72,6 +76,10 @@ class Comparison:
     def parties(self) -> tuple[Party, Party]:
         return self.focus, self.rival
 
+    @property
+    def prefixes(self) -> tuple[str, str]:
+        return self.focus.prefix, self.rival.prefix
+
     @property
     def shift(self) -> str:
         return self.focus.shift

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 NULL_TOKEN = "NA"
 
 # Possessive quantifiers keep matching linear and off the stack, however long a field is.
-FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
+FIELD = r'(?:"([^"]*+(?:""[^"]*+)*+)"|([^",]*+))'
 RECORD = rf"\A{FIELD}(?:,{FIELD})*+\z"
 
 # The texts that count as a number of each type; the digit limits rule out an overflow.
@@ -24,20 +24,16 @@ NUMBER_PATTERNS = {
 }
 
 
-def raw_fields(line: Column) -> Column:
-    """A line's fields with their quotes still on; null if the quoting is malformed."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(RECORD), quoted)
-
-
-def unquote(field: Column) -> Column:
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
-
-
-def header_names(header: Column) -> Column:
-    """The unquoted names of a header line; null if the line is empty or malformed."""
-    return F.when(header != "", F.transform(raw_fields(header), unquote))
+def split_fields(line: Column) -> Column:
+    """A line's fields without their quotes; null if the line is empty or its quoting malformed."""
+    # No field holds a line feed, so one can stand in for the commas that separate fields.
+    marked = F.regexp_replace(F.concat(F.lit(","), line), f",{FIELD}", "\n$1$2")
+    unquoted = F.replace(F.substr(marked, F.lit(2)), F.lit('""'), F.lit('"'))
+    return (
+        F.when(line == "", None)
+        .when(~line.contains('"'), F.split(line, ","))
+        .when(line.rlike(RECORD), F.split(unquoted, "\n"))
+    )
 
 
 def is_number(text: Column, kind: str) -> Column:

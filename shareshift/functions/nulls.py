@@ -2,12 +2,9 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
 def all_present(*columns: str) -> Column:
-    return reduce(and_, (F.isnotnull(column) for column in columns))
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))

@@ -11,16 +11,19 @@ def percent(part: Column, whole: Column) -> Column:
     return F.try_divide(part * 100.0, whole)
 
 
-def round2(value: Column) -> Column:
-    """Round to two decimals in binary arithmetic, halves away from zero, never to ``-0.0``.
+def round2(expression: str) -> Column:
+    """Round a SQL expression to two decimals in binary arithmetic, halves away from zero.
 
-    ``F.round(x, 2)`` rounds the printed decimal instead, and makes 23 votes of 4,000 a share of
-    0.58 where the published figure is 0.57.
+    ``round(x, 2)`` rounds the printed decimal instead, through a slow ``BigDecimal``, and makes 23
+    votes of 4,000 a share of 0.58 where the published figure is 0.57. Adding zero clears ``-0.0``.
     """
-    scaled = value * 100.0
-    nearest = F.rint(scaled)
-    away = scaled + F.signum(scaled) * 0.5
-    return F.when(F.abs(scaled - nearest) == 0.5, away).otherwise(nearest) / 100.0 + 0.0
+    x = f"(({expression}) * 100D)"
+    return F.expr(f"if(abs({x} - rint({x})) = 0.5D, {x} + signum({x}) / 2, rint({x})) / 100D + 0D")
+
+
+def difference(later: str, earlier: str) -> Column:
+    """The difference of two columns of two-decimal values, cleared of binary noise."""
+    return F.expr(f"rint(({later} - {earlier}) * 100D) / 100D")
 
 
 def hundredths(value: Column) -> Column:

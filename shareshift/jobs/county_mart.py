@@ -14,7 +14,7 @@ from shareshift.config import DEFAULT, Comparison
 from shareshift.operators import reconcile, views
 from shareshift.operators.joins import broadcast_if_small, join_on
 from shareshift.operators.reconcile import COUNTY
-from shareshift.operators.revisions import REMOVED, SAME, compare_versions, revised_returns
+from shareshift.operators.revisions import REMOVED, SAME, compare_versions, latest_revisions, revised_returns
 from shareshift.operators.staging import stage
 from shareshift.operators.trends import compare_counties
 from shareshift.scratch import materialize
@@ -45,10 +45,10 @@ class StoredCountyMart:
 
         Returns the rows that were added, changed or removed, with that ``status``.
         """
-        revisions = revisions.where(F.col("year").isin(*self._comparison.years))
-        staged = self._staged(revised_returns(returns, revisions))
+        winners = materialize(latest_revisions(reconcile.compared_years(revisions, self._comparison)))
+        staged = self._staged(revised_returns(returns, winners))
         totals = _distinct_totals(reconcile.total_rows(staged, self._comparison))
-        stale = _StaleCounties(revisions, self._switched_states(totals))
+        stale = _StaleCounties(winners, self._switched_states(totals))
         return self._update(stale, self._tally(stale.among(staged)), totals)
 
     def absorb(self, changed_tallies: DataFrame, all_tallies: DataFrame) -> None:
@@ -62,7 +62,7 @@ class StoredCountyMart:
         self._update(stale, stale.among(all_tallies), totals)
 
     def _staged(self, returns: DataFrame) -> DataFrame:
-        return stage(returns).where(F.col("year").isin(*self._comparison.years))
+        return reconcile.compared_years(stage(returns), self._comparison)
 
     def _tally(self, staged: DataFrame) -> DataFrame:
         return reconcile.tally(staged, COUNTY, self._comparison)

@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shareshift.models.cells import Cells
@@ -33,13 +33,15 @@ MAX_DEPTH = 15
 SAMPLE_PER_CELL = 64
 
 # Inside a task, points are compared leaf by leaf, a block of them at a time.
-LEAF_SIZE = 24
+RADIUS_LEAF_SIZE = 96
+SEARCH_LEAF_SIZE = 16
 BLOCK = 2048
 
 # Widens a radius beyond anything that rounding could take from it.
 SLACK = 1 + 1e-9
 
 PEER = ("peer_state", "peer_county")
+VISIT_SCHEMA = "cell int, state string, county_name string, shares array<double>, radius double"
 FOUND_SCHEMA = "state string, county_name string, peer_state string, peer_county string, distance double"
 
 # Tasks get this module's functions with the job, so executors need not have the package.
@@ -48,23 +50,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def nearest_counties(records: DataFrame, k: int = 5, counties_per_cell: int = COUNTIES_PER_CELL) -> DataFrame:
     """For each county of ``records``, the ``k`` others with the closest ``shares`` (Euclidean)."""
-    records = materialize(records)
-    # No search can need more than k + 1 copies of a record: itself and k neighbours.
-    copies = materialize(
-        first_rows(records, ["shares"], [F.col(name) for name in COUNTY_KEY], k + 1)
-        .groupBy("shares")
-        .agg(F.collect_list(F.struct(*COUNTY_KEY)).alias("counties"))
-        .withColumn("crowded", F.size("counties") > k)
-    )
-    among_copies = join_on(records, copies.where("crowded"), ["shares"]).select(
-        *COUNTY_KEY, F.inline("counties").alias(*PEER), F.lit(0.0).alias("distance")
-    )
-    points = copies.select(F.inline("counties"), "shares", "crowded").withColumn("lot", F.xxhash64(*COUNTY_KEY))
-    found = _search(points, k + 1, counties_per_cell).unionByName(among_copies)
-
+    records = materialize(records.withColumn("lot", F.xxhash64(*COUNTY_KEY)))
+    crowds = materialize(records.groupBy("shares").count().where(F.col("count") > k).select("shares"))
+    if crowds.isEmpty():
+        found = _search(records.withColumn("crowded", F.lit(False)), k + 1, counties_per_cell)
+    else:
+        points, among_copies = _without_surplus_copies(records, crowds, k + 1)
+        found = _search(points, k + 1, counties_per_cell).unionByName(among_copies)
     is_other = (F.col("state") != F.col("peer_state")) | (F.col("county_name") != F.col("peer_county"))
     order = [F.col(name) for name in ("distance", *PEER)]
-    return first_rows(found.where(is_other), COUNTY_KEY, order, k).select(*COUNTY_KEY, "rank", *PEER, "distance")
+    return first_rows(found.where(is_other), COUNTY_KEY[::-1], order, k).select(*COUNTY_KEY, "rank", *PEER, "distance")
+
+
+def _without_surplus_copies(records: DataFrame, crowds: DataFrame, wanted: int) -> tuple[DataFrame, DataFrame]:
+    """The points to search among, and the neighbours that crowded counties have at distance 0.
+
+    No search can need more than ``wanted`` copies of a record, so those stand for all of them.
+    """
+    crowded = join_on(records, crowds, ["shares"], "left_semi")
+    kept = materialize(first_rows(crowded, ["shares"], [F.col(name) for name in COUNTY_KEY], wanted).drop("rank"))
+    others = join_on(records, crowds, ["shares"], "left_anti")
+    points = others.withColumn("crowded", F.lit(False)).unionByName(kept.withColumn("crowded", F.lit(True)))
+    peers = kept.select(*COUNTY_KEY, "shares").toDF(*PEER, "shares")
+    among_copies = join_on(records, peers, ["shares"]).select(*COUNTY_KEY, *PEER, F.lit(0.0).alias("distance"))
+    return materialize(points), among_copies
 
 
 def _search(points: DataFrame, wanted: int, counties_per_cell: int) -> DataFrame:
@@ -77,7 +86,7 @@ def _search(points: DataFrame, wanted: int, counties_per_cell: int) -> DataFrame
         return pd.Series(cells.locate(np.stack(shares), lot.to_numpy()))
 
     def visits(home: pd.DataFrame) -> pd.DataFrame:
-        leaves = _Leaves(home, wanted)
+        leaves = _Leaves(home, wanted, RADIUS_LEAF_SIZE)
         home = home.assign(radius=leaves.safe_radii())
         rows, reached = cells.within(leaves.points, home["radius"].to_numpy())
         visitors = home.iloc[rows].assign(cell=reached)
@@ -86,17 +95,19 @@ def _search(points: DataFrame, wanted: int, counties_per_cell: int) -> DataFrame
     def meet(visitors: pd.DataFrame, home: pd.DataFrame) -> pd.DataFrame:
         if visitors.empty or home.empty:
             return pd.DataFrame()
-        blocks = _Leaves(home, wanted).nearest(np.stack(visitors["shares"]), visitors["radius"].to_numpy())
+        leaves = _Leaves(home, wanted, SEARCH_LEAF_SIZE)
+        blocks = leaves.nearest(np.stack(visitors["shares"]), visitors["radius"].to_numpy())
         visitor, peer, distance = (np.concatenate(parts) for parts in zip(*blocks))
         columns = {name: visitors[name].to_numpy()[visitor] for name in COUNTY_KEY}
         columns |= {alias: home[name].to_numpy()[peer] for alias, name in zip(PEER, COUNTY_KEY)}
         return pd.DataFrame(columns | {"distance": distance})
 
-    located = materialize(points.withColumn("cell", cell_of("shares", "lot")))
-    visit_schema = "cell int, state string, county_name string, shares array<double>, radius double"
-    # The search is bound by processing and not by bytes, so it fixes its own number of tasks.
-    homes = located.repartition(tasks, "cell").groupBy("cell")
-    visitors = homes.applyInPandas(visits, visit_schema).repartition(tasks, "cell").groupBy("cell")
+    def by_cell(rows: DataFrame) -> GroupedData:
+        # The search is bound by processing and not by bytes, so each cell gets a task of its own.
+        return rows.repartitionById(tasks, "cell").groupBy("cell")
+
+    homes = by_cell(points.withColumn("cell", cell_of("shares", "lot")))
+    visitors = by_cell(homes.applyInPandas(visits, VISIT_SCHEMA))
     return visitors.cogroup(homes).applyInPandas(meet, FOUND_SCHEMA)
 
 
@@ -117,11 +128,11 @@ def _sampled_cells(points: DataFrame, counties_per_cell: int) -> Cells:
 class _Leaves:
     """One task's points, split once more so that each is compared with nearby ones only."""
 
-    def __init__(self, home: pd.DataFrame, wanted: int) -> None:
+    def __init__(self, home: pd.DataFrame, wanted: int, leaf_size: int) -> None:
         self.points, self.wanted = np.stack(home["shares"]), wanted
         n = len(self.points)
         lots = np.arange(n)
-        self.cells = Cells(self.points, lots, int(math.log2(max(n // max(LEAF_SIZE, wanted), 1))))
+        self.cells = Cells(self.points, lots, int(math.log2(max(n // max(leaf_size, wanted), 1))))
         self.leaf = self.cells.locate(self.points, lots)
         order, sizes = np.argsort(self.leaf), np.bincount(self.leaf)
         # A row of members per leaf; a free slot is a point infinitely far away.

@@ -2,6 +2,7 @@
 
 One state may hold a large part of all counties, so no function here gathers a state's counties
 in one task. They aggregate first, cut to the top rows first, or rank across slices.
+Those that join a state's figures back to its counties read them twice, so give them stored rows.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from shareshift.functions.shifts import AXIS_PADDING, by_name, named, share_boun
 from shareshift.operators.joins import join_salted
 from shareshift.operators.ordering import BOTTOM, TOP, both_ends, first_rows, with_position, with_rank
 from shareshift.operators.reconcile import COUNTY
-from shareshift.scratch import materialize
 
 TIE_BREAK = ("county_name", "state_po")
 N_MOVERS = 3
@@ -91,7 +91,7 @@ def share_comparison(
     counties: DataFrame, comparison: Comparison = DEFAULT, pad: int = AXIS_PADDING
 ) -> DataFrame:
     """Scatter points of one election's share against the other's, with the no-change line."""
-    points = materialize(counties.select(*COUNTY.place, *comparison.focus_shares, comparison.shift))
+    points = counties.select(*COUNTY.place, *comparison.focus_shares, comparison.shift)
     bounds = points.groupBy("state").agg(*named(share_bounds(comparison, pad)))
     return join_salted(points, bounds, ["state"], "county_name", "left")
 
@@ -104,7 +104,7 @@ def scatter_sample(
     The draw depends on the names and the seed alone, and so is the same on every run.
     """
     columns = ["state_po", "county_name", *comparison.focus_shares, comparison.shift]
-    points = materialize(counties.select("state", *columns))
+    points = counties.select("state", *columns)
     lot = F.xxhash64(F.lit(seed), *COUNTY.place)
     drawn = first_rows(points, ["state"], [lot, *by_name(TIE_BREAK)], k)
     sizes = points.groupBy("state").agg(F.count("*").alias("n_counties"))
@@ -122,7 +122,6 @@ def national_ranking(counties: DataFrame, comparison: Comparison = DEFAULT) -> D
 
 def narratives(counties: DataFrame, comparison: Comparison = DEFAULT, k: int = N_MOVERS) -> DataFrame:
     """A Markdown ``summary`` per state: its gains, its mean shift and the counties at both ends."""
-    counties = materialize(counties.select(*COUNTY.place, comparison.shift))
     ends = (
         movers(counties, comparison, k)
         .groupBy("state")

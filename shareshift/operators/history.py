@@ -8,18 +8,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shareshift.config import CYCLE_YEARS, DEFAULT, Comparison
 from shareshift.functions.nulls import all_present
-from shareshift.functions.numeric import max_where, percent, sum_where
-from shareshift.operators.reconcile import CHANNELS, TOTAL
+from shareshift.functions.numeric import sum_where
+from shareshift.operators.reconcile import CHANNELS, TOTAL, with_row_kinds
 
 COUNTY_KEY = ("state", "county_name")
 RESULT_KEY = ("year", *COUNTY_KEY)
 
 
+def per_county(*also: str) -> WindowSpec:
+    """A window over one county. The name leads, because Spark sorts fastest by a varied first key."""
+    return Window.partitionBy("county_name", "state", *also)
+
+
 def attributable(staged: DataFrame) -> DataFrame:
     """The staged rows that name their year, county and mode."""
     return staged.where(all_present(*RESULT_KEY, "mode"))
@@ -27,47 +32,74 @@ def attributable(staged: DataFrame) -> DataFrame:
 
 def county_history(staged: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame:
     """Every county's votes and unrounded shares in every election, from a single aggregation."""
-    unified = F.col("mode") == comparison.total_mode
-    has_total = F.bool_or(unified)
-    cast = F.when(has_total, max_where(unified, "totalvotes")).otherwise(F.sum("candidatevotes"))
-    votes = []
-    for party in comparison.parties:
-        own = F.col("party") == party.label
-        counted = F.when(has_total, sum_where(own & unified, "candidatevotes"))
-        votes.append(counted.otherwise(sum_where(own, "candidatevotes")).alias(party.votes))
-    basis = F.when(has_total, TOTAL).otherwise(CHANNELS)
-    shares = {p.share: percent(F.col(p.votes), F.col("total_votes")) for p in comparison.parties}
+
+    def either(name: str, by_totals: str, by_channels: str) -> Column:
+        return F.expr(f"if(bool_or(unified), {by_totals}, {by_channels}) AS {name}")
+
+    votes = [
+        either(
+            party.votes,
+            f"sum(candidatevotes) FILTER (WHERE is_{party.prefix} AND unified)",
+            f"sum(candidatevotes) FILTER (WHERE is_{party.prefix})",
+        )
+        for party in comparison.parties
+    ]
+    cast = either("total_votes", "max(totalvotes) FILTER (WHERE unified)", "sum(candidatevotes)")
     return (
-        attributable(staged)
+        with_row_kinds(attributable(staged), comparison)
         .groupBy(*RESULT_KEY)
-        .agg(basis.alias("basis"), *votes, cast.alias("total_votes"))
-        .where(F.col("total_votes") > 0)
-        .withColumns(shares)
+        .agg(either("basis", f"'{TOTAL}'", f"'{CHANNELS}'"), *votes, cast)
+        .where("total_votes > 0")
+        .selectExpr("*", *(f"try_divide({p.votes} * 100D, total_votes) AS {p.share}" for p in comparison.parties))
     )
 
 
-def counted_votes(staged: DataFrame, by: str, comparison: Comparison = DEFAULT) -> DataFrame:
-    """The ``votes`` that count in each county and year, per party or per candidate (``by``)."""
-    unified = F.col("mode") == comparison.total_mode
-    has_total = F.count("unified").over(Window.partitionBy(*RESULT_KEY)) > 0
-    votes = F.when(has_total, F.col("unified")).otherwise(F.col("summed"))
+def county_votes_by(staged: DataFrame, by: str, comparison: Comparison = DEFAULT) -> DataFrame:
+    """The ``votes`` that count in each county and year, per party or per candidate (``by``).
+
+    ``won`` marks the one with the most votes; in a tie there is none.
+    """
+    unified = sum_where(F.col("mode") == comparison.total_mode, "candidatevotes")
+    # Those with totals sort first, so one pass tells both the county's basis and its leader.
+    so_far = per_county("year").orderBy(F.desc("by_total"), F.desc("votes"))
     return (
         attributable(staged)
         .groupBy(*RESULT_KEY, by)
-        .agg(sum_where(unified, "candidatevotes").alias("unified"), F.sum("candidatevotes").alias("summed"))
-        .select(*RESULT_KEY, by, votes.alias("votes"))
-        .where(F.col("votes").isNotNull())
+        .agg(unified.isNotNull().alias("by_total"), F.coalesce(unified, F.sum("candidatevotes")).alias("votes"))
+        .withColumns({"has_total": F.first("by_total").over(so_far), "won": F.count("*").over(so_far) == 1})
+        .where("by_total = has_total")
+        .select(*RESULT_KEY, by, "votes", "won")
+    )
+
+
+def state_votes_by(staged: DataFrame, by: str, comparison: Comparison = DEFAULT) -> DataFrame:
+    """The sums of :func:`county_votes_by` per state, for a third of its shuffle.
+
+    A total row always counts, so it goes straight to its state's sum and leaves only a mark, an
+    entry without votes, with its county. Channel rows wait with their county for such a mark.
+    """
+
+    def entry(county: str, subject: str, votes: str) -> str:
+        return f"named_struct('county_name', {county}, '{by}', {subject}, 'votes', {votes})"
+
+    total = f"array({entry('NULL', by, 'candidatevotes')}, {entry('county_name', 'NULL', 'NULL')})"
+    channel = f"array({entry('county_name', by, 'candidatevotes')})"
+    return (
+        with_row_kinds(attributable(staged), comparison)
+        .selectExpr("year", "state", f"inline(if(unified, {total}, {channel}))")
+        .groupBy(*RESULT_KEY, by)
+        .agg(F.sum("votes").alias("votes"), F.bool_or(F.isnull("votes")).alias("marked"))
+        .withColumn("has_total", F.bool_or("marked").over(per_county("year")))
+        .where("NOT has_total")
+        .groupBy("year", "state", by)
+        .agg(F.sum("votes").alias("votes"))
     )
 
 
 def county_panel(history: DataFrame, years: Sequence[int], columns: Sequence[str]) -> DataFrame:
     """One row per county, with ``<column>_<year>`` for each year; null where it has no result."""
-    cells = [
-        max_where(F.col("year") == year, column).alias(f"{column}_{year}")
-        for column in columns
-        for year in years
-    ]
-    return history.where(F.col("year").isin(*years)).groupBy(*COUNTY_KEY).agg(*cells)
+    cells = [f"max({column}) FILTER (WHERE year = {year}) AS {column}_{year}" for column in columns for year in years]
+    return history.where(F.col("year").isin(*years)).groupBy(*COUNTY_KEY).agg(*map(F.expr, cells))
 
 
 def complete_panel(history: DataFrame, years: Sequence[int], columns: Sequence[str]) -> DataFrame:

@@ -21,7 +21,7 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     Unless one side is broadcast both are shuffled afresh, which lets Spark split a hot key.
     """
     twins = {key: f"_right_{key}" for key in keys}
-    matches = [F.col(key).eqNullSafe(F.col(twin)) for key, twin in twins.items()]
+    matches = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
     joined = left.join(right.withColumnsRenamed(twins), matches, how)
     if how in ("full", "right"):
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
@@ -48,15 +48,16 @@ def join_salted(
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Compute a lookup that grows with the data, and broadcast it only if it measures small.
+def broadcast_if_small(lookup: DataFrame, stored: bool = False) -> DataFrame:
+    """Measure a lookup that grows with the data, and broadcast it only if it is small.
 
     A broadcast spares the other side its shuffle. Beyond ``spark.shareshift.broadcastBytes`` the
-    join is a sort-merge of two plain shuffles, the shape in which Spark splits hot keys.
+    join is a sort-merge of two plain shuffles, the shape in which Spark splits hot keys. The
+    lookup is computed once, into a scratch table, unless it is ``stored`` already.
     """
     limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    texts = [F.zeroifnull(F.octet_length(name)) for name, kind in lookup.dtypes if kind == "string"]
-    row_bytes = sum(texts, F.lit(BYTES_PER_FIELD * len(lookup.columns)).cast("bigint"))
-    saved = materialize(lookup)
-    size = saved.agg(F.zeroifnull(F.sum(row_bytes))).first()[0]
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in lookup.dtypes if kind == "string"]
+    row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(lookup.columns)}L", *texts])
+    saved = lookup if stored else materialize(lookup)
+    size = saved.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
     return F.broadcast(saved) if size <= limit else saved.hint("merge")

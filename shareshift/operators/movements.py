@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shareshift.config import CYCLE_YEARS, DEFAULT, Comparison
-from shareshift.functions.numeric import exact_mean, percent, round2
-from shareshift.operators.history import COUNTY_KEY, RESULT_KEY, counted_votes, previous_election
+from shareshift.functions.numeric import difference, exact_mean, percent
+from shareshift.operators.history import COUNTY_KEY, county_votes_by, per_county, previous_election, state_votes_by
 from shareshift.operators.joins import join_salted
 from shareshift.operators.reconcile import COUNTY, STATE
 from shareshift.operators.selection import with_preset_list
@@ -17,7 +17,7 @@ def flips(marts: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame:
     """The rows of the stacked marts in which the lead passed from one party to the other."""
     focus, rival = comparison.parties
     margins = {
-        f"margin_{year}": round2(F.col(focus.share_in(year)) - F.col(rival.share_in(year)))
+        f"margin_{year}": difference(focus.share_in(year), rival.share_in(year))
         for year in comparison.years
     }
     before, after = (F.col(name) for name in margins)
@@ -46,7 +46,7 @@ def gain_streaks(history: DataFrame, comparison: Comparison = DEFAULT) -> DataFr
     """Per county, its longest run of gains in successive elections; the latest if several tie."""
     share, year = F.col(comparison.focus.share), F.col("year").cast("bigint")
     # Off-cycle elections form chains of their own and must not break the regular one.
-    chain = Window.partitionBy(*COUNTY_KEY).orderBy(F.pmod(year, F.lit(CYCLE_YEARS)), year)
+    chain = per_county().orderBy(F.pmod(year, F.lit(CYCLE_YEARS)), year)
     is_step = F.lag(year).over(chain) == year - CYCLE_YEARS
     gained = F.when(is_step, share > F.lag(share).over(chain))
     run_start = F.last(F.when(~F.col("gained").eqNullSafe(True), year), ignorenulls=True).over(chain)
@@ -100,9 +100,7 @@ def party_shifts(staged: DataFrame, comparison: Comparison = DEFAULT) -> DataFra
     had_shares = previous_election("share", "state").isNotNull()
     share_before = F.when(had_shares, F.coalesce(previous_election("share", "state", "party"), F.lit(0.0)))
     return (
-        counted_votes(staged, "party", comparison)
-        .groupBy("year", "state", "party")
-        .agg(F.sum("votes").alias("votes"))
+        state_votes_by(staged, "party", comparison)
         .repartition("state")
         .withColumn("share", F.when(cast > 0, percent(F.col("votes"), cast)))
         .withColumn("shift", F.col("share") - share_before)
@@ -111,11 +109,9 @@ def party_shifts(staged: DataFrame, comparison: Comparison = DEFAULT) -> DataFra
 
 def candidate_standings(staged: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame:
     """Votes, rank, distance to the leader and counties won outright, per state and election."""
-    county, election = Window.partitionBy(*RESULT_KEY), Window.partitionBy("year", "state")
+    election = Window.partitionBy("year", "state")
     return (
-        counted_votes(staged, "candidate", comparison)
-        .withColumn("leads", F.col("votes") == F.max("votes").over(county))
-        .withColumn("won", F.col("leads") & (F.count_if("leads").over(county) == 1))
+        county_votes_by(staged, "candidate", comparison)
         .groupBy("year", "state", "candidate")
         .agg(F.sum("votes").alias("votes"), F.count_if("won").alias("counties_won"))
         .select(

@@ -9,13 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shareshift.operators.joins import broadcast_if_small, join_on
 from shareshift.scratch import materialize
 
 TOP, BOTTOM = "top", "bottom"
+MAX_WINDOW_ROWS = 10_000
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -39,39 +40,31 @@ def with_rank(rows: DataFrame, by: Sequence[str], value: str, ties: Sequence[Col
 
 
 def with_neighbours(
-    rows: DataFrame, by: Sequence[str], order: Sequence[Column], carry: Sequence[str]
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[Column],
+    carry: Sequence[str],
+    max_window: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
-    """Add ``position``, and the ``carry`` columns of the group's ``previous`` and ``next`` row."""
-    sliced = _sliced(rows, [*by, *order]).withColumn("_carried", F.struct(*carry))
-    part = ["_slice", *by]
-
-    # Only the first and the last group of a slice can go on in another one, so both broadcasts
-    # hold at most two rows per slice.
-    outer_groups = F.array(F.min_by(F.struct(*by), "_row"), F.max_by(F.struct(*by), "_row"))
-    edges = sliced.groupBy("_slice").agg(outer_groups.alias("groups")).select("_slice", F.inline("groups"))
-    across = Window.partitionBy(*by).orderBy("_slice")
-    seams = (
-        join_on(sliced, F.broadcast(edges), part, "left_semi")
-        .groupBy(*part)
-        .agg(
-            F.count("*").alias("n"),
-            F.min_by("_carried", "_row").alias("head"),
-            F.max_by("_carried", "_row").alias("tail"),
-        )
-        .select(
-            *part,
-            (F.sum("n").over(across) - F.col("n")).alias("_before"),
-            F.lag("tail").over(across).alias("_previous"),
-            F.lead("head").over(across).alias("_next"),
-        )
-    )
-    within = Window.partitionBy(*part).orderBy("_row")
-    return join_on(sliced, F.broadcast(seams), part, "left").select(
-        *rows.columns,
-        (F.row_number().over(within) + F.zeroifnull("_before")).alias("position"),
-        F.coalesce(F.lag("_carried").over(within), "_previous").alias("previous"),
-        F.coalesce(F.lead("_carried").over(within), "_next").alias("next"),
-    )
+    """The distinct rows with their ``position`` and the ``carry`` of the ``previous`` and ``next``.
+
+    Groups of up to ``max_window`` rows take one shuffle and a plain window. Only larger ones,
+    found by counting hashes, are sliced.
+    """
+    hashed = rows.withColumn("_group", F.xxhash64(*by))
+    large = materialize(hashed.groupBy("_group").count().where(F.col("count") > max_window))
+    group, carried = ["_group", *by], F.struct(*carry)
+
+    def windowed(small_groups: DataFrame) -> DataFrame:
+        distinct = small_groups.repartition("_group").distinct()
+        return distinct.withColumns(_neighbours(carried, Window.partitionBy(*group).orderBy(*order)))
+
+    if large.isEmpty():
+        return windowed(hashed).drop("_group")
+    large = broadcast_if_small(large, stored=True)
+    sliced = _sliced(hashed.join(large, "_group", "left_semi").distinct(), [*group, *order])
+    stitched = _stitched(sliced, group, carried)
+    return windowed(hashed.join(large, "_group", "left_anti")).unionByName(stitched).drop("_group")
 
 
 def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
@@ -119,3 +112,33 @@ def _numbered(rows: DataFrame, sliced: DataFrame, by: Sequence[str]) -> DataFram
     )
     joined = join_on(rows, broadcast_if_small(offsets), part)
     return joined.withColumn("position", F.col("_row") + F.col("_offset")).drop("_offset")
+
+
+def _neighbours(carried: Column, window: WindowSpec) -> dict[str, Column]:
+    return {
+        "position": F.row_number().over(window).cast("bigint"),
+        "previous": F.lag(carried).over(window),
+        "next": F.lead(carried).over(window),
+    }
+
+
+def _stitched(sliced: DataFrame, by: Sequence[str], carried: Column) -> DataFrame:
+    """Neighbours within each slice of a group, completed at its seams from the adjacent slices."""
+    part, across = ["_slice", *by], Window.partitionBy(*by).orderBy("_slice")
+    seams = (
+        sliced.groupBy(*part)
+        .agg(F.count("*").alias("n"), F.min_by(carried, "_row").alias("head"), F.max_by(carried, "_row").alias("tail"))
+        .select(
+            *part,
+            (F.sum("n").over(across) - F.col("n")).alias("_before"),
+            F.lag("tail").over(across).alias("_previous"),
+            F.lead("head").over(across).alias("_next"),
+        )
+    )
+    within = _neighbours(carried, Window.partitionBy(*part).orderBy("_row"))
+    return join_on(sliced, broadcast_if_small(seams), part).select(
+        *sliced.drop("_slice", "_row").columns,
+        (within["position"] + F.col("_before")).alias("position"),
+        F.coalesce(within["previous"], "_previous").alias("previous"),
+        F.coalesce(within["next"], "_next").alias("next"),
+    )

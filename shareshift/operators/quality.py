@@ -102,7 +102,7 @@ def coverage_gaps(returns: DataFrame, comparison: Comparison = DEFAULT) -> DataF
 
     totals = materialize(tallies.where("has_total").select("state", "year").distinct())
     mart = compare_counties(tallies, reconcile.fallback_states(totals, comparison), comparison)
-    has_focus = F.coalesce(*(reconcile.party_votes(comparison.focus, b) for b in reconcile.BASES)).isNotNull()
+    has_focus = F.coalesce(*(f"{comparison.focus.prefix}_{basis}" for basis in reconcile.BASES)).isNotNull()
     focus_year = F.when(has_focus, F.col("year"))
     missing = (
         tallies.where(F.col("county_name").isNotNull())

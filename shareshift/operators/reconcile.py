@@ -11,14 +11,13 @@ and can be kept as streaming state. Everything else works on one row per place a
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shareshift.config import CYCLE_YEARS, DEFAULT, Comparison, Party
-from shareshift.functions.numeric import percent, round2, sum_where
+from shareshift.config import CYCLE_YEARS, DEFAULT, Comparison
+from shareshift.functions.numeric import round2
 from shareshift.operators.joins import join_salted
 
 TOTAL, CHANNELS = BASES = ("total", "channels")
@@ -28,66 +27,70 @@ TOTAL, CHANNELS = BASES = ("total", "channels")
 class Grain:
     """The level of a mart.
 
-    ``place`` identifies a mart row. Channel votes are summed per ``area``, across postal codes.
-    ``stated_total`` combines the ``totalvotes`` of one party's total rows: each repeats its
-    county's total, so a state adds them up and a county takes one.
+    ``place`` identifies a mart row. Channel votes are summed per ``area``, across postal codes;
+    its first column is the area's own name.
+    ``stated_total`` is the aggregate that combines the ``totalvotes`` of one party's total rows:
+    each repeats its county's total, so a state adds them up and a county takes one.
     """
 
     place: tuple[str, ...]
     area: tuple[str, ...]
-    stated_total: Callable[[Column], Column]
+    stated_total: str
 
 
-STATE = Grain(("state", "state_po"), ("state",), F.sum)
-COUNTY = Grain(("state", "state_po", "county_name"), ("state", "county_name"), F.max)
+STATE = Grain(("state", "state_po"), ("state",), "sum")
+COUNTY = Grain(("state", "state_po", "county_name"), ("county_name", "state"), "max")
+
+
+def with_row_kinds(staged: DataFrame, comparison: Comparison) -> DataFrame:
+    """Add ``unified``, which is null for a row without a mode, and ``is_<prefix>`` per party."""
+    parties = {f"is_{party.prefix}": F.col("party") == party.label for party in comparison.parties}
+    return staged.withColumns({"unified": F.col("mode") == comparison.total_mode, **parties})
 
 
 def tally(staged: DataFrame, grain: Grain, comparison: Comparison = DEFAULT) -> DataFrame:
-    """Per year and place, the counts behind both readings of each party's share."""
-    unified = F.col("mode") == comparison.total_mode
+    """Per year and place, the counts behind both readings of each party's share.
+
+    ``dem_total`` and ``dem_channels`` are a party's votes by each basis, null without such rows.
+    """
     counts = [
-        (F.count_if(unified) > 0).alias("has_total"),
-        sum_where(~unified, "candidatevotes").alias("all_channels"),
+        "count_if(unified) > 0 AS has_total",
+        "sum(candidatevotes) FILTER (WHERE NOT unified) AS all_channels",
     ]
-    for party in comparison.parties:
-        own = F.col("party") == party.label
-        stated = grain.stated_total(F.when(unified & own, F.col("totalvotes")))
+    for p in comparison.prefixes:
         counts += [
-            sum_where(unified & own, "candidatevotes").alias(f"{party.prefix}_{TOTAL}"),
-            sum_where(~unified & own, "candidatevotes").alias(f"{party.prefix}_{CHANNELS}"),
-            stated.alias(f"{party.prefix}_stated"),
+            f"sum(candidatevotes) FILTER (WHERE is_{p} AND unified) AS {p}_total",
+            f"sum(candidatevotes) FILTER (WHERE is_{p} AND NOT unified) AS {p}_channels",
+            f"{grain.stated_total}(totalvotes) FILTER (WHERE is_{p} AND unified) AS {p}_total_cast",
         ]
-    return staged.groupBy("year", *grain.place).agg(*counts)
-
-
-def party_votes(party: Party, basis: str) -> Column:
-    """A tally's votes for ``party`` by one reading; null if it has no such rows."""
-    return F.col(f"{party.prefix}_{basis}")
+    return with_row_kinds(staged, comparison).groupBy("year", *grain.place).agg(*map(F.expr, counts))
 
 
-def votes_cast(party: Party, basis: str) -> Column:
-    """The denominator of one reading, after :func:`with_channel_totals`; null if it has no share."""
-    cast = F.col(f"{party.prefix}_stated" if basis == TOTAL else "area_channels")
-    return F.when(party_votes(party, basis).isNotNull() & (cast > 0), cast)
+def with_channel_totals(tallies: DataFrame, grain: Grain, comparison: Comparison) -> DataFrame:
+    """Add the denominators of the channel readings: the channel votes of all parties in the area.
 
-
-def with_channel_totals(tallies: DataFrame, grain: Grain) -> DataFrame:
-    """Add the channel votes of all parties in each named area, the denominator for channels.
-
-    The result is partitioned by area, which the later grouping by place reuses.
+    ``dem_channels_cast`` is null where that reading gives no share. The result is partitioned by
+    area, which the later grouping by place reuses.
     """
-    summed = F.sum("all_channels").over(Window.partitionBy("year", *grain.area))
-    named = F.col(grain.area[-1]).isNotNull()
-    return tallies.repartition(*grain.area).withColumn("area_channels", F.when(named, summed))
+    summed = F.expr(f"sum(all_channels) OVER (PARTITION BY {', '.join(grain.area)}, year)")
+    usable = f"area_votes > 0 AND {grain.area[0]} IS NOT NULL"
+    denominators = [
+        f"if({usable} AND {p}_channels IS NOT NULL, area_votes, NULL) AS {p}_channels_cast"
+        for p in comparison.prefixes
+    ]
+    return tallies.repartition(*grain.area).withColumn("area_votes", summed).selectExpr("*", *denominators)
 
 
 def in_pairs(rows: DataFrame, comparison: Comparison, all_cycles: bool = False) -> DataFrame:
     """Label rows with the ``base_year`` of each pair of elections that they take part in."""
-    year = F.col("year")
     if all_cycles:
-        both = F.array(year, F.try_subtract(year, F.lit(CYCLE_YEARS)))
-        return rows.where(year.isNotNull()).withColumn("base_year", F.explode(both))
-    return rows.where(year.isin(*comparison.years)).withColumn("base_year", F.lit(comparison.base_year))
+        both = F.expr(f"explode(array(year, try_subtract(year, {CYCLE_YEARS})))")
+        return rows.where("year IS NOT NULL").withColumn("base_year", both)
+    return compared_years(rows, comparison).withColumn("base_year", F.lit(comparison.base_year))
+
+
+def compared_years(rows: DataFrame, comparison: Comparison) -> DataFrame:
+    return rows.where(F.col("year").isin(*comparison.years))
 
 
 def total_rows(staged: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame:
@@ -95,48 +98,43 @@ def total_rows(staged: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame
     return staged.where(F.col("mode") == comparison.total_mode).select("state", "year")
 
 
-def fallback_states(
-    totals: DataFrame, comparison: Comparison = DEFAULT, all_cycles: bool = False
-) -> DataFrame:
+def fallback_states(totals: DataFrame, comparison: Comparison = DEFAULT, all_cycles: bool = False) -> DataFrame:
     """Per pair of elections, the states whose channels count, with their one year of totals.
 
     ``totals`` has a ``state`` and ``year`` for each report of unified totals, repeated or not.
     A state with totals in neither year is not listed, and so is absent from the marts.
     """
     return (
-        in_pairs(totals.where(F.col("state").isNotNull()), comparison, all_cycles)
+        in_pairs(totals, comparison, all_cycles)
         .groupBy("base_year", "state")
-        .agg(F.min("year").alias("total_year"), F.max("year").alias("last_total_year"))
-        .where(F.col("total_year") == F.col("last_total_year"))
-        .drop("last_total_year")
+        .agg(F.expr("if(min(year) = max(year), min(year), NULL) AS total_year"))
+        .where("state IS NOT NULL AND total_year IS NOT NULL")
     )
 
 
 def mark_fallback_states(paired_tallies: DataFrame) -> DataFrame:
     """Add ``fallback`` to state tallies, which show by themselves where totals were reported."""
-    total_year = F.when(F.col("has_total"), F.col("year"))
-    state = Window.partitionBy("base_year", "state")
-    one_year = F.min(total_year).over(state) == F.max(total_year).over(state)
-    return paired_tallies.withColumn("fallback", one_year)
+    first, last = (f"{end}(if(has_total, year, NULL)) OVER (PARTITION BY state, base_year)" for end in ("min", "max"))
+    return paired_tallies.selectExpr("*", f"{first} = {last} AS fallback")
 
 
 def mark_fallback_counties(counties: DataFrame, fallback: DataFrame) -> DataFrame:
     """Add ``fallback`` to county rows from the result of :func:`fallback_states`."""
-    marks = fallback.select("base_year", "state", F.lit(True).alias("fallback"))
+    marks = fallback.selectExpr("base_year", "state", "true AS fallback")
     return join_salted(counties, marks, ["base_year", "state"], "county_name", "left")
 
 
 def state_vote_shares(staged: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame:
     """The readings that count, one row per year, state, party and basis."""
-    tallies = in_pairs(with_channel_totals(tally(staged, STATE, comparison), STATE), comparison)
-    return _readings(mark_fallback_states(tallies), STATE, comparison)
+    tallies = with_channel_totals(tally(staged, STATE, comparison), STATE, comparison)
+    return _readings(mark_fallback_states(in_pairs(tallies, comparison)), STATE, comparison)
 
 
 def county_vote_shares(staged: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame:
     """The readings that count, one row per year, county, party and basis."""
-    tallies = in_pairs(with_channel_totals(tally(staged, COUNTY, comparison), COUNTY), comparison)
+    tallies = with_channel_totals(tally(staged, COUNTY, comparison), COUNTY, comparison)
     fallback = fallback_states(total_rows(staged, comparison), comparison)
-    return _readings(mark_fallback_counties(tallies, fallback), COUNTY, comparison)
+    return _readings(mark_fallback_counties(in_pairs(tallies, comparison), fallback), COUNTY, comparison)
 
 
 def _readings(marked: DataFrame, grain: Grain, comparison: Comparison) -> DataFrame:
@@ -144,16 +142,15 @@ def _readings(marked: DataFrame, grain: Grain, comparison: Comparison) -> DataFr
         F.struct(
             F.lit(party.label).alias("party"),
             F.lit(basis).alias("basis"),
-            party_votes(party, basis).alias("total_candidate_votes"),
-            votes_cast(party, basis).alias("total_votes"),
+            F.col(f"{party.prefix}_{basis}").alias("total_candidate_votes"),
+            F.col(f"{party.prefix}_{basis}_cast").alias("total_votes"),
         )
         for party in comparison.parties
         for basis in BASES
     ]
-    share = round2(percent(F.col("total_candidate_votes"), F.col("total_votes")))
     return (
         marked.select("year", *grain.place, "fallback", F.inline(F.array(*readings)))
-        .where(F.col("total_votes").isNotNull() & ((F.col("basis") == TOTAL) | F.col("fallback")))
+        .where(f"total_votes IS NOT NULL AND (basis = '{TOTAL}' OR fallback)")
         .drop("fallback")
-        .withColumn("vote_share_pct", share)
+        .withColumn("vote_share_pct", round2("try_divide(total_candidate_votes * 100D, total_votes)"))
     )

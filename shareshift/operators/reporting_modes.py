@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shareshift.config import DEFAULT, Comparison
 from shareshift.functions.numeric import percent, sum_where
 from shareshift.operators.history import RESULT_KEY, attributable
+from shareshift.operators.joins import broadcast_if_small
 
 ELECTION = ("year", "state")
 
@@ -61,10 +62,15 @@ def naive_totals(staged: DataFrame, comparison: Comparison = DEFAULT) -> DataFra
 
 
 def total_channel_gaps(staged: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame:
-    """Parties whose channels don't add up to their unified total, in counties that report both."""
+    """Parties whose channels don't add up to their unified total, in counties that report both.
+
+    Few counties do, and a first pass over hashes finds them, so that the rest is never shuffled.
+    """
     unified = F.col("mode") == comparison.total_mode
+    rows = staged.where(F.col("mode").isNotNull()).withColumn("county_hash", F.xxhash64(*RESULT_KEY))
+    mixed = rows.groupBy("county_hash").agg((F.min(unified) < F.max(unified)).alias("mixed")).where("mixed")
     return (
-        staged.where(F.col("mode").isNotNull())
+        rows.join(broadcast_if_small(mixed.drop("mixed")), "county_hash", "left_semi")
         .groupBy(*RESULT_KEY, "party", "mode")
         .agg(F.sum("candidatevotes").alias("votes"))
         .groupBy(*RESULT_KEY, "party")

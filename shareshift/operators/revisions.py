@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from shareshift.config import DEFAULT, Comparison
 from shareshift.operators.joins import broadcast_if_small, join_on
 from shareshift.operators.ordering import with_neighbours
-from shareshift.operators.reconcile import STATE
+from shareshift.operators.reconcile import STATE, compared_years
 from shareshift.operators.staging import stage
 from shareshift.operators.trends import state_trends
+from shareshift.scratch import materialize
 
 REVISION_KEY = ("year", "state", "county_fips", "county_name", "candidate", "party", "mode")
 REVISED_VALUES = ("state_po", "candidatevotes", "totalvotes")
@@ -36,22 +37,21 @@ def as_unrevised(returns: DataFrame) -> DataFrame:
     return returns.select(*REVISION_KEY, *REVISED_VALUES, F.lit(None).cast("bigint").alias("revision_id"))
 
 
-def revised_returns(returns: DataFrame, revisions: DataFrame) -> DataFrame:
-    """The returns with all rows of each revised result replaced by its winning revision."""
-    revised_keys = broadcast_if_small(revisions.select(*REVISION_KEY).distinct())
+def revised_returns(returns: DataFrame, winners: DataFrame) -> DataFrame:
+    """The returns with all rows of each revised result replaced by its winning revision.
+
+    ``winners`` are the stored rows of :func:`latest_revisions`.
+    """
+    revised_keys = broadcast_if_small(winners.select(*REVISION_KEY), stored=True)
     untouched = join_on(as_unrevised(returns), revised_keys, REVISION_KEY, "left_anti")
-    standing = latest_revisions(revisions).where(~F.col("withdrawn"))
-    return untouched.unionByName(standing.select(*untouched.columns))
+    return untouched.unionByName(winners.where("NOT withdrawn").select(*untouched.columns))
 
 
 def version_history(revisions: DataFrame) -> DataFrame:
     """Every version of every revised result, with the period in which it held."""
     columns = ["revision_id", *REVISION_KEY, "withdrawn", "candidatevotes"]
-    versions = (
-        revisions.select(*columns, "issued_at")
-        .distinct()
-        .withColumn("standing_votes", F.when(~F.col("withdrawn"), F.col("candidatevotes")))
-    )
+    standing_votes = F.when(~F.col("withdrawn"), F.col("candidatevotes"))
+    versions = revisions.select(*columns, "issued_at", standing_votes.alias("standing_votes"))
     order = [F.col(name) for name in PRECEDENCE]
     return with_neighbours(versions, REVISION_KEY, order, ["issued_at", "standing_votes"]).select(
         *columns,
@@ -91,7 +91,7 @@ def compare_versions(old: DataFrame, new: DataFrame, key: Sequence[str]) -> Data
 
 def state_impact(returns: DataFrame, revisions: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame:
     """Each state's shift and turnout change before and after the revisions."""
-    revised = revised_returns(returns, revisions.where(F.col("year").isin(*comparison.years)))
+    revised = revised_returns(returns, materialize(latest_revisions(compared_years(revisions, comparison))))
     figures = {"shift": comparison.shift, "turnout_change": "turnout_change"}
     old, new = (
         state_trends(stage(rows), comparison).select(*STATE.place, *figures.values())

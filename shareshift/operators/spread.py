@@ -11,7 +11,6 @@ from shareshift.config import DEFAULT, Comparison
 from shareshift.functions.numeric import hundredths
 from shareshift.operators.joins import join_salted
 from shareshift.operators.reconcile import COUNTY
-from shareshift.scratch import materialize
 
 PERCENTS = (5, 25, 50, 75, 95)
 
@@ -42,9 +41,10 @@ def shift_outliers(
     """Counties more than ``factor`` median absolute deviations from their state's median shift.
 
     Shifts have two decimals, so both medians come exactly from a histogram of hundredths, whose
-    size depends on the range of the shifts and not on the number of counties.
+    size depends on the range of the shifts and not on the number of counties. ``counties`` is
+    read twice.
     """
-    rows = materialize(counties.select(*COUNTY.place, comparison.shift))
+    rows = counties.select(*COUNTY.place, comparison.shift)
     value = hundredths(F.col(comparison.shift))
     histogram = (
         rows.groupBy("state", value.alias("value"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shareshift.functions.numeric import percent, round2
+from shareshift.functions.numeric import round2
 from shareshift.schema import RETURN_TYPES, require_return_columns
 
 
 def has_usable_counts() -> Column:
-    return (F.col("totalvotes") > 0) & F.col("candidatevotes").isNotNull()
+    return F.expr("totalvotes > 0 AND candidatevotes IS NOT NULL")
 
 
 def stage(returns: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -20,7 +20,7 @@ def stage(returns: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     quality checks report on them.
     """
     require_return_columns(returns)
-    share = round2(percent(F.col("candidatevotes"), F.col("totalvotes")))
+    share = round2("try_divide(candidatevotes * 100D, totalvotes)")
     return returns.where(has_usable_counts()).select(
         *keep, *RETURN_TYPES, share.alias("vote_share_pct")
     )

@@ -10,17 +10,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shareshift.config import CYCLE_YEARS, DEFAULT, Comparison
-from shareshift.functions.numeric import max_where, percent, round2
+from shareshift.functions.numeric import difference, round2
 from shareshift.operators import reconcile
-from shareshift.operators.reconcile import BASES, CHANNELS, COUNTY, STATE, TOTAL, Grain
+from shareshift.operators.reconcile import BASES, COUNTY, STATE, Grain
 from shareshift.scratch import materialize
 
-SIDES = ("base", "target")
+# The two elections of a pair, with the tallies that belong to each.
+SIDES = {"base": "year = base_year", "target": "year != base_year"}
 
 
-def state_trends(
-    staged: DataFrame, comparison: Comparison = DEFAULT, all_cycles: bool = False
-) -> DataFrame:
+def state_trends(staged: DataFrame, comparison: Comparison = DEFAULT, all_cycles: bool = False) -> DataFrame:
     """The state mart, with the change in votes cast. One scan of the returns.
 
     With ``all_cycles`` every election is compared with the next, in place of the two years of
@@ -29,106 +28,81 @@ def state_trends(
     return compare_states(reconcile.tally(staged, STATE, comparison), comparison, all_cycles)
 
 
-def county_trends(
-    staged: DataFrame, comparison: Comparison = DEFAULT, all_cycles: bool = False
-) -> DataFrame:
+def county_trends(staged: DataFrame, comparison: Comparison = DEFAULT, all_cycles: bool = False) -> DataFrame:
     """The county mart. A second, narrow scan finds the states whose channels count."""
-    fallback = reconcile.fallback_states(
-        reconcile.total_rows(staged, comparison), comparison, all_cycles
-    )
+    fallback = reconcile.fallback_states(reconcile.total_rows(staged, comparison), comparison, all_cycles)
     return compare_counties(reconcile.tally(staged, COUNTY, comparison), fallback, comparison, all_cycles)
 
 
 def both_trends(staged: DataFrame, comparison: Comparison = DEFAULT) -> tuple[DataFrame, DataFrame]:
     """The state and the county mart from two scans in all; the first one runs at once."""
-    states = materialize(
-        reconcile.tally(staged, STATE, comparison).where(F.col("year").isin(*comparison.years))
-    )
+    compared = reconcile.compared_years(staged, comparison)
+    states = materialize(reconcile.tally(compared, STATE, comparison))
     fallback = reconcile.fallback_states(states.where("has_total"), comparison)
-    counties = reconcile.tally(staged, COUNTY, comparison)
+    counties = reconcile.tally(compared, COUNTY, comparison)
     return compare_states(states, comparison), compare_counties(counties, fallback, comparison)
 
 
-def compare_states(
-    tallies: DataFrame, comparison: Comparison = DEFAULT, all_cycles: bool = False
-) -> DataFrame:
-    """The state mart from the state tallies of whole states."""
-    paired = reconcile.in_pairs(reconcile.with_channel_totals(tallies, STATE), comparison, all_cycles)
+def compare_states(tallies: DataFrame, comparison: Comparison = DEFAULT, all_cycles: bool = False) -> DataFrame:
+    """The state mart from state tallies. Votes cast are the largest denominator that counts."""
+    paired = reconcile.in_pairs(reconcile.with_channel_totals(tallies, STATE, comparison), comparison, all_cycles)
+    focus, rival = comparison.prefixes
+    cast = {basis: f"greatest({focus}_{basis}_cast, {rival}_{basis}_cast)" for basis in BASES}
     sides = (
         reconcile.mark_fallback_states(paired)
         .groupBy("base_year", *STATE.place, "fallback")
-        .agg(*_shares_by_side(comparison), *_turnout_by_side(comparison))
+        .agg(*_shares_by_side(comparison), *_by_side("cast", cast))
     )
-    turnout_change = _counted("cast_target") - _counted("cast_base")
-    return _mart(sides, STATE, comparison, all_cycles, turnout_change.alias("turnout_change"))
+    turnout_change = F.expr(f"{_counted('cast_target')} - {_counted('cast_base')} AS turnout_change")
+    return _mart(sides, STATE, comparison, all_cycles, turnout_change)
 
 
 def compare_counties(
-    tallies: DataFrame,
-    fallback: DataFrame,
-    comparison: Comparison = DEFAULT,
-    all_cycles: bool = False,
+    tallies: DataFrame, fallback: DataFrame, comparison: Comparison = DEFAULT, all_cycles: bool = False
 ) -> DataFrame:
     """The county mart from the tallies of any set of counties and the fallback states."""
-    paired = reconcile.in_pairs(reconcile.with_channel_totals(tallies, COUNTY), comparison, all_cycles)
+    paired = reconcile.in_pairs(reconcile.with_channel_totals(tallies, COUNTY, comparison), comparison, all_cycles)
     sides = paired.groupBy("base_year", *COUNTY.place).agg(*_shares_by_side(comparison))
     return _mart(reconcile.mark_fallback_counties(sides, fallback), COUNTY, comparison, all_cycles)
 
 
 def stack_grains(states: DataFrame, counties: DataFrame) -> DataFrame:
     """Both marts in one table, told apart by ``grain``; a column that one lacks is null there."""
-    return counties.select(F.lit("county").alias("grain"), "*").unionByName(
-        states.select(F.lit("state").alias("grain"), "*"), allowMissingColumns=True
+    return counties.selectExpr("'county' AS grain", "*").unionByName(
+        states.selectExpr("'state' AS grain", "*"), allowMissingColumns=True
     )
 
 
-def _sides() -> dict[str, Column]:
-    is_base = F.col("year") == F.col("base_year")
-    return dict(zip(SIDES, (is_base, ~is_base)))
+def _by_side(name: str, readings: dict[str, str]) -> list[Column]:
+    """Aggregates that put both readings of both elections side by side: ``<name>_<side>_<basis>``."""
+    return [
+        F.expr(f"max({value}) FILTER (WHERE {rows}) AS {name}_{side}_{basis}")
+        for side, rows in SIDES.items()
+        for basis, value in readings.items()
+    ]
 
 
 def _shares_by_side(comparison: Comparison) -> list[Column]:
-    """Aggregates that put both readings of both elections side by side, still unrounded."""
-    sides, columns = _sides(), []
-    for party in comparison.parties:
-        for basis in BASES:
-            share = percent(reconcile.party_votes(party, basis), reconcile.votes_cast(party, basis))
-            columns += [
-                max_where(rows, share).alias(f"{party.share_in(side)}_{basis}")
-                for side, rows in sides.items()
-            ]
-    return columns
-
-
-def _turnout_by_side(comparison: Comparison) -> list[Column]:
-    """Aggregates for votes cast: the larger of the two parties' denominators."""
-    sides, columns = _sides(), []
-    for basis in BASES:
-        cast = F.greatest(*(reconcile.votes_cast(party, basis) for party in comparison.parties))
-        columns += [max_where(rows, cast).alias(f"cast_{side}_{basis}") for side, rows in sides.items()]
-    return columns
-
-
-def _counted(name: str) -> Column:
+    return [
+        share
+        for p in comparison.prefixes
+        for share in _by_side(p, {basis: f"try_divide({p}_{basis} * 100D, {p}_{basis}_cast)" for basis in BASES})
+    ]
+
+
+def _counted(name: str) -> str:
     """The larger of a figure's two readings, where channels count in fallback states only."""
-    return F.greatest(f"{name}_{TOTAL}", F.when(F.col("fallback"), F.col(f"{name}_{CHANNELS}")))
+    return f"greatest({name}_total, if(fallback, {name}_channels, NULL))"
 
 
-def _mart(
-    sides: DataFrame, grain: Grain, comparison: Comparison, all_cycles: bool, *extra: Column
-) -> DataFrame:
-    shares = [party.share_in(side) for party in comparison.parties for side in SIDES]
-    shifts = [
-        round2(F.col(party.share_in("target")) - F.col(party.share_in("base"))).alias(party.shift)
+def _mart(sides: DataFrame, grain: Grain, comparison: Comparison, all_cycles: bool, *extra: Column) -> DataFrame:
+    base, target = elections = tuple(SIDES) if all_cycles else comparison.years
+    pair = ["base_year", F.expr(f"base_year + {CYCLE_YEARS} AS target_year")] if all_cycles else []
+    shares = {
+        party.share_in(election): round2(_counted(party.share_in(side)))
         for party in comparison.parties
-    ]
-    base, target = (_counted(comparison.focus.share_in(side)) for side in SIDES)
-    target_year = (F.col("base_year") + CYCLE_YEARS).alias("target_year")
-    mart = (
-        sides.where(base.isNotNull() & target.isNotNull())
-        .withColumns({name: round2(_counted(name)) for name in shares})
-        .select("base_year", target_year, *grain.place, *shares, *shifts, *extra)
-    )
-    if all_cycles:
-        return mart
-    return mart.drop("base_year", "target_year").withColumnsRenamed(dict(zip(shares, comparison.shares)))
+        for side, election in zip(SIDES, elections)
+    }
+    shifts = [difference(p.share_in(target), p.share_in(base)).alias(p.shift) for p in comparison.parties]
+    has_focus = " AND ".join(f"{_counted(comparison.focus.share_in(side))} IS NOT NULL" for side in SIDES)
+    return sides.where(has_focus).withColumns(shares).select(*pair, *grain.place, *shares, *shifts, *extra)

@@ -55,17 +55,17 @@ def county_extremes(spark: SparkSession, data_dir: str, comparison: Comparison =
 
 def county_share_comparison(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
     """Each state's county scatter of the earlier against the later share, with its no-change line."""
-    return county_reports.share_comparison(Inputs(spark, data_dir, comparison).counties, comparison)
+    return county_reports.share_comparison(Inputs(spark, data_dir, comparison).county_points, comparison)
 
 
 def county_scatter_sample(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
     """A repeatable uniform sample of each state's counties, small enough to plot."""
-    return county_reports.scatter_sample(Inputs(spark, data_dir, comparison).counties, comparison)
+    return county_reports.scatter_sample(Inputs(spark, data_dir, comparison).county_points, comparison)
 
 
 def state_narratives(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
     """A written summary of every state's county shifts."""
-    return county_reports.narratives(Inputs(spark, data_dir, comparison).counties, comparison)
+    return county_reports.narratives(Inputs(spark, data_dir, comparison).county_points, comparison)
 
 
 def national_county_ranking(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
@@ -80,7 +80,7 @@ def approx_shift_quantiles(spark: SparkSession, data_dir: str, comparison: Compa
 
 def shift_outliers(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
     """Counties whose shift lies far from the rest of their state: surprises or reporting faults."""
-    return spread.shift_outliers(Inputs(spark, data_dir, comparison).counties, comparison)
+    return spread.shift_outliers(Inputs(spark, data_dir, comparison).county_points, comparison)
 
 
 def _deep_dive(spark: SparkSession, data_dir: str, comparison: Comparison) -> CountyDeepDive:

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shareshift.config import DEFAULT, Comparison
 from shareshift.operators import trends
 from shareshift.operators.history import county_history
+from shareshift.operators.reconcile import COUNTY
 from shareshift.operators.selection import reportable, with_regions
 from shareshift.operators.staging import stage
 from shareshift.scratch import materialize
@@ -70,3 +71,8 @@ class Inputs:
     def counties(self) -> DataFrame:
         """The rows of the county mart that reports show."""
         return reportable(trends.county_trends(self.staged, self.comparison))
+
+    @cached_property
+    def county_points(self) -> DataFrame:
+        """The focus party's columns of :attr:`counties`, computed once for reports that reread them."""
+        return materialize(self.counties.select(*COUNTY.place, *self.comparison.focus_shares, self.comparison.shift))

@@ -47,9 +47,8 @@ def file_chunks(files: DataFrame) -> DataFrame:
     """Chunks from a batch or a stream with one row per file: ``file_id, file_name, csv_text``."""
     text = F.col("csv_text")
     body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    split = files.select(
-        "file_id", "file_name", _digest(text), F.split(body, r"\r?\n").alias("all_lines")
-    )
+    lines = F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
+    split = files.select("file_id", "file_name", _digest(text), lines.alias("all_lines"))
     starts = F.sequence(F.lit(1), F.size("all_lines"), F.lit(CHUNK_LINES))
     chunks = F.transform(starts, lambda start: F.slice("all_lines", start, CHUNK_LINES))
     return split.select(

@@ -12,7 +12,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shareshift.functions.csv import NULL_TOKEN, header_names, is_number, raw_fields, unquote
+from shareshift.functions.csv import NULL_TOKEN, is_number, split_fields
 from shareshift.schema import RETURN_TYPES
 from shareshift.scratch import materialize
 from shareshift.sources.deliveries import first_deliveries, numbered_lines
@@ -55,12 +55,11 @@ def find_rejects(chunks: DataFrame, null_token: str = NULL_TOKEN) -> DataFrame:
 
 def infer_column_types(chunks: DataFrame, null_token: str = NULL_TOKEN) -> DataFrame:
     """The type of every column of every file, judged by all of its lines and not by a sample."""
-    headed = chunks.withColumn("names", header_names(F.col("header")))
+    headed = chunks.withColumn("names", split_fields(F.col("header")))
     fields = (
         _with_fields(numbered_lines(headed, "file_id", "names"))
         .where(F.array_size("fields") == F.array_size("names"))
-        .select("file_id", "names", "line_no", F.posexplode("fields").alias("index", "field"))
-        .withColumn("text", unquote(F.col("field")))
+        .select("file_id", "names", "line_no", F.posexplode("fields").alias("index", "text"))
     )
     # The header line stays in, as neither value nor null, so a file without data has its columns.
     text, in_data = F.col("text"), F.col("line_no") > 1
@@ -79,7 +78,7 @@ def infer_column_types(chunks: DataFrame, null_token: str = NULL_TOKEN) -> DataF
 
 
 def _folded_names() -> Column:
-    return header_names(F.translate("header", ascii_uppercase, ascii_lowercase))
+    return split_fields(F.translate("header", ascii_uppercase, ascii_lowercase))
 
 
 def _binds_all_columns(names: Column) -> Column:
@@ -88,30 +87,23 @@ def _binds_all_columns(names: Column) -> Column:
     return F.sort_array(wanted).eqNullSafe(F.lit(sorted(RETURN_TYPES)))
 
 
-def _computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns through a one-row generator, which later filters cannot be folded into."""
-    record = F.struct(*(value.alias(name) for name, value in columns.items()))
-    return rows.select("*", F.inline(F.array(record)))
-
-
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return _computed_once(lines.where(F.col("raw_line") != ""), fields=raw_fields(F.col("raw_line")))
+    """Split the non-empty lines. The one-row generator keeps later filters from splitting again."""
+    fields = F.explode(F.array(split_fields(F.col("raw_line"))))
+    return lines.where(F.col("raw_line") != "").withColumn("fields", fields)
 
 
 def _judged_lines(chunks: DataFrame, null_token: str) -> DataFrame:
     """The non-empty data lines of files with a usable header: nine texts and any reject reason."""
-    positions = F.array(*(F.array_position("names", name).cast("int") - 1 for name in RETURN_TYPES))
+    positions = {f"{name}_at": F.array_position("names", name).cast("int") - 1 for name in RETURN_TYPES}
     bound = (
         chunks.withColumn("names", _folded_names())
         .where(_binds_all_columns(F.col("names")))
-        .withColumns({"width": F.size("names"), "positions": positions})
+        .withColumns({"width": F.size("names"), **positions})
     )
-    lines = numbered_lines(bound, "file_id", "file_name", "width", "positions")
+    lines = numbered_lines(bound, "file_id", "file_name", "width", *positions)
     texts = _with_fields(lines.where(F.col("line_no") > 1)).withColumns(
-        {
-            name: F.nullif(unquote(F.get("fields", F.col("positions")[n])), F.lit(null_token))
-            for n, name in enumerate(RETURN_TYPES)
-        }
+        {name: F.nullif(F.get("fields", f"{name}_at"), F.lit(null_token)) for name in RETURN_TYPES}
     )
     reason = F.when(~F.array_size("fields").eqNullSafe(F.col("width")), "bad_fields")
     for name, kind in RETURN_TYPES.items():

@@ -7,13 +7,12 @@ when a late total row switches a state's channels on or off, no raw row has to b
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shareshift.config import DEFAULT, Comparison
 from shareshift.jobs.county_mart import StoredCountyMart
 from shareshift.operators import views
-from shareshift.operators.reconcile import COUNTY, STATE, Grain, tally
+from shareshift.operators.reconcile import COUNTY, STATE, Grain, compared_years, tally
 from shareshift.operators.staging import stage
 from shareshift.operators.trends import compare_states
 from shareshift.sources.stored import StoredTable
@@ -52,4 +51,4 @@ def maintain_county_mart(
 
 
 def _running_tallies(returns: DataFrame, grain: Grain, comparison: Comparison) -> DataFrame:
-    return tally(stage(returns).where(F.col("year").isin(*comparison.years)), grain, comparison)
+    return tally(compared_years(stage(returns), comparison), grain, comparison)

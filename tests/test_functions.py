@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shareshift.functions import text
-from shareshift.functions.csv import raw_fields, unquote
+from shareshift.functions.csv import split_fields
 from shareshift.functions.numeric import exact_mean, round2
 from shareshift.functions.regression import LineFit
 
@@ -25,6 +25,10 @@ def evaluate(spark, function, values, kind):
     return [row[0] for row in rows.select(function(F.col("value"))).collect()]
 
 
+def rounded(_):
+    return round2("value")
+
+
 def half_away(value: Decimal) -> int:
     return int(value.to_integral_value(ROUND_HALF_UP))
 
@@ -32,11 +36,11 @@ def half_away(value: Decimal) -> int:
 def test_rounding_is_binary_with_halves_away_from_zero(spark):
     values = [votes * 100.0 / 4000 for votes in range(-4000, 4001)] + [0.0049999999999999994, 1e18 / 3]
     expected = [half_away(Decimal(value * 100)) / 100 for value in values]
-    assert evaluate(spark, round2, values, "double") == expected
+    assert evaluate(spark, rounded, values, "double") == expected
 
 
 def test_rounding_never_gives_a_negative_zero(spark):
-    assert [math.copysign(1, value) for value in evaluate(spark, round2, [-0.001, -0.0], "double")] == [1, 1]
+    assert [math.copysign(1, value) for value in evaluate(spark, rounded, [-0.001, -0.0], "double")] == [1, 1]
 
 
 @few_examples
@@ -55,17 +59,17 @@ def test_fields_survive_a_csv_writer(spark, records):
     file = io.StringIO()
     csv.writer(file).writerows(records)
     lines = file.getvalue().splitlines()
-    assert evaluate(spark, lambda line: F.transform(raw_fields(line), unquote), lines, "string") == records
+    assert evaluate(spark, split_fields, lines, "string") == records
 
 
 def test_malformed_quoting_gives_no_fields(spark):
     # Deliberately corrupted lines, made up for the test.
-    assert evaluate(spark, raw_fields, ['a,"b', 'a,b"c', '"a"b,c', '"a" ,c', '"""'], "string") == [None] * 5
+    assert evaluate(spark, split_fields, ['a,"b', 'a,b"c', '"a"b,c', '"a" ,c', '"""'], "string") == [None] * 5
 
 
 def test_huge_fields_and_lines_are_parsed_whole(spark):
     lines = ['"' + 'a""' * 200_000 + '",b', '"x",' * 100_000]
-    assert evaluate(spark, lambda line: F.size(raw_fields(line)), lines, "string") == [2, 100_001]
+    assert evaluate(spark, lambda line: F.size(split_fields(line)), lines, "string") == [2, 100_001]
 
 
 def test_title_case(spark):

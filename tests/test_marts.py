@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import pytest
-from pyspark.sql import functions as F
 
 from shareshift import DEMOCRAT, REPUBLICAN, Comparison
 from shareshift.operators import state_reports, views

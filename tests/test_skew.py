@@ -44,7 +44,8 @@ def test_positions_and_ranks_equal_those_of_a_window(lopsided, by):
     assert rows_of(numbered, "id", "position", "group_size") == rows_of(expected.drop("rank"))
 
 
-def test_neighbours_equal_those_of_a_window(lopsided):
+@pytest.mark.parametrize("max_window", [1, 500, 2 * N], ids=["all sliced", "hot key sliced", "none sliced"])
+def test_neighbours_equal_those_of_a_window(lopsided, max_window):
     rows = lopsided.withColumn("value", F.nullif("value", F.lit(0)))
     order = Window.partitionBy("key").orderBy("id")
     expected = rows.select(
@@ -53,7 +54,7 @@ def test_neighbours_equal_those_of_a_window(lopsided):
         F.lag("value").over(order).alias("before"),
         F.lead("value").over(order).alias("after"),
     )
-    actual = with_neighbours(rows, ["key"], [F.col("id")], ["value"]).select(
+    actual = with_neighbours(rows.union(rows), ["key"], [F.col("id")], ["value"], max_window).select(
         "id", "position", F.col("previous.value").alias("before"), F.col("next.value").alias("after")
     )
     assert rows_of(actual) == rows_of(expected)
