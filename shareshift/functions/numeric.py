@@ -14,7 +14,7 @@ def percent(part: Column, whole: Column) -> Column:
 def round2(expression: str) -> Column:
     """Round a SQL expression to two decimals in binary arithmetic, halves away from zero.
 
-    ``round(x, 2)`` rounds the printed decimal instead, through a slow ``BigDecimal``, and makes 23
+    ``round(x, 2)`` works on the printed decimal instead, through a slow ``BigDecimal``, and makes 23
     votes of 4,000 a share of 0.58 where the published figure is 0.57. Adding zero clears ``-0.0``.
     """
     x = f"(({expression}) * 100D)"

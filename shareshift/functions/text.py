@@ -16,13 +16,7 @@ def or_unknown(name: Column) -> Column:
 def title_case(name: Column) -> Column:
     """Capitalise every run of letters: ``Miami-Dade``, ``O'Brien``, ``Doña Ana``."""
     runs = F.regexp_extract_all(name, F.lit(r"\p{L}+|\P{L}+"), 0)
-    return F.array_join(
-        F.transform(
-            runs,
-            lambda run: F.concat(F.upper(F.left(run, F.lit(1))), F.lower(F.substr(run, F.lit(2)))),
-        ),
-        "",
-    )
+    return F.array_join(F.transform(runs, F.initcap), "")
 
 
 def signed_percent(value: Column) -> Column:

@@ -33,6 +33,6 @@ def build_marts(returns: DataFrame, folder: str, comparison: Comparison = DEFAUL
     spark = returns.sparkSession
     staged = StoredTable(spark, f"{folder}/{views.STAGED}", partition_by=["year"]).replace(stage(returns))
     states, counties = both_trends(views.publish_view(staged, views.STAGED), comparison)
-    marts = publish_tables(spark, folder, {views.STATE_MART: states, views.COUNTY_MART: counties})
+    marts = publish_tables(folder, {views.STATE_MART: states, views.COUNTY_MART: counties})
     states, counties = (views.publish_view(rows, name) for name, rows in marts.items())
     return states, counties

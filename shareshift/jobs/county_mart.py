@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shareshift.config import DEFAULT, Comparison
 from shareshift.operators import reconcile, views
-from shareshift.operators.joins import broadcast_if_small, join_on
+from shareshift.operators.joins import broadcast_if_small, join_on, join_salted
 from shareshift.operators.reconcile import COUNTY
 from shareshift.operators.revisions import REMOVED, SAME, compare_versions, latest_revisions, revised_returns
 from shareshift.operators.staging import stage
@@ -99,8 +99,9 @@ class _StaleCounties:
     def __init__(self, counties: DataFrame, states: DataFrame) -> None:
         named = counties.select(*COUNTY.area).distinct()
         self._counties = broadcast_if_small(named.withColumn("_county", F.lit(True)))
-        self._states = broadcast_if_small(states.select("state", F.lit(True).alias("_state")))
+        self._states = states.select("state", F.lit(True).alias("_state"))
 
     def among(self, rows: DataFrame) -> DataFrame:
-        marked = join_on(join_on(rows, self._states, ["state"], "left"), self._counties, COUNTY.area, "left")
+        marked = join_on(rows, self._counties, COUNTY.area, "left")
+        marked = join_salted(marked, self._states, ["state"], "county_name", "left")
         return marked.where(F.col("_state") | F.col("_county")).drop("_state", "_county")

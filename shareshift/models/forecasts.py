@@ -54,7 +54,7 @@ def estimate_shifts(
     return (
         _with_predicted_move(counties, counties.where("not held_out").count())
         .where("held_out")
-        .select(*COUNTY_KEY, F.col("move").alias("actual_shift"), F.col("predicted").alias("predicted_shift"))
+        .select(*COUNTY_KEY, F.col("move").alias("actual_shift"), _reported("predicted").alias("predicted_shift"))
     )
 
 
@@ -86,7 +86,7 @@ def flip_probabilities(
         learner = LogisticRegression(regParam=LOGISTIC_PENALTY / n_train, family="binomial")
         model = learner.fit(_training_rows(forecast, F.col("flipped").cast("double")))
         scored = forecast.withColumn("probability", 1 / (1 + F.exp(-_linear_score(model))))
-    return scored.where("held_out").select(*COUNTY_KEY, "flipped", "probability")
+    return scored.where("held_out").select(*COUNTY_KEY, "flipped", _reported("probability").alias("probability"))
 
 
 def _years(comparison: Comparison) -> list[int]:
@@ -176,5 +176,10 @@ def _linear_score(model) -> Column:
     return sum(terms, F.lit(model.intercept))
 
 
+def _reported(forecast: str) -> Column:
+    """Six decimals, which hide the noise of summing in no fixed order, so that reruns agree."""
+    return F.round(forecast, 6)
+
+
 def _clipped(value: Column, limit: float) -> Column:
     return F.when(F.abs(value) > limit, F.signum(value) * limit).otherwise(value)

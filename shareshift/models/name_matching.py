@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shareshift.config import DEFAULT, Comparison
 from shareshift.functions.nulls import all_present
 from shareshift.operators.history import COUNTY_KEY
+from shareshift.operators.reconcile import compared_years
 from shareshift.scratch import materialize
 
 # Words that say what kind of place a county is, and that come and go between releases.
@@ -24,7 +25,6 @@ DESIGNATORS = ("county", "co", "parish", "borough", "municipality")
 
 # The cost of each way to reach a variant. A pair pays for both of its sides.
 SAME_FORM, NO_DESIGNATOR, NO_LETTER, FEWER_WORDS = 0.0, 0.25, 1.0, 1.5
-MAX_PAIR_COST = 2.0
 MIN_VARIANT_LENGTH = 3
 
 # Names that differ by more than a designator must have cast votes within this factor.
@@ -44,11 +44,11 @@ def match_renamed(returns: DataFrame, comparison: Comparison = DEFAULT) -> DataF
     Names that lose their first choice to a closer rival try again in the next pass, so no new name
     is used twice and no candidate is cut off.
     """
-    names = materialize(_one_year_names(returns, comparison))
+    names = materialize(one_year_names(returns, comparison))
     old_names = names.where("is_old").select(*COUNTY_KEY)
     accepted = []
     while True:
-        pairs = materialize(_accepted(_candidate_pairs(names)))
+        pairs = materialize(_accepted(candidate_pairs(names)))
         accepted.append(pairs)
         if pairs.isEmpty():
             return old_names.join(reduce(DataFrame.union, accepted), list(COUNTY_KEY), "left")
@@ -56,10 +56,11 @@ def match_renamed(returns: DataFrame, comparison: Comparison = DEFAULT) -> DataF
         names = materialize(names.join(taken, list(COUNTY_KEY), "left_anti"))
 
 
-def _one_year_names(returns: DataFrame, comparison: Comparison) -> DataFrame:
+def one_year_names(returns: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame:
+    """The names that a state has in only one of the two years, with their size and plain words."""
     plain = F.translate(F.lower("county_name"), ACCENTED, UNACCENTED)
     return (
-        returns.where(F.col("year").isin(*comparison.years))
+        compared_years(returns, comparison)
         .where(all_present(*COUNTY_KEY))
         .groupBy(*COUNTY_KEY)
         .agg(F.min("year").alias("first"), F.max("year").alias("last"), F.max("totalvotes").alias("cast"))
@@ -73,11 +74,11 @@ def _one_year_names(returns: DataFrame, comparison: Comparison) -> DataFrame:
     )
 
 
-def _candidate_pairs(names: DataFrame) -> DataFrame:
+def candidate_pairs(names: DataFrame) -> DataFrame:
     """Old and new names that share a variant, with the ``cost`` of each way in which they do.
 
-    Spellings of one form are numbered by size and meet only their own number. With at most one
-    side losing words, the pairs then grow with the names and not with their square.
+    Spellings of one form are numbered by size and meet only their own number, so the pairs grow
+    with the names and not with their square.
     """
     form = F.array_join("words", "")
     twins = Window.partitionBy("state", "is_old", "form").orderBy(F.desc("log_size"), "county_name")
@@ -94,7 +95,7 @@ def _candidate_pairs(names: DataFrame) -> DataFrame:
     max_gap = math.log(MAX_SIZE_RATIO)
     return (
         old.join(new, ["state", "variant", "twin"])
-        .where((spelling < NO_LETTER) | ((spelling <= MAX_PAIR_COST) & (size_gap <= max_gap)))
+        .where((spelling < NO_LETTER) | (size_gap <= max_gap))
         .select(
             "state",
             F.col("old.county_name").alias("county_name"),
@@ -109,12 +110,16 @@ def _variants() -> Column:
 
     Losing one letter on either side covers a letter that was dropped, added, mistyped or swapped
     with the next. Digits are never lost, because Ward 12 is no misspelling of Ward 13.
+
+    A name that lost words must meet only whole names, or all wards would meet under "ward". Those
+    variants are therefore hashed together with the side on which the whole name has to be.
     """
-    core, words = F.col("core"), F.col("core_words")
+    core, words, is_old = F.col("core"), F.col("core_words"), F.col("is_old")
     n_words = F.size(words)
 
-    def variant(text: Column, cost: float, min_length: int = MIN_VARIANT_LENGTH) -> Column:
-        hashed = F.when(F.length(text) >= min_length, F.xxhash64(text))
+    def variant(text: Column, cost: float, *whole_side: Column) -> Column:
+        long_enough = F.length(text) >= (MIN_VARIANT_LENGTH if cost >= NO_LETTER else 1)
+        hashed = F.when(long_enough, F.xxhash64(text, *whole_side))
         return F.struct(hashed.alias("variant"), F.lit(cost).alias("cost"))
 
     def without_letter(at: Column) -> Column:
@@ -124,17 +129,16 @@ def _variants() -> Column:
     def without_words(at: Column) -> Column:
         before, after = F.slice(words, 1, at - 1), F.slice(words, at + 1, n_words)
         rests = (before, after, F.concat(before, after))
-        return F.array(*(variant(F.array_join(rest, ""), FEWER_WORDS) for rest in rests))
+        return F.array(*(variant(F.array_join(rest, ""), FEWER_WORDS, ~is_old) for rest in rests))
 
     def positions(count: Column) -> Column:
         return F.sequence(F.lit(1), F.greatest(count, F.lit(1)))
 
-    return F.array_distinct(
-        F.concat(
-            F.array(variant(F.col("form"), SAME_FORM, 1), variant(core, NO_DESIGNATOR, 1)),
-            F.transform(positions(F.length(core)), without_letter),
-            F.flatten(F.transform(positions(n_words), without_words)),
-        )
+    whole = [variant(F.col("form"), SAME_FORM), variant(core, NO_DESIGNATOR), variant(core, SAME_FORM, is_old)]
+    return F.concat(
+        F.array(*whole),
+        F.array_distinct(F.transform(positions(F.length(core)), without_letter)),
+        F.array_distinct(F.flatten(F.transform(positions(n_words), without_words))),
     )
 
 

@@ -23,7 +23,7 @@ N_MOVERS = 3
 N_EXTREMES = 10
 N_SAMPLED = 100
 
-# The wording of a state's summary; the fields are filled in this order.
+# The wording of a state's summary and of the caption above its charts.
 NARRATIVE = "\n\n".join(
     [
         "**%s Analysis**",
@@ -33,6 +33,7 @@ NARRATIVE = "\n\n".join(
         "The smallest shifts occurred in %s.",
     ]
 )
+CAPTION = "**%d counties in %s**"
 
 
 def summary(counties: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame:
@@ -121,15 +122,16 @@ def national_ranking(counties: DataFrame, comparison: Comparison = DEFAULT) -> D
 
 
 def narratives(counties: DataFrame, comparison: Comparison = DEFAULT, k: int = N_MOVERS) -> DataFrame:
-    """A Markdown ``summary`` per state: its gains, its mean shift and the counties at both ends."""
+    """Markdown per state: a ``summary`` of its gains and of both ends, and a chart ``caption``."""
     ends = (
         movers(counties, comparison, k)
         .groupBy("state")
         .agg(*(_listed(side, comparison).alias(side) for side in (TOP, BOTTOM)))
     )
+    state = text.title_case(F.col("state"))
     prose = F.format_string(
         NARRATIVE,
-        text.title_case(F.col("state")),
+        state,
         F.lit(comparison.focus.members),
         text.k_of_n(F.col("n_gained"), F.col("n_counties")),
         *(F.lit(year) for year in comparison.years),
@@ -137,7 +139,9 @@ def narratives(counties: DataFrame, comparison: Comparison = DEFAULT, k: int = N
         text.prose_list(F.col(TOP)),
         text.prose_list(F.col(BOTTOM)),
     )
-    return summary(counties, comparison).join(ends, "state").select("state", prose.alias("summary"))
+    caption = F.format_string(CAPTION, "n_counties", state)
+    facts = summary(counties, comparison).join(ends, "state")
+    return facts.select("state", prose.alias("summary"), caption.alias("caption"))
 
 
 def _listed(side: str, comparison: Comparison) -> Column:

@@ -38,9 +38,8 @@ class StateOverview:
         return self._selections.select("selection_id", "choice")
 
     def figures(self) -> DataFrame:
-        """One row per selection: key figures, chart bounds and trend line."""
-        figures = state_reports.overview_figures(self._members, CHOICE, self._comparison)
-        return state_reports.for_every(self.choices(), broadcast_if_small(figures), "choice").drop("choice")
+        """Key figures, chart bounds and trend line of every choice that has states."""
+        return state_reports.overview_figures(self._members, CHOICE, self._comparison)
 
     def shift_series(self) -> DataFrame:
         return state_reports.bar_series(self._members, self._comparison.shift, CHOICE)
@@ -72,6 +71,11 @@ def per_selection(choices: DataFrame, panel: DataFrame) -> DataFrame:
     return choices.join(panel, "choice").drop("choice")
 
 
+def figures_per_selection(choices: DataFrame, stored_figures: DataFrame) -> DataFrame:
+    """One row of figures for every reader, also for one whose selection is empty."""
+    return state_reports.for_every(choices, broadcast_if_small(stored_figures, stored=True), "choice").drop("choice")
+
+
 class CountyDeepDive:
     """The county page, for the states that readers drill into. A state name is only ever data."""
 

@@ -22,7 +22,7 @@ def county_deep_dive(
     """
     dive = _deep_dive(spark, data_dir, comparison)
     folder = f"{output_folder(spark, 'deep-dive', output_dir)}/deep_dive"
-    for name, panel in publish_tables(spark, folder, dive.panels()).items():
+    for name, panel in publish_tables(folder, dive.panels()).items():
         publish_view(panel, f"deep_dive_{name}")
     return dive.figures()
 
@@ -65,7 +65,7 @@ def county_scatter_sample(spark: SparkSession, data_dir: str, comparison: Compar
 
 def state_narratives(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
     """A written summary of every state's county shifts."""
-    return county_reports.narratives(Inputs(spark, data_dir, comparison).county_points, comparison)
+    return county_reports.narratives(Inputs(spark, data_dir, comparison).county_points, comparison).drop("caption")
 
 
 def national_county_ranking(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:

@@ -7,8 +7,11 @@ from shareshift.plans.states_sql import MEAN_SHIFT, N_GAINED, bounds_sql
 
 
 def title_case_sql(name: str) -> str:
+    # DuckDB's upper() maps one letter to one, so it needs help with the Latin ligatures.
+    ligatures = " ".join(f"WHEN '{letter}' THEN '{letter.title()}'" for letter in "ßﬀﬁﬂﬃﬄﬅﬆ")
     return rf"""array_to_string(
-      [upper(run[1]) || lower(run[2:]) FOR run IN regexp_extract_all({name}, '\pL+|\PL')], '')"""
+      [CASE run[1] {ligatures} ELSE upper(run[1]) END || lower(run[2:])
+       FOR run IN regexp_extract_all({name}, '\pL+|\PL')], '')"""
 
 
 def prose_list_sql(items: str) -> str:

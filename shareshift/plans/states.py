@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shareshift.config import DEFAULT, Comparison
 from shareshift.operators import state_reports, trends
-from shareshift.operators.dashboard import StateOverview, per_selection
+from shareshift.operators.dashboard import StateOverview, figures_per_selection, per_selection
 from shareshift.operators.selection import region_names, reportable, states_per_selection
 from shareshift.operators.views import publish_view
 from shareshift.plans.inputs import Inputs
@@ -26,12 +26,12 @@ def state_overview(
     ``selection_id``.
     """
     overview = _overview(spark, data_dir, comparison)
-    tables = {"choices": overview.choices(), **overview.panels()}
-    stored = publish_tables(spark, f"{output_folder(spark, 'overview', output_dir)}/overview", tables)
-    choices = stored.pop("choices")
+    tables = {"choices": overview.choices(), "figures": overview.figures(), **overview.panels()}
+    stored = publish_tables(f"{output_folder(spark, 'overview', output_dir)}/overview", tables)
+    choices, figures = stored.pop("choices"), stored.pop("figures")
     for name, panel in stored.items():
         publish_view(per_selection(choices, panel), f"overview_{name}")
-    return overview.figures()
+    return figures_per_selection(choices, figures)
 
 
 def select_states(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:

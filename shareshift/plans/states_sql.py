@@ -23,6 +23,14 @@ def bounds_sql(over: str = "") -> str:
       trunc(max(greatest(dem_2016, dem_2020)) {over})::BIGINT + 2 AS hi"""
 
 
+def bar_series_sql(members: str, group: str, value: str) -> str:
+    return f"""
+    SELECT {group},
+           row_number() OVER (PARTITION BY {group} ORDER BY {value}, state, state_po) AS position,
+           state, state_po, {value}
+    FROM ({members})"""
+
+
 def display_table_sql(members: str, group: str) -> str:
     percents = ("dem_shift", "rep_shift", "dem_2016", "dem_2020", "rep_2016", "rep_2020")
     return f"""
@@ -62,14 +70,8 @@ FROM (
   LEFT JOIN ({REGION_MEMBERS}) USING (region) GROUP BY region
 )"""
 
-SHIFT_RANKING, TURNOUT_RANKING = (
-    f"""
-    SELECT region,
-           row_number() OVER (PARTITION BY region ORDER BY {value}, state, state_po) AS position,
-           state, state_po, {value}
-    FROM ({REGION_MEMBERS})"""
-    for value in ("dem_shift", "turnout_change")
-)
+SHIFT_RANKING = bar_series_sql(REGION_MEMBERS, "region", "dem_shift")
+TURNOUT_RANKING = bar_series_sql(REGION_MEMBERS, "region", "turnout_change")
 
 SHARE_COMPARISON = f"""
 SELECT region, state, state_po, dem_2016, dem_2020, dem_shift,

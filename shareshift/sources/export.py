@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shareshift.sources.stored import StoredTable
+from shareshift.sources.stored import StoredTable, replace_together
 
 STATE_DATASET, COUNTY_DATASET = "state_trends", "county_trends"
 
@@ -28,8 +28,9 @@ class MartExport:
 
     def write(self, states: DataFrame, counties: DataFrame) -> None:
         """Replace the export whole, so a state that left the marts leaves the export too."""
-        self._counties.replace(counties.withColumn("state_key", state_key(F.col("state"))))
-        self._states.replace(states)
+        # Rebalancing gives each state few files, yet has a large one written by many tasks.
+        by_state = counties.withColumn("state_key", state_key(F.col("state"))).hint("rebalance", "state_key")
+        replace_together({self._states: states, self._counties: by_state})
 
     def states(self) -> DataFrame:
         return self._states.read()

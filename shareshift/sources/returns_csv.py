@@ -55,7 +55,7 @@ def find_rejects(chunks: DataFrame, null_token: str = NULL_TOKEN) -> DataFrame:
 
 def infer_column_types(chunks: DataFrame, null_token: str = NULL_TOKEN) -> DataFrame:
     """The type of every column of every file, judged by all of its lines and not by a sample."""
-    headed = chunks.withColumn("names", split_fields(F.col("header")))
+    headed = chunks.repartition("file_id", "chunk_no").withColumn("names", split_fields(F.col("header")))
     fields = (
         _with_fields(numbered_lines(headed, "file_id", "names"))
         .where(F.array_size("fields") == F.array_size("names"))

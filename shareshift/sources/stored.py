@@ -61,9 +61,6 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` in place of whatever the table held, and return them as stored."""
-        if self.partition_by:
-            # Few files per partition, and a large partition is still written by many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         return self._write(rows, self._next_number(), FULL, self.partition_by)
 
     def merge(self, changes: DataFrame, deleted: Column | None = None) -> DataFrame:
@@ -123,12 +120,17 @@ class StoredTable:
         return self._spark.read.schema(schema).parquet(*folders).select(*schema.names)
 
 
-def publish_tables(spark: SparkSession, folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Replace several independent tables in ``folder`` side by side, and return them as stored."""
+def replace_together(replacements: Mapping[StoredTable, DataFrame]) -> list[DataFrame]:
+    """Replace independent tables side by side, so that small writes don't leave the cluster idle."""
+    with ThreadPoolExecutor(len(replacements)) as pool:
+        writes = [
+            pool.submit(inheritable_thread_target(rows.sparkSession)(table.replace), rows)
+            for table, rows in replacements.items()
+        ]
+    return [write.result() for write in writes]
 
-    def publish(name: str) -> DataFrame:
-        return StoredTable(spark, f"{folder}/{name}").replace(tables[name])
 
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = {name: pool.submit(inheritable_thread_target(spark)(publish), name) for name in tables}
-    return {name: write.result() for name, write in writes.items()}
+def publish_tables(folder: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+    """Replace the named tables in ``folder``, and return them as stored."""
+    replacements = {StoredTable(rows.sparkSession, f"{folder}/{name}"): rows for name, rows in tables.items()}
+    return dict(zip(tables, replace_together(replacements)))

@@ -7,6 +7,7 @@ import pytest
 
 from shareshift import build_session
 from tests.making import add_tables, untidy_tables
+from tests.running import AS_IF_LARGE, SideBySide
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -45,15 +46,14 @@ def set_conf(spark):
 
 @pytest.fixture
 def as_if_large(set_conf):
-    """Plan as for large data: nothing is small enough to broadcast or to merge into one task."""
-    set_conf(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.shareshift.broadcastBytes": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "4",
-        }
-    )
+    set_conf(AS_IF_LARGE)
+
+
+@pytest.fixture(scope="session")
+def side_by_side(spark):
+    runner = SideBySide(spark)
+    yield runner
+    runner.close()
 
 
 @pytest.fixture(scope="session")

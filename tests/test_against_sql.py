@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from shareshift.plans import (
@@ -23,6 +25,7 @@ from shareshift.plans import (
     streams_sql,
 )
 from tests.comparing import assert_matches_sql
+from tests.running import AS_IF_LARGE
 
 STATEMENTS = {
     ingest.load_returns_csv: ingest_sql.LOADED_RETURNS,
@@ -101,11 +104,15 @@ STATEMENTS = {
 each_job = pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
 
 
+def check(data_dir, session, job):
+    assert_matches_sql(job(session, data_dir), data_dir, STATEMENTS[job])
+
+
 @each_job
-def test_on_the_sample_tables(spark, small_data, job):
-    assert_matches_sql(job(spark, small_data), small_data, STATEMENTS[job])
+def test_on_the_sample_tables(request, side_by_side, small_data, job):
+    side_by_side.run(request, partial(check, small_data))
 
 
 @each_job
-def test_on_untidy_rows_with_the_plans_of_large_data(spark, untidy_data, as_if_large, job):
-    assert_matches_sql(job(spark, untidy_data), untidy_data, STATEMENTS[job])
+def test_on_untidy_rows_with_the_plans_of_large_data(request, side_by_side, untidy_data, job):
+    side_by_side.run(request, partial(check, untidy_data), AS_IF_LARGE)

@@ -73,7 +73,7 @@ def test_huge_fields_and_lines_are_parsed_whole(spark):
 
 
 def test_title_case(spark):
-    names = ["MIAMI-DADE", "O'BRIEN", "DOÑA ANA", "st. mary's", "3RD  WARD ", "", "ÉTANG"]
+    names = ["MIAMI-DADE", "O'BRIEN", "DOÑA ANA", "st. mary's", "3RD  WARD ", "", "ÉTANG", "ﬁELD", "𝒜STRAL"]
     assert evaluate(spark, text.title_case, [*names, None], "string") == [*map(str.title, names), None]
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shareshift.models.name_matching import match_renamed
+from shareshift.models.name_matching import candidate_pairs, match_renamed, one_year_names
 from shareshift.plans import checks
 from tests.comparing import rows_of, sql_rows
 from tests.making import frame, result
@@ -46,11 +46,13 @@ def test_rivals_are_settled_by_spelling_and_then_by_size(spark):
     assert matches(spark, old, new) == expected
 
 
-def test_many_names_with_a_common_word(spark):
+def test_names_with_a_common_word_do_not_all_meet(spark):
     year = (2016 + F.col("id") % 2 * 4).cast("int")
     name = F.format_string("WARD %d%s", F.floor(F.col("id") / 2), F.when(year == 2020, " DISTRICT").otherwise(""))
     returns = spark.range(20_000).select(year, F.lit("A"), name, F.lit(9))
-    found = rows_of(match_renamed(returns.toDF("year", "state", "county_name", "totalvotes")))
+    returns = returns.toDF("year", "state", "county_name", "totalvotes")
+    assert candidate_pairs(one_year_names(returns)).count() == 10_000
+    found = rows_of(match_renamed(returns))
     assert len(found) == 10_000 and all(new == f"{old} DISTRICT" for _, old, new in found)
 
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -20,24 +22,46 @@ STREAMS = {
     streams.stream_revision_activity: ("return_revisions", streams_sql.DAILY_ACTIVITY),
 }
 
+FEW_STATE_STORES = {"spark.sql.shuffle.partitions": "2"}
+
 
 @pytest.fixture(autouse=True)
 def few_state_stores(set_conf):
-    set_conf({"spark.sql.shuffle.partitions": "2"})
+    set_conf(FEW_STATE_STORES)
+
+
+@pytest.fixture(scope="module")
+def writes_until_stop():
+    """Per output folder, the number of table writes after which its job is interrupted."""
+    remaining, write = {}, StoredTable._write
+
+    def write_and_count(table, *arguments):
+        stored, folder = write(table, *arguments), str(Path(table.path).parent)
+        remaining[folder] = remaining.get(folder, 0) - 1
+        if remaining[folder] == 0:
+            raise InterruptedError
+        return stored
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(StoredTable, "_write", write_and_count)
+        yield remaining
 
 
 @pytest.mark.parametrize("stream", STREAMS, ids=lambda stream: stream.__name__)
-def test_the_result_is_current_after_every_restart(spark, tmp_path, stream):
-    table, sql = STREAMS[stream]
-    rows = untidy_tables(seed=1)[table]
-    for part in (rows[: len(rows) // 10], rows[len(rows) // 10 : -3], rows[-3:]):
-        data = add_tables(tmp_path / "data", **{table: part})
-        assert_matches_sql(stream(spark, data, str(tmp_path / "out")), data, sql)
-    assert_matches_sql(stream(spark, data, str(tmp_path / "out")), data, sql)
+def test_the_result_is_current_after_every_restart(request, side_by_side, tmp_path, stream):
+    def check(session, stream):
+        (table, sql), folder = STREAMS[stream], tmp_path / stream.__name__
+        rows = untidy_tables(seed=1)[table]
+        for part in (rows[: len(rows) // 10], rows[len(rows) // 10 : -3], rows[-3:]):
+            data = add_tables(folder / "data", **{table: part})
+            assert_matches_sql(stream(session, data, str(folder / "out")), data, sql)
+        assert_matches_sql(stream(session, data, str(folder / "out")), data, sql)
+
+    side_by_side.run(request, check, FEW_STATE_STORES)
 
 
 @pytest.mark.parametrize(
-    "stream, writes_before_stop",
+    "stream, writes",
     [
         (streams.stream_state_trends, 1),
         (streams.stream_county_trends, 1),
@@ -47,24 +71,19 @@ def test_the_result_is_current_after_every_restart(spark, tmp_path, stream):
     ],
 )
 def test_a_batch_that_stopped_after_writing_is_replayed_harmlessly(
-    spark, tmp_path, monkeypatch, stream, writes_before_stop
+    request, side_by_side, tmp_path, writes_until_stop, stream, writes
 ):
-    table, sql = STREAMS[stream]
-    rows, out = untidy_tables(seed=1)[table], str(tmp_path / "out")
-    stream(spark, add_tables(tmp_path / "data", **{table: rows[:100]}), out)
-    data = add_tables(tmp_path / "data", **{table: rows[100:]})
-    write, written = StoredTable._write, []
-
-    def write_and_stop(*arguments):
-        written.append(write(*arguments))
-        if len(written) == writes_before_stop:
-            raise InterruptedError
-        return written[-1]
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(StoredTable, "_write", write_and_stop)
-        stream(spark, data, out)
-    assert_matches_sql(stream(spark, data, out), data, sql)
+    def check(session, stream, writes):
+        (table, sql), folder = STREAMS[stream], tmp_path / f"{stream.__name__}-{writes}"
+        rows, out = untidy_tables(seed=1)[table], str(folder / "out")
+        stream(session, add_tables(folder / "data", **{table: rows[:100]}), out)
+        data = add_tables(folder / "data", **{table: rows[100:]})
+        writes_until_stop[out] = writes
+        with pytest.raises(StreamingQueryException):
+            stream(session, data, out)
+        assert_matches_sql(stream(session, data, out), data, sql)
+
+    side_by_side.run(request, check, FEW_STATE_STORES)
 
 
 def test_a_total_row_switches_the_channels_of_other_counties(spark, tmp_path):
