@@ -66,7 +66,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--output-dir", help="where a job that stores tables keeps them")
     sql = commands.add_parser("sql", help="query election_data, stg_election and the two marts")
     for command in (run, sql):
-        command.add_argument("source", help="a data folder, a folder of CSV files or one CSV file")
+        command.add_argument("source", help="a data folder, a CSV file, a folder of them, or table:<name>")
         command.add_argument("--years", nargs=2, type=int, default=DEFAULT.years, metavar=("BASE", "TARGET"))
         command.add_argument(
             "--focus",

@@ -8,6 +8,7 @@ from shareshift.config import DEFAULT, Comparison
 from shareshift.operators import views
 from shareshift.operators.staging import stage
 from shareshift.operators.trends import both_trends
+from shareshift.sources.returns import loaded_returns_table
 from shareshift.sources.returns_csv import find_rejects, load_returns
 from shareshift.sources.stored import StoredTable, publish_tables
 
@@ -15,9 +16,8 @@ QUARANTINE = "csv_quarantine"
 
 
 def land_returns(chunks: DataFrame, folder: str) -> DataFrame:
-    """Store the loaded lines as the raw returns table, partitioned by year."""
-    table = StoredTable(chunks.sparkSession, f"{folder}/{views.RAW}", partition_by=["year"])
-    return table.replace(load_returns(chunks))
+    """Store the loaded lines as the raw returns table; other jobs can then run on ``folder``."""
+    return loaded_returns_table(chunks.sparkSession, folder).replace(load_returns(chunks))
 
 
 def quarantine_rejects(chunks: DataFrame, folder: str) -> DataFrame:

@@ -41,7 +41,7 @@ class StoredCountyMart:
         self._replace(self._tally(staged), reconcile.total_rows(staged, self._comparison))
 
     def refresh(self, returns: DataFrame, revisions: DataFrame) -> DataFrame:
-        """Bring the mart in line with ``returns`` after all ``revisions`` so far.
+        """Apply all ``revisions`` so far to the ``returns`` from which the mart was built.
 
         Returns the rows that were added, changed or removed, with that ``status``.
         """

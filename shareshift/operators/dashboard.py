@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shareshift.config import DEFAULT, Comparison
 from shareshift.operators import county_reports, state_reports
 from shareshift.operators.county_reports import N_EXTREMES
-from shareshift.operators.joins import broadcast_if_small, join_salted
+from shareshift.operators.joins import broadcast_if_small, join_on, join_salted
 from shareshift.operators.selection import states_per_selection, with_choice
 from shareshift.scratch import materialize
 
@@ -68,7 +68,7 @@ class StateOverview:
 
 def per_selection(choices: DataFrame, panel: DataFrame) -> DataFrame:
     """A panel of the state page under the ``selection_id`` of every reader who asked for it."""
-    return choices.join(panel, "choice").drop("choice")
+    return join_on(choices, panel, CHOICE).drop("choice")
 
 
 def figures_per_selection(choices: DataFrame, stored_figures: DataFrame) -> DataFrame:

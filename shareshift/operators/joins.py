@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shareshift.scratch import materialize
 
 BROADCAST_SETTING = "spark.shareshift.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
+DEFAULT_BROADCAST_BYTES = 128 * 2**20
 BYTES_PER_FIELD = 16
 MAX_SALTS = 1024
 

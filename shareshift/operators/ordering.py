@@ -62,16 +62,16 @@ def with_neighbours(
     if large.isEmpty():
         return windowed(hashed).drop("_group")
     large = broadcast_if_small(large, stored=True)
-    sliced = _sliced(hashed.join(large, "_group", "left_semi").distinct(), [*group, *order])
+    sliced = _sliced(join_on(hashed, large, ["_group"], "left_semi").distinct(), [*group, *order])
     stitched = _stitched(sliced, group, carried)
-    return windowed(hashed.join(large, "_group", "left_anti")).unionByName(stitched).drop("_group")
+    return windowed(join_on(hashed, large, ["_group"], "left_anti")).unionByName(stitched).drop("_group")
 
 
 def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """Each group's first ``k`` rows, numbered by ``rank``.
 
     Spark cuts every task's rows down to ``k`` per group before this shuffle, so the size of a
-    group doesn't matter.
+    group doesn't matter as long as ``k`` is within ``spark.sql.optimizer.windowGroupLimitThreshold``.
     """
     rank = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     return rows.withColumn("rank", rank).where(F.col("rank") <= k)

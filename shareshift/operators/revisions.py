@@ -18,8 +18,10 @@ from shareshift.operators.staging import stage
 from shareshift.operators.trends import state_trends
 from shareshift.scratch import materialize
 
-REVISION_KEY = ("year", "state", "county_fips", "county_name", "candidate", "party", "mode")
+# What identifies a result. The most varied column leads, which makes sorting by the key cheap.
+REVISION_KEY = ("county_name", "year", "county_fips", "state", "candidate", "party", "mode")
 REVISED_VALUES = ("state_po", "candidatevotes", "totalvotes")
+RESULT_COLUMNS = ("year", "state", "county_fips", "county_name", "candidate", "party", "mode", *REVISED_VALUES)
 PRECEDENCE = ("issued_at", "revision_id")
 
 ADDED, REMOVED, CHANGED, SAME = "added", "removed", "changed", "same"
@@ -34,7 +36,7 @@ def latest_revisions(revisions: DataFrame) -> DataFrame:
 
 def as_unrevised(returns: DataFrame) -> DataFrame:
     """The raw returns in the layout of the revised ones, with a null ``revision_id``."""
-    return returns.select(*REVISION_KEY, *REVISED_VALUES, F.lit(None).cast("bigint").alias("revision_id"))
+    return returns.select(*RESULT_COLUMNS, F.lit(None).cast("bigint").alias("revision_id"))
 
 
 def revised_returns(returns: DataFrame, winners: DataFrame) -> DataFrame:
@@ -49,7 +51,7 @@ def revised_returns(returns: DataFrame, winners: DataFrame) -> DataFrame:
 
 def version_history(revisions: DataFrame) -> DataFrame:
     """Every version of every revised result, with the period in which it held."""
-    columns = ["revision_id", *REVISION_KEY, "withdrawn", "candidatevotes"]
+    columns = ["revision_id", *sorted(REVISION_KEY, key=RESULT_COLUMNS.index), "withdrawn", "candidatevotes"]
     standing_votes = F.when(~F.col("withdrawn"), F.col("candidatevotes"))
     versions = revisions.select(*columns, "issued_at", standing_votes.alias("standing_votes"))
     order = [F.col(name) for name in PRECEDENCE]

@@ -15,9 +15,9 @@ COUNTY_MART = "mart_county_trends"
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:
-    """Give ``rows`` a name in this session, in place of any earlier view, and read it back."""
+    """Give ``rows`` a name in this session, in place of any earlier view, and pass them on."""
     rows.createOrReplaceTempView(name)
-    return rows.sparkSession.table(name)
+    return rows
 
 
 def publish_views(returns: DataFrame, comparison: Comparison = DEFAULT) -> None:

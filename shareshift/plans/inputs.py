@@ -15,14 +15,13 @@ from shareshift.operators.selection import reportable, with_regions
 from shareshift.operators.staging import stage
 from shareshift.scratch import materialize
 from shareshift.sources import tables
-from shareshift.sources.deliveries import folder_chunks
 from shareshift.sources.presets import us_region_presets
-from shareshift.sources.returns_csv import load_returns
+from shareshift.sources.returns import is_catalog_table, read_returns
 
 
 @dataclass(frozen=True)
 class Inputs:
-    """A data folder. A table is opened when a job first asks for it."""
+    """A data folder, or another source of the returns alone. A table is opened when a job first asks for it."""
 
     spark: SparkSession
     data_dir: str
@@ -30,10 +29,7 @@ class Inputs:
 
     @cached_property
     def returns(self) -> DataFrame:
-        """The raw table; without one, ``data_dir`` is taken for a CSV file or a folder of them."""
-        if not tables.has_table(self.spark, self.data_dir, tables.RETURNS):
-            return materialize(load_returns(folder_chunks(self.spark, self.data_dir)))
-        return tables.read_table(self.spark, self.data_dir, tables.RETURNS)
+        return read_returns(self.spark, self.data_dir)
 
     @cached_property
     def revisions(self) -> DataFrame:
@@ -46,7 +42,7 @@ class Inputs:
     @cached_property
     def presets(self) -> DataFrame:
         """The folder's region presets, or else those of the United States."""
-        if not tables.has_table(self.spark, self.data_dir, tables.PRESETS):
+        if is_catalog_table(self.data_dir) or not tables.has_table(self.spark, self.data_dir, tables.PRESETS):
             return us_region_presets(self.spark)
         return tables.read_table(self.spark, self.data_dir, tables.PRESETS)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shareshift.config import DEFAULT, Comparison
 from shareshift.jobs.county_mart import StoredCountyMart
-from shareshift.operators.revisions import REVISED_VALUES, REVISION_KEY
+from shareshift.operators.revisions import RESULT_COLUMNS
 from shareshift.scratch import output_folder
 from shareshift.sources.deliveries import stream_chunks
 from shareshift.sources.tables import RETURNS, REVISIONS, stream_table
@@ -46,7 +46,7 @@ def stream_revision_upsert(spark: SparkSession, data_dir: str, output_dir: str |
     folder = output_folder(spark, "stream-results", output_dir)
     revisions.maintain_latest_results(stream_table(spark, data_dir, REVISIONS), folder).awaitTermination()
     latest = revisions.latest_results_table(spark, folder).read()
-    return latest.select(*REVISION_KEY, *REVISED_VALUES, "revision_id", "issued_at")
+    return latest.select(*RESULT_COLUMNS, "revision_id", "issued_at")
 
 
 def stream_revision_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -11,6 +11,8 @@ from tests.running import AS_IF_LARGE, SideBySide
 
 pytest.register_assert_rewrite("tests.comparing")
 
+ATTEMPTS_PER_TASK = 2
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +23,7 @@ def spark(tmp_path_factory):
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("tests", "local[*]", settings)
+    session = build_session("tests", f"local[*, {ATTEMPTS_PER_TASK}]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

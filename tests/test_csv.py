@@ -8,7 +8,7 @@ import pytest
 
 from shareshift.jobs.build import QUARANTINE
 from shareshift.operators import views
-from shareshift.plans import ingest
+from shareshift.plans import ingest, marts
 from shareshift.sources.deliveries import CHUNK_LINES, file_chunks, folder_chunks
 from shareshift.sources.returns_csv import find_rejects, infer_column_types, load_returns
 from shareshift.sources.stored import StoredTable
@@ -97,7 +97,7 @@ def test_loading_again_adds_nothing_twice(spark, tmp_path):
     for _ in range(2):
         ingest.load_returns_csv(spark, source, out)
         ingest.csv_rejects(spark, source, out)
-    assert StoredTable(spark, f"{out}/{views.RAW}").read().count() == 1
+    assert rows_of(marts.stage_returns(spark, out), "year", "vote_share_pct") == [(2016, 25.0)]
     assert rows_of(StoredTable(spark, f"{out}/{QUARANTINE}").read()) == [(1, "a.csv", 3, "bad_fields", "broken")]
 
 

@@ -166,3 +166,10 @@ def test_views_store_no_rows_and_can_be_published_again(spark, tmp_path):
     assert rows_of(spark.sql("SELECT dem_shift FROM mart_county_trends")) == [(50.0,)]
     assert marts.publish_sql_views(spark, data).count() == 3
     assert spark.sql("SELECT * FROM election_data").count() == 2
+
+
+def test_the_returns_can_be_a_catalog_table(spark):
+    rows = [result(2016, "OHIO", "X", 1, 4), result(2020, "OHIO", "X", 3, 4)]
+    frame(spark, "election_returns", rows).createOrReplaceTempView("named_returns")
+    ranking = states.state_shift_ranking(spark, "table:named_returns")
+    assert rows_of(ranking, "region", "dem_shift") == [("All States", 50.0), ("Midwest", 50.0)]
