@@ -11,6 +11,7 @@ from __future__ import annotations
 from posixpath import basename
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -48,17 +49,12 @@ def file_chunks(files: DataFrame) -> DataFrame:
     text = F.col("csv_text")
     body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     lines = F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
-    split = files.select("file_id", "file_name", _digest(text), lines.alias("all_lines"))
     starts = F.sequence(F.lit(1), F.size("all_lines"), F.lit(CHUNK_LINES))
     chunks = F.transform(starts, lambda start: F.slice("all_lines", start, CHUNK_LINES))
-    return split.select(
-        "file_id",
-        "file_name",
-        "digest",
-        F.col("all_lines")[0].alias("header"),
-        chunks.alias("chunks"),
-    ).select(
-        "file_id", "file_name", "digest", "header", F.posexplode_outer("chunks").alias("chunk_no", "lines")
+    return (
+        files.select("file_id", "file_name", _digest(text), lines.alias("all_lines"))
+        .withColumns({"header": F.get("all_lines", 0), "chunks": chunks})
+        .select("file_id", "file_name", "digest", "header", F.posexplode_outer("chunks").alias("chunk_no", "lines"))
     )
 
 
@@ -69,32 +65,23 @@ def folder_chunks(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_
     """
 
     def scan(source: str, **options: object) -> DataFrame:
-        return spark.read.load(
-            str(path), source, pathGlobFilter=CSV_FILE_NAMES, recursiveFileLookup=True, **options
-        )
+        return spark.read.load(str(path), source, pathGlobFilter=CSV_FILE_NAMES, recursiveFileLookup=True, **options)
 
     size, location = F.col("_metadata.file_size"), F.input_file_name().alias("location")
     whole = scan("text", wholetext=True)
-    uris = sorted(whole.inputFiles())
-    if not uris:
-        raise FileNotFoundError(f"there are no CSV files at {path}")
-    listing = spark.createDataFrame(
-        [(n, unquote(basename(uri)), uri) for n, uri in enumerate(uris, 1)],
-        "file_id bigint, file_name string, location string",
-    )
+    listing = _numbered_files(whole, path)
     # Scans skip files without bytes, yet an empty delivery belongs in the quarantine.
     empty = listing.join(scan("binaryFile").select(location), "location", "left_anti")
-    listing = broadcast_if_small(listing)
+    ids = broadcast_if_small(listing, stored=True)
     small = whole.where(size <= whole_file_bytes).select(location, F.col("value").alias("csv_text"))
-    texts = small.join(listing, "location").unionByName(empty.withColumn("csv_text", F.lit("")))
-    large = (
-        scan("text", lineSep="\n")
-        .where(size > whole_file_bytes)
-        .select(location, size, "_metadata.file_block_start", "value")
-    )
+    chunks = file_chunks(small.join(ids, "location").unionByName(empty.withColumn("csv_text", F.lit(""))))
+
+    large = scan("text", lineSep="\n").where(size > whole_file_bytes)
     if large.isEmpty():
-        return file_chunks(texts)
-    return file_chunks(texts).unionByName(_chunks_of_splits(large, listing))
+        return chunks
+    read_order = F.monotonically_increasing_id().alias("read_order")
+    lines = large.select(location, size, "_metadata.file_block_start", read_order, "value")
+    return chunks.unionByName(_chunks_of_splits(materialize(lines.join(ids, "location")), ids))
 
 
 def first_deliveries(chunks: DataFrame) -> DataFrame:
@@ -119,34 +106,40 @@ def _digest(content: Column) -> Column:
     return F.sha2(F.concat(F.sha2("file_name", 256), content), 256).alias("digest")
 
 
+def _numbered_files(scan: DataFrame, path: str) -> DataFrame:
+    """The list of files that Spark already holds for a scan, as ``file_id, file_name, location``."""
+    uris = sorted(scan.inputFiles())
+    if not uris:
+        raise FileNotFoundError(f"there are no CSV files at {path}")
+    names = [unquote(basename(uri)) for uri in uris]
+    listing = pa.table({"file_id": range(1, len(uris) + 1), "file_name": names, "location": uris})
+    return scan.sparkSession.createDataFrame(listing)
+
+
 def _chunks_of_splits(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """Chunks from files read in splits, whose lines are numbered by counting those of each split."""
-    lines = materialize(lines.withColumn("read_order", F.monotonically_increasing_id()))
-    split = ["location", "file_block_start"]
-    lines_through = F.sum("n").over(Window.partitionBy("location").orderBy("file_block_start"))
+    """Chunks from the stored lines of file splits, which are numbered by counting each split."""
+    split = ["file_id", "file_block_start"]
+    lines_through = F.sum("n").over(Window.partitionBy("file_id").orderBy("file_block_start"))
     offsets = (
         lines.groupBy(*split)
         .agg(F.count("*").alias("n"), F.min("read_order").alias("first"))
         .select(*split, (lines_through - F.col("n") - F.col("first")).alias("offset"))
     )
+    value = F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     indexed = lines.join(broadcast_if_small(offsets), split).withColumns(
-        {"index": F.col("read_order") + F.col("offset"), "line": F.regexp_replace("value", r"\r\z", "")}
+        {"index": F.col("read_order") + F.col("offset"), "line": line}
     )
     # Hashes of (index, line) combine in any order, so no task has to see a whole file.
-    content = F.concat_ws(
-        ":",
-        F.max("file_size"),
-        F.bit_xor(F.xxhash64("index", "value")),
-        F.bit_xor(F.xxhash64("value", "index")),
-    )
-    header = F.max(F.when(F.col("index") == 0, F.col("line")))
+    hashes = [F.bit_xor(F.xxhash64("index", "value")), F.bit_xor(F.xxhash64("value", "index"))]
     files = (
-        indexed.groupBy("location")
-        .agg(content.alias("content"), header.alias("header"))
-        .join(listing, "location")
-        .select("location", "file_id", "file_name", _digest(F.col("content")), "header")
+        indexed.groupBy("file_id")
+        .agg(F.concat_ws(":", F.max("file_size"), *hashes).alias("content"))
+        .join(indexed.where(F.col("index") == 0).select("file_id", F.col("line").alias("header")), "file_id")
+        .join(listing, "file_id")
+        .select("file_id", "file_name", _digest(F.col("content")), "header")
     )
     chunk_no = F.floor(F.col("index") / CHUNK_LINES).cast("int").alias("chunk_no")
     in_order = F.sort_array(F.collect_list(F.struct("index", "line")))["line"]
-    chunks = indexed.groupBy("location", chunk_no).agg(in_order.alias("lines"))
-    return chunks.join(broadcast_if_small(files), "location").drop("location")
+    chunks = indexed.groupBy("file_id", chunk_no).agg(in_order.alias("lines"))
+    return chunks.join(broadcast_if_small(files), "file_id")
