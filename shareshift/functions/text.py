@@ -42,7 +42,5 @@ def k_of_n(k: Column, n: Column) -> Column:
 def prose_list(items: Column) -> Column:
     """An array of texts as ``x``, ``x and y`` or ``x, y, and z``."""
     n = F.size(items)
-    long_form = F.concat(
-        F.array_join(F.slice(items, 1, n - 1), ", "), F.lit(", and "), F.element_at(items, -1)
-    )
+    long_form = F.concat(F.array_join(F.slice(items, 1, n - 1), ", "), F.lit(", and "), F.element_at(items, -1))
     return F.when(n > 2, long_form).otherwise(F.array_join(items, " and "))

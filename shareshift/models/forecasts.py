@@ -5,7 +5,8 @@ parties leave to be won, and its state. Faulty returns are common, so steps too
 are treated as faults that will revert, and a second fit gives outliers less weight.
 
 Features come from the base year and earlier. A held-out county's later result is only reported
-beside its forecast, so that the forecast can be judged.
+beside its forecast, so that the forecast can be scored. ``held_out`` may be any condition on
+``state`` and ``county_name``; by default about one county in five is held out.
 """
 
 from __future__ import annotations
@@ -42,9 +43,7 @@ RIDGE_PENALTY = 10.0
 LOGISTIC_PENALTY = 0.1
 
 
-def estimate_shifts(
-    history: DataFrame, comparison: Comparison = DEFAULT, held_out: Column | None = None
-) -> DataFrame:
+def estimate_shifts(history: DataFrame, comparison: Comparison = DEFAULT, held_out: Column | None = None) -> DataFrame:
     """The ``predicted_shift`` of each held-out county, beside its ``actual_shift``."""
     years = _years(comparison)
     shares = [F.when(share.between(0, 100), share) for share in in_years(comparison.focus.share, years)]

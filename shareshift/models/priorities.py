@@ -35,9 +35,7 @@ def investment_priorities(
     """
     focus, rival = (party.votes for party in comparison.parties)
     coherent = (F.least(focus, rival) >= 0) & (F.col(focus) + F.col(rival) <= F.col("total_votes"))
-    counties = materialize(
-        complete_panel(history.where(coherent), comparison.years, [focus, rival, "total_votes"])
-    )
+    counties = materialize(complete_panel(history.where(coherent), comparison.years, [focus, rival, "total_votes"]))
     counts = [name for name in counties.columns if name not in COUNTY_KEY]
     sums = [F.sum(name).alias(name) for name in counts]
 

@@ -26,9 +26,7 @@ RELATIVE_TOLERANCE = 1e-7
 ABSOLUTE_TOLERANCE = 1e-12
 
 
-def huber_lines(
-    points: DataFrame, threshold: float = 2.0, min_points: int = 5, max_passes: int = 200
-) -> DataFrame:
+def huber_lines(points: DataFrame, threshold: float = 2.0, min_points: int = 5, max_passes: int = 200) -> DataFrame:
     """Per state, the line of ``y`` on ``x`` with the least Huber loss, and that ``loss``.
 
     A residual costs its square, halved, up to ``threshold`` and grows linearly beyond, so a few

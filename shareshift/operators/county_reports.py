@@ -88,9 +88,7 @@ def extremes(counties: DataFrame, comparison: Comparison = DEFAULT, k: int = N_E
     )
 
 
-def share_comparison(
-    counties: DataFrame, comparison: Comparison = DEFAULT, pad: int = AXIS_PADDING
-) -> DataFrame:
+def share_comparison(counties: DataFrame, comparison: Comparison = DEFAULT, pad: int = AXIS_PADDING) -> DataFrame:
     """Scatter points of one election's share against the other's, with the no-change line."""
     points = counties.select(*COUNTY.place, *comparison.focus_shares, comparison.shift)
     bounds = points.groupBy("state").agg(*named(share_bounds(comparison, pad)))

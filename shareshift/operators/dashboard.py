@@ -115,7 +115,5 @@ class CountyDeepDive:
     def _bar_series(self, numbered: DataFrame) -> DataFrame:
         everything = county_reports.full_series(numbered, self._comparison)
         ends = county_reports.extremes(self._counties.where("wants_ends"), self._comparison)
-        series = everything.withColumn("show_all", F.lit(True)).unionByName(
-            ends.withColumn("show_all", F.lit(False))
-        )
+        series = everything.withColumn("show_all", F.lit(True)).unionByName(ends.withColumn("show_all", F.lit(False)))
         return series.select("state", "show_all", *everything.columns[1:])

@@ -113,9 +113,7 @@ def in_years(column: str, years: Sequence[int]) -> list[Column]:
     return [F.col(f"{column}_{year}") for year in years]
 
 
-def share_records(
-    history: DataFrame, years: Sequence[int], comparison: Comparison = DEFAULT
-) -> DataFrame:
+def share_records(history: DataFrame, years: Sequence[int], comparison: Comparison = DEFAULT) -> DataFrame:
     """Counties with a plausible focus share in all ``years``, as the array ``shares``."""
     share = comparison.focus.share
     panel = complete_panel(history.where(F.col(share).between(0, 100)), years, [share])

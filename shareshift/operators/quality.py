@@ -96,7 +96,7 @@ def reported_counties(staged: DataFrame, relative_error: float = 0.01) -> DataFr
 def coverage_gaps(returns: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame:
     """Counties of the two elections that the county mart lacks, each with the first reason."""
     # A row without a mode adds to no count, so unusable rows still show that a county was there.
-    rows = returns.where(F.col("year").isin(*comparison.years) & F.col("state").isNotNull())
+    rows = reconcile.compared_years(returns, comparison).where(all_present("state"))
     masked = rows.withColumn("mode", F.when(has_usable_counts(), F.col("mode")))
     tallies = materialize(reconcile.tally(masked, reconcile.COUNTY, comparison))
 
@@ -136,7 +136,7 @@ def audit_state_mart(states: DataFrame, history: DataFrame, comparison: Comparis
         for year in comparison.years
     )
     summed = (
-        history.where(F.col("year").isin(*comparison.years))
+        reconcile.compared_years(history, comparison)
         .groupBy("state")
         .agg((target - base).alias("summed_shift"))
         .where(F.col("summed_shift").isNotNull())
@@ -174,6 +174,4 @@ def diff_release(stored: DataFrame, release: DataFrame) -> DataFrame:
         )
     )
     same = F.col("old_votes").eqNullSafe(F.col("new_votes")) & F.col("old_total").eqNullSafe(F.col("new_total"))
-    return compared.withColumn("change", F.coalesce("change", F.when(~same, "changed"))).where(
-        F.col("change").isNotNull()
-    )
+    return compared.withColumn("change", F.coalesce("change", F.when(~same, "changed"))).where(all_present("change"))

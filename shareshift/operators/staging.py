@@ -21,6 +21,4 @@ def stage(returns: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """
     require_return_columns(returns)
     share = round2("try_divide(candidatevotes * 100D, totalvotes)")
-    return returns.where(has_usable_counts()).select(
-        *keep, *RETURN_TYPES, share.alias("vote_share_pct")
-    )
+    return returns.where(has_usable_counts()).select(*keep, *RETURN_TYPES, share.alias("vote_share_pct"))

@@ -28,9 +28,7 @@ def key_figures(states: DataFrame, by: Sequence[str] = (), comparison: Compariso
     return states.groupBy(*by).agg(*_key_figures(comparison))
 
 
-def overview_figures(
-    states: DataFrame, by: Sequence[str] = (), comparison: Comparison = DEFAULT
-) -> DataFrame:
+def overview_figures(states: DataFrame, by: Sequence[str] = (), comparison: Comparison = DEFAULT) -> DataFrame:
     """The key figures together with the scatter plot's bounds and the turnout trend line."""
     fit = _turnout_fit(comparison)
     return states.groupBy(*by).agg(
@@ -73,9 +71,7 @@ def share_comparison(
     return states.select(*by, *STATE.place, *comparison.focus_shares, comparison.shift, *bounds)
 
 
-def turnout_regression(
-    states: DataFrame, by: Sequence[str] = (), comparison: Comparison = DEFAULT
-) -> DataFrame:
+def turnout_regression(states: DataFrame, by: Sequence[str] = (), comparison: Comparison = DEFAULT) -> DataFrame:
     """The least-squares line of shift on turnout change; the slope is in points per vote."""
     fit = _turnout_fit(comparison)
     return states.groupBy(*by).agg(
@@ -86,18 +82,14 @@ def turnout_regression(
     )
 
 
-def turnout_trendline(
-    states: DataFrame, by: Sequence[str] = (), comparison: Comparison = DEFAULT
-) -> DataFrame:
+def turnout_trendline(states: DataFrame, by: Sequence[str] = (), comparison: Comparison = DEFAULT) -> DataFrame:
     """Scatter points of shift against turnout change, each with its value on the trend line."""
     fit = LineFit("turnout_change", comparison.shift, over=Window.partitionBy(*by))
     fitted = fit.intercept + fit.slope * F.col("turnout_change")
     return states.select(*by, *STATE.place, "turnout_change", comparison.shift, fitted.alias("fitted_shift"))
 
 
-def turnout_correlation(
-    states: DataFrame, by: Sequence[str] = (), comparison: Comparison = DEFAULT
-) -> DataFrame:
+def turnout_correlation(states: DataFrame, by: Sequence[str] = (), comparison: Comparison = DEFAULT) -> DataFrame:
     """Whether states that added more votes also shifted further, as Pearson's r and its sign."""
     r = F.col("r")
     return (

@@ -27,9 +27,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH
-) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """A table as a stream of its files, present and future, taken in batches of bounded size."""
     path = table_path(data_dir, name)
     # The stream reader takes a folder or a pattern, so name the table by a one-match pattern.
