@@ -31,14 +31,16 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all."""
-        pending = self._locate(f"{name}.pending")
-        stream = self._files.create(pending, False)
+        stream = self._files.create(self._locate(f"{name}.pending"), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._files.rename(pending, self._locate(name)):
-            raise OSError(f"could not create {self.path}/{name}")
+        self.rename(f"{name}.pending", name)
+
+    def rename(self, name: str, new_name: str) -> None:
+        if not self._files.rename(self._locate(name), self._locate(new_name)):
+            raise OSError(f"could not create {self.path}/{new_name}")
 
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

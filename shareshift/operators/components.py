@@ -12,8 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shareshift.operators.joins import join_on
-from shareshift.scratch import materialize
+from shareshift.operators.joins import join_spread
+from shareshift.scratch import materialize, supersede
 
 
 def link_to_roots(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -24,7 +24,8 @@ def link_to_roots(edges: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """
     edges = materialize(edges.distinct())
     while not _all_stars(edges, scope):
-        edges = materialize(_small_star(_large_star(edges, scope), scope))
+        edges = supersede(edges, _large_star(edges, scope))
+        edges = supersede(edges, _small_star(edges, scope))
     return edges
 
 
@@ -34,13 +35,13 @@ def _least_parents(edges: DataFrame, scope: Sequence[str], node: str) -> DataFra
 
 def _large_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Point every edge past its parent, at that parent's least parent."""
-    joined = join_on(edges, _least_parents(edges, scope, "parent"), [*scope, "parent"], "left")
+    joined = join_spread(edges, _least_parents(edges, scope, "parent"), [*scope, "parent"], ["child"], "left")
     return joined.select(*scope, "child", F.coalesce("least", "parent").alias("parent")).distinct()
 
 
 def _small_star(edges: DataFrame, scope: Sequence[str]) -> DataFrame:
     """Leave every child its least parent only, and point its other parents there too."""
-    joined = join_on(edges, _least_parents(edges, scope, "child"), [*scope, "child"], "left")
+    joined = join_spread(edges, _least_parents(edges, scope, "child"), [*scope, "child"], ["parent"], "left")
     child = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))
     return joined.select(*scope, child.alias("child"), F.col("least").alias("parent")).distinct()
 

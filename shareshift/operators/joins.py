@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shareshift.scratch import materialize
@@ -13,6 +13,7 @@ BROADCAST_SETTING = "spark.shareshift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 BYTES_PER_FIELD = 16
 MAX_SALTS = 1024
+SAMPLED_ROWS_PER_SALT = 100
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -28,6 +29,44 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return joined.drop(*twins.values())
 
 
+def join_spread(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Like :func:`join_on`, for a lookup of any size, with the hot keys of ``rows`` salted.
+
+    A hot key's rows are spread by the hash of ``spread_by``, and its lookup rows are copied to
+    every part. Hot keys are found in a sample, which steers the layout and never the result.
+    ``rows`` are read three times, so they should be stored. ``how`` must not keep unmatched
+    lookup rows.
+    """
+    salts, key = _salt_count(rows), F.xxhash64(*keys)
+    sample_size = min(total := rows.count(), salts * SAMPLED_ROWS_PER_SALT)
+    counts = rows.select(key.alias("key")).sample(sample_size / max(total, 1), seed=0).groupBy("key").count()
+    # A key is hot from half of one part's rows, so there are about two per salt at most.
+    hot = [row.key for row in counts.where(F.col("count") > max(1, sample_size / (2 * salts))).collect()]
+    if not hot:
+        return join_on(rows, lookup, keys, how)
+    return _join_in_parts(rows, lookup, keys, spread_by, how, F.when(key.isin(hot), salts).otherwise(1))
+
+
+def join_lookup(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """Measure the lookup; broadcast it if it is small, and else use :func:`join_spread`."""
+    saved = materialize(lookup)
+    if is_small(saved):
+        return join_on(rows, F.broadcast(saved), keys, how)
+    return join_spread(rows, saved, keys, spread_by, how)
+
+
 def join_salted(
     rows: DataFrame,
     lookup: DataFrame,
@@ -37,15 +76,13 @@ def join_salted(
 ) -> DataFrame:
     """Join a lookup of few keys, such as one row per state, to many rows per key.
 
-    Each key's rows are spread by the hash of ``spread_by`` and the lookup is copied to every
-    part, so the largest state is never one task. Spark broadcasts the lookup instead, and skips
-    the shuffle of ``rows``, once it has measured it to be small.
+    The lookup is measured first. If it is small it is broadcast, and ``rows`` are not shuffled.
+    Otherwise every key is salted by ``spread_by``, so the largest state is never one task.
     """
-    salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    # The salt depends on the row alone, so a retried task assigns the same one.
-    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))
-    return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
+    saved = materialize(lookup.dropna(subset=list(keys)))
+    if is_small(saved):
+        return join_on(rows, F.broadcast(saved), keys, how)
+    return _join_in_parts(rows, saved, keys, [spread_by], how, F.lit(_salt_count(rows)))
 
 
 def broadcast_if_small(lookup: DataFrame, stored: bool = False) -> DataFrame:
@@ -55,9 +92,31 @@ def broadcast_if_small(lookup: DataFrame, stored: bool = False) -> DataFrame:
     join is a sort-merge of two plain shuffles, the shape in which Spark splits hot keys. The
     lookup is computed once, into a scratch table, unless it is ``stored`` already.
     """
-    limit = int(lookup.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in lookup.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(lookup.columns)}L", *texts])
     saved = lookup if stored else materialize(lookup)
-    size = saved.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0]
-    return F.broadcast(saved) if size <= limit else saved.hint("merge")
+    return F.broadcast(saved) if is_small(saved) else saved.hint("merge")
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether a table without nested columns is within ``spark.shareshift.broadcastBytes``."""
+    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in stored.dtypes if kind in ("string", "binary")]
+    row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(stored.columns)}L", *texts])
+    return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+
+
+def _salt_count(rows: DataFrame) -> int:
+    return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
+
+
+def _join_in_parts(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str,
+    parts: Column,
+) -> DataFrame:
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    # The salt depends on the row alone, so a retried task assigns the same one.
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts).cast("int"))
+    return join_on(spread, copies, [*keys, "_salt"], how).drop("_salt")

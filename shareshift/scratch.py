@@ -12,14 +12,20 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shareshift.filesystem import Folder
+from shareshift.session import preferring
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Once a result is written, nothing needs the shuffle files behind it again.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _made_in_scope: ContextVar[list[_ScratchFolder] | None] = ContextVar("made_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, _ScratchFolder] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -45,14 +51,30 @@ def output_folder(spark: SparkSession, job: str, chosen: str | None = None) -> s
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now, once, and return them as read from a scratch table.
 
-    The table lasts until the application ends, or until the enclosing :func:`scratch_scope` does.
+    The table lasts until it is released, or the enclosing :func:`scratch_scope` or the application ends.
     """
     spark = rows.sparkSession
     folder = _ScratchFolder(spark)
     if (made := _made_in_scope.get()) is not None:
         made.append(folder)
-    rows.write.parquet(f"{folder.path}/rows")
-    return spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    with preferring(spark, FREE_SHUFFLE_FILES):
+        rows.write.parquet(f"{folder.path}/rows")
+    stored = spark.read.schema(rows.schema).parquet(f"{folder.path}/rows")
+    _folder_of[stored] = folder
+    return stored
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables, as returned by :func:`materialize`, that nothing will read again."""
+    for table in tables:
+        _folder_of.pop(table).remove()
+
+
+def supersede(old: DataFrame, rows: DataFrame) -> DataFrame:
+    """Materialize ``rows`` and release the scratch table that they replace, as in each pass of a loop."""
+    stored = materialize(rows)
+    release(old)
+    return stored
 
 
 @contextmanager
