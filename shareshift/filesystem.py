@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class Folder:
@@ -42,5 +42,22 @@ class Folder:
         if not self._files.rename(self._locate(name), self._locate(new_name)):
             raise OSError(f"could not create {self.path}/{new_name}")
 
+    def remove_own(self, name: str) -> None:
+        """Delete a subfolder. Only for one that the caller has created itself, in this run."""
+        self._files.delete(self._locate(name), True)
+
+    def absolute(self, name: str) -> str:
+        """The full URI, which means the same from any working directory."""
+        return self._files.makeQualified(self._locate(name)).toString()
+
     def _locate(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")
+
+
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``location`` of each file of a scan. Spark has listed them already, and the list stays in the JVM."""
+    spark = scan.sparkSession
+    jvm = spark.sparkContext._jvm
+    files = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    listed = spark._jsparkSession.createDataset(files, jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(listed.toDF(), spark).toDF("location")

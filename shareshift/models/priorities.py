@@ -9,7 +9,7 @@ from shareshift.config import DEFAULT, Comparison
 from shareshift.functions.numeric import percent
 from shareshift.functions.shifts import by_name, named
 from shareshift.operators.history import COUNTY_KEY, complete_panel, in_years
-from shareshift.operators.joins import join_salted
+from shareshift.operators.joins import join_measured
 from shareshift.operators.ordering import with_position
 from shareshift.operators.selection import with_preset_list
 from shareshift.scratch import materialize
@@ -30,8 +30,8 @@ def investment_priorities(
 
     The score is their sum times the state's ``closeness``, which is 1 for a tie and one half at
     ``close_margin`` points, once ``momentum`` of the last swing has been projected forward. A
-    state's votes and score are the sums of its counties'. Counties whose counts contradict each
-    other can't be planned on and are left out; the quality checks list them.
+    state's votes and score are the sums of its counties'. A county can't be planned on, and is left
+    out, if its counts contradict each other or it lacks a row for either party in either election.
     """
     focus, rival = (party.votes for party in comparison.parties)
     coherent = (F.least(focus, rival) >= 0) & (F.col(focus) + F.col(rival) <= F.col("total_votes"))
@@ -53,7 +53,7 @@ def investment_priorities(
         "persuadable_votes": F.abs(figures["swing"]) / 100 * cast_after,
         "mobilizable_votes": F.greatest(figures["margin"], F.lit(0.0)) / 100 * stayed_home,
     }
-    county_rows = join_salted(counties, states, ["state"], "county_name", "left").withColumns(
+    county_rows = join_measured(counties, states, ["state"], "county_name", "left").withColumns(
         {name: F.rint(votes).cast("bigint") for name, votes in reach.items()}
     )
     state_rows = county_rows.groupBy("state", "regions", "closeness").agg(

@@ -14,7 +14,7 @@ from shareshift.config import DEFAULT, Comparison
 from shareshift.functions import text
 from shareshift.functions.numeric import percent
 from shareshift.functions.shifts import AXIS_PADDING, by_name, named, share_bounds, shift_figures, standing
-from shareshift.operators.joins import join_salted
+from shareshift.operators.joins import join_measured
 from shareshift.operators.ordering import BOTTOM, TOP, both_ends, first_rows, with_position, with_rank
 from shareshift.operators.reconcile import COUNTY
 
@@ -92,7 +92,7 @@ def share_comparison(counties: DataFrame, comparison: Comparison = DEFAULT, pad:
     """Scatter points of one election's share against the other's, with the no-change line."""
     points = counties.select(*COUNTY.place, *comparison.focus_shares, comparison.shift)
     bounds = points.groupBy("state").agg(*named(share_bounds(comparison, pad)))
-    return join_salted(points, bounds, ["state"], "county_name", "left")
+    return join_measured(points, bounds, ["state"], "county_name", "left")
 
 
 def scatter_sample(

@@ -8,12 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shareshift.scratch import materialize
+from shareshift.session import SKEW_SETTINGS, set_missing
 
 BROADCAST_SETTING = "spark.shareshift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 BYTES_PER_FIELD = 16
 MAX_SALTS = 1024
-SAMPLED_ROWS_PER_SALT = 100
+SALTS_PER_PARTITION = 8
+SAMPLED_ROWS_PER_PARTITION = 100
+FEW_ROWS = 20_000
 
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -38,19 +41,9 @@ def join_spread(
 ) -> DataFrame:
     """Like :func:`join_on`, for a lookup of any size, with the hot keys of ``rows`` salted.
 
-    A hot key's rows are spread by the hash of ``spread_by``, and its lookup rows are copied to
-    every part. Hot keys are found in a sample, which steers the layout and never the result.
-    ``rows`` are read three times, so they should be stored. ``how`` must not keep unmatched
-    lookup rows.
+    ``rows`` are read three times, so they should be stored. ``how`` must not keep unmatched lookup rows.
     """
-    salts, key = _salt_count(rows), F.xxhash64(*keys)
-    sample_size = min(total := rows.count(), salts * SAMPLED_ROWS_PER_SALT)
-    counts = rows.select(key.alias("key")).sample(sample_size / max(total, 1), seed=0).groupBy("key").count()
-    # A key is hot from half of one part's rows, so there are about two per salt at most.
-    hot = [row.key for row in counts.where(F.col("count") > max(1, sample_size / (2 * salts))).collect()]
-    if not hot:
-        return join_on(rows, lookup, keys, how)
-    return _join_in_parts(rows, lookup, keys, spread_by, how, F.when(key.isin(hot), salts).otherwise(1))
+    return join_on(*salt_hot_keys(rows, lookup, keys, spread_by), how).drop("_salt")
 
 
 def join_lookup(
@@ -59,9 +52,10 @@ def join_lookup(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    stored: bool = False,
 ) -> DataFrame:
-    """Measure the lookup; broadcast it if it is small, and else use :func:`join_spread`."""
-    saved = materialize(lookup)
+    """Measure the lookup as :func:`broadcast_if_small` does, and beyond the limit use :func:`join_spread`."""
+    saved = lookup if stored else materialize(lookup)
     if is_small(saved):
         return join_on(rows, F.broadcast(saved), keys, how)
     return join_spread(rows, saved, keys, spread_by, how)
@@ -74,15 +68,48 @@ def join_salted(
     spread_by: str,
     how: str = "inner",
 ) -> DataFrame:
-    """Join a lookup of few keys, such as one row per state, to many rows per key.
+    """Join a lookup of few keys, such as one row per state, to many rows per key, without running anything yet.
 
-    The lookup is measured first. If it is small it is broadcast, and ``rows`` are not shuffled.
-    Otherwise every key is salted by ``spread_by``, so the largest state is never one task.
+    Each key's rows are spread by the hash of ``spread_by`` and the lookup is copied to every part,
+    so the largest state is never one task. Spark broadcasts the lookup instead if it finds it
+    small. That spares ``rows`` their shuffle only if they come from an earlier one, so stored rows
+    are better served by :func:`join_measured`.
     """
-    saved = materialize(lookup.dropna(subset=list(keys)))
-    if is_small(saved):
-        return join_on(rows, F.broadcast(saved), keys, how)
-    return _join_in_parts(rows, saved, keys, [spread_by], how, F.lit(_salt_count(rows)))
+    spread, copies, salted_keys = _salted(rows, lookup, keys, [spread_by], F.lit(_partitions(rows)))
+    return spread.join(copies, salted_keys, how).drop("_salt")
+
+
+def join_measured(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    spread_by: str,
+    how: str = "inner",
+) -> DataFrame:
+    """As :func:`join_salted`, but the lookup is measured at once, and ``rows`` stay put if it is small."""
+    fetched = fetch_if_few(lookup)
+    if fetched is None:
+        return join_salted(rows, lookup, keys, spread_by, how)
+    return rows.join(F.broadcast(fetched), list(keys), how)
+
+
+def salt_hot_keys(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The two sides of a join and its keys, with ``_salt`` added to all three if ``rows`` have hot keys.
+
+    A hot key's rows are spread by the hash of ``spread_by``, and its lookup rows are copied to
+    every part. Hot keys are found in a sample, which steers the layout and never the result.
+    """
+    partitions, key = _partitions(rows), F.xxhash64(*keys)
+    sample_size = min(total := rows.count(), partitions * SAMPLED_ROWS_PER_PARTITION)
+    counts = rows.select(key.alias("key")).sample(sample_size / max(total, 1), seed=0).groupBy("key").count()
+    # A key is hot from half of one partition's rows, so there are about two per partition at most.
+    hot = [row.key for row in counts.where(F.col("count") > max(1, sample_size / (2 * partitions))).collect()]
+    if not hot:
+        return rows, lookup, list(keys)
+    parts = F.when(key.isin(hot), min(partitions * SALTS_PER_PARTITION, MAX_SALTS)).otherwise(1)
+    return _salted(rows, lookup, keys, spread_by, parts)
 
 
 def broadcast_if_small(lookup: DataFrame, stored: bool = False) -> DataFrame:
@@ -93,30 +120,45 @@ def broadcast_if_small(lookup: DataFrame, stored: bool = False) -> DataFrame:
     lookup is computed once, into a scratch table, unless it is ``stored`` already.
     """
     saved = lookup if stored else materialize(lookup)
-    return F.broadcast(saved) if is_small(saved) else saved.hint("merge")
+    if is_small(saved):
+        return F.broadcast(saved)
+    set_missing(saved.sparkSession, SKEW_SETTINGS)
+    return saved.hint("merge")
+
+
+def broadcast_if_few(lookup: DataFrame) -> DataFrame:
+    """As :func:`broadcast_if_small`, but spares a lookup that usually has few rows the scratch table."""
+    fetched = fetch_if_few(lookup)
+    return broadcast_if_small(lookup) if fetched is None else F.broadcast(fetched)
+
+
+def fetch_if_few(lookup: DataFrame) -> DataFrame | None:
+    """The lookup as a local table, if it has ``FEW_ROWS`` at most and is within the broadcast limit."""
+    rows = lookup.limit(FEW_ROWS + 1).toArrow()
+    if rows.num_rows > FEW_ROWS or rows.nbytes > _broadcast_limit(lookup):
+        return None
+    return lookup.sparkSession.createDataFrame(rows, lookup.schema)
 
 
 def is_small(stored: DataFrame) -> bool:
     """Whether a table without nested columns is within ``spark.shareshift.broadcastBytes``."""
-    limit = int(stored.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in stored.dtypes if kind in ("string", "binary")]
     row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(stored.columns)}L", *texts])
-    return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= limit
+    return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= _broadcast_limit(stored)
+
 
+def _broadcast_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
-def _salt_count(rows: DataFrame) -> int:
+
+def _partitions(rows: DataFrame) -> int:
     return min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_SALTS)
 
 
-def _join_in_parts(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    spread_by: Sequence[str],
-    how: str,
-    parts: Column,
-) -> DataFrame:
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], spread_by: Sequence[str], parts: Column
+) -> tuple[DataFrame, DataFrame, list[str]]:
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
     # The salt depends on the row alone, so a retried task assigns the same one.
     spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), parts).cast("int"))
-    return join_on(spread, copies, [*keys, "_salt"], how).drop("_salt")
+    return spread, copies, [*keys, "_salt"]

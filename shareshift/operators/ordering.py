@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from shareshift.operators.joins import broadcast_if_small, join_on
+from shareshift.operators.joins import broadcast_if_few, broadcast_if_small, join_on
 from shareshift.scratch import materialize
 
 TOP, BOTTOM = "top", "bottom"
@@ -110,7 +110,7 @@ def _numbered(rows: DataFrame, sliced: DataFrame, by: Sequence[str]) -> DataFram
         .agg(F.count("*").alias("n"), F.min("_row").alias("first"))
         .select(*part, (before - F.col("first") + 1).alias("_offset"), F.sum("n").over(group).alias("group_size"))
     )
-    joined = join_on(rows, broadcast_if_small(offsets), part)
+    joined = join_on(rows, broadcast_if_few(offsets), part)
     return joined.withColumn("position", F.col("_row") + F.col("_offset")).drop("_offset")
 
 

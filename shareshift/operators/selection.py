@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shareshift.config import ALL_STATES, EXCLUDED_STATES
-from shareshift.operators.joins import join_salted
+from shareshift.operators.joins import join_measured, join_salted
 
 
 def reportable(mart: DataFrame, exclude: Sequence[str] = EXCLUDED_STATES) -> DataFrame:
@@ -58,7 +58,7 @@ def states_per_selection(
     """:func:`filter_states` for a whole table of selections: one row per ``key`` and state row.
 
     A selection asks for a list of state names or else for one region name, and every state row
-    is offered under its own name and those of its regions, so one salted join answers both.
+    is offered under its own name and those of its regions, so one join answers both.
     """
     by_hand = F.size("picked_states") > 0
     wanted = F.when(by_hand, F.array_distinct("picked_states")).otherwise(F.array("region"))
@@ -69,7 +69,7 @@ def states_per_selection(
         .select(*states.columns, F.posexplode(names).alias("index", "name"))
         .withColumn("by_hand", F.col("index") == 0)
     )
-    selected = join_salted(requests.where(F.col("name").isNotNull()), offers, ["by_hand", "name"], key)
+    selected = join_measured(requests.where(F.col("name").isNotNull()), offers, ["by_hand", "name"], key)
     return selected.select(key, *states.columns)
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shareshift.config import DEFAULT, Comparison
 from shareshift.functions.numeric import hundredths
-from shareshift.operators.joins import join_salted
+from shareshift.operators.joins import join_measured
 from shareshift.operators.reconcile import COUNTY
 
 PERCENTS = (5, 25, 50, 75, 95)
@@ -57,7 +57,7 @@ def shift_outliers(
     )
     centres = _with_lower_median(deviations, "deviation", "typical").select("state", "median", "typical")
     return (
-        join_salted(rows, centres.distinct(), ["state"], "county_name")
+        join_measured(rows, centres.distinct(), ["state"], "county_name")
         .where(F.abs(value - F.col("median")) > factor * F.col("typical"))
         .select(
             *rows.columns,

@@ -12,7 +12,7 @@ from shareshift.config import DEFAULT, Comparison
 from shareshift.functions.numeric import percent
 from shareshift.functions.regression import LineFit
 from shareshift.operators.history import COUNTY_KEY, complete_panel, in_years
-from shareshift.operators.joins import join_salted
+from shareshift.operators.joins import join_measured
 from shareshift.operators.ordering import with_rank
 from shareshift.scratch import materialize
 
@@ -69,7 +69,7 @@ def shift_contributions(history: DataFrame, comparison: Comparison = DEFAULT) ->
     state_share = [percent(*pair) for pair in zip(in_years(f"state_{focus.votes}", years), state_cast)]
     lean = (share[0] + share[1]) / 2 - (state_share[0] + state_share[1]) / 2
     return (
-        join_salted(counties, states, ["state"], "county_name", "left")
+        join_measured(counties, states, ["state"], "county_name", "left")
         .select(
             *COUNTY_KEY,
             ((weight[0] + weight[1]) / 2 * (share[1] - share[0])).alias("share_effect"),

@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shareshift.operators.components import link_to_roots
-from shareshift.operators.joins import broadcast_if_small, join_on, join_salted
+from shareshift.operators.joins import broadcast_if_small, join_measured, join_on, join_salted, join_spread
 from shareshift.operators.ordering import with_neighbours, with_position, with_rank
 from tests.comparing import plan_of, rows_of
 
@@ -69,6 +69,23 @@ def test_a_salted_join_spreads_the_hot_key(lopsided, set_conf):
     assert largest_task_share(salted) < 0.25 < 0.75 < largest_task_share(plain)
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_only_hot_keys_are_spread_and_null_is_a_key(lopsided, set_conf, how):
+    set_conf({"spark.sql.shuffle.partitions": "16"})
+    lookup = lopsided.groupBy("key").count().where("key IS DISTINCT FROM '5'" if how != "left_anti" else "key = '5'")
+    spread = join_spread(lopsided, lookup.withColumnRenamed("count", "size"), ["key"], ["id"], how)
+    assert rows_of(spread) == rows_of(join_on(lopsided, lookup, ["key"], how))
+    assert largest_task_share(spread) < 0.25
+
+
+def test_a_measured_lookup_is_broadcast_or_salted_with_the_same_rows(lopsided, set_conf):
+    sizes = lopsided.groupBy("key").count()
+    for limit, step in (("1000", "BroadcastHashJoin"), ("50", "_salt")):
+        set_conf({"spark.shareshift.broadcastBytes": limit})
+        joined = join_measured(lopsided, sizes, ["key"], "id", "left")
+        assert step in plan_of(joined) and rows_of(joined) == rows_of(lopsided.join(sizes, "key", "left"))
+
+
 def test_a_lookup_is_broadcast_only_below_the_limit(lopsided, set_conf):
     lookup = lopsided.select("key").distinct()
     for limit, join in (("1000", "BroadcastHashJoin"), ("50", "SortMergeJoin")):
