@@ -15,6 +15,12 @@ from shareshift.plans.inputs import Inputs
 from shareshift.session import build_session
 
 JOB_MODULES = (ingest, marts, states, counties, findings, checks, revisions, streams, estimates)
+JOB_OPTIONS = {
+    "output_dir": "where a job that stores tables keeps them",
+    "state": "the one state that a county job reads",
+    "release": "the CSV files of a release, if the data folder doesn't hold them",
+    "schema": "the catalog schema that views are deployed in",
+}
 
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
@@ -44,10 +50,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
     else:
         job = all_jobs()[options.job]
         accepted = inspect.signature(job).parameters
-        if options.output_dir and "output_dir" not in accepted:
-            parser.error(f"{options.job} keeps no tables; use --save for its result")
-        given = {"comparison": comparison, "output_dir": options.output_dir}
-        result = job(build_session(), options.source, **{key: given[key] for key in given if key in accepted})
+        given = {name: value for name in JOB_OPTIONS if (value := getattr(options, name)) is not None}
+        for name in given.keys() - accepted.keys():
+            parser.error(f"{options.job} has no use for --{name.replace('_', '-')}")
+        if "comparison" in accepted:
+            given["comparison"] = comparison
+        result = job(build_session(), options.source, **given)
 
     if options.where:
         result = result.where(options.where)
@@ -63,7 +71,8 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="list the jobs")
     run = commands.add_parser("run", help="run a job")
     run.add_argument("job", choices=all_jobs(), metavar="job", help="a name from the list")
-    run.add_argument("--output-dir", help="where a job that stores tables keeps them")
+    for name, purpose in JOB_OPTIONS.items():
+        run.add_argument(f"--{name.replace('_', '-')}", help=purpose)
     sql = commands.add_parser("sql", help="query election_data, stg_election and the two marts")
     for command in (run, sql):
         command.add_argument("source", help="a data folder, a CSV file, a folder of them, or table:<name>")

@@ -1,4 +1,4 @@
-"""The county drill-down, for all states at once."""
+"""The county drill-down: for all states at once, or with ``state`` for one, whose rows alone are read."""
 
 from __future__ import annotations
 
@@ -32,40 +32,55 @@ def county_bar_series(spark: SparkSession, data_dir: str, comparison: Comparison
     return _deep_dive(spark, data_dir, comparison).bar_series()
 
 
-def county_report(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
+def county_report(
+    spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT, state: str | None = None
+) -> DataFrame:
     """Every state's full county table, numbered by shift."""
-    numbered = county_reports.numbered(Inputs(spark, data_dir, comparison).counties, comparison)
+    numbered = county_reports.numbered(Inputs(spark, data_dir, comparison, state).counties, comparison)
     return county_reports.full_table(numbered, comparison)
 
 
-def county_summary(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
+def county_summary(
+    spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT, state: str | None = None
+) -> DataFrame:
     """Each state's number of counties and of gains, and its mean county shift."""
-    return county_reports.summary(Inputs(spark, data_dir, comparison).counties, comparison)
+    return county_reports.summary(Inputs(spark, data_dir, comparison, state).counties, comparison)
 
 
-def county_movers(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
+def county_movers(
+    spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT, state: str | None = None
+) -> DataFrame:
     """Each state's three strongest and three weakest counties."""
-    return county_reports.movers(Inputs(spark, data_dir, comparison).counties, comparison)
+    return county_reports.movers(Inputs(spark, data_dir, comparison, state).counties, comparison)
 
 
-def county_extremes(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
+def county_extremes(
+    spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT, state: str | None = None
+) -> DataFrame:
     """Each state's ten highest and ten lowest counties, each once, as a bar chart series."""
-    return county_reports.extremes(Inputs(spark, data_dir, comparison).counties, comparison)
+    return county_reports.extremes(Inputs(spark, data_dir, comparison, state).counties, comparison)
 
 
-def county_share_comparison(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
+def county_share_comparison(
+    spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT, state: str | None = None
+) -> DataFrame:
     """Each state's county scatter of the earlier against the later share, with its no-change line."""
-    return county_reports.share_comparison(Inputs(spark, data_dir, comparison).county_points, comparison)
+    return county_reports.share_comparison(Inputs(spark, data_dir, comparison, state).county_points, comparison)
 
 
-def county_scatter_sample(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
+def county_scatter_sample(
+    spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT, state: str | None = None
+) -> DataFrame:
     """A repeatable uniform sample of each state's counties, small enough to plot."""
-    return county_reports.scatter_sample(Inputs(spark, data_dir, comparison).county_points, comparison)
+    return county_reports.scatter_sample(Inputs(spark, data_dir, comparison, state).county_points, comparison)
 
 
-def state_narratives(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
+def state_narratives(
+    spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT, state: str | None = None
+) -> DataFrame:
     """A written summary of every state's county shifts."""
-    return county_reports.narratives(Inputs(spark, data_dir, comparison).county_points, comparison).drop("caption")
+    points = Inputs(spark, data_dir, comparison, state).county_points
+    return county_reports.narratives(points, comparison).drop("caption")
 
 
 def national_county_ranking(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
@@ -78,9 +93,11 @@ def approx_shift_quantiles(spark: SparkSession, data_dir: str, comparison: Compa
     return spread.shift_quantiles(Inputs(spark, data_dir, comparison).counties, comparison)
 
 
-def shift_outliers(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
+def shift_outliers(
+    spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT, state: str | None = None
+) -> DataFrame:
     """Counties whose shift lies far from the rest of their state: surprises or reporting faults."""
-    return spread.shift_outliers(Inputs(spark, data_dir, comparison).county_points, comparison)
+    return spread.shift_outliers(Inputs(spark, data_dir, comparison, state).county_points, comparison)
 
 
 def _deep_dive(spark: SparkSession, data_dir: str, comparison: Comparison) -> CountyDeepDive:

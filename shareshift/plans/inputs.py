@@ -21,11 +21,15 @@ from shareshift.sources.returns import is_catalog_table, read_returns
 
 @dataclass(frozen=True)
 class Inputs:
-    """A data folder, or another source of the returns alone. A table is opened when a job first asks for it."""
+    """A data folder, or another source of the returns alone. A table is opened when a job first asks for it.
+
+    With ``state``, staging and all that is built on it cover that state only, from the scan on.
+    """
 
     spark: SparkSession
     data_dir: str
     comparison: Comparison = DEFAULT
+    state: str | None = None
 
     @cached_property
     def returns(self) -> DataFrame:
@@ -48,7 +52,8 @@ class Inputs:
 
     @cached_property
     def staged(self) -> DataFrame:
-        return stage(self.returns)
+        staged = stage(self.returns)
+        return staged if self.state is None else staged.where(staged["state"] == self.state)
 
     @property
     def history(self) -> DataFrame:

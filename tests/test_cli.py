@@ -27,6 +27,11 @@ def test_run_saves_a_filtered_result(spark, data, tmp_path):
     assert rows_of(spark.read.parquet(saved)) == [("B", 1, 1, 50.0)]
 
 
+def test_a_county_job_can_read_one_state(data, capsys):
+    main(["run", "county_summary", data, "--years", "2020", "2024", "--focus", "rep", "--state", "B"])
+    assert "|B " in (shown := capsys.readouterr().out) and "|A " not in shown
+
+
 def test_sql_sees_the_views(data, capsys):
     main(["sql", data, "SELECT sum(vote_share_pct) AS total FROM stg_election"])
     assert "|200.0|" in capsys.readouterr().out

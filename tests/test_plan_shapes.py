@@ -6,8 +6,10 @@ import re
 
 import pytest
 
+from shareshift.operators import ordering
 from shareshift.plans import checks, counties, findings, ingest, marts, states
-from tests.comparing import plan_of
+from shareshift.scratch import materialize
+from tests.comparing import plan_of, rows_of
 
 SCANS_OF_RETURNS = {
     marts.state_trends: 1,
@@ -46,3 +48,16 @@ def test_filters_and_columns_reach_every_scan(spark, small_data):
 
 def test_top_counties_are_cut_before_the_shuffle(spark, small_data):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(counties.county_movers(spark, small_data)))
+
+
+def test_a_drill_down_reads_and_sorts_one_state_only(spark, small_data, monkeypatch):
+    whole = counties.county_report(spark, small_data)
+    state, plans = whole.first().state, []
+    monkeypatch.setattr(ordering, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    assert rows_of(counties.county_report(spark, small_data, state=state)) == rows_of(whole.where(whole.state == state))
+    pushed = re.findall("PushedFilters: .*", plans[0])
+    assert len(pushed) == 2 and all(f"EqualTo(state,{state})" in filters for filters in pushed)
+
+
+def test_state_figures_reach_stored_counties_without_a_shuffle(spark, small_data):
+    assert not re.search(r"\bExchange\b", plan_of(counties.county_share_comparison(spark, small_data)))
