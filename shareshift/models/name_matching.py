@@ -1,13 +1,14 @@
 """Pair county names that vanished between two elections with the names that took their place.
 
-Names are never compared with each other. Each one lists its *variants*, which are what is left
-of it after a small change, and names that share a variant meet in an equi-join. Codes play no
-part; the number of votes cast breaks ties and rules out far-fetched pairs.
+Names are matched in three rounds, each on what the one before left over: other spellings of the
+same letters, one typing error or added words, and two typing errors with or without added words.
+Names are never all compared with each other. Each lists its *variants*, which are what is left of
+it after a small change, and names that share a variant meet in an equi-join. Codes play no part.
+The number of votes cast only chooses between rivals, and never rules a pair out.
 """
 
 from __future__ import annotations
 
-import math
 import unicodedata
 from functools import reduce
 
@@ -18,17 +19,22 @@ from shareshift.config import DEFAULT, Comparison
 from shareshift.functions.nulls import all_present
 from shareshift.operators.history import COUNTY_KEY
 from shareshift.operators.reconcile import compared_years
-from shareshift.scratch import materialize
+from shareshift.scratch import materialize, supersede
 
 # Words that say what kind of place a county is, and that come and go between releases.
 DESIGNATORS = ("county", "co", "parish", "borough", "municipality")
 
-# The cost of each way to reach a variant. A pair pays for both of its sides.
+# What tells neighbours apart and is no typing error: Ward 12 is not Ward 13, nor North Pine South Pine.
+DISTINGUISHING = r"\d+|north|south|east|west"
+
+# The cost of each way to reach a variant. A pair pays for both of its sides, and for its gap in size.
 SAME_FORM, NO_DESIGNATOR, NO_LETTER, FEWER_WORDS = 0.0, 0.25, 1.0, 1.5
-MIN_VARIANT_LENGTH = 3
+MAX_SIZE_COST = 0.7
 
-# Names that differ by more than a designator must have cast votes within this factor.
-MAX_SIZE_RATIO = 4.0
+# In the last round, names match within this many edits if each edit leaves so many letters standing.
+MAX_EDITS, LETTERS_PER_EDIT = 2, 3
+# Names within two edits have beginnings within two deletions of each other, so those serve as keys.
+KEY_LETTERS = 24
 
 ACCENTED = "".join(
     letter
@@ -37,6 +43,8 @@ ACCENTED = "".join(
 )
 UNACCENTED = "".join(unicodedata.normalize("NFD", letter)[0] for letter in ACCENTED)
 
+NAME_COLUMNS = (*COUNTY_KEY, "is_old", "log_size")
+
 
 def match_renamed(returns: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame:
     """Each name that occurs only in the base year, with its ``matched_name`` or null.
@@ -45,101 +53,118 @@ def match_renamed(returns: DataFrame, comparison: Comparison = DEFAULT) -> DataF
     is used twice and no candidate is cut off.
     """
     names = materialize(one_year_names(returns, comparison))
-    old_names = names.where("is_old").select(*COUNTY_KEY)
     accepted = []
-    while True:
-        pairs = materialize(_accepted(candidate_pairs(names)))
-        accepted.append(pairs)
-        if pairs.isEmpty():
-            return old_names.join(reduce(DataFrame.union, accepted), list(COUNTY_KEY), "left")
-        taken = pairs.select("state", F.explode(F.array("county_name", "matched_name")).alias("county_name"))
-        names = materialize(names.join(taken, list(COUNTY_KEY), "left_anti"))
+    for candidates in (respelled_pairs, candidate_pairs, misspelled_pairs):
+        while not (pairs := materialize(_accepted(candidates(names)))).isEmpty():
+            accepted.append(pairs)
+            taken = pairs.select("state", F.explode(F.array("county_name", "matched_name")).alias("county_name"))
+            names = supersede(names, names.join(taken, list(COUNTY_KEY), "left_anti"))
+    unmatched = names.where("is_old").select(*COUNTY_KEY, F.lit(None).cast("string").alias("matched_name"))
+    return reduce(DataFrame.union, accepted, unmatched)
 
 
 def one_year_names(returns: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame:
-    """The names that a state has in only one of the two years, with their size and plain words."""
+    """The names that a state has in only one of the two years, with their size and plain spellings.
+
+    ``form`` is a name's letters and digits alone, and ``core`` is that without the designators.
+    """
     plain = F.translate(F.lower("county_name"), ACCENTED, UNACCENTED)
     return (
         compared_years(returns, comparison)
         .where(all_present(*COUNTY_KEY))
         .groupBy(*COUNTY_KEY)
-        .agg(F.min("year").alias("first"), F.max("year").alias("last"), F.max("totalvotes").alias("cast"))
+        .agg(F.min("year").alias("first"), F.max("year").alias("last"), F.log(F.max("totalvotes")).alias("log_size"))
         .where(F.col("first") == F.col("last"))
-        .select(
-            *COUNTY_KEY,
-            (F.col("first") == comparison.base_year).alias("is_old"),
-            F.log("cast").alias("log_size"),
-            F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0).alias("words"),
-        )
+        .withColumn("is_old", F.col("first") == comparison.base_year)
+        .withColumn("words", F.regexp_extract_all(plain, F.lit(r"[\p{L}\p{N}]+"), 0))
+        .withColumn("core_words", F.filter("words", lambda word: ~word.isin(*DESIGNATORS)))
+        .withColumns({"form": F.array_join("words", ""), "core": F.array_join("core_words", "")})
+        .select(*NAME_COLUMNS, "form", "core", "core_words")
     )
 
 
+def respelled_pairs(names: DataFrame) -> DataFrame:
+    """Old and new names of one form that are neighbours by size, or have the same rank by size.
+
+    The pairs grow with the spellings of a form and not with their square. Equal ranks always give
+    one, so the passes go on until the form is left on one side only.
+    """
+    by_size = [F.desc("log_size"), "county_name"]
+    place = F.row_number().over(Window.partitionBy("form", "state").orderBy(*by_size))
+    rank = F.row_number().over(Window.partitionBy("form", "state", "is_old").orderBy(*by_size))
+    ranked = names.where(F.col("form") != "").withColumns({"place": place, "rank": rank, "cost": F.lit(SAME_FORM)})
+    return _pairs(ranked.withColumn("seat", F.expr("explode(array(place, place + 1, -rank))")), ["form", "seat"])
+
+
 def candidate_pairs(names: DataFrame) -> DataFrame:
-    """Old and new names that share a variant, with the ``cost`` of each way in which they do.
+    """Names that differ by designators and one typing error, or by added words.
 
-    Spellings of one form are numbered by size and meet only their own number, so the pairs grow
-    with the names and not with their square.
+    Losing one letter on either side covers a letter that was dropped, added, mistyped or swapped
+    with the next. Variants are hashed, so long names cost no more to shuffle.
     """
-    form = F.array_join("words", "")
-    twins = Window.partitionBy("state", "is_old", "form").orderBy(F.desc("log_size"), "county_name")
-    variants = (
-        names.withColumns({"form": form, "core_words": F.filter("words", lambda word: ~word.isin(*DESIGNATORS))})
-        .where(F.col("form") != "")
-        .withColumns({"twin": F.row_number().over(twins), "core": F.array_join("core_words", "")})
-        .select(*COUNTY_KEY, "is_old", "log_size", "twin", F.inline(_variants()))
-        .where(F.col("variant").isNotNull())
+
+    def variant(text: Column, cost: float | Column, *scope: Column) -> Column:
+        return F.struct(F.when(text != "", F.xxhash64(text, *scope)).alias("variant"), F.lit(cost).alias("cost"))
+
+    variants = F.concat(
+        F.array(variant(F.col("form"), SAME_FORM), variant(F.col("core"), NO_DESIGNATOR)),
+        F.transform(_without_a_letter(F.col("core")), lambda text: variant(text, NO_LETTER)),
+        F.transform(_wordings(), lambda wording: variant(wording["text"], wording["cost"], wording["whole_side"])),
     )
-    old, new = (variants.where(F.col("is_old") == side).alias(name) for side, name in ((True, "old"), (False, "new")))
-    spelling = F.col("old.cost") + F.col("new.cost")
-    size_gap = F.zeroifnull(F.abs(F.col("old.log_size") - F.col("new.log_size")))
-    max_gap = math.log(MAX_SIZE_RATIO)
-    return (
-        old.join(new, ["state", "variant", "twin"])
-        .where((spelling < NO_LETTER) | (size_gap <= max_gap))
-        .select(
-            "state",
-            F.col("old.county_name").alias("county_name"),
-            F.col("new.county_name").alias("matched_name"),
-            (spelling + F.least(size_gap, F.lit(max_gap)) / 2).alias("cost"),
-        )
+    return _pairs(names.select(*NAME_COLUMNS, F.inline(variants)), ["variant"])
+
+
+def misspelled_pairs(names: DataFrame) -> DataFrame:
+    """Names that are within two edits of each other, perhaps once one of them has lost some words."""
+    beginning = F.left("text", F.lit(KEY_LETTERS))
+    once = F.array_append(_without_a_letter(beginning), beginning)
+    twice = F.array_append(F.flatten(F.transform(once, _without_a_letter)), beginning)
+    keyed = (
+        names.select(*NAME_COLUMNS, F.inline(_wordings()))
+        .withColumn("marks", F.regexp_extract_all("text", F.lit(DISTINGUISHING), 0))
+        .withColumn("variant", F.explode(F.array_distinct(twice)))
+        .where(F.col("variant") != "")
     )
+    edits = F.levenshtein("old.text", "new.text", MAX_EDITS)
+    standing = F.greatest(F.length("old.text"), F.length("new.text")) - edits
+    plausible = (edits >= 0) & (standing >= edits * LETTERS_PER_EDIT)
+    return _pairs(keyed, ["variant", "marks", "whole_side"], F.when(plausible, edits * NO_LETTER)).dropna()
 
 
-def _variants() -> Column:
-    """An array of ``(variant, cost)``. Variants are hashed, so long names cost no more to shuffle.
+def _without_a_letter(text: Column) -> Column:
+    """The distinct texts that are left when one character goes. Digits never do."""
+    places = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    letters = F.filter(places, lambda at: ~text.substr(at, F.lit(1)).between("0", "9"))
+    return F.array_distinct(F.transform(letters, lambda at: F.overlay(text, F.lit(""), at, 1)))
 
-    Losing one letter on either side covers a letter that was dropped, added, mistyped or swapped
-    with the next. Digits are never lost, because Ward 12 is no misspelling of Ward 13.
 
-    A name that lost words must meet only whole names, or all wards would meet under "ward". Those
-    variants are therefore hashed together with the side on which the whole name has to be.
+def _wordings() -> Column:
+    """An array of ``(text, cost, whole_side)``: the whole name, and the name less a word or an end.
+
+    A name that lost words must meet only whole names, or all wards would meet under "ward". So
+    each wording names the side on which the whole name has to be; two whole names meet on the old one.
     """
-    core, words, is_old = F.col("core"), F.col("core_words"), F.col("is_old")
-    n_words = F.size(words)
-
-    def variant(text: Column, cost: float, *whole_side: Column) -> Column:
-        long_enough = F.length(text) >= (MIN_VARIANT_LENGTH if cost >= NO_LETTER else 1)
-        hashed = F.when(long_enough, F.xxhash64(text, *whole_side))
-        return F.struct(hashed.alias("variant"), F.lit(cost).alias("cost"))
-
-    def without_letter(at: Column) -> Column:
-        is_letter = ~core.substr(at, F.lit(1)).between("0", "9")
-        return variant(F.when(is_letter, F.overlay(core, F.lit(""), at, 1)), NO_LETTER)
-
-    def without_words(at: Column) -> Column:
-        before, after = F.slice(words, 1, at - 1), F.slice(words, at + 1, n_words)
-        rests = (before, after, F.concat(before, after))
-        return F.array(*(variant(F.array_join(rest, ""), FEWER_WORDS, ~is_old) for rest in rests))
-
-    def positions(count: Column) -> Column:
-        return F.sequence(F.lit(1), F.greatest(count, F.lit(1)))
-
-    whole = [variant(F.col("form"), SAME_FORM), variant(core, NO_DESIGNATOR), variant(core, SAME_FORM, is_old)]
-    return F.concat(
-        F.array(*whole),
-        F.array_distinct(F.transform(positions(F.length(core)), without_letter)),
-        F.array_distinct(F.flatten(F.transform(positions(n_words), without_words))),
-    )
+    words, is_old = F.col("core_words"), F.col("is_old")
+
+    def wording(text: Column, cost: float, whole_side: Column) -> Column:
+        return F.struct(text.alias("text"), F.lit(cost).alias("cost"), whole_side.alias("whole_side"))
+
+    def rests(_: Column, index: Column) -> Column:
+        before, after = F.slice(words, 1, index), F.slice(words, index + 2, F.size(words))
+        return F.array(*(F.array_join(rest, "") for rest in (before, after, F.concat(before, after))))
+
+    shorter = F.array_distinct(F.flatten(F.transform(words, rests)))
+    whole = F.array(*(wording(F.col("core"), SAME_FORM, side) for side in (is_old, F.lit(True))))
+    return F.array_union(F.transform(shorter, lambda text: wording(text, FEWER_WORDS, ~is_old)), whole)
+
+
+def _pairs(keyed: DataFrame, keys: list[str], extra_cost: Column | float = 0.0) -> DataFrame:
+    """The old and new names of a state that agree in ``keys``, with the ``cost`` of each such meeting."""
+    old, new = (keyed.where(F.col("is_old") == side).alias(name) for side, name in ((True, "old"), (False, "new")))
+    size_gap = F.zeroifnull(F.abs(F.col("old.log_size") - F.col("new.log_size")))
+    cost = F.col("old.cost") + F.col("new.cost") + extra_cost + MAX_SIZE_COST * size_gap / (1 + size_gap)
+    names = [F.col("old.county_name").alias("county_name"), F.col("new.county_name").alias("matched_name")]
+    return old.join(new, ["state", *keys]).select("state", *names, cost.alias("cost"))
 
 
 def _accepted(pairs: DataFrame) -> DataFrame:

@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from shareshift.models.name_matching import candidate_pairs, match_renamed, one_year_names
+from shareshift.models.name_matching import (
+    candidate_pairs,
+    match_renamed,
+    misspelled_pairs,
+    one_year_names,
+    respelled_pairs,
+)
 from shareshift.plans import checks
 from tests.comparing import rows_of, sql_rows
 from tests.making import frame, result
@@ -31,6 +37,10 @@ def test_kinds_of_change(spark):
         "RIVERTON": "RIVRETON",
         "MAPLETON": "MAPLITON",
         "ASHFORD": "ASHFORRD",
+        "HILLSBOROUGH": "HILSBOROGH",
+        "CLEARVIEW": "CLEARVEIW CITY",
+        "ELM": "ELN",
+        "AU": "AU VILLAGE",
         long: long[:-3] + long[-2:],
     }
     unmatched = ["WARD 12", "NORTH PINE", "GONE", "?", ""]
@@ -42,16 +52,32 @@ def test_kinds_of_change(spark):
 def test_rivals_are_settled_by_spelling_and_then_by_size(spark):
     old = {"MILTON": 900, "MALTON": 100, "MOLTON": 5000, "ELM": 10, "Elm": 9000, "BARTON": 10}
     new = {"Milton": 100, "MULTON": 4000, "ELM ": 9500, " ELM": 12, "BURTON": 90_000}
-    expected = {"MILTON": "Milton", "MALTON": None, "MOLTON": "MULTON", "ELM": " ELM", "Elm": "ELM ", "BARTON": None}
+    expected = {"MILTON": "Milton", "MALTON": None, "MOLTON": "MULTON", "ELM": " ELM", "Elm": "ELM "}
+    assert matches(spark, old, new) == expected | {"BARTON": "BURTON"}
+
+
+def test_size_never_rules_a_pair_out(spark):
+    old = {"Milton": 100, "MILTON": 90_000, "OAKDALE": 100, "FAIRVIEW": 5}
+    new = {"MILTEN": 100, "OAKDALE CITY": 1000, "FAIRVEIW CITY": 500_000}
+    expected = {"Milton": "MILTEN", "MILTON": None, "OAKDALE": "OAKDALE CITY", "FAIRVIEW": "FAIRVEIW CITY"}
     assert matches(spark, old, new) == expected
 
 
+def test_many_spellings_of_one_name_do_not_all_meet(spark):
+    rows = [result(2016 + n % 2 * 4, "A", "LAKE" + " " * (n // 2) + "." * (n % 2), 1, n) for n in range(1000)]
+    returns = frame(spark, "election_returns", rows)
+    assert respelled_pairs(one_year_names(returns)).count() <= 1500
+    assert len({new for _, _, new in rows_of(match_renamed(returns))} - {None}) == 500
+
+
 def test_names_with_a_common_word_do_not_all_meet(spark):
     year = (2016 + F.col("id") % 2 * 4).cast("int")
     name = F.format_string("WARD %d%s", F.floor(F.col("id") / 2), F.when(year == 2020, " DISTRICT").otherwise(""))
     returns = spark.range(20_000).select(year, F.lit("A"), name, F.lit(9))
     returns = returns.toDF("year", "state", "county_name", "totalvotes")
-    assert candidate_pairs(one_year_names(returns)).count() == 10_000
+    names = one_year_names(returns)
+    assert candidate_pairs(names).count() == 10_000
+    assert misspelled_pairs(names).select("county_name", "matched_name").distinct().count() == 10_000
     found = rows_of(match_renamed(returns))
     assert len(found) == 10_000 and all(new == f"{old} DISTRICT" for _, old, new in found)
 
