@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import sys
 
 import numpy as np
@@ -31,6 +32,16 @@ class Cells:
             points, lots = points[order], lots[order]
             self.levels.append((axis, points[middles, axis], lots[middles]))
 
+    def halved(self, cells: np.ndarray, axes: np.ndarray, cuts: np.ndarray, lots: np.ndarray) -> Cells:
+        """One level more, with these cuts in the listed ``cells``. Any other cell gets an empty upper half."""
+        count = 2 ** len(self.levels)
+        level = np.zeros(count, np.int64), np.full(count, np.inf), np.zeros(count, np.int64)
+        for values, given in zip(level, (axes, cuts, lots)):
+            values[cells] = given
+        deeper = copy.copy(self)
+        deeper.levels = [*self.levels, level]
+        return deeper
+
     def locate(self, points: np.ndarray, lots: np.ndarray) -> np.ndarray:
         """The cell of each point."""
         rows, cell = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)

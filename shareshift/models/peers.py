@@ -1,6 +1,6 @@
 """Every county's nearest neighbours by voting record, exactly and without comparing all pairs.
 
-1. Space is cut into cells of equally many counties, from a sample of bounded size.
+1. Space is cut into cells, and those are cut again until none holds too many counties.
 2. Within its own cell each county finds a radius that is sure to hold its neighbours.
 3. It is sent to the cells that this radius reaches and searched for there.
 4. Spark keeps the nearest of what the cells found.
@@ -18,7 +18,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shareshift.models.cells import Cells
@@ -29,8 +29,10 @@ from shareshift.scratch import materialize
 
 COUNTIES_PER_CELL = 200_000
 MIN_COUNTIES_PER_CELL = 256
-MAX_DEPTH = 15
-SAMPLE_PER_CELL = 64
+LEVELS_PER_PASS = 10
+SAMPLE_PER_CELL = 256
+# Cells are cut to this share of their bound, which leaves room for the error of a sample.
+FILL = 0.75
 
 # Inside a task, points are compared leaf by leaf, a block of them at a time.
 RADIUS_LEAF_SIZE = 96
@@ -78,13 +80,9 @@ def _without_surplus_copies(records: DataFrame, crowds: DataFrame, wanted: int)
 
 def _search(points: DataFrame, wanted: int, counties_per_cell: int) -> DataFrame:
     """Candidates that include each uncrowded point's ``wanted`` nearest, itself among them."""
-    cells = _sampled_cells(points, counties_per_cell)
+    cells = bounded_cells(points, counties_per_cell)
     tasks = 2 ** len(cells.levels)
 
-    @F.pandas_udf("int")
-    def cell_of(shares: pd.Series, lot: pd.Series) -> pd.Series:
-        return pd.Series(cells.locate(np.stack(shares), lot.to_numpy()))
-
     def visits(home: pd.DataFrame) -> pd.DataFrame:
         leaves = _Leaves(home, wanted, RADIUS_LEAF_SIZE)
         home = home.assign(radius=leaves.safe_radii())
@@ -106,23 +104,51 @@ def _search(points: DataFrame, wanted: int, counties_per_cell: int) -> DataFrame
         # The search is bound by processing and not by bytes, so each cell gets a task of its own.
         return rows.repartitionById(tasks, "cell").groupBy("cell")
 
-    homes = by_cell(points.withColumn("cell", cell_of("shares", "lot")))
+    homes = by_cell(points.withColumn("cell", _cell_in(cells)))
     visitors = by_cell(homes.applyInPandas(visits, VISIT_SCHEMA))
     return visitors.cogroup(homes).applyInPandas(meet, FOUND_SCHEMA)
 
 
-def _sampled_cells(points: DataFrame, counties_per_cell: int) -> Cells:
-    """Enough cells to bound their size and to use every core, cut from a bounded sample."""
-    n = points.count()
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    needed = max(n / counties_per_cell, min(cores, n // MIN_COUNTIES_PER_CELL), 1)
-    depth = min(math.ceil(math.log2(needed)), int(math.log2(max(n, 1))), MAX_DEPTH)
-    size = SAMPLE_PER_CELL * 2**depth
-    # Lots are uniform hashes, so the lowest are a fair sample. The filter spares most of the sort.
-    likely = F.col("lot") / 2.0**64 + 0.5 <= 2 * size / max(n, 1)
-    sample = points.where(likely).orderBy("lot").select("shares", F.xxhash64("lot").alias("lot")).limit(size)
-    rows = sample.toArrow().to_pandas()
-    return Cells(np.array(rows["shares"].tolist()), rows["lot"].to_numpy(), depth)
+def bounded_cells(points: DataFrame, counties_per_cell: int) -> Cells:
+    """Cells of ``counties_per_cell`` points at most, as counted over all points, and enough to use every core.
+
+    While any is too large, tasks cut each cell further from a sample of its own. Only the cuts come back.
+    """
+    cells, largest = Cells(np.empty((0, 0)), np.empty(0), 0), points.count()
+    per_core = largest / points.sparkSession.sparkContext.defaultParallelism / FILL
+    bound = min(counties_per_cell, max(math.ceil(per_core), MIN_COUNTIES_PER_CELL))
+    while largest > bound:
+        depth = min(math.ceil(math.log2(largest / (FILL * bound))), LEVELS_PER_PASS)
+        draw = F.pmod(F.xxhash64("lot", F.lit(len(cells.levels))), F.lit(largest))
+        sample = points.where(draw < SAMPLE_PER_CELL * 2**depth).select(_cell_in(cells).alias("cell"), "shares", "lot")
+        cells = _cut_further(cells, sample, depth)
+        largest = points.select(_cell_in(cells).alias("cell")).groupBy("cell").count().agg(F.max("count")).first()[0]
+    return cells
+
+
+def _cell_in(cells: Cells) -> Column:
+    @F.pandas_udf("int")
+    def cell_of(shares: pd.Series, lot: pd.Series) -> pd.Series:
+        return pd.Series(cells.locate(np.stack(shares), lot.to_numpy()))
+
+    return cell_of("shares", "lot")
+
+
+def _cut_further(cells: Cells, sample: DataFrame, depth: int) -> Cells:
+    def fit(own: pd.DataFrame) -> pd.DataFrame:
+        inner = Cells(np.stack(own["shares"]), own["lot"].to_numpy(), min(depth, int(math.log2(len(own)))))
+        rows = [
+            (level, own["cell"].iloc[0] * 2**level + part, *cut)
+            for level, cuts in enumerate(inner.levels)
+            for part, cut in enumerate(zip(*cuts))
+        ]
+        return pd.DataFrame(rows)
+
+    cuts = sample.groupBy("cell").applyInPandas(fit, "level int, cell long, axis long, cut double, lot long").toArrow()
+    for level in range(depth):
+        _, *columns = cuts.filter(cuts["level"].to_numpy() == level).columns
+        cells = cells.halved(*(column.to_numpy() for column in columns))
+    return cells
 
 
 class _Leaves:

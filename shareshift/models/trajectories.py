@@ -1,28 +1,28 @@
 """Types of county by the shape of their share over the years, found with repeatable k-means.
 
-Several seeded starts compete on a weighted sample of bounded size, and the best is refined on all
-counties. Samples are chosen by hash and the sums are whole numbers, so neither the order of the
-rows nor their partitioning can change the grouping.
+Several seeded starts are drawn from, refined on and scored by all counties, side by side in the
+same passes. Only centres and their sums leave the executors. Draws go by hash and the sums are
+whole numbers, so neither the order of the rows nor their partitioning can change the grouping.
 """
 
 from __future__ import annotations
 
+import json
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shareshift.operators.history import COUNTY_KEY
 from shareshift.scratch import materialize
 
-SAMPLE_SIZE = 1000
 STARTS = 10
-MAX_PASSES = 30
 
 # Trajectories are held in whole units of this many to a percentage point.
 UNITS = 10_000
 
-# Refinement ends when a pass lowers the squared error by less than this part of it.
+# A start has settled when a pass lowers its squared error by less than this part of it. Every
+# other pass shrinks the error by a fixed factor, so all starts settle and no limit is needed.
 TOLERANCE = 2e-3
 
 
@@ -30,99 +30,74 @@ def trajectory_clusters(records: DataFrame, n_years: int, k: int = 5, seed: int
     """Each county's ``mean_share`` and the ``cluster`` of its ``shares`` less that mean."""
     shares = [F.col("shares")[index] for index in range(n_years)]
     offsets = [F.rint((share - F.col("mean_share")) * UNITS).cast("bigint") for share in shares]
-    lot = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *COUNTY_KEY), 11) + 1) / 2.0**53
+    lot = F.xxhash64(F.lit(seed), *COUNTY_KEY)
     counties = materialize(
         records.withColumn("mean_share", sum(shares) / n_years).select(
             *COUNTY_KEY, "mean_share", F.array(*offsets).alias("path"), lot.alias("lot")
         )
     )
-    centres = _starting_centres(counties, k, np.random.default_rng(seed))
-    if centres is None:
+    starts, settled = _spread_out(counties, k, n_years), []
+    if not starts.size:
         return counties.select(*COUNTY_KEY, "mean_share", F.lit(0).alias("cluster"))
-    for _ in range(MAX_PASSES):
-        centres, settled = _refined(counties, centres)
-        if settled:
-            break
-    return counties.select(*COUNTY_KEY, "mean_share", _nearest(centres)["cluster"].alias("cluster"))
-
-
-def _nearest(centres: np.ndarray) -> Column:
-    """The ``cluster`` whose centre is nearest to ``path``, and the squared distance as ``cost``."""
-    costs = (
-        " + ".join(f"pow(path[{axis}] - ({value!r}D), 2)" for axis, value in enumerate(centre))
-        for centre in centres.tolist()
-    )
-    choices = [F.expr(f"named_struct('cost', {cost}, 'cluster', {n})") for n, cost in enumerate(costs)]
-    return F.least(*choices) if len(choices) > 1 else choices[0]
+    while len(starts):
+        starts, errors, gains = _refined(counties, starts)
+        done = gains <= TOLERANCE * np.maximum(errors, 1.0)
+        settled += zip(errors[done], starts[done])
+        starts = starts[~done]
+    _, best = min(settled, key=lambda outcome: outcome[0])
+    return _assigned(counties, best[None]).select(*COUNTY_KEY, "mean_share", "cluster")
 
 
-def _starting_centres(counties: DataFrame, k: int, random: np.random.Generator) -> np.ndarray | None:
-    """Fit a uniform sample, add counties in proportion to how badly that fits them, and fit again.
+def _assigned(counties: DataFrame, starts: np.ndarray) -> DataFrame:
+    """Each county once per ``start``, with its nearest ``cluster`` and the squared distance as ``cost``.
 
-    The second draw is what finds a type too rare to show in a uniform sample.
+    The centres are data and not code, so every pass runs the same compiled plan.
     """
-    uniform, chance = _priority_sample(counties, F.lit(1.0))
-    if uniform.empty:
-        return None
-    paths = np.stack(uniform["path"]).astype(float)
-    centres = _best_start(paths, np.ones(len(paths)), k, random)
-
-    badly_fitted, chance_per_cost = _priority_sample(counties, _nearest(centres)["cost"] + 1)
-    sample = pd.concat([uniform, badly_fitted]).drop_duplicates("lot")
-    paths = np.stack(sample["path"]).astype(float)
-    costs = _squared_distances(paths, centres).min(axis=1) + 1
-    return _best_start(paths, 1 / np.minimum(np.maximum(costs * chance_per_cost, chance), 1), k, random)
-
-
-def _priority_sample(counties: DataFrame, importance: Column) -> tuple[pd.DataFrame, float]:
-    """Up to ``SAMPLE_SIZE`` counties, and the chance per unit of importance to be among them."""
-    ranked = counties.select("path", "lot", (F.col("lot") / importance).alias("priority"))
-    drawn = ranked.orderBy("priority", "path").limit(SAMPLE_SIZE + 1).toArrow().to_pandas()
-    return drawn[:SAMPLE_SIZE], drawn["priority"].get(SAMPLE_SIZE, np.inf)
-
-
-def _refined(counties: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, bool]:
-    """Move each centre to the mean of its counties; one row per centre comes back from Spark."""
-    axes = [F.col("path")[axis] for axis in range(centres.shape[1])]
-    clusters = counties.groupBy(_nearest(centres)["cluster"].alias("cluster")).agg(
-        F.count("*").alias("n"),
-        F.array(*(F.sum(axis) for axis in axes)).alias("sums"),
-        F.sum(sum(axis * axis for axis in axes).cast("decimal(20, 0)")).alias("squares"),
+    _, k, n_axes = starts.shape
+    centres = F.from_json(F.lit(json.dumps(starts.reshape(len(starts), -1).tolist())), "array<array<double>>")
+    costs = [
+        " + ".join(f"pow(path[{axis}] - centres[{cluster * n_axes + axis}], 2)" for axis in range(n_axes))
+        for cluster in range(k)
+    ]
+    return (
+        counties.select("*", F.posexplode(centres).alias("start", "centres"))
+        .selectExpr("*", f"array({', '.join(costs) or '1D'}) AS costs")
+        .selectExpr("*", "array_min(costs) AS cost", "int(array_position(costs, array_min(costs))) - 1 AS cluster")
     )
-    moved, gain, error = centres.copy(), 0.0, 0.0
-    for row in sorted(clusters.collect()):
-        mean = np.array(row.sums) / row.n
-        gain += row.n * np.sum((mean - centres[row.cluster]) ** 2)
-        error += float(row.squares) - row.n * mean @ mean
-        moved[row.cluster] = mean
-    return moved, gain <= TOLERANCE * max(error, 1.0)
-
-
-def _best_start(paths: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    starts = [_fit_sample(paths, weights, _spread_out(paths, weights, k, random)) for _ in range(STARTS)]
-    return min(starts, key=lambda centres: weights @ _squared_distances(paths, centres).min(axis=1))
 
 
-def _spread_out(paths: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """k-means++ seeding; gives fewer than ``k`` centres only if there are no more distinct paths."""
-    chosen, odds = [], weights
-    while len(chosen) < k and odds.any():
-        chosen.append(random.choice(len(paths), p=odds / odds.sum()))
-        odds = weights * _squared_distances(paths, paths[chosen]).min(axis=1)
-    return paths[chosen]
+def _spread_out(counties: DataFrame, k: int, n_axes: int) -> np.ndarray:
+    """k-means++ seeding; gives fewer than ``k`` centres only if there are no more distinct paths.
 
-
-def _fit_sample(paths: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(MAX_PASSES):
-        members = np.eye(len(centres))[:, _squared_distances(paths, centres).argmin(axis=1)] * weights
-        sizes = members.sum(axis=1, keepdims=True)
-        moved = np.divide(members @ paths, sizes, out=centres.copy(), where=sizes > 0)
-        if np.array_equal(moved, centres):
+    The county whose exponential clock, running at the rate of its cost, rings first is a draw in
+    proportion to cost. That is what finds a type of only a few counties.
+    """
+    starts = np.empty((STARTS, 0, n_axes))
+    for draw in range(k):
+        uniform = (F.shiftrightunsigned(F.xxhash64("lot", "start", F.lit(draw)), 11) + 1) / 2.0**53
+        first = F.min(F.struct(-F.log(uniform) / F.col("cost"), "path"))["path"]
+        drawn = sorted(_assigned(counties, starts).where("cost > 0").groupBy("start").agg(first).collect())
+        if not drawn:
             break
-        centres = moved
-    return centres
-
-
-def _squared_distances(paths: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    gaps = paths[:, None, :] - centres[None, :, :]
-    return np.einsum("pcd,pcd->pc", gaps, gaps)
+        starts = np.concatenate([starts, [[path] for _, path in drawn]], axis=1)
+    return starts
+
+
+def _refined(counties: DataFrame, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Move each centre to the mean of its counties. Also gives each start's error, and what the move gained."""
+    axes = [F.col("path")[axis] for axis in range(starts.shape[2])]
+    clusters = (
+        _assigned(counties, starts)
+        .groupBy("start", "cluster")
+        .agg(
+            F.count("*").alias("n"),
+            F.array(*(F.sum(axis) for axis in axes)).alias("sums"),
+            F.sum(sum(axis * axis for axis in axes).cast("decimal(20, 0)")).alias("squares"),
+        )
+    )
+    moved, errors, gains = starts.copy(), np.zeros(len(starts)), np.zeros(len(starts))
+    for row in sorted(clusters.collect()):
+        moved[row.start, row.cluster] = mean = np.array(row.sums) / row.n
+        gains[row.start] += row.n * np.sum((mean - starts[row.start, row.cluster]) ** 2)
+        errors[row.start] += float(row.squares) - row.n * mean @ mean
+    return moved, errors, gains

@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shareshift.models import forecasts
+from shareshift.models import forecasts, peers
 from shareshift.models.peers import nearest_counties
 from shareshift.models.robust_line import huber_lines
 from shareshift.models.trajectories import trajectory_clusters
@@ -67,6 +67,17 @@ def test_peers_among_copies_ties_and_outliers_in_many_cells(spark):
     assert_exact_neighbours(nearest_counties(spark.createDataFrame(records), counties_per_cell=60), records)
 
 
+def test_cells_that_a_poor_sample_left_too_large_are_cut_again(spark, monkeypatch):
+    monkeypatch.setattr(peers, "LEVELS_PER_PASS", 2)
+    monkeypatch.setattr(peers, "SAMPLE_PER_CELL", 4)
+    records = made_up_records(np.random.default_rng(4).lognormal(size=(1000, 5)))
+    points = spark.createDataFrame(records).withColumn("lot", F.xxhash64(*KEY))
+    known = points.toPandas()
+    cells = peers.bounded_cells(points, 100)
+    assert np.bincount(cells.locate(np.stack(known["shares"]), known["lot"].to_numpy())).max() <= 100
+    assert_exact_neighbours(nearest_counties(points.drop("lot"), counties_per_cell=100), records)
+
+
 @pytest.mark.parametrize("n", [1, 3])
 def test_fewer_counties_than_peers(spark, n):
     records = made_up_records(np.arange(5.0 * n).reshape(n, 5))
