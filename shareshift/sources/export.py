@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shareshift.sources.stored import StoredTable, replace_together
+from shareshift.filesystem import Folder
 
-STATE_DATASET, COUNTY_DATASET = "state_trends", "county_trends"
+STATE_DATASET, COUNTY_DATASET = DATASETS = ("state_trends", "county_trends")
+MARKER = "_shareshift_export"
+HISTORY = "_history"
 
 
 def state_key(state: Column) -> Column:
@@ -20,24 +25,49 @@ def state_key(state: Column) -> Column:
 
 
 class MartExport:
-    """Two Parquet datasets under one folder; the counties are partitioned by state."""
+    """Two plain Parquet datasets under one folder; the counties are partitioned by ``state_key``."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._states = StoredTable(spark, f"{folder}/{STATE_DATASET}")
-        self._counties = StoredTable(spark, f"{folder}/{COUNTY_DATASET}", partition_by=["state_key"])
+        self._spark, self._folder = spark, Folder(spark, folder)
 
     def write(self, states: DataFrame, counties: DataFrame) -> None:
-        """Replace the export whole, so a state that left the marts leaves the export too."""
-        # Rebalancing gives each state few files, yet has a large one written by many tasks.
-        by_state = counties.withColumn("state_key", state_key(F.col("state"))).hint("rebalance", "state_key")
-        replace_together({self._states: states, self._counties: by_state})
+        """Replace the export whole, so a state that left the marts leaves the export too.
+
+        Both datasets are written aside and then swapped in, so a failed run leaves the earlier
+        export in place. That one is kept under ``_history``, for a rollback or a retention job. A
+        folder that holds anything but an export is refused.
+        """
+        folder = self._folder
+        for name in DATASETS:
+            if Folder(self._spark, self._path(name)).names() and not folder.has(f"{name}/{MARKER}"):
+                raise FileExistsError(f"{self._path(name)} holds files that are no export")
+
+        run = f"{HISTORY}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        states.write.parquet(self._path(f"{run}/{STATE_DATASET}"))
+        self._write_by_state(counties, self._path(f"{run}/{COUNTY_DATASET}"))
+        for name in DATASETS:
+            folder.create_text(f"{run}/{name}/{MARKER}", "")
+            if folder.has(name):
+                folder.rename(name, f"{run}/replaced_{name}")
+            folder.rename(f"{run}/{name}", name)
 
     def states(self) -> DataFrame:
-        return self._states.read()
+        return self._spark.read.parquet(self._path(STATE_DATASET))
 
     def counties(self, state: str | None = None) -> DataFrame:
         """All counties, or those of ``state`` without reading any other folder."""
-        rows = self._counties.read()
+        rows = self._spark.read.parquet(self._path(COUNTY_DATASET))
         if state is not None:
             rows = rows.where(F.col("state_key") == state_key(F.lit(state)))
         return rows.drop("state_key")
+
+    def _path(self, name: str) -> str:
+        return f"{self._folder.path}/{name}"
+
+    def _write_by_state(self, counties: DataFrame, path: str) -> None:
+        keyed = counties.withColumn("state_key", state_key(F.col("state")))
+        # Rebalancing gives each state few files, yet has a large one written by many tasks.
+        keyed.hint("rebalance", "state_key").write.parquet(path, partitionBy="state_key")
+        if not any(name.startswith("state_key=") for name in Folder(self._spark, path).names()):
+            # Without a partition there would be no file from which readers learn the columns.
+            keyed.limit(0).write.parquet(path, "append")
