@@ -2,7 +2,8 @@
 
 Those are the counties whose own returns changed, and all counties of a state whose channels
 start or stop counting. To tell the latter, the mart is stored together with the states and years
-that had unified totals when it was computed.
+that had unified totals when it was computed. It is partitioned by groups of states, so an update
+reads only the partitions of the states that it touches.
 """
 
 from __future__ import annotations
@@ -12,57 +13,82 @@ from pyspark.sql import functions as F
 
 from shareshift.config import DEFAULT, Comparison
 from shareshift.operators import reconcile, views
-from shareshift.operators.joins import broadcast_if_small, join_on, join_salted
+from shareshift.operators.joins import broadcast_if_small, fetch_if_few, join_on, join_salted
 from shareshift.operators.reconcile import COUNTY
-from shareshift.operators.revisions import REMOVED, SAME, compare_versions, latest_revisions, revised_returns
+from shareshift.operators.revisions import REMOVED, REVISION_KEY, SAME, compare_versions, latest_revisions
 from shareshift.operators.staging import stage
 from shareshift.operators.trends import compare_counties
 from shareshift.scratch import materialize
 from shareshift.sources.stored import StoredTable
 
+STATE_GROUP = "state_group"
+STATE_GROUPS = 16
+
+
+def with_state_group(rows: DataFrame) -> DataFrame:
+    """Add the column by which tables of counties are partitioned."""
+    return rows.withColumn(STATE_GROUP, F.pmod(F.hash("state"), F.lit(STATE_GROUPS)))
+
 
 class StoredCountyMart:
     """The county mart in ``folder``. Every method can be run again after a stop."""
 
-    def __init__(self, spark: SparkSession, folder: str, comparison: Comparison = DEFAULT) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, comparison: Comparison = DEFAULT, keep_history: bool = True
+    ) -> None:
         self._comparison = comparison
-        self._rows = StoredTable(spark, f"{folder}/{views.COUNTY_MART}", COUNTY.place)
-        self._totals = StoredTable(spark, f"{folder}/years_with_totals")
+        self._rows = StoredTable(spark, f"{folder}/{views.COUNTY_MART}", COUNTY.place, [STATE_GROUP], keep_history)
+        self._totals = StoredTable(spark, f"{folder}/years_with_totals", keep_history=keep_history)
+        self._unrevised_totals = StoredTable(spark, f"{folder}/unrevised_total_rows")
 
     def read(self) -> DataFrame:
-        return self._rows.read()
+        return self._rows.read().drop(STATE_GROUP)
 
     def exists(self) -> bool:
         return self._rows.exists() and self._totals.exists()
 
     def build(self, returns: DataFrame) -> None:
-        """Compute and store the whole mart."""
+        """Compute and store the whole mart, and how many total rows each state has in each year."""
         staged = self._staged(returns)
-        self._replace(self._tally(staged), reconcile.total_rows(staged, self._comparison))
+        counts = reconcile.total_rows(staged, self._comparison).groupBy("state", "year").count()
+        self._replace(self._tally(staged), self._unrevised_totals.replace(counts).drop("count"))
 
     def refresh(self, returns: DataFrame, revisions: DataFrame) -> DataFrame:
         """Apply all ``revisions`` so far to the ``returns`` from which the mart was built.
 
-        Returns the rows that were added, changed or removed, with that ``status``.
+        The returns are scanned once, for the revised counties, and again only for a state that
+        switched. Returns the rows that were added, changed or removed, with that ``status``.
         """
         winners = materialize(latest_revisions(reconcile.compared_years(revisions, self._comparison)))
-        staged = self._staged(revised_returns(returns, winners))
-        totals = _distinct_totals(reconcile.total_rows(staged, self._comparison))
-        stale = _StaleCounties(winners, self._switched_states(totals))
-        return self._update(stale, self._tally(stale.among(staged)), totals)
+        counties = broadcast_if_small(winners.select(*COUNTY.area), stored=True)
+        replaced = broadcast_if_small(winners.select(*REVISION_KEY, F.lit(-1).alias("count")), stored=True)
+        touched = join_on(reconcile.compared_years(returns, self._comparison), counties, COUNTY.area, "left_semi")
+        # A row counts -1 if a revision replaces it, 1 if it is such a revision, and else null.
+        old = self._staged(join_on(touched, replaced, REVISION_KEY, "left"), "count")
+        new = self._staged(winners.where("NOT withdrawn").withColumn("count", F.lit(1)), "count")
+        rows = materialize(old.unionByName(new))
+
+        moves = rows.where(F.col("mode") == self._comparison.total_mode).select("state", "year", "count")
+        counts = self._unrevised_totals.read().union(moves).groupBy("state", "year").agg(F.sum("count").alias("n"))
+        totals = _computed(counts.where("n > 0").drop("n"))
+        stale = _StaleCounties(counties, self._switched_states(totals))
+        bystanders = self._staged(join_on(stale.in_switched_states(returns), counties, COUNTY.area, "left_anti"))
+        standing = rows.where("count IS DISTINCT FROM -1").drop("count")
+        return self._update(stale, self._tally(standing.unionByName(bystanders)), totals)
 
     def absorb(self, changed_tallies: DataFrame, all_tallies: DataFrame) -> None:
-        """Take in added returns, given the tallies that they changed and all tallies so far."""
+        """Take in added returns, given the tallies that they changed and all so far, with their state group."""
         if not self.exists():
-            self._replace(all_tallies, all_tallies.where("has_total"))
+            self._replace(all_tallies, _computed(all_tallies.where("has_total").select("state", "year").distinct()))
             return
         reported = changed_tallies.where("has_total").select("state", "year")
-        totals = _distinct_totals(reported.unionByName(self._totals.read()))
-        stale = _StaleCounties(changed_tallies, self._switched_states(totals))
+        totals = _computed(reported.unionByName(self._totals.read()).distinct())
+        counties = broadcast_if_small(changed_tallies.select(*COUNTY.area), stored=True)
+        stale = _StaleCounties(counties, self._switched_states(totals))
         self._update(stale, stale.among(all_tallies), totals)
 
-    def _staged(self, returns: DataFrame) -> DataFrame:
-        return reconcile.compared_years(stage(returns), self._comparison)
+    def _staged(self, returns: DataFrame, *keep: str) -> DataFrame:
+        return reconcile.compared_years(stage(returns, keep), self._comparison)
 
     def _tally(self, staged: DataFrame) -> DataFrame:
         return reconcile.tally(staged, COUNTY, self._comparison)
@@ -71,37 +97,49 @@ class StoredCountyMart:
         return reconcile.fallback_states(totals, self._comparison)
 
     def _replace(self, tallies: DataFrame, totals: DataFrame) -> None:
-        totals = _distinct_totals(totals)
-        self._rows.replace(compare_counties(tallies, self._fallback(totals), self._comparison))
+        mart = compare_counties(tallies, self._fallback(totals), self._comparison)
+        self._rows.replace(with_state_group(mart).hint("rebalance", STATE_GROUP))
         self._totals.replace(totals)
 
     def _switched_states(self, totals: DataFrame) -> DataFrame:
         then_and_now = self._fallback(self._totals.read()).unionByName(self._fallback(totals))
-        return then_and_now.groupBy("state").count().where(F.col("count") == 1)
+        return then_and_now.groupBy("state").count().where(F.col("count") == 1).select("state")
 
     def _update(self, stale: _StaleCounties, tallies: DataFrame, totals: DataFrame) -> DataFrame:
         fresh = compare_counties(tallies, self._fallback(totals), self._comparison)
         compared = compare_versions(stale.among(self._rows.read()), fresh, COUNTY.place)
         changes = materialize(compared.where(F.col("status") != SAME).select(*COUNTY.place, "new.*", "status"))
         # The rows go first: after a stop in between, the next run finds the same states switched.
-        self._rows.merge(changes, deleted=F.col("status") == REMOVED)
+        self._rows.merge(with_state_group(changes), deleted=F.col("status") == REMOVED)
         self._totals.replace(totals)
         return changes
 
 
-def _distinct_totals(totals: DataFrame) -> DataFrame:
-    return materialize(totals.select("state", "year").distinct())
+def _computed(state_years: DataFrame) -> DataFrame:
+    fetched = fetch_if_few(state_years)
+    return materialize(state_years) if fetched is None else fetched.coalesce(1)
 
 
 class _StaleCounties:
-    """A filter for the rows of some counties and of some whole states, in one pass over them."""
+    """A filter for the rows of some counties and of some whole states.
+
+    Those states are nearly always few enough to be named in a condition that reaches the scans.
+    """
 
     def __init__(self, counties: DataFrame, states: DataFrame) -> None:
-        named = counties.select(*COUNTY.area).distinct()
-        self._counties = broadcast_if_small(named.withColumn("_county", F.lit(True)))
-        self._states = states.select("state", F.lit(True).alias("_state"))
-
-    def among(self, rows: DataFrame) -> DataFrame:
-        marked = join_on(rows, self._counties, COUNTY.area, "left")
-        marked = join_salted(marked, self._states, ["state"], "county_name", "left")
-        return marked.where(F.col("_state") | F.col("_county")).drop("_state", "_county")
+        fetched = fetch_if_few(states)
+        self._counties, self._states = counties, states if fetched is None else fetched
+        self._names = None if fetched is None else [row.state for row in fetched.collect()]
+        touched = with_state_group(counties.select("state").union(self._states))
+        self._groups = touched.agg(F.collect_set(STATE_GROUP)).first()[0]
+
+    def in_switched_states(self, rows: DataFrame) -> DataFrame:
+        if self._names is None:
+            return join_salted(rows, self._states, ["state"], "county_name", "left_semi")
+        return rows.where(F.col("state").isin(self._names))
+
+    def among(self, stored: DataFrame) -> DataFrame:
+        """The stale rows of a table that is partitioned by state group."""
+        rows = stored.where(F.col(STATE_GROUP).isin(self._groups))
+        others = join_on(self.in_switched_states(rows), self._counties, COUNTY.area, "left_anti")
+        return join_on(rows, self._counties, COUNTY.area, "left_semi").unionByName(others)

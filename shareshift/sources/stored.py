@@ -3,7 +3,7 @@
 Every write goes to a new numbered folder below the table's path and counts only once its
 ``_commit.json`` is in place. Readers therefore see the old rows or the new ones and never a part,
 a job that stopped midway is simply run again, and a job may read the table that it replaces.
-Nothing here deletes a file; :meth:`StoredTable.superseded` tells a retention job what may go.
+Earlier runs' versions are never deleted; :meth:`StoredTable.superseded` tells a retention job what may go.
 """
 
 from __future__ import annotations
@@ -28,7 +28,11 @@ MAX_CHANGE_SETS = 8
 
 
 class StoredTable:
-    """A table with one writer at a time. ``key`` is needed only to merge into it."""
+    """A table with one writer at a time. ``key`` is needed only to merge into it.
+
+    Without ``keep_history``, as in a long-running stream, this object frees the versions that it
+    wrote itself once two full versions have followed them. Readers so have one version's grace.
+    """
 
     def __init__(
         self,
@@ -36,9 +40,11 @@ class StoredTable:
         path: str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        keep_history: bool = True,
     ) -> None:
         self._spark, self._folder = spark, Folder(spark, path)
         self.path, self.key, self.partition_by = self._folder.path, list(key), list(partition_by)
+        self._keep_history, self._own_versions = keep_history, set()
 
     def exists(self) -> bool:
         return bool(self._current())
@@ -61,7 +67,13 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` in place of whatever the table held, and return them as stored."""
-        return self._write(rows, self._next_number(), FULL, self.partition_by)
+        replaced = self._current()
+        stored = self._write(rows, self._next_number(), FULL, self.partition_by)
+        if replaced and not self._keep_history:
+            for version in [name for name in self._own_versions if name < replaced[0]]:
+                self._folder.remove_own(version)
+                self._own_versions.remove(version)
+        return stored
 
     def merge(self, changes: DataFrame, deleted: Column | None = None) -> DataFrame:
         """Replace all rows of each key in ``changes`` by its one row, or by none if ``deleted``.
@@ -110,6 +122,7 @@ class StoredTable:
     def _write(self, rows: DataFrame, number: int, kind: str, partition_by: Sequence[str] = ()) -> DataFrame:
         version = f"{number:010d}-{kind}"
         rows.write.partitionBy(list(partition_by)).parquet(f"{self.path}/{version}")
+        self._own_versions.add(version)
         layout = {"schema": rows.schema.jsonValue(), "key": self.key}
         self._folder.create_text(f"{version}/{COMMIT_FILE}", json.dumps(layout))
         return self._scan([version])

@@ -11,15 +11,32 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from shareshift.scratch import scratch_scope
+from shareshift.session import STREAM_SETTINGS, preferring
 
 
-def writer(stream: DataFrame, table_path: str, interval: str | None) -> DataStreamWriter:
-    """A writer that runs every ``interval``, such as "1 minute", or else catches up and stops."""
+def for_each_numbered_batch(
+    stream: DataFrame,
+    mode: str,
+    apply: Callable[[DataFrame, int], object],
+    table_path: str,
+    interval: str | None,
+) -> StreamingQuery:
+    """Start a stream that runs every ``interval``, such as "1 minute", or else catches up and stops.
+
+    Its state is kept in RocksDB, unless the session chooses another store.
+    """
+
+    def run_batch(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            apply(batch, number)
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return stream.writeStream.option("checkpointLocation", f"{table_path}.progress").trigger(**trigger)
+    writer = stream.writeStream.option("checkpointLocation", f"{table_path}.progress").trigger(**trigger)
+    with preferring(stream.sparkSession, STREAM_SETTINGS):
+        return writer.outputMode(mode).foreachBatch(run_batch).start()
 
 
 def for_each_batch(
@@ -29,13 +46,8 @@ def for_each_batch(
     table_path: str,
     interval: str | None,
 ) -> StreamingQuery:
-    """Start a stream that hands each batch of an aggregation to ``apply``."""
-
-    def run_batch(batch: DataFrame, _: int) -> None:
-        with scratch_scope():
-            apply(batch)
-
-    return writer(stream, table_path, interval).outputMode(mode).foreachBatch(run_batch).start()
+    """As :func:`for_each_numbered_batch`, for work that can be repeated without knowing the batch."""
+    return for_each_numbered_batch(stream, mode, lambda batch, _: apply(batch), table_path, interval)
 
 
 def drop_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:

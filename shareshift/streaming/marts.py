@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from shareshift.config import DEFAULT, Comparison
-from shareshift.jobs.county_mart import StoredCountyMart
+from shareshift.jobs.county_mart import STATE_GROUP, StoredCountyMart, with_state_group
 from shareshift.operators import views
 from shareshift.operators.reconcile import COUNTY, STATE, Grain, compared_years, tally
 from shareshift.operators.staging import stage
@@ -20,7 +20,7 @@ from shareshift.streaming.common import for_each_batch
 
 
 def state_mart_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/{views.STATE_MART}")
+    return StoredTable(spark, f"{folder}/{views.STATE_MART}", keep_history=False)
 
 
 def maintain_state_mart(
@@ -40,11 +40,11 @@ def maintain_county_mart(
 ) -> StreamingQuery:
     """Insert, update and delete the rows of a :class:`StoredCountyMart` that a batch affects."""
     spark = returns.sparkSession
-    mart = StoredCountyMart(spark, folder, comparison)
-    tallies = StoredTable(spark, f"{folder}/county_tallies", key=["year", *COUNTY.place])
+    mart = StoredCountyMart(spark, folder, comparison, keep_history=False)
+    tallies = StoredTable(spark, f"{folder}/county_tallies", ["year", *COUNTY.place], [STATE_GROUP], keep_history=False)
 
     def absorb(changed: DataFrame) -> None:
-        stored = tallies.merge(changed)
+        stored = tallies.merge(with_state_group(changed).hint("rebalance", STATE_GROUP))
         mart.absorb(stored, tallies.read())
 
     return for_each_batch(_running_tallies(returns, COUNTY, comparison), "update", absorb, tallies.path, interval)

@@ -12,11 +12,11 @@ from shareshift.streaming.common import drop_copies, for_each_batch
 
 
 def latest_results_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/latest_results", REVISION_KEY)
+    return StoredTable(spark, f"{folder}/latest_results", REVISION_KEY, keep_history=False)
 
 
 def activity_table(spark: SparkSession, folder: str) -> StoredTable:
-    return StoredTable(spark, f"{folder}/revision_activity", ["state", "issued_day"])
+    return StoredTable(spark, f"{folder}/revision_activity", ["state", "issued_day"], keep_history=False)
 
 
 def maintain_latest_results(revisions: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:

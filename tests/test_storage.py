@@ -6,13 +6,16 @@ from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from shareshift.scratch import materialize, scratch_scope, shared_folder
-from shareshift.sources.export import MartExport
+from shareshift.plans import marts
+from shareshift.scratch import materialize, release, scratch_scope, shared_folder, supersede
+from shareshift.sources.export import DATASETS, MartExport
 from shareshift.sources.stored import MAX_CHANGE_SETS, StoredTable
 from tests.comparing import plan_of, rows_of
+from tests.making import add_tables, result
 
 
 def pairs(spark, *rows):
@@ -50,6 +53,14 @@ def test_merges_insert_update_and_delete_through_compaction(spark, tmp_path):
     assert len(table.superseded()) == MAX_CHANGE_SETS + 1
 
 
+def test_a_writer_without_history_frees_only_its_own_old_versions(spark, tmp_path):
+    StoredTable(spark, tmp_path).replace(pairs(spark, ("A", 1)))
+    table = StoredTable(spark, tmp_path, keep_history=False)
+    *_, previous, _ = [table.replace(pairs(spark, ("A", n))) for n in range(2, 6)]
+    assert [int(path.name[:10]) for path in sorted(tmp_path.iterdir())] == [1, 4, 5]
+    assert rows_of(previous) == [("A", 4)]
+
+
 def test_misuse_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, tmp_path).read()
@@ -71,10 +82,36 @@ def test_the_export_keeps_odd_states_apart_and_drops_stale_ones(spark, tmp_path)
     assert rows_of(export.counties("A")) == rows_of(export.states()) == []
 
 
-def test_a_scope_removes_its_own_scratch_tables_only(spark):
-    def location(rows):
-        return Path(urlparse(rows.inputFiles()[0]).path)
+def test_any_parquet_reader_sees_exactly_the_latest_export(spark, tmp_path):
+    for run, names in enumerate([["GONE", "KEPT"], ["KEPT"], []]):
+        returns = [result(year, state, "X", run, 4) for year in (2016, 2020) for state in names]
+        marts.export_marts(spark, add_tables(tmp_path / str(run), election_returns=returns), str(tmp_path / "out"))
+        expected = [(state, 25.0 * run) for state in names]
+        for dataset in (tmp_path / "out" / name for name in DATASETS):
+            assert rows_of(spark.read.parquet(str(dataset)), "state", "dem_2020") == expected
+            assert sorted(pd.read_parquet(dataset)[["state", "dem_2020"]].itertuples(index=False)) == expected
+
+
+def test_the_export_refuses_a_folder_of_other_files(spark, tmp_path):
+    (theirs := tmp_path / DATASETS[1] / "notes.txt").parent.mkdir()
+    theirs.write_text("not an export")
+    with pytest.raises(FileExistsError):
+        MartExport(spark, str(tmp_path)).write(pairs(spark), pairs(spark))
+    assert [path for path in tmp_path.rglob("*") if path.is_file()] == [theirs]
+
 
+def location(rows) -> Path:
+    return Path(urlparse(rows.inputFiles()[0]).path)
+
+
+def test_only_scratch_tables_can_be_released(spark, small_data):
+    old_file = location(old := materialize(spark.range(3)))
+    assert rows_of(supersede(old, old.where("id > 1"))) == [(2,)] and not old_file.exists()
+    with pytest.raises(KeyError):
+        release(spark.read.parquet(f"{small_data}/region_presets.parquet"))
+
+
+def test_a_scope_removes_its_own_scratch_tables_only(spark):
     outside = location(materialize(spark.range(3)))
     with scratch_scope():
         inside = location(materialize(spark.range(3)))
