@@ -6,8 +6,13 @@ from pyspark.sql import DataFrame
 
 from shareshift.config import DEFAULT, Comparison
 from shareshift.operators import views
+from shareshift.operators.history import RESULT_KEY
+from shareshift.operators.joins import join_lookup
 from shareshift.operators.staging import stage
 from shareshift.operators.trends import both_trends
+from shareshift.schema import RETURN_TYPES
+from shareshift.scratch import materialize
+from shareshift.sources.deliveries import Deliveries
 from shareshift.sources.returns import loaded_returns_table
 from shareshift.sources.returns_csv import find_rejects, load_returns
 from shareshift.sources.stored import StoredTable, publish_tables
@@ -15,14 +20,27 @@ from shareshift.sources.stored import StoredTable, publish_tables
 QUARANTINE = "csv_quarantine"
 
 
-def land_returns(chunks: DataFrame, folder: str) -> DataFrame:
+def land_returns(deliveries: Deliveries, folder: str) -> DataFrame:
     """Store the loaded lines as the raw returns table; other jobs can then run on ``folder``."""
-    return loaded_returns_table(chunks.sparkSession, folder).replace(load_returns(chunks))
+    return loaded_returns_table(deliveries.files.sparkSession, folder).replace(load_returns(deliveries))
 
 
-def quarantine_rejects(chunks: DataFrame, folder: str) -> DataFrame:
+def quarantine_rejects(deliveries: Deliveries, folder: str) -> DataFrame:
     """Store everything that the load leaves out, in place of the earlier quarantine."""
-    return StoredTable(chunks.sparkSession, f"{folder}/{QUARANTINE}").replace(find_rejects(chunks))
+    return StoredTable(deliveries.files.sparkSession, f"{folder}/{QUARANTINE}").replace(find_rejects(deliveries))
+
+
+def apply_release(returns: DataFrame, release: DataFrame, folder: str) -> DataFrame:
+    """Replace, in a stored copy of ``returns``, all rows of each county and year that ``release`` covers.
+
+    Once the copy exists it is the one that is updated, so releases add up and applying one again
+    changes nothing. Rows that no release brought have a null ``file_id`` and ``line_no``.
+    """
+    table, columns = loaded_returns_table(returns.sparkSession, folder), [*RETURN_TYPES, "file_id", "line_no"]
+    old = table.read().select(*columns) if table.exists() else returns.select(*RETURN_TYPES)
+    new = materialize(release.select(*columns))
+    uncovered = join_lookup(old, new.select(*RESULT_KEY).distinct(), RESULT_KEY, old.columns, "left_anti")
+    return table.replace(new.unionByName(uncovered, allowMissingColumns=True))
 
 
 def build_marts(returns: DataFrame, folder: str, comparison: Comparison = DEFAULT) -> tuple[DataFrame, DataFrame]:

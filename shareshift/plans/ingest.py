@@ -13,36 +13,51 @@ from shareshift.operators.quality import diff_release
 from shareshift.operators.trends import stack_grains
 from shareshift.plans.inputs import Inputs
 from shareshift.scratch import output_folder
-from shareshift.sources.deliveries import read_chunks
+from shareshift.sources.deliveries import read_deliveries
 from shareshift.sources.returns_csv import infer_column_types, load_returns
 
 
 def load_returns_csv(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Load the files by header name into the typed raw table, going on past bad lines and files."""
     folder = output_folder(spark, "load", output_dir)
-    return build.land_returns(read_chunks(spark, source), folder).drop("file_name")
+    return build.land_returns(read_deliveries(spark, source), folder).drop("file_name")
 
 
 def csv_rejects(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the files and lines that the load cannot use, each with its reason."""
     folder = output_folder(spark, "rejects", output_dir)
-    return build.quarantine_rejects(read_chunks(spark, source), folder).drop("file_name")
+    return build.quarantine_rejects(read_deliveries(spark, source), folder).drop("file_name")
 
 
 def infer_csv_schema(spark: SparkSession, source: str) -> DataFrame:
     """Infer each file's column types from all of its lines, to spot a changed layout early."""
-    return infer_column_types(read_chunks(spark, source))
+    return infer_column_types(read_deliveries(spark, source))
 
 
 def build_marts_from_csv(
     spark: SparkSession, source: str, output_dir: str | None = None, comparison: Comparison = DEFAULT
 ) -> DataFrame:
     """The whole build, from CSV files to both stored marts. A rerun replaces the earlier output."""
-    returns = load_returns(read_chunks(spark, source))
+    returns = load_returns(read_deliveries(spark, source))
     return stack_grains(*build.build_marts(returns, output_folder(spark, "build", output_dir), comparison))
 
 
 def release_diff(spark: SparkSession, data_dir: str, release: str | None = None) -> DataFrame:
     """What a delivered release would add to, remove from and change in the raw table."""
-    delivered = load_returns(read_chunks(spark, release or data_dir))
+    delivered = load_returns(read_deliveries(spark, release or data_dir))
     return diff_release(Inputs(spark, data_dir).returns, delivered)
+
+
+def apply_release(
+    spark: SparkSession,
+    data_dir: str,
+    release: str | None = None,
+    output_dir: str | None = None,
+    comparison: Comparison = DEFAULT,
+) -> DataFrame:
+    """Take a delivered release into a stored copy of the raw table, and rebuild staging and both marts."""
+    folder = output_folder(spark, "release", output_dir)
+    delivered = load_returns(read_deliveries(spark, release or data_dir))
+    updated = build.apply_release(Inputs(spark, data_dir).returns, delivered, folder)
+    build.build_marts(updated, folder, comparison)
+    return updated

@@ -103,3 +103,10 @@ SELECT unnest(coalesce(o.result, n.result)),
        old_votes, new_votes, old_total, new_total
 FROM old_results o FULL JOIN new_results n ON o.result IS NOT DISTINCT FROM n.result
 WHERE change <> 'changed' OR (old_votes, old_total) IS DISTINCT FROM (new_votes, new_total)"""
+
+RETURNS_AFTER_RELEASE = f"""
+WITH delivered AS MATERIALIZED ({LOADED_RETURNS})
+SELECT {RETURN_COLUMNS}, file_id, line_no FROM delivered
+UNION ALL
+SELECT {RETURN_COLUMNS}, NULL, NULL FROM election_returns r ANTI JOIN delivered d
+  ON (r.year, r.state, r.county_name) IS NOT DISTINCT FROM (d.year, d.state, d.county_name)"""

@@ -11,7 +11,6 @@ from shareshift.config import DEFAULT, Comparison
 from shareshift.jobs.county_mart import StoredCountyMart
 from shareshift.operators.revisions import RESULT_COLUMNS
 from shareshift.scratch import output_folder
-from shareshift.sources.deliveries import stream_chunks
 from shareshift.sources.tables import RETURNS, REVISIONS, stream_table
 from shareshift.streaming import csv_staging, marts, revisions
 
@@ -19,7 +18,7 @@ from shareshift.streaming import csv_staging, marts, revisions
 def stream_csv_staging(spark: SparkSession, source: str, output_dir: str | None = None) -> DataFrame:
     """Load and stage CSV files as they arrive, each exactly once."""
     folder = output_folder(spark, "stream-staging", output_dir)
-    csv_staging.stage_arriving_files(stream_chunks(spark, source), folder).awaitTermination()
+    csv_staging.stage_arriving_files(spark, source, folder).awaitTermination()
     return csv_staging.read_staged_lines(spark, folder)
 
 

@@ -1,145 +1,198 @@
-"""Delivered text files as *chunks*: runs of consecutive lines that can be parsed on their own.
+"""Delivered text files, cut into *chunks*: runs of consecutive lines that can be parsed on their own.
 
-A chunk has the columns ``file_id``, ``file_name``, ``digest``, ``header``, ``chunk_no`` and
-``lines``. Every file has a chunk 0, which starts with its header. Two files have the same digest
-if they are equal in name and text. Chunks have a bounded size, so one huge file is parsed by as
-many tasks as many small ones.
+Lines end in LF or CRLF, and a leading byte order mark is no part of the first. The text is parsed
+in the stage that reads it; repeated deliveries are found on digests and ids alone.
 """
 
 from __future__ import annotations
 
-from posixpath import basename
-from urllib.parse import unquote
+import re
+from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shareshift.operators.joins import broadcast_if_small
+from shareshift.filesystem import input_files
+from shareshift.operators.joins import broadcast_if_few, broadcast_if_small
+from shareshift.operators.ordering import with_position
 from shareshift.scratch import materialize
-from shareshift.sources.tables import BYTES_PER_BATCH, FILES, has_table, read_table, stream_table
+from shareshift.sources.tables import FILES, has_table, read_table
 
 CHUNK_LINES = 1000
-WHOLE_FILE_BYTES = 32 * 2**20
+ONE_TASK_BYTES = 32 * 2**20
 BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 CSV_FILE_NAMES = "*.[cC][sS][vV]{,.gz,.bz2}"
+COMPRESSED_NAMES = "*.[cC][sS][vV]{.gz,.bz2}"
 
 
-def read_chunks(spark: SparkSession, source: str) -> DataFrame:
-    """Chunks from a data folder with a table of delivered files, a folder of CSV files or one file."""
-    if has_table(spark, source, FILES):
-        return file_chunks(read_table(spark, source, FILES))
-    return folder_chunks(spark, source)
+class Deliveries(NamedTuple):
+    """``files`` has ``file_id, file_name, header, digest``; equal digests mean equal name and text.
 
+    ``chunks`` has ``file_id, file_name, header, lines`` and the number of the ``first_line``, from 1.
+    """
 
-def stream_chunks(spark: SparkSession, source: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-    """As :func:`read_chunks`, as files arrive. A folder's files are read whole and have no id."""
-    if has_table(spark, source, FILES):
-        return file_chunks(stream_table(spark, source, FILES, bytes_per_batch))
-    texts = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch).text(
-        str(source), wholetext=True, pathGlobFilter=CSV_FILE_NAMES, recursiveFileLookup=True
-    )
-    file_id = F.lit(None).cast("bigint").alias("file_id")
-    file_name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-    return file_chunks(texts.select(file_id, file_name.alias("file_name"), F.col("value").alias("csv_text")))
+    files: DataFrame
+    chunks: DataFrame
 
+    def marked_files(self) -> DataFrame:
+        """The files, with ``repeated`` true where a lower ``file_id`` has the same digest."""
+        firsts = self.files.groupBy("digest").agg(F.min("file_id").alias("first_id")).drop("digest")
+        marked = self.files.join(firsts, F.col("file_id") == F.col("first_id"), "left")
+        return marked.withColumn("repeated", F.isnull("first_id")).drop("first_id")
 
-def file_chunks(files: DataFrame) -> DataFrame:
-    """Chunks from a batch or a stream with one row per file: ``file_id, file_name, csv_text``."""
-    text = F.col("csv_text")
-    body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
-    lines = F.split(F.replace(body, F.lit("\r\n"), F.lit("\n")), "\n")
-    starts = F.sequence(F.lit(1), F.size("all_lines"), F.lit(CHUNK_LINES))
-    chunks = F.transform(starts, lambda start: F.slice("all_lines", start, CHUNK_LINES))
-    return (
-        files.select("file_id", "file_name", _digest(text), lines.alias("all_lines"))
-        .withColumns({"header": F.get("all_lines", 0), "chunks": chunks})
-        .select("file_id", "file_name", "digest", "header", F.posexplode_outer("chunks").alias("chunk_no", "lines"))
-    )
+    def chunks_without(self, files: DataFrame) -> DataFrame:
+        return self.chunks.join(broadcast_if_few(files.select("file_id")), "file_id", "left_anti")
 
+    def first_chunks(self) -> DataFrame:
+        """The chunks of each distinct file once, under its lowest ``file_id``."""
+        return self.chunks_without(self.marked_files().where("repeated"))
 
-def folder_chunks(spark: SparkSession, path: str, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
-    """Chunks from one CSV file or all below a folder, numbered in the order of their paths.
 
-    Files larger than ``whole_file_bytes`` are read in parallel splits instead of as one value.
+def read_deliveries(spark: SparkSession, source: str) -> Deliveries:
+    """From a data folder with a table of delivered files, a folder of CSV files or one file."""
+    if has_table(spark, source, FILES):
+        return table_deliveries(read_table(spark, source, FILES))
+    return folder_deliveries(spark, [source])
+
+
+def table_deliveries(table: DataFrame, one_task_bytes: int = ONE_TASK_BYTES) -> Deliveries:
+    """From one row per file: ``file_id, file_name, csv_text``.
+
+    The chunks of a file beyond ``one_task_bytes`` are spread over the cluster before they are parsed.
     """
+    text, size = F.col("csv_text"), F.octet_length("csv_text")
+    body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    body = F.replace(body, F.lit("\r\n"), F.lit("\n"))
+    header = F.substring_index(body, "\n", 1).alias("header")
+    files = materialize(table.select("file_id", "file_name", header, _digest(text), size.alias("size")))
 
-    def scan(source: str, **options: object) -> DataFrame:
-        return spark.read.load(str(path), source, pathGlobFilter=CSV_FILE_NAMES, recursiveFileLookup=True, **options)
+    def cut(rows: DataFrame) -> DataFrame:
+        def chunk(start: Column) -> Column:
+            return F.struct(start.alias("first_line"), F.slice("all_lines", start, CHUNK_LINES).alias("lines"))
 
-    size, location = F.col("_metadata.file_size"), F.input_file_name().alias("location")
-    whole = scan("text", wholetext=True)
-    listing = _numbered_files(whole, path)
-    # Scans skip files without bytes, yet an empty delivery belongs in the quarantine.
-    empty = listing.join(scan("binaryFile").select(location), "location", "left_anti")
-    ids = broadcast_if_small(listing, stored=True)
-    small = whole.where(size <= whole_file_bytes).select(location, F.col("value").alias("csv_text"))
-    chunks = file_chunks(small.join(ids, "location").unionByName(empty.withColumn("csv_text", F.lit(""))))
+        chunks = F.transform(F.sequence(F.lit(1), F.size("all_lines"), F.lit(CHUNK_LINES)), chunk)
+        return (
+            rows.select("file_id", "file_name", F.split(body, "\n").alias("all_lines"))
+            .withColumns({"header": F.get("all_lines", 0), "chunks": chunks})
+            .select("file_id", "file_name", "header", F.inline_outer("chunks"))
+        )
 
-    large = scan("text", lineSep="\n").where(size > whole_file_bytes)
-    if large.isEmpty():
-        return chunks
-    read_order = F.monotonically_increasing_id().alias("read_order")
-    lines = large.select(location, size, "_metadata.file_block_start", read_order, "value")
-    return chunks.unionByName(_chunks_of_splits(materialize(lines.join(ids, "location")), ids))
+    if files.where(F.col("size") > one_task_bytes).isEmpty():
+        return Deliveries(files.drop("size"), cut(table))
+    spread = cut(table.where(size > one_task_bytes)).repartition("file_id", "first_line")
+    return Deliveries(files.drop("size"), cut(table.where(size <= one_task_bytes)).union(spread))
 
 
-def first_deliveries(chunks: DataFrame) -> DataFrame:
-    """The chunks of each distinct file once, under its lowest ``file_id``.
+def folder_deliveries(spark: SparkSession, paths: Sequence[str]) -> Deliveries:
+    """From CSV files, or all those below folders, numbered in the order of their paths.
 
-    Copies merge before the one shuffle, which also spreads a large file over the cluster.
+    Files of every size are read line by line, in splits where their compression allows it. The
+    digest covers the decoded lines, so neither compression nor a byte order mark changes it.
     """
-    return chunks.groupBy("digest", "chunk_no").agg(
-        F.min("file_id").alias("file_id"),
-        *(F.any_value(column).alias(column) for column in ("file_name", "header", "lines")),
+
+    def scan(names: str, separator: str) -> DataFrame:
+        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path)) for path in paths]
+        pieces = spark.read.text(literal, lineSep=separator, pathGlobFilter=names, recursiveFileLookup=True)
+        location = F.input_file_name().alias("location")
+        return pieces.select(location, "_metadata.file_size", "_metadata.file_block_start", "value")
+
+    lines = scan(CSV_FILE_NAMES, "\n")
+    listing = _numbered_files(lines, paths)
+    packed = materialize(_packed(lines.join(broadcast_if_small(listing.drop("file_name"), stored=True), "location")))
+    chunks = _numbered_chunks(packed)
+    files = materialize(_described(listing, chunks, _ending_in_line_feed(scan(COMPRESSED_NAMES, ","))))
+
+    def without_line_end(line: Column, index: Column) -> Column:
+        ended = F.col("first_line") + index <= F.col("ended_lines")
+        return F.when(ended & line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+    tidy = chunks.join(broadcast_if_small(files.drop("digest"), stored=True), "file_id").select(
+        "file_id", "file_name", "header", "first_line", F.transform("lines", without_line_end).alias("lines")
     )
+    return Deliveries(files.drop("ended_lines"), tidy)
 
 
 def numbered_lines(chunks: DataFrame, *keep: str) -> DataFrame:
     """One row per line, with ``line_no`` counted from 1 in its file and the text as ``raw_line``."""
-    line_no = F.col("chunk_no").cast("bigint") * CHUNK_LINES + F.col("offset") + 1
-    lines = chunks.select(*keep, "chunk_no", F.posexplode_outer("lines").alias("offset", "raw_line"))
-    return lines.select(*keep, line_no.alias("line_no"), "raw_line")
+    lines = chunks.select(*keep, "first_line", F.posexplode_outer("lines").alias("offset", "raw_line"))
+    return lines.select(*keep, (F.col("first_line").cast("bigint") + F.col("offset")).alias("line_no"), "raw_line")
 
 
 def _digest(content: Column) -> Column:
     return F.sha2(F.concat(F.sha2("file_name", 256), content), 256).alias("digest")
 
 
-def _numbered_files(scan: DataFrame, path: str) -> DataFrame:
-    """The list of files that Spark already holds for a scan, as ``file_id, file_name, location``."""
-    uris = sorted(scan.inputFiles())
-    if not uris:
-        raise FileNotFoundError(f"there are no CSV files at {path}")
-    names = [unquote(basename(uri)) for uri in uris]
-    listing = pa.table({"file_id": range(1, len(uris) + 1), "file_name": names, "location": uris})
-    return scan.sparkSession.createDataFrame(listing)
+def _numbered_files(scan: DataFrame, paths: Sequence[str]) -> DataFrame:
+    """``file_id, file_name, location`` from the scan's listing, which has the empty files that it skips."""
+    located = input_files(scan)
+    if located.isEmpty():
+        raise FileNotFoundError(f"there are no CSV files at {', '.join(map(str, paths))}")
+    name = F.url_decode(F.replace(F.substring_index("location", "/", -1), F.lit("+"), F.lit("%2B")))
+    numbered = with_position(located, [], [F.col("location")])
+    return numbered.select(F.col("position").alias("file_id"), name.alias("file_name"), "location")
+
+
+def _packed(lines: DataFrame) -> DataFrame:
+    """Consecutive lines of one split as ``lines``, with the number of lines that the task read ``before``."""
+    split = ["file_id", "file_size", "file_block_start"]
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        read = 0
+        for batch in batches:
+            begins = np.arange(batch.num_rows) % CHUNK_LINES == 0
+            for name in split:
+                begins[1:] |= np.diff(batch[name].to_numpy()) != 0
+            starts = np.flatnonzero(begins)
+            lists = pa.ListArray.from_arrays(pa.array([*starts, batch.num_rows], pa.int32()), batch["value"])
+            chunks = batch.select(split).take(starts)
+            yield chunks.append_column("before", pa.array(read + starts)).append_column("lines", lists)
+            read += batch.num_rows
 
+    schema = "file_id long, file_size long, file_block_start long, before long, lines array<string>"
+    return lines.select(*split, "value").mapInArrow(pack, schema)
 
-def _chunks_of_splits(lines: DataFrame, listing: DataFrame) -> DataFrame:
-    """Chunks from the stored lines of file splits, which are numbered by counting each split."""
+
+def _numbered_chunks(packed: DataFrame) -> DataFrame:
+    """Add ``first_line``, by counting the lines of the file's earlier splits."""
     split = ["file_id", "file_block_start"]
     lines_through = F.sum("n").over(Window.partitionBy("file_id").orderBy("file_block_start"))
     offsets = (
-        lines.groupBy(*split)
-        .agg(F.count("*").alias("n"), F.min("read_order").alias("first"))
-        .select(*split, (lines_through - F.col("n") - F.col("first")).alias("offset"))
-    )
-    value = F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
-    indexed = lines.join(broadcast_if_small(offsets), split).withColumns(
-        {"index": F.col("read_order") + F.col("offset"), "line": line}
+        packed.groupBy(*split)
+        .agg(F.sum(F.size("lines")).alias("n"), F.min("before").alias("first"))
+        .select(*split, (lines_through - F.col("n") - F.col("first") + 1).alias("offset"))
     )
-    # Hashes of (index, line) combine in any order, so no task has to see a whole file.
-    hashes = [F.bit_xor(F.xxhash64("index", "value")), F.bit_xor(F.xxhash64("value", "index"))]
-    files = (
-        indexed.groupBy("file_id")
-        .agg(F.concat_ws(":", F.max("file_size"), *hashes).alias("content"))
-        .join(indexed.where(F.col("index") == 0).select("file_id", F.col("line").alias("header")), "file_id")
-        .join(listing, "file_id")
-        .select("file_id", "file_name", _digest(F.col("content")), "header")
+    return packed.join(broadcast_if_few(offsets), split).withColumn("first_line", F.col("before") + F.col("offset"))
+
+
+def _ending_in_line_feed(fields: DataFrame) -> DataFrame:
+    """Whether each compressed file ``ends_in_lf``, from its last piece when it is cut at commas.
+
+    A line reader doesn't say if the last line had a line end. For a plain file its size tells.
+    """
+    ordered = fields.withColumn("read_order", F.struct("file_block_start", F.monotonically_increasing_id()))
+    return ordered.groupBy("location").agg(F.max_by(F.col("value").endswith("\n"), "read_order").alias("ends_in_lf"))
+
+
+def _described(listing: DataFrame, chunks: DataFrame, endings: DataFrame) -> DataFrame:
+    """Each file's ``header``, its ``digest`` and the number of its ``ended_lines``."""
+    line = F.col("raw_line")
+    contents = (
+        numbered_lines(chunks, "file_id", "file_size")
+        .groupBy("file_id", "file_size")
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.sum(F.octet_length(line) + 1).alias("n_bytes"),
+            # Hashes of numbered lines combine in any order, so no task has to see a whole file.
+            F.array(F.bit_xor(F.xxhash64("line_no", line)), F.bit_xor(F.xxhash64(line, "line_no"))).alias("hashes"),
+        )
     )
-    chunk_no = F.floor(F.col("index") / CHUNK_LINES).cast("int").alias("chunk_no")
-    in_order = F.sort_array(F.collect_list(F.struct("index", "line")))["line"]
-    chunks = indexed.groupBy("file_id", chunk_no).agg(in_order.alias("lines"))
-    return chunks.join(broadcast_if_small(files), "file_id")
+    firsts = chunks.where("first_line = 1").select("file_id", F.get("lines", 0).alias("raw_line"))
+    by_size = (F.col("file_size") - F.col("n_bytes")).isin(0, len(BYTE_ORDER_MARK.encode()))
+    ended = F.col("n_lines") - (~F.coalesce("ends_in_lf", by_size)).cast("int")
+    header = F.when(ended > 0, F.regexp_replace(line, r"\r\z", "")).otherwise(F.coalesce(line, F.lit("")))
+    digest = _digest(F.concat_ws(":", ended, F.col("hashes").cast("string")))
+    known = listing.join(contents.join(firsts, "file_id"), "file_id", "left").join(endings, "location", "left")
+    return known.select("file_id", "file_name", header.alias("header"), digest, ended.alias("ended_lines"))

@@ -4,8 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shareshift.filesystem import Folder
 from shareshift.scratch import materialize
-from shareshift.sources.deliveries import folder_chunks
+from shareshift.sources.deliveries import folder_deliveries
 from shareshift.sources.returns_csv import load_returns
 from shareshift.sources.stored import StoredTable
 from shareshift.sources.tables import RETURNS, has_table, read_table
@@ -34,4 +35,11 @@ def read_returns(spark: SparkSession, source: str) -> DataFrame:
     loaded = loaded_returns_table(spark, source)
     if loaded.exists():
         return loaded.read()
-    return materialize(load_returns(folder_chunks(spark, source)))
+    return materialize(load_returns(folder_deliveries(spark, [source])))
+
+
+def lasting_name(spark: SparkSession, source: str) -> list[str]:
+    """The parts of the name by which SQL in any session finds a catalog table or a data folder's returns."""
+    if is_catalog_table(source):
+        return source.removeprefix(CATALOG_PREFIX).split(".")
+    return ["parquet", Folder(spark, source).absolute(f"{RETURNS}.parquet")]

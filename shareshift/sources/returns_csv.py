@@ -1,8 +1,7 @@
 """Typed returns from delivered CSV files, and an account of everything that cannot be loaded.
 
-All functions take the chunks of :mod:`shareshift.sources.deliveries`. Columns are bound by header
-name, in any order or case. Nothing is trimmed, and only the null token is null: an empty ``mode``
-is a voting channel, while a null one is not.
+Columns are bound by header name, in any order or case. Nothing is trimmed, and only the null
+token is null: an empty ``mode`` is a voting channel, while a null one is not.
 """
 
 from __future__ import annotations
@@ -14,48 +13,41 @@ from pyspark.sql import functions as F
 
 from shareshift.functions.csv import NULL_TOKEN, is_number, split_fields
 from shareshift.schema import RETURN_TYPES
-from shareshift.scratch import materialize
-from shareshift.sources.deliveries import first_deliveries, numbered_lines
+from shareshift.sources.deliveries import Deliveries, numbered_lines
 
 # From narrowest to widest: a column takes the widest type that one of its values needs.
 INFERRED_TYPES = ("bigint", "double", "string")
 
 
-def load_returns(chunks: DataFrame, null_token: str = NULL_TOKEN) -> DataFrame:
+def load_returns(deliveries: Deliveries, null_token: str = NULL_TOKEN) -> DataFrame:
     """The usable lines of each distinct file: ``file_id, file_name, line_no`` and nine columns."""
-    return parse_returns(first_deliveries(chunks), null_token)
+    return parse_returns(deliveries.first_chunks(), null_token)
 
 
 def parse_returns(chunks: DataFrame, null_token: str = NULL_TOKEN) -> DataFrame:
-    """As :func:`load_returns`, for a batch or a stream that holds no file twice."""
+    """As :func:`load_returns`, for chunks that hold no file twice."""
     typed = [F.col(name).try_cast(kind).alias(name) for name, kind in RETURN_TYPES.items()]
     lines = _judged_lines(chunks, null_token)
     return lines.where(F.col("reason").isNull()).select("file_id", "file_name", "line_no", *typed)
 
 
-def find_rejects(chunks: DataFrame, null_token: str = NULL_TOKEN) -> DataFrame:
+def find_rejects(deliveries: Deliveries, null_token: str = NULL_TOKEN) -> DataFrame:
     """What :func:`load_returns` leaves out, and why. A rejected file is one row with line 0."""
-    files = materialize(
-        chunks.where(F.col("chunk_no") == 0).select(
-            "file_id", "file_name", "digest", _binds_all_columns(_folded_names()).alias("binds")
-        )
-    )
-    firsts = files.groupBy("digest").agg(F.min("file_id").alias("first_id")).drop("digest")
-    reason = F.when(F.col("first_id").isNull(), "repeated_file").when(~F.col("binds"), "bad_header")
-    rejected_files = files.join(firsts, F.col("file_id") == F.col("first_id"), "left").select(
+    reason = F.when(F.col("repeated"), "repeated_file").when(~_binds_all_columns(_folded_names()), "bad_header")
+    rejected_files = deliveries.marked_files().select(
         "file_id", "file_name", F.lit(0).alias("line_no"), reason.alias("reason")
     )
     return (
-        _judged_lines(first_deliveries(chunks), null_token)
+        _judged_lines(deliveries.first_chunks(), null_token)
         .select("file_id", "file_name", "line_no", "reason", "raw_line")
         .unionByName(rejected_files, allowMissingColumns=True)
         .where(F.col("reason").isNotNull())
     )
 
 
-def infer_column_types(chunks: DataFrame, null_token: str = NULL_TOKEN) -> DataFrame:
+def infer_column_types(deliveries: Deliveries, null_token: str = NULL_TOKEN) -> DataFrame:
     """The type of every column of every file, judged by all of its lines and not by a sample."""
-    headed = chunks.repartition("file_id", "chunk_no").withColumn("names", split_fields(F.col("header")))
+    headed = deliveries.chunks.withColumn("names", split_fields(F.col("header")))
     fields = (
         _with_fields(numbered_lines(headed, "file_id", "names"))
         .where(F.array_size("fields") == F.array_size("names"))

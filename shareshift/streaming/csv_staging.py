@@ -1,30 +1,74 @@
-"""Load and stage CSV files as they arrive, each exactly once."""
+"""Load and stage CSV files as they arrive, each exactly once.
+
+Each batch adds one folder to the staged lines and one to the digests of the files seen so far. A
+folder gets its name only once it is whole, so readers never see half a batch, and a batch that is
+replayed after a stop skips what it had already written.
+"""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shareshift.filesystem import Folder
 from shareshift.operators.staging import stage
 from shareshift.schema import RETURN_TYPES
+from shareshift.sources.deliveries import CSV_FILE_NAMES, Deliveries, folder_deliveries, table_deliveries
 from shareshift.sources.returns_csv import parse_returns
-from shareshift.streaming.common import drop_copies, writer
+from shareshift.sources.tables import FILES, has_table, stream_table
+from shareshift.streaming.common import for_each_numbered_batch
 
-STAGED_LINES = "staged_lines"
+STAGED_LINES, STAGED_FILES = "staged_lines", "staged_files"
 STAGED_TYPES = {"file_name": "string", "line_no": "bigint", **RETURN_TYPES, "vote_share_pct": "double"}
+FILES_PER_BATCH = 10_000
+FILE_COLUMNS = "path string, modificationTime timestamp, length long, content binary"
 
 
-def stage_arriving_files(chunks: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append the usable lines of each new file to a Parquet table.
+def stage_arriving_files(spark: SparkSession, source: str, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Append the usable lines of each new file of a data folder's table, or of a folder of CSV files.
 
-    The state holds one digest per chunk, which is how a file delivered again is recognised. The
-    file sink logs what each batch wrote, so readers never see a replayed batch twice.
+    From a folder only the new files' paths are streamed. The batch reader then takes them in
+    splits, so a file may have any size.
     """
-    path = f"{folder}/{STAGED_LINES}"
-    lines = parse_returns(drop_copies(chunks, ["digest", "chunk_no"]))
-    return writer(stage(lines, keep=("file_name", "line_no")), path, interval).start(path, "parquet")
+    from_table = has_table(spark, source, FILES)
+    if from_table:
+        arrivals = stream_table(spark, source, FILES)
+    else:
+        options = {"pathGlobFilter": CSV_FILE_NAMES, "recursiveFileLookup": True, "maxFilesPerTrigger": FILES_PER_BATCH}
+        arrivals = spark.readStream.load(str(source), "binaryFile", FILE_COLUMNS, **options).select("path")
+
+    def stage_batch(batch: DataFrame, number: int) -> None:
+        paths = [] if from_table else [row.path for row in batch.collect()]
+        if from_table or paths:
+            deliveries = table_deliveries(batch) if from_table else folder_deliveries(batch.sparkSession, paths)
+            _stage_new_files(deliveries, folder, number)
+
+    return for_each_numbered_batch(arrivals, "append", stage_batch, f"{folder}/{STAGED_LINES}", interval)
 
 
 def read_staged_lines(spark: SparkSession, folder: str) -> DataFrame:
-    schema = ", ".join(f"{name} {kind}" for name, kind in STAGED_TYPES.items())
-    return spark.read.schema(schema).parquet(f"{folder}/{STAGED_LINES}")
+    return _read_batches(spark, f"{folder}/{STAGED_LINES}", STAGED_TYPES)
+
+
+def _stage_new_files(deliveries: Deliveries, folder: str, number: int) -> None:
+    files = deliveries.marked_files()
+    seen = _read_batches(files.sparkSession, f"{folder}/{STAGED_FILES}", {"digest": "string"})
+    files = files.join(seen.selectExpr("digest", "true AS seen"), "digest", "left")
+    lines = parse_returns(deliveries.chunks_without(files.where("repeated OR seen")))
+    # The lines go first: after a stop in between, the replay finds the same files new.
+    _add_batch(stage(lines, keep=("file_name", "line_no")), f"{folder}/{STAGED_LINES}", number)
+    _add_batch(files.where("NOT repeated AND seen IS NULL").select("digest"), f"{folder}/{STAGED_FILES}", number)
+
+
+def _add_batch(rows: DataFrame, path: str, number: int) -> None:
+    table, name, pending = Folder(rows.sparkSession, path), f"batch={number}", f"_pending-{uuid.uuid4().hex}"
+    if not table.has(name):
+        rows.write.parquet(f"{table.path}/{pending}")
+        table.rename(pending, name)
+
+
+def _read_batches(spark: SparkSession, path: str, types: dict[str, str]) -> DataFrame:
+    schema = ", ".join(f"{name} {kind}" for name, kind in types.items())
+    return spark.read.schema(schema).parquet(*([path] if Folder(spark, path).has("") else [])).select(*types)

@@ -2,25 +2,27 @@
 
 from __future__ import annotations
 
+import bz2
 import gzip
+import re
 
 import pytest
 
 from shareshift.jobs.build import QUARANTINE
 from shareshift.operators import views
 from shareshift.plans import ingest, marts
-from shareshift.sources.deliveries import CHUNK_LINES, file_chunks, folder_chunks
+from shareshift.sources.deliveries import CHUNK_LINES, folder_deliveries, table_deliveries
 from shareshift.sources.returns_csv import find_rejects, infer_column_types, load_returns
 from shareshift.sources.stored import StoredTable
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.making import HEADER, delivery, frame
 
 GOOD = "2016,A,AA,X,N,DEMOCRAT,TOTAL,1,4"
 LATER = "2020,A,AA,X,N,DEMOCRAT,TOTAL,3,4"
 
 
-def chunks_of(spark, *texts):
-    return file_chunks(frame(spark, "return_files", [delivery(n, text) for n, text in enumerate(texts, 1)]))
+def delivered(spark, *texts):
+    return table_deliveries(frame(spark, "return_files", [delivery(n, text) for n, text in enumerate(texts, 1)]))
 
 
 def write(folder, files):
@@ -34,16 +36,16 @@ def write(folder, files):
 def test_columns_bind_by_name_and_only_the_token_is_null(spark):
     header = '\N{BOM}"TotalVotes",candidatevotes,mode,party,note,candidate,county_name,state_po,state,YEAR'
     line = '"7",-0,,"NA",x,"DOE, ""J"""," LAKE ",na,NA,NA'
-    assert rows_of(load_returns(chunks_of(spark, f"{header}\r\n\r\n{line}")).drop("file_name")) == [
+    assert rows_of(load_returns(delivered(spark, f"{header}\r\n\r\n{line}")).drop("file_name")) == [
         (1, 3, None, None, "na", " LAKE ", 'DOE, "J"', None, "", 0, 7)
     ]
 
 
 def test_every_line_is_either_loaded_or_rejected(spark):
     lines = [HEADER, GOOD, GOOD + ",", "", GOOD + '"', HEADER, GOOD[:-1], GOOD + ".5", "1234567" + GOOD, GOOD]
-    chunks = chunks_of(spark, "\n".join(lines), "", f"{HEADER},mode\n{GOOD},x")
-    assert rows_of(load_returns(chunks), "file_id", "line_no") == [(1, 2), (1, 10)]
-    assert rows_of(find_rejects(chunks).drop("file_name")) == [
+    files = delivered(spark, "\n".join(lines), "", f"{HEADER},mode\n{GOOD},x")
+    assert rows_of(load_returns(files), "file_id", "line_no") == [(1, 2), (1, 10)]
+    assert rows_of(find_rejects(files).drop("file_name")) == [
         *((1, n, "bad_fields", lines[n - 1]) for n in (3, 5)),
         *((1, n, "bad_number", lines[n - 1]) for n in (6, 7, 8, 9)),
         (2, 0, "bad_header", None),
@@ -53,7 +55,7 @@ def test_every_line_is_either_loaded_or_rejected(spark):
 
 def test_the_last_line_of_a_long_file_decides_a_type(spark):
     n = 2 * CHUNK_LINES + 5
-    assert rows_of(infer_column_types(chunks_of(spark, "A,b,c,d\n" + "1,2,3,NA\n" * n + '-4,2.5,,"NA"'))) == [
+    assert rows_of(infer_column_types(delivered(spark, "A,b,c,d\n" + "1,2,3,NA\n" * n + '-4,2.5,,"NA"'))) == [
         (1, 1, "A", "bigint", n + 1, 0),
         (1, 2, "b", "double", n + 1, 0),
         (1, 3, "c", "string", n + 1, 0),
@@ -61,30 +63,42 @@ def test_the_last_line_of_a_long_file_decides_a_type(spark):
     ]
 
 
-@pytest.mark.parametrize("whole_file_bytes", [2**20, 10], ids=["read whole", "read in splits"])
-def test_a_folder_gives_what_a_table_of_the_same_files_gives(spark, tmp_path, set_conf, whole_file_bytes):
-    set_conf({"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "1"})
+@pytest.mark.parametrize("task_bytes", [2**27, 20_000], ids=["one task per file", "in splits"])
+def test_a_folder_gives_what_a_table_of_the_same_files_gives(spark, tmp_path, set_conf, task_bytes):
+    set_conf({"spark.sql.files.maxPartitionBytes": str(task_bytes)})
     lines = [f"2016,A,AA,É{n},N,DEMOCRAT,TOTAL,{n if n % 97 else 'x'},4" if n % 500 else "" for n in range(2600)]
-    long = "\N{BOM}" + "\r\n".join([HEADER, *lines])
+    long, short = "\N{BOM}" + "\r\n".join([HEADER, *lines]), f"{HEADER}\n{GOOD}"
     files = {
-        "a/big one+.csv": long,
-        "b/big one+.csv": long,
-        "c/big one+.csv": "\N{BOM}" + "\r\n".join([HEADER, *reversed(lines)]),
+        "a/big [1]+.csv": long,
+        "b/big [1]+.csv": long,
+        "c/big [1]+.csv": "\N{BOM}" + "\r\n".join([HEADER, *reversed(lines)]),
         "empty.csv": "",
-        "small.CSV": f"{HEADER}\n{GOOD}\n",
+        "lone header.csv": f"{HEADER}\r",
+        "small.CSV": f"{short}\n",
     }
-    folder = folder_chunks(spark, write(tmp_path, files | {"notes.txt": "no returns"}), whole_file_bytes)
+    # One name with every kind of ending, the last one twice and compressed differently.
+    for n, ending in enumerate(["", "\r", "\r\n", "\r\r\n", "\n\n", "\n", "\n"]):
+        files |= {f"t{n}/r.csv": long + ending, f"t{n}/r.csv.bz2": short + ending, f"t{n}/r.csv.gz": short + ending}
+    write(tmp_path, files | {"notes.txt": "no returns"})
+    for path in [*tmp_path.glob("t*/*.gz"), *tmp_path.glob("t*/*.bz2")]:
+        codec, level = gzip if path.suffix == ".gz" else bz2, 9 if path.parent.name == "t6" else 1
+        path.write_bytes(codec.compress(path.read_bytes(), level))
+
+    folder = folder_deliveries(spark, [str(tmp_path)])
     deliveries = [delivery(n, text, path.split("/")[-1]) for n, (path, text) in enumerate(files.items(), 1)]
-    table = file_chunks(frame(spark, "return_files", deliveries))
+    table = table_deliveries(frame(spark, "return_files", deliveries), task_bytes)
     assert rows_of(load_returns(folder)) == rows_of(load_returns(table))
+    assert rows_of(infer_column_types(folder)) == rows_of(infer_column_types(table))
     rejects = rows_of(find_rejects(folder))
     assert rejects == rows_of(find_rejects(table))
-    assert (2, "big one+.csv", 0, "repeated_file", None) in rejects
+    repeated = [row[1] for row in rejects if row[3] == "repeated_file"]
+    assert repeated == ["big [1]+.csv", "r.csv", "r.csv.bz2", "r.csv.gz"]
+    assert (12, "r.csv.gz", 2, "bad_number", f"{GOOD}\r") in rejects
 
 
-def test_compressed_files_load(spark, tmp_path):
-    (tmp_path / "returns.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{GOOD}".encode()))
-    assert load_returns(folder_chunks(spark, str(tmp_path))).count() == 1
+def test_the_text_is_parsed_where_it_is_read(spark, small_data):
+    loaded = load_returns(table_deliveries(spark.read.parquet(f"{small_data}/return_files.parquet")))
+    assert not re.search(r"\b(Sort|SortAggregate|Exchange|sha2)\b", plan_of(loaded))
 
 
 def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):

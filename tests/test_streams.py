@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shareshift.jobs.county_mart import STATE_GROUP, StoredCountyMart
 from shareshift.plans import marts_sql, revisions_sql, streams, streams_sql
+from shareshift.session import STREAM_SETTINGS
 from shareshift.sources.stored import StoredTable
 from shareshift.sources.tables import stream_table
-from shareshift.streaming import marts
+from shareshift.streaming import csv_staging, marts
 from tests.comparing import assert_matches_sql, rows_of
 from tests.making import HEADER, add_tables, result, revision, untidy_tables
 
@@ -96,6 +99,22 @@ def test_a_total_row_switches_the_channels_of_other_counties(spark, tmp_path):
     assert after(result(2020, "A", "Y", 1, 4)) == [("Y",)]
 
 
+def test_a_batch_reads_only_the_partitions_of_its_states(spark, tmp_path):
+    out, rows = tmp_path / "out", [result(year, state, "X", 1, 4) for year in (2016, 2020) for state in "AB"]
+    streams.stream_county_trends(spark, add_tables(tmp_path / "data", election_returns=rows), str(out))
+    # Deliberately corrupted for the length of one batch, which fails if it opens them.
+    files = out.glob(f"*/*/{STATE_GROUP}=*/*.parquet")
+    untouched = {file: file.read_bytes() for file in files if set(pq.read_table(file)["state"].to_pylist()) == {"B"}}
+    assert {file.parents[2].name for file in untouched} == {"county_tallies", "mart_county_trends"}
+    for file in untouched:
+        file.write_bytes(b"unreadable")
+    data = add_tables(tmp_path / "data", election_returns=[result(2020, "A", "X", 1, 4)])
+    marts.maintain_county_mart(stream_table(spark, data, "election_returns"), str(out)).awaitTermination()
+    for file, content in untouched.items():
+        file.write_bytes(content)
+    assert rows_of(StoredCountyMart(spark, str(out)).read(), "state", "dem_shift") == [("A", 25), ("B", 0)]
+
+
 def test_only_a_newer_revision_brings_back_a_withdrawn_result(spark, tmp_path):
     def after(row):
         data = add_tables(tmp_path / "data", return_revisions=[row])
@@ -120,6 +139,38 @@ def test_a_folder_of_csv_files_is_staged_as_it_fills(spark, tmp_path):
     assert after("friday/a b+.csv", 2) == [("a b+.csv", 25.0), ("a b+.csv", 50.0)]
 
 
+def test_a_large_file_is_staged_once_by_several_tasks_even_after_a_stop(spark, set_conf, tmp_path, monkeypatch):
+    set_conf({"spark.sql.files.maxPartitionBytes": "30000"})
+    text = "\n".join([HEADER, *(f"2016,A,AA,X{n},N,DEMOCRAT,TOTAL,{n},9999" for n in range(2, 5002))])
+    add_batch = csv_staging._add_batch
+
+    def stop_after_the_lines(*arguments):
+        add_batch(*arguments)
+        raise InterruptedError
+
+    def arrive(day):
+        (tmp_path / "in" / day).mkdir(parents=True)
+        (tmp_path / "in" / day / "all {1}.csv").write_text(text)
+        return streams.stream_csv_staging(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(csv_staging, "_add_batch", stop_after_the_lines)
+        arrive("monday")
+    assert rows_of(arrive("tuesday"), "line_no", "candidatevotes") == [(n, n) for n in range(2, 5002)]
+    assert len(list((tmp_path / "out" / csv_staging.STAGED_LINES / "batch=0").glob("*.parquet"))) > 3
+
+
+def test_a_session_without_settings_gets_its_state_in_rocksdb(spark, tmp_path):
+    plain = spark.newSession()
+    for key in STREAM_SETTINGS:
+        plain.conf.unset(key)
+    data = add_tables(tmp_path / "data", election_returns=[result(2016, "A", "X", 1, 4)])
+    query = marts.maintain_state_mart(stream_table(plain, data, "election_returns"), str(tmp_path / "out"))
+    query.awaitTermination()
+    assert any(name.startswith("rocksdb") for name in query.lastProgress.stateOperators[0].customMetrics)
+    assert all(plain.conf.get(key, None) is None for key in STREAM_SETTINGS)
+
+
 def test_a_running_stream_takes_files_one_batch_at_a_time(spark, tmp_path):
     rows, out = untidy_tables(seed=1)["election_returns"], str(tmp_path / "out")
     data = add_tables(tmp_path / "data", election_returns=rows[:500])
