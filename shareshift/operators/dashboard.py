@@ -1,7 +1,7 @@
 """The two dashboard pages, worked out for a whole table of readers' selections at once.
 
-Many readers ask for the same thing, so each panel is computed per distinct request and only the
-one-row figures are joined back to every reader.
+Many readers ask for the same thing, so each panel is computed per distinct request and only then
+joined back to the readers.
 """
 
 from __future__ import annotations
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shareshift.config import DEFAULT, Comparison
 from shareshift.operators import county_reports, state_reports
 from shareshift.operators.county_reports import N_EXTREMES
-from shareshift.operators.joins import broadcast_if_small, join_on, join_salted
+from shareshift.operators.joins import is_small, join_lookup, join_measured, join_salted, salt_hot_keys
 from shareshift.operators.selection import states_per_selection, with_choice
 from shareshift.scratch import materialize
 
@@ -20,7 +20,7 @@ CHOICE = ["choice"]
 
 
 class StateOverview:
-    """The state page. Its panels are keyed by ``choice``, which :meth:`choices` maps to readers."""
+    """The state page. Its results are keyed by ``choice``, which :meth:`choices` maps to readers."""
 
     def __init__(
         self,
@@ -31,49 +31,44 @@ class StateOverview:
     ) -> None:
         self._comparison = comparison
         self._selections = with_choice(selections)
-        distinct = self._selections.drop("selection_id").distinct()
-        self._members = materialize(states_per_selection(states, presets, distinct, "choice"))
+        self._distinct = self._selections.drop("selection_id").distinct()
+        self._members = states_per_selection(states, presets, self._distinct, "choice")
 
     def choices(self) -> DataFrame:
         return self._selections.select("selection_id", "choice")
 
-    def figures(self) -> DataFrame:
-        """Key figures, chart bounds and trend line of every choice that has states."""
-        return state_reports.overview_figures(self._members, CHOICE, self._comparison)
-
-    def shift_series(self) -> DataFrame:
-        return state_reports.bar_series(self._members, self._comparison.shift, CHOICE)
-
-    def turnout_series(self) -> DataFrame:
-        return state_reports.bar_series(self._members, "turnout_change", CHOICE)
-
-    def share_scatter(self) -> DataFrame:
-        return state_reports.share_comparison(self._members, CHOICE, self._comparison)
-
-    def turnout_scatter(self) -> DataFrame:
-        return state_reports.turnout_trendline(self._members, CHOICE, self._comparison)
+    def panel(self) -> DataFrame:
+        """One wide table from which every chart, the state table and the key figures are read."""
+        return state_reports.wide_panel(self._members, CHOICE, self._comparison)
 
     def state_table(self) -> DataFrame:
         return state_reports.display_table(self._members, CHOICE, self._comparison)
 
-    def panels(self) -> dict[str, DataFrame]:
-        return {
-            "shift_series": self.shift_series(),
-            "turnout_series": self.turnout_series(),
-            "share_scatter": self.share_scatter(),
-            "turnout_scatter": self.turnout_scatter(),
-            "state_table": self.state_table(),
-        }
+    def cards(self) -> DataFrame:
+        """The text of the four key figure cards, also for a choice without states."""
+        figures = state_reports.key_figures(self._members, CHOICE, self._comparison)
+        labelled = state_reports.with_labels(state_reports.for_every(self._distinct, figures, "choice"))
+        count = F.col("n_states").cast("string").alias("states_label")
+        return labelled.select("choice", count, "avg_label", "gained_label", "top_label")
+
 
+def per_selection(choices: DataFrame, stored_panel: DataFrame) -> DataFrame:
+    """A panel of the state page under the ``selection_id`` of every reader who asked for it.
 
-def per_selection(choices: DataFrame, panel: DataFrame) -> DataFrame:
-    """A panel of the state page under the ``selection_id`` of every reader who asked for it."""
-    return join_on(choices, panel, CHOICE).drop("choice")
+    If the panel is too large to broadcast, the readers of popular choices are spread by their id.
+    Each reader's narrow row becomes dozens, so Spark is also kept from merging their partitions.
+    """
+    if is_small(stored_panel):
+        return choices.join(F.broadcast(stored_panel), CHOICE).drop("choice")
+    readers, copies, keys = salt_hot_keys(choices, stored_panel, CHOICE, ["selection_id"])
+    partitions = int(choices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return readers.repartition(partitions, *keys).join(copies, keys).drop(*keys)
 
 
-def figures_per_selection(choices: DataFrame, stored_figures: DataFrame) -> DataFrame:
+def figures_per_selection(choices: DataFrame, figures: DataFrame) -> DataFrame:
     """One row of figures for every reader, also for one whose selection is empty."""
-    return state_reports.for_every(choices, broadcast_if_small(stored_figures, stored=True), "choice").drop("choice")
+    joined = join_lookup(choices, figures, CHOICE, ["selection_id"], "left")
+    return joined.fillna(0, ["n_states", "n_gained"]).drop("choice")
 
 
 class CountyDeepDive:
@@ -94,7 +89,7 @@ class CountyDeepDive:
         figures = county_reports.drill_figures(self._counties, self._comparison)
         n = F.col("n_counties")
         n_charted = F.when(F.col("show_all"), n).otherwise(F.least(n, F.lit(2 * N_EXTREMES)))
-        return join_salted(self._drills, figures, ["state"], "selection_id").select(
+        return join_measured(self._drills, figures, ["state"], "selection_id").select(
             "selection_id", *figures.drop("lo", "hi").columns, n_charted.alias("n_charted"), "lo", "hi"
         )
 

@@ -66,8 +66,7 @@ def share_comparison(
     states: DataFrame, by: Sequence[str] = (), comparison: Comparison = DEFAULT, pad: int = AXIS_PADDING
 ) -> DataFrame:
     """Scatter points of one election's share against the other's, with the no-change line."""
-    group = Window.partitionBy(*by)
-    bounds = [bound.over(group).alias(name) for name, bound in share_bounds(comparison, pad).items()]
+    bounds = _bounds(by, comparison, pad)
     return states.select(*by, *STATE.place, *comparison.focus_shares, comparison.shift, *bounds)
 
 
@@ -84,9 +83,7 @@ def turnout_regression(states: DataFrame, by: Sequence[str] = (), comparison: Co
 
 def turnout_trendline(states: DataFrame, by: Sequence[str] = (), comparison: Comparison = DEFAULT) -> DataFrame:
     """Scatter points of shift against turnout change, each with its value on the trend line."""
-    fit = LineFit("turnout_change", comparison.shift, over=Window.partitionBy(*by))
-    fitted = fit.intercept + fit.slope * F.col("turnout_change")
-    return states.select(*by, *STATE.place, "turnout_change", comparison.shift, fitted.alias("fitted_shift"))
+    return states.select(*by, *STATE.place, "turnout_change", comparison.shift, _fitted_shift(by, comparison))
 
 
 def turnout_correlation(states: DataFrame, by: Sequence[str] = (), comparison: Comparison = DEFAULT) -> DataFrame:
@@ -102,16 +99,33 @@ def turnout_correlation(states: DataFrame, by: Sequence[str] = (), comparison: C
 
 def display_table(states: DataFrame, by: Sequence[str] = (), comparison: Comparison = DEFAULT) -> DataFrame:
     """The full table, numbered by descending shift, with its numbers as display text."""
-    percents = [text.short_percent(F.col(name)).alias(name) for name in comparison.shifts + comparison.shares]
-    return states.select("*", _position(by, F.desc(comparison.shift))).select(
-        *by,
-        "position",
-        *STATE.place,
-        *percents,
-        text.thousands(F.col("turnout_change")).alias("turnout_change"),
+    numbered = states.select("*", _position(by, F.desc(comparison.shift)))
+    return numbered.select(*by, *_table_columns(comparison))
+
+
+def wide_panel(states: DataFrame, by: Sequence[str] = (), comparison: Comparison = DEFAULT) -> DataFrame:
+    """The states with all that the overview's charts and table add to them, from one shuffle."""
+    return states.select(
+        "*",
+        _position(by, F.desc(comparison.shift)),
+        _position(by, F.asc(comparison.shift)).alias("shift_position"),
+        _position(by, F.asc("turnout_change")).alias("turnout_position"),
+        *_bounds(by, comparison),
+        _fitted_shift(by, comparison),
     )
 
 
+def panel_columns(comparison: Comparison = DEFAULT) -> dict[str, list[Column | str]]:
+    """What each chart and the table take from :func:`wide_panel`."""
+    return {
+        "shift_series": [F.col("shift_position").alias("position"), *STATE.place, comparison.shift],
+        "turnout_series": [F.col("turnout_position").alias("position"), *STATE.place, "turnout_change"],
+        "share_scatter": [*STATE.place, *comparison.focus_shares, comparison.shift, "lo", "hi"],
+        "turnout_scatter": [*STATE.place, "turnout_change", comparison.shift, "fitted_shift"],
+        "state_table": _table_columns(comparison),
+    }
+
+
 def state_list(mart: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The distinct states of either mart, numbered alphabetically."""
     position = F.row_number().over(Window.partitionBy(*by).orderBy("state")).cast("bigint")
@@ -147,6 +161,20 @@ def _turnout_fit(comparison: Comparison) -> LineFit:
     return LineFit("turnout_change", comparison.shift)
 
 
+def _fitted_shift(by: Sequence[str], comparison: Comparison) -> Column:
+    fit = LineFit("turnout_change", comparison.shift, over=Window.partitionBy(*by))
+    return (fit.intercept + fit.slope * F.col("turnout_change")).alias("fitted_shift")
+
+
+def _bounds(by: Sequence[str], comparison: Comparison, pad: int = AXIS_PADDING) -> list[Column]:
+    return [bound.over(Window.partitionBy(*by)).alias(name) for name, bound in share_bounds(comparison, pad).items()]
+
+
+def _table_columns(comparison: Comparison) -> list[Column | str]:
+    percents = [text.short_percent(F.col(name)).alias(name) for name in comparison.shifts + comparison.shares]
+    return ["position", *STATE.place, *percents, text.thousands(F.col("turnout_change")).alias("turnout_change")]
+
+
 def _position(by: Sequence[str], order: Column) -> Column:
     window = Window.partitionBy(*by).orderBy(order, *by_name(STATE.place))
     return F.row_number().over(window).cast("bigint").alias("position")

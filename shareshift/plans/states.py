@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from shareshift.config import DEFAULT, Comparison
 from shareshift.operators import state_reports, trends
-from shareshift.operators.dashboard import StateOverview, figures_per_selection, per_selection
+from shareshift.operators.dashboard import CHOICE, StateOverview, figures_per_selection, per_selection
 from shareshift.operators.selection import region_names, reportable, states_per_selection
 from shareshift.operators.views import publish_view
 from shareshift.plans.inputs import Inputs
-from shareshift.scratch import output_folder
+from shareshift.scratch import materialize, output_folder
 from shareshift.sources.stored import publish_tables
 
 REGION = ["region"]
@@ -22,16 +22,22 @@ def state_overview(
 ) -> DataFrame:
     """Each selection's key figures, chart bounds and trend line; its charts and table are stored.
 
-    The panels are stored once per distinct choice. Views named ``overview_<panel>`` give them by
-    ``selection_id``.
+    They are stored as one panel, once per distinct choice. Views named ``overview_<chart>`` give
+    each of them by ``selection_id``.
     """
+    overview, folder = _overview(spark, data_dir, comparison), output_folder(spark, "overview", output_dir)
+    tables = {"choices": overview.choices(), "panel": overview.panel()}
+    choices, panel = publish_tables(f"{folder}/overview", tables).values()
+    by_reader = per_selection(choices, panel)
+    for name, columns in state_reports.panel_columns(comparison).items():
+        publish_view(by_reader.select("selection_id", *columns), f"overview_{name}")
+    return figures_per_selection(choices, state_reports.overview_figures(panel, CHOICE, comparison))
+
+
+def selection_kpi_cards(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
+    """The text of the four key figure cards that each reader sees for their own selection."""
     overview = _overview(spark, data_dir, comparison)
-    tables = {"choices": overview.choices(), "figures": overview.figures(), **overview.panels()}
-    stored = publish_tables(f"{output_folder(spark, 'overview', output_dir)}/overview", tables)
-    choices, figures = stored.pop("choices"), stored.pop("figures")
-    for name, panel in stored.items():
-        publish_view(per_selection(choices, panel), f"overview_{name}")
-    return figures_per_selection(choices, figures)
+    return per_selection(overview.choices(), materialize(overview.cards()))
 
 
 def select_states(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
@@ -43,7 +49,7 @@ def select_states(spark: SparkSession, data_dir: str, comparison: Comparison = D
 def selection_state_tables(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
     """The numbered and formatted state table that each reader sees for their own selection."""
     overview = _overview(spark, data_dir, comparison)
-    return per_selection(overview.choices(), overview.state_table())
+    return per_selection(overview.choices(), materialize(overview.state_table()))
 
 
 def region_members(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:

@@ -59,11 +59,14 @@ SELECT selection_id, {_KEY_FIGURES}, {bounds_sql()}, {_SLOPE} AS slope, {_INTERC
 FROM dashboard_selections LEFT JOIN ({SELECTED_STATES}) USING (selection_id)
 GROUP BY selection_id"""
 
+_LABELS = """if(n_states = 0, 'N/A', printf('%+.2f%%', avg_shift)) AS avg_label,
+  n_gained || ' of ' || n_states AS gained_label,
+  if(n_states = 0, 'N/A', printf('%s %+.2f%%', coalesce(top_state_po, 'Unknown'), top_shift)) AS top_label"""
+
+SELECTION_CARDS = f"SELECT selection_id, n_states::VARCHAR AS states_label, {_LABELS} FROM ({STATE_OVERVIEW})"
+
 REGION_KPIS = f"""
-SELECT *, if(n_states = 0, 'N/A', printf('%+.2f%%', avg_shift)) AS avg_label,
-       n_gained || ' of ' || n_states AS gained_label,
-       if(n_states = 0, 'N/A', printf('%s %+.2f%%', coalesce(top_state_po, 'Unknown'), top_shift))
-         AS top_label
+SELECT *, {_LABELS}
 FROM (
   SELECT region, {_KEY_FIGURES}
   FROM (SELECT region FROM region_presets UNION SELECT 'All States')
