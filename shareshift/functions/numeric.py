@@ -17,13 +17,21 @@ def round2(expression: str) -> Column:
     ``round(x, 2)`` works on the printed decimal instead, through a slow ``BigDecimal``, and makes 23
     votes of 4,000 a share of 0.58 where the published figure is 0.57. Adding zero clears ``-0.0``.
     """
+    return F.expr(round2_sql(expression))
+
+
+def round2_sql(expression: str) -> str:
     x = f"(({expression}) * 100D)"
-    return F.expr(f"if(abs({x} - rint({x})) = 0.5D, {x} + signum({x}) / 2, rint({x})) / 100D + 0D")
+    return f"if(abs({x} - rint({x})) = 0.5D, {x} + signum({x}) / 2, rint({x})) / 100D + 0D"
 
 
 def difference(later: str, earlier: str) -> Column:
     """The difference of two columns of two-decimal values, cleared of binary noise."""
-    return F.expr(f"rint(({later} - {earlier}) * 100D) / 100D")
+    return F.expr(difference_sql(later, earlier))
+
+
+def difference_sql(later: str, earlier: str) -> str:
+    return f"rint(({later} - {earlier}) * 100D) / 100D"
 
 
 def hundredths(value: Column) -> Column:

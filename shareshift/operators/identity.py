@@ -5,10 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shareshift.config import DEFAULT, Comparison
 from shareshift.functions.nulls import all_present
 from shareshift.operators.components import link_to_roots
-from shareshift.operators.history import COUNTY_KEY
+from shareshift.operators.history import COUNTY_KEY, RESULT_KEY
 from shareshift.operators.joins import broadcast_if_small, join_on
+from shareshift.operators.reconcile import compared_years
+from shareshift.operators.staging import has_usable_counts
 from shareshift.scratch import materialize
 
 CODE_KEY = ("state", "county_fips")
@@ -80,9 +83,15 @@ def name_lineages(returns: DataFrame) -> DataFrame:
     )
 
 
-def under_lineage_names(returns: DataFrame) -> DataFrame:
-    """The returns with every county called by its lineage's name, so that renames lose nothing."""
-    renames = name_lineages(returns).where(F.col("county_name") != F.col("lineage_name"))
-    lookup = broadcast_if_small(renames.select(*COUNTY_KEY, "lineage_name"))
+def under_lineage_names(returns: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame:
+    """The returns with every renamed county called by its lineage's name, so that renames lose nothing.
+
+    Two names that both report in one compared election are two places, whatever a faulty code
+    says. The names of such a lineage stay as they are.
+    """
+    linked = materialize(name_lineages(returns).where("n_names > 1").select(*COUNTY_KEY, "lineage_name"))
+    reporting = compared_years(returns, comparison).where(has_usable_counts()).select(*RESULT_KEY).distinct()
+    names_per_year = reporting.join(linked, list(COUNTY_KEY)).groupBy(*LINEAGE_KEY, "year").count()
+    lookup = broadcast_if_small(linked.join(names_per_year.where("count > 1"), list(LINEAGE_KEY), "left_anti"))
     renamed = join_on(returns, lookup, COUNTY_KEY, "left")
     return renamed.withColumn("county_name", F.coalesce("lineage_name", "county_name")).drop("lineage_name")

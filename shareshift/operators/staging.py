@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from shareshift.functions.numeric import round2
 from shareshift.schema import RETURN_TYPES, require_return_columns
 
+USABLE_COUNTS = "totalvotes > 0 AND candidatevotes IS NOT NULL"
+ROW_SHARE = "try_divide(candidatevotes * 100D, totalvotes)"
+
 
 def has_usable_counts() -> Column:
-    return F.expr("totalvotes > 0 AND candidatevotes IS NOT NULL")
+    return F.expr(USABLE_COUNTS)
 
 
 def stage(returns: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -20,5 +23,4 @@ def stage(returns: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     quality checks report on them.
     """
     require_return_columns(returns)
-    share = round2("try_divide(candidatevotes * 100D, totalvotes)")
-    return returns.where(has_usable_counts()).select(*keep, *RETURN_TYPES, share.alias("vote_share_pct"))
+    return returns.where(has_usable_counts()).select(*keep, *RETURN_TYPES, round2(ROW_SHARE).alias("vote_share_pct"))

@@ -12,6 +12,7 @@ RAW = "election_data"
 STAGED = "stg_election"
 STATE_MART = "mart_state_trends"
 COUNTY_MART = "mart_county_trends"
+DOCUMENTED_MARTS = ("documented_state_trends", "documented_county_trends")
 
 
 def publish_view(rows: DataFrame, name: str) -> DataFrame:

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from shareshift.config import DEFAULT, Comparison
 from shareshift.functions.shifts import by_name
-from shareshift.operators import identity, movements, reconcile, trends, views
+from shareshift.jobs import catalog, tested_marts
+from shareshift.operators import documented, identity, movements, reconcile, trends, views
 from shareshift.operators.selection import reportable
 from shareshift.operators.staging import stage
 from shareshift.plans.inputs import Inputs
 from shareshift.scratch import output_folder
 from shareshift.sources.export import COUNTY_DATASET, STATE_DATASET, MartExport
+from shareshift.sources.returns import lasting_name
+from shareshift.sources.stored import publish_tables
 
 
 def stage_returns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +49,27 @@ def county_trends_all_cycles(spark: SparkSession, data_dir: str, comparison: Com
 
 def county_trends_by_lineage(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
     """The county mart with renamed counties followed through their codes instead of lost."""
-    return trends.county_trends(stage(identity.under_lineage_names(Inputs(spark, data_dir).returns)), comparison)
+    renamed = identity.under_lineage_names(Inputs(spark, data_dir).returns, comparison)
+    return trends.county_trends(stage(renamed), comparison)
+
+
+def documented_marts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT
+) -> DataFrame:
+    """Both marts decided county by county, which keeps the states that report only channels."""
+    inputs = Inputs(spark, data_dir, comparison)
+    built = documented.documented_trends(inputs.history, documented.usual_codes(inputs.returns), comparison)
+    stored = publish_tables(output_folder(spark, "documented", output_dir), dict(zip(views.DOCUMENTED_MARTS, built)))
+    return trends.stack_grains(*(views.publish_view(rows, name) for name, rows in stored.items()))
+
+
+def publish_tested_marts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT
+) -> DataFrame:
+    """Test every mart row, publish the sound ones and quarantine those with impossible shares or unclear places."""
+    states, counties = trends.both_trends(Inputs(spark, data_dir).staged, comparison)
+    tested = tested_marts.publish_tested(states, counties, output_folder(spark, "tested", output_dir), comparison)
+    return tested.drop("turnout_change")
 
 
 def fallback_states(spark: SparkSession, data_dir: str, comparison: Comparison = DEFAULT) -> DataFrame:
@@ -89,6 +112,17 @@ def publish_sql_views(spark: SparkSession, data_dir: str, comparison: Comparison
     return spark.sql(" UNION ALL ".join(profiles))
 
 
+def deploy_catalog(
+    spark: SparkSession, source: str, schema: str = "election_marts", comparison: Comparison = DEFAULT
+) -> DataFrame:
+    """Deploy staging and both marts as lasting catalog views, and describe each column as a new session finds it."""
+    catalog.deploy_views(spark, lasting_name(spark, source), schema, comparison)
+    reader = spark.newSession()
+    reader.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
+    # The profile has one row per column, and is handed back to the caller's session.
+    return spark.createDataFrame(catalog.profile_views(reader, schema).toArrow())
+
+
 def export_marts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, comparison: Comparison = DEFAULT
 ) -> DataFrame:

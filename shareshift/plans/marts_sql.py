@@ -171,10 +171,72 @@ WITH RECURSIVE named AS (
 )
 SELECT state, county_name, min(other) AS lineage_name FROM reached GROUP BY ALL"""
 
+RENAMED_COUNTIES = f"""
+WITH lineages AS ({LINEAGE_NAMES})
+FROM lineages ANTI JOIN (
+  SELECT state, lineage_name FROM election_returns JOIN lineages USING (state, county_name)
+  WHERE {USABLE} AND year IN (2016, 2020)
+  GROUP BY state, lineage_name, year HAVING count(DISTINCT county_name) > 1
+) USING (state, lineage_name)"""
+
 COUNTY_TRENDS_BY_LINEAGE = trends_sql(
     county=True,
     returns=f"""(
       SELECT r.* REPLACE (coalesce(l.lineage_name, r.county_name) AS county_name)
-      FROM election_returns r LEFT JOIN ({LINEAGE_NAMES}) l
+      FROM election_returns r LEFT JOIN ({RENAMED_COUNTIES}) l
         ON r.state = l.state AND r.county_name = l.county_name)""",
 )
+
+DOCUMENTED_MARTS = f"""
+WITH places AS (
+  SELECT if(grouping(county_name) = 1, 'state', 'county') AS grain, state, county_name, year,
+         sum(total_votes)::BIGINT AS votes,
+         {rounded(percent("sum(dem_votes)", "sum(total_votes)"))} AS dem,
+         {rounded(percent("sum(rep_votes)", "sum(total_votes)"))} AS rep
+  FROM ({COUNTY_HISTORY}) GROUP BY year, state, ROLLUP (county_name) HAVING dem IS NOT NULL
+), codes AS (
+  SELECT state, state_po FROM election_returns WHERE state_po IS NOT NULL GROUP BY state, state_po
+  QUALIFY row_number() OVER (PARTITION BY state ORDER BY count(*) DESC, state_po) = 1
+)
+SELECT a.grain, a.state, state_po, a.county_name,
+       a.dem AS dem_2016, b.dem AS dem_2020, a.rep AS rep_2016, b.rep AS rep_2020,
+       {rounded("b.dem - a.dem")} AS dem_shift, {rounded("b.rep - a.rep")} AS rep_shift,
+       b.votes - a.votes AS turnout_change
+FROM places a JOIN places b ON a.state = b.state AND a.county_name IS NOT DISTINCT FROM b.county_name
+LEFT JOIN codes c ON a.state = c.state
+WHERE a.year = 2016 AND b.year = 2020"""
+
+TESTED_MARTS = f"""
+SELECT * EXCLUDE (turnout_change, s),
+       state IS NULL OR state_po IS NULL OR grain = 'county' AND county_name IS NULL AS unnamed,
+       count(*) OVER (PARTITION BY grain, state, county_name) > 1 AS split_place,
+       list_min(s) < 0 OR list_max(s) > 100 AS out_of_range,
+       s[1] + s[3] > 100.01 OR s[2] + s[4] > 100.01 AS overfull,
+       if(unnamed OR split_place OR out_of_range OR overfull, 'quarantined', 'published') AS status
+FROM (
+  SELECT *, [coalesce(x, 0)::DECIMAL(30, 2) FOR x IN [dem_2016, dem_2020, rep_2016, rep_2020]] AS s
+  FROM (SELECT 'county' AS grain, * FROM ({COUNTY_TRENDS})
+        UNION ALL BY NAME SELECT 'state' AS grain, * FROM ({STATE_TRENDS}))
+)"""
+
+
+def column_profile_sql(view: str, rows: str, columns: str) -> str:
+    """One row for each of ``columns``, which are given as in a table's definition."""
+    counts = [
+        f"""SELECT '{view}' AS view_name, {number} AS column_no, '{name}' AS column_name, '{kind}' AS data_type,
+                   count(*) AS n_rows, count(*) - count({name}) AS n_nulls, count(DISTINCT {name}) AS n_distinct
+            FROM profiled"""
+        for number, (name, kind) in enumerate(map(str.split, columns.split(",")), 1)
+    ]
+    return f"(WITH profiled AS MATERIALIZED ({rows}) {' UNION ALL '.join(counts)})"
+
+
+_PLACE = "state string, state_po string"
+_TRENDS = "dem_2016 double, dem_2020 double, rep_2016 double, rep_2020 double, dem_shift double, rep_shift double"
+_STAGED = f"""year int, {_PLACE}, county_name string, candidate string, party string, mode string,
+  candidatevotes bigint, totalvotes bigint, vote_share_pct double"""
+
+COLUMN_PROFILES = f"""
+{column_profile_sql("stg_election", STAGED_RETURNS, _STAGED)}
+UNION ALL {column_profile_sql("mart_state_trends", STATE_TRENDS, f"{_PLACE}, {_TRENDS}, turnout_change bigint")}
+UNION ALL {column_profile_sql("mart_county_trends", COUNTY_TRENDS, f"{_PLACE}, county_name string, {_TRENDS}")}"""
