@@ -59,13 +59,28 @@ def side_by_side(spark):
 
 
 @pytest.fixture(scope="session")
-def small_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def sample_folders() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium_data() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def small_data(sample_folders) -> str:
+    return str(sample_folders / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium_data(sample_folders) -> str:
+    return str(sample_folders / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def odd_data(sample_folders) -> str:
+    """The copy of the sample tables that has nulls, repeated rows and repeated keys."""
+    if not (sample_folders / "odd").is_dir():
+        pytest.skip("TEST_DATA_DIR has no folder named odd")
+    return str(sample_folders / "odd")
 
 
 @pytest.fixture(scope="session")

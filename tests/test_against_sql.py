@@ -33,20 +33,25 @@ STATEMENTS = {
     ingest.infer_csv_schema: ingest_sql.INFERRED_TYPES,
     ingest.build_marts_from_csv: ingest_sql.MARTS_FROM_CSV,
     ingest.release_diff: ingest_sql.RELEASE_DIFF,
+    ingest.apply_release: ingest_sql.RETURNS_AFTER_RELEASE,
     marts.stage_returns: marts_sql.STAGED_RETURNS,
     marts.state_trends: marts_sql.STATE_TRENDS,
     marts.county_trends: marts_sql.COUNTY_TRENDS,
     marts.state_trends_all_cycles: marts_sql.STATE_TRENDS_ALL_CYCLES,
     marts.county_trends_all_cycles: marts_sql.COUNTY_TRENDS_ALL_CYCLES,
     marts.county_trends_by_lineage: marts_sql.COUNTY_TRENDS_BY_LINEAGE,
+    marts.documented_marts: marts_sql.DOCUMENTED_MARTS,
+    marts.publish_tested_marts: marts_sql.TESTED_MARTS,
     marts.fallback_states: marts_sql.FALLBACK_STATES,
     marts.state_vote_shares: marts_sql.STATE_VOTE_SHARES,
     marts.county_vote_shares: marts_sql.COUNTY_VOTE_SHARES,
     marts.county_history: marts_sql.COUNTY_HISTORY,
     marts.results_rollup: marts_sql.RESULTS_ROLLUP,
     marts.publish_sql_views: marts_sql.VIEW_PROFILES,
+    marts.deploy_catalog: marts_sql.COLUMN_PROFILES,
     marts.export_marts: marts_sql.EXPORT_CONTENTS,
     states.state_overview: states_sql.STATE_OVERVIEW,
+    states.selection_kpi_cards: states_sql.SELECTION_CARDS,
     states.select_states: states_sql.SELECTED_STATES,
     states.selection_state_tables: states_sql.SELECTION_TABLES,
     states.region_members: states_sql.REGION_MEMBERS,
@@ -116,3 +121,8 @@ def test_on_the_sample_tables(request, side_by_side, small_data, job):
 @each_job
 def test_on_untidy_rows_with_the_plans_of_large_data(request, side_by_side, untidy_data, job):
     side_by_side.run(request, partial(check, untidy_data), AS_IF_LARGE)
+
+
+@each_job
+def test_on_the_odd_tables(request, side_by_side, odd_data, job):
+    side_by_side.run(request, partial(check, odd_data))
