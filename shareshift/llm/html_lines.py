@@ -47,6 +47,8 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+# Eight digits are already beyond Unicode, and Python refuses to convert thousands.
+_DECIMAL_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -70,7 +72,15 @@ def text_lines(page: str) -> list[Line]:
 
     Unclosed and stray tags are taken as a browser takes them, and the time is linear in the page.
     """
-    reader, at = _Reader(), 0
+    reader = _read(page, trust_articles=False)
+    # A page whose only headed article is muted has a wrapper with a misleading name, like "content-sidebar".
+    if reader.has_headed_article and not any(line.is_headline and line.zone == IN_ARTICLE for line in reader.lines):
+        reader = _read(page, trust_articles=True)
+    return reader.lines
+
+
+def _read(page: str, trust_articles: bool) -> _Reader:
+    reader, at = _Reader(trust_articles), 0
     for markup in _MARKUP.finditer(page):
         reader.add_text(page[at : markup.start()])
         at = markup.end()
@@ -80,21 +90,22 @@ def text_lines(page: str) -> list[Line]:
             reader.open(markup["tag"].lower(), markup["attributes"])
     reader.add_text(page[at:])
     reader.end_line()
-    return reader.lines
+    return reader
 
 
 class _Reader:
     """Follows the open blocks and muted elements; other inline tags change nothing but ``_in_link``."""
 
-    def __init__(self) -> None:
+    def __init__(self, trust_articles: bool) -> None:
         self.lines: list[Line] = []
+        self.has_headed_article, self._trust_articles = False, trust_articles
         self._stack, self._open = [_Element("", False, ANYWHERE, 0)], Counter()
         self._parts, self._link_chars, self._in_link = [], 0, False
         self._last_depth = self._lowest_depth = 0
 
     def add_text(self, text: str) -> None:
         if text and not self._stack[-1].muted:
-            self._parts.append(text := html.unescape(text))
+            self._parts.append(text := html.unescape(_DECIMAL_REFERENCE.sub(r"&#\1", text)))
             self._link_chars += len(text.strip()) if self._in_link else 0
 
     def end_line(self) -> None:
@@ -117,10 +128,11 @@ class _Reader:
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
         self._in_link |= tag == "a" and "href" in attributes
         parent, zone = self._stack[-1], _zone(tag, attributes)
+        self.has_headed_article |= tag == "h1" and parent.zone == IN_ARTICLE
         furniture = _is_furniture(tag, attributes, parent.zone)
         if tag in BLOCKS or furniture or self._open[tag]:
             # Whatever holds the main element only looked like furniture, as does a form around an article.
-            wrapped = zone == IN_MAIN or zone == IN_ARTICLE and self._open["form"]
+            wrapped = zone == IN_MAIN or zone == IN_ARTICLE and (self._trust_articles or self._open["form"])
             muted = furniture or parent.muted and not wrapped
             depth = parent.depth + (tag in BOXES and parent.zone != IN_ARTICLE)
             self._stack.append(_Element(tag, muted, max(zone, parent.zone), depth))

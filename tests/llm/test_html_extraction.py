@@ -31,6 +31,7 @@ LAYOUTS = {
     f"<section class=comments><article>{CHATTER}</article></section>",
     "own header": f"<article>{STORY.replace('<h1>', '<header><h1>').replace('</h1>', '</h1></header>')}</article>",
     "wrappers": f"<body class='sidebar'><form><div class='has-sidebar'><article>{STORY}</article></div></form>",
+    "misleading name": f"<div class=content-sidebar><article>{STORY}</article><div>{CHATTER}</div></div>{LINKS}",
     "teaser cards": f"<div>{STORY}</div><div><article><p>{prose(5, 12)}</article></div>",
     "hidden": f"<div hidden>{CHATTER}</div><div style='display: none'>{CHATTER}</div>{STORY}",
 }
@@ -45,6 +46,7 @@ def test_the_story_is_found_in_each_layout(layout):
     "page, text",
     [
         ("<p>a &amp;amp; b &lt;i&gt; &#233;&#x4E2D;&copy", "a &amp; b <i> é中©"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="endless references"),
         ("<p> one\n\t<b>tw</b>o <p>three<br>four", "one two\nthree\nfour"),
         ('<script>if (a<b) x="</p>"</script><!-- <p>no --><P title="a>b">1 < 2', "1 < 2"),
         ("<p>kept <span class=ad>not <span>this</span> one</span>too", "kept too"),
