@@ -63,18 +63,18 @@ def fit_languages(docs: DataFrame, sample_per_language: int | None = 20_000) ->
     """Learn from the ``text`` of the documents whose ``lang`` is not null.
 
     Of a language with more than ``sample_per_language`` documents, that many are expected in the
-    sample, which is drawn by text hash and so is repeatable; ``None`` learns from all. Without
+    sample, which is drawn by hash and so is repeatable; ``None`` learns from all. Without
     labelled letters the model knows no language. More than ``MAX_LANGUAGES`` labels are an error.
     """
-    labelled = docs.select(whole_text(), F.col("lang").cast("string").alias("lang")).dropna(subset="lang")
+    labelled = docs.select("doc_id", whole_text(), F.col("lang").cast("string").alias("lang")).dropna(subset="lang")
     sizes = dict(labelled.groupBy("lang").count().limit(MAX_LANGUAGES + 1).collect())
     if len(sizes) > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} distinct values")
     if sizes and sample_per_language is not None:
         size = F.map_from_arrays(F.lit(list(sizes)), F.lit(list(sizes.values())))[F.col("lang")]
-        labelled = labelled.where(F.pmod(F.xxhash64("text"), size) < sample_per_language)
+        labelled = labelled.where(F.pmod(F.xxhash64("doc_id", "text"), size) < sample_per_language)
 
-    per_task = map_batches(labelled, _count_features, "lang string, feature long, n double")
+    per_task = map_batches(labelled.drop("doc_id"), _count_features, "lang string, feature long, n double")
     totals = per_task.groupBy("lang", "feature").agg(F.sum("n").alias("n")).toArrow()
     languages = sorted(pc.unique(totals["lang"]).to_pylist())
     counts = np.zeros((BUCKETS + SCRIPT_NUMBERS, len(languages)))
