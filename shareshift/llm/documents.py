@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -16,7 +17,7 @@ ROW_KEY = ("doc_id", "text_hash")
 ROW_KEY_SCHEMA = "doc_id long, text_hash int"
 
 # Arrow batches live outside the heap, in the executor and again in each Python worker.
-SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -38,7 +39,7 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 def map_batches(rows: DataFrame, task: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` with batches small enough for texts, unless the session sets its own size."""
     set_missing(rows.sparkSession, SMALL_BATCHES)
-    return rows.mapInArrow(task, schema)
+    return rows.mapInArrow(partial(_tidily, task), schema)
 
 
 def without(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
@@ -61,6 +62,12 @@ def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     return single.union(copies.dropDuplicates(list(ROW_KEY)).select("row.*"))
 
 
+def _tidily(task: Callable[[Batches], Batches], batches: Batches) -> Batches:
+    """Workers are reused, and Arrow's allocator would hold on to the peak of every task before."""
+    yield from task(batches)
+    pa.default_memory_pool().release_unused()
+
+
 def _packed(docs: DataFrame) -> DataFrame:
     """The row key beside the row as a struct, where no column of the caller's can clash with it."""
     return docs.select(*row_key(), F.struct("*").alias("row"))

@@ -45,7 +45,7 @@ MAX_WORD_EVIDENCE = 8.0
 RULED_OUT = 1000.0
 
 # Text bytes times languages that are scored at once.
-BLOCK_CELLS = 12 * 2**20
+BLOCK_CELLS = 6 * 2**20
 
 RESULT_SCHEMA = "lang_pred string, score double, n_letters long, spans array<struct<start:long,end:long,lang:string>>"
 

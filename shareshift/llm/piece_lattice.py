@@ -17,7 +17,7 @@ from collections.abc import Iterable, Iterator, Mapping
 from functools import lru_cache
 
 UNKNOWN_PENALTY = 10.0
-CACHED = 2**18
+CACHED = 2**17
 
 # The best path into a position: its last piece, its score, the column before that piece, and the
 # longest ending of the text from which a piece can still grow.

@@ -29,7 +29,7 @@ from shareshift.operators.joins import join_spread
 from shareshift.scratch import materialize
 
 SHINGLE_SEED = 42
-SHINGLES_PER_STEP = 2**19
+SHINGLES_PER_STEP = 2**17
 LINKS_PER_TASK = 2**20
 
 # With a threshold of 2, order 5 has 156 anchors in reach and order 6 has 652. Order 5 has only

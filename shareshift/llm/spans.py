@@ -10,7 +10,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-BLOCK_BYTES = 2 * 2**20
+BLOCK_BYTES = 2**20
 SPACE = 0x20
 
 # 2^64 divided by the golden ratio: an odd multiplier with well-mixed bits.
