@@ -9,8 +9,9 @@ from collections.abc import Iterable, Mapping
 from urllib.parse import quote
 
 BLANK_LINE = b"\r\n\r\n"
-# What stands between the block of one record and the version number of the next.
-RECORD_BREAK = BLANK_LINE + b"WARC/"
+# Where a record may begin. The blank line before it is left out on purpose: at the edge of a buffer,
+# Hadoop's line reader can miss a separator whose beginning repeats within it.
+RECORD_BREAK = b"\nWARC/"
 
 HTTP_BLOCK = "application/http"
 FIELDS_BLOCK = "application/warc-fields"
@@ -49,7 +50,7 @@ class PartRecord:
     """
 
     def __init__(self, piece: bytes) -> None:
-        header_end = piece.find(BLANK_LINE)
+        header_end = piece.find(BLANK_LINE[:-1])
         self._header = piece if header_end < 0 else piece[:header_end]
         self._fields = parse_fields(self._header)
         self._named = dict(self._fields)

@@ -49,7 +49,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     return map_batches(pieces, _records, from_arrow_schema(_RECORD).toDDL())
 
 
-def assemble_captures(records: DataFrame) -> DataFrame:
+def assemble_captures(records: DataFrame, skip_damaged: bool = False) -> DataFrame:
     """One row per capture: ``record_id``, ``refers_to``, its ``response``, ``requests`` and ``metadata``.
 
     A request or metadata record joins a response, revisit or resource record if either names the
@@ -57,9 +57,13 @@ def assemble_captures(records: DataFrame) -> DataFrame:
     ``records`` has, so drop those that need not be shuffled, such as the payload.
 
     Records with one id are copies and count once. A capture without companions has empty lists.
-    Companions without a capture, and records that are not intact, are in no row.
+    Companions without a capture are in no row. A record that is not intact is an error, unless
+    ``skip_damaged`` says to go on without it.
     """
-    records = materialize(records.where("intact")).select(F.struct("*").alias("record"))
+    records = materialize(records)
+    if not skip_damaged and (damaged := records.where("NOT intact").select("record_id").first()):
+        raise ValueError(f"the archives hold damaged records, such as {damaged.record_id}")
+    records = records.where("intact").select(F.struct("*").alias("record"))
     records = records.select("record", "record.record_id", "record.record_type", "record.concurrent_to")
     captures = records.where(F.col("record_type").isin(*CAPTURE_TYPES))
     companions = records.where(F.col("record_type").isin(*COMPANION_TYPES))

@@ -102,13 +102,23 @@ def test_a_plain_archive_is_split_among_tasks(spark, set_conf, tmp_path):
     assert rows_of(records, "record_id", "payload", "intact") == ordered((*entry, True) for entry in blocks.items())
 
 
+@pytest.mark.parametrize("name", ["many.warc", "many.warc.gz"])
+def test_no_record_is_lost_at_the_edge_of_a_read_buffer(spark, set_conf, tmp_path, name):
+    set_conf({"spark.sql.files.maxPartitionBytes": "300007"})
+    content = b"".join(record("metadata", str(n), b"x" * (n % 7) + b"\r\n" * (n % 3)) for n in range(100_000))
+    (tmp_path / name).write_bytes(gzip.compress(content, 1) if name.endswith(".gz") else content)
+    assert rows_of(read_warc(spark, str(tmp_path)).groupBy("intact").count()) == [(True, 100_000)]
+
+
 def test_damaged_records_are_reported_and_not_assembled(spark, tmp_path):
     # Deliberately corrupted: one record lacks its length, and the last is cut off.
     no_length = record("response", "b", b"x").replace(b"Content-Length", b"Other")
     (tmp_path / "a.warc").write_bytes(no_length + record("response", "a") + record("response", "c", b"x" * 50)[:-20])
     records = read_warc(spark, str(tmp_path))
     assert rows_of(records, "record_id", "intact") == [("<a>", True), ("<b>", False), ("<c>", False)]
-    assert rows_of(assemble_captures(records), "record_id") == [("<a>",)]
+    assert rows_of(assemble_captures(records, skip_damaged=True), "record_id") == [("<a>",)]
+    with pytest.raises(ValueError, match="damaged records"):
+        assemble_captures(records)
 
 
 def test_an_existing_folder_is_not_written_over(spark, tmp_path):
