@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shareshift.filesystem import input_files
-from shareshift.operators.joins import broadcast_if_few, broadcast_if_small
+from shareshift.operators.joins import broadcast_if_few, join_lookup
 from shareshift.operators.ordering import with_position
 from shareshift.scratch import materialize
 from shareshift.sources.tables import FILES, has_table, read_table
@@ -101,18 +101,17 @@ def folder_deliveries(spark: SparkSession, paths: Sequence[str]) -> Deliveries:
 
     lines = scan(CSV_FILE_NAMES, "\n")
     listing = _numbered_files(lines, paths)
-    packed = materialize(_packed(lines.join(broadcast_if_small(listing.drop("file_name"), stored=True), "location")))
-    chunks = _numbered_chunks(packed)
+    chunks = _numbered_chunks(materialize(_packed(lines)))
     files = materialize(_described(listing, chunks, _ending_in_line_feed(scan(COMPRESSED_NAMES, ","))))
 
     def without_line_end(line: Column, index: Column) -> Column:
         ended = F.col("first_line") + index <= F.col("ended_lines")
         return F.when(ended & line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
-    tidy = chunks.join(broadcast_if_small(files.drop("digest"), stored=True), "file_id").select(
+    tidy = join_lookup(chunks, files.drop("digest"), ["location"], ["first_line"], stored=True).select(
         "file_id", "file_name", "header", "first_line", F.transform("lines", without_line_end).alias("lines")
     )
-    return Deliveries(files.drop("ended_lines"), tidy)
+    return Deliveries(files.drop("location", "ended_lines"), tidy)
 
 
 def numbered_lines(chunks: DataFrame, *keep: str) -> DataFrame:
@@ -137,28 +136,28 @@ def _numbered_files(scan: DataFrame, paths: Sequence[str]) -> DataFrame:
 
 def _packed(lines: DataFrame) -> DataFrame:
     """Consecutive lines of one split as ``lines``, with the number of lines that the task read ``before``."""
-    split = ["file_id", "file_size", "file_block_start"]
+    split = ["location", "file_size", "file_block_start"]
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         read = 0
         for batch in batches:
             begins = np.arange(batch.num_rows) % CHUNK_LINES == 0
             for name in split:
-                begins[1:] |= np.diff(batch[name].to_numpy()) != 0
+                begins[1:] |= np.diff(batch[name].dictionary_encode().indices) != 0
             starts = np.flatnonzero(begins)
             lists = pa.ListArray.from_arrays(pa.array([*starts, batch.num_rows], pa.int32()), batch["value"])
             chunks = batch.select(split).take(starts)
             yield chunks.append_column("before", pa.array(read + starts)).append_column("lines", lists)
             read += batch.num_rows
 
-    schema = "file_id long, file_size long, file_block_start long, before long, lines array<string>"
+    schema = "location string, file_size long, file_block_start long, before long, lines array<string>"
     return lines.select(*split, "value").mapInArrow(pack, schema)
 
 
 def _numbered_chunks(packed: DataFrame) -> DataFrame:
     """Add ``first_line``, by counting the lines of the file's earlier splits."""
-    split = ["file_id", "file_block_start"]
-    lines_through = F.sum("n").over(Window.partitionBy("file_id").orderBy("file_block_start"))
+    split = ["location", "file_block_start"]
+    lines_through = F.sum("n").over(Window.partitionBy("location").orderBy("file_block_start"))
     offsets = (
         packed.groupBy(*split)
         .agg(F.sum(F.size("lines")).alias("n"), F.min("before").alias("first"))
@@ -180,8 +179,8 @@ def _described(listing: DataFrame, chunks: DataFrame, endings: DataFrame) -> Dat
     """Each file's ``header``, its ``digest`` and the number of its ``ended_lines``."""
     line = F.col("raw_line")
     contents = (
-        numbered_lines(chunks, "file_id", "file_size")
-        .groupBy("file_id", "file_size")
+        numbered_lines(chunks, "location", "file_size")
+        .groupBy("location", "file_size")
         .agg(
             F.count("*").alias("n_lines"),
             F.sum(F.octet_length(line) + 1).alias("n_bytes"),
@@ -189,10 +188,10 @@ def _described(listing: DataFrame, chunks: DataFrame, endings: DataFrame) -> Dat
             F.array(F.bit_xor(F.xxhash64("line_no", line)), F.bit_xor(F.xxhash64(line, "line_no"))).alias("hashes"),
         )
     )
-    firsts = chunks.where("first_line = 1").select("file_id", F.get("lines", 0).alias("raw_line"))
+    firsts = chunks.where("first_line = 1").select("location", F.get("lines", 0).alias("raw_line"))
     by_size = (F.col("file_size") - F.col("n_bytes")).isin(0, len(BYTE_ORDER_MARK.encode()))
     ended = F.col("n_lines") - (~F.coalesce("ends_in_lf", by_size)).cast("int")
     header = F.when(ended > 0, F.regexp_replace(line, r"\r\z", "")).otherwise(F.coalesce(line, F.lit("")))
     digest = _digest(F.concat_ws(":", ended, F.col("hashes").cast("string")))
-    known = listing.join(contents.join(firsts, "file_id"), "file_id", "left").join(endings, "location", "left")
-    return known.select("file_id", "file_name", header.alias("header"), digest, ended.alias("ended_lines"))
+    known = listing.join(contents.join(firsts, "location"), "location", "left").join(endings, "location", "left")
+    return known.select(*listing.columns, header.alias("header"), digest, ended.alias("ended_lines"))
