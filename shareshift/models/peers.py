@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from shareshift.models.cells import Cells
 from shareshift.operators.history import COUNTY_KEY
-from shareshift.operators.joins import join_on
+from shareshift.operators.joins import join_spread
 from shareshift.operators.ordering import first_rows
 from shareshift.scratch import materialize
 
@@ -69,13 +69,13 @@ def _without_surplus_copies(records: DataFrame, crowds: DataFrame, wanted: int)
 
     No search can need more than ``wanted`` copies of a record, so those stand for all of them.
     """
-    crowded = join_on(records, crowds, ["shares"], "left_semi")
+    crowded = join_spread(records, crowds, ["shares"], ["lot"], "left_semi")
     kept = materialize(first_rows(crowded, ["shares"], [F.col(name) for name in COUNTY_KEY], wanted).drop("rank"))
-    others = join_on(records, crowds, ["shares"], "left_anti")
+    others = join_spread(records, crowds, ["shares"], ["lot"], "left_anti")
     points = others.withColumn("crowded", F.lit(False)).unionByName(kept.withColumn("crowded", F.lit(True)))
     peers = kept.select(*COUNTY_KEY, "shares").toDF(*PEER, "shares")
-    among_copies = join_on(records, peers, ["shares"]).select(*COUNTY_KEY, *PEER, F.lit(0.0).alias("distance"))
-    return materialize(points), among_copies
+    among_copies = join_spread(records, peers, ["shares"], ["lot"])
+    return materialize(points), among_copies.select(*COUNTY_KEY, *PEER, F.lit(0.0).alias("distance"))
 
 
 def _search(points: DataFrame, wanted: int, counties_per_cell: int) -> DataFrame:

@@ -9,9 +9,10 @@ from shareshift.config import DEFAULT, Comparison
 from shareshift.functions.nulls import all_present
 from shareshift.operators.components import link_to_roots
 from shareshift.operators.history import COUNTY_KEY, RESULT_KEY
-from shareshift.operators.joins import broadcast_if_small, join_on
+from shareshift.operators.joins import join_lookup, join_on
 from shareshift.operators.reconcile import compared_years
 from shareshift.operators.staging import has_usable_counts
+from shareshift.schema import RETURN_TYPES
 from shareshift.scratch import materialize
 
 CODE_KEY = ("state", "county_fips")
@@ -29,14 +30,14 @@ def identity_conflicts(returns: DataFrame) -> DataFrame:
         .groupBy(*COUNTY_KEY, "county_fips")
         .agg(F.min("year").alias("first_year"), F.max("year").alias("last_year"))
     )
-    shared = broadcast_if_small(
+    shared = materialize(
         pairs.groupingSets([COUNTY_KEY, CODE_KEY], *COUNTY_KEY, "county_fips")
         .agg(F.count("*").alias("n"))
         .where(F.col("n") > 1)
     )
     for count, key in (("n_codes", COUNTY_KEY), ("n_names", CODE_KEY)):
         counts = shared.where(all_present(*key)).select(*key, F.col("n").alias(count))
-        pairs = join_on(pairs, counts, key, "left")
+        pairs = join_lookup(pairs, counts, key, ["county_name", "county_fips"], "left", stored=True)
     return (
         pairs.where(F.coalesce("n_codes", "n_names").isNotNull())
         .fillna(1, ["n_codes", "n_names"])
@@ -58,7 +59,7 @@ def name_lineages(returns: DataFrame) -> DataFrame:
         .drop("n")
     )
     is_link = F.col("county_name") != F.col("parent")
-    marked = join_on(pairs, broadcast_if_small(shared_codes), CODE_KEY, "left")
+    marked = join_lookup(pairs, shared_codes, CODE_KEY, ["county_name"], "left")
     edges = marked.where(is_link).select("state", F.col("county_name").alias("child"), "parent")
     roots = link_to_roots(edges, ["state"]).toDF(*COUNTY_KEY, "root")
 
@@ -75,7 +76,7 @@ def name_lineages(returns: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_names"), F.sum("own_codes").alias("n_codes"))
         .where(F.col("n_names") > 1)
     )
-    return join_on(names, broadcast_if_small(linked), LINEAGE_KEY, "left").select(
+    return join_lookup(names, linked, LINEAGE_KEY, ["county_name"], "left").select(
         *COUNTY_KEY,
         "lineage_name",
         F.coalesce("n_names", F.lit(1)).alias("n_names"),
@@ -92,6 +93,6 @@ def under_lineage_names(returns: DataFrame, comparison: Comparison = DEFAULT) ->
     linked = materialize(name_lineages(returns).where("n_names > 1").select(*COUNTY_KEY, "lineage_name"))
     reporting = compared_years(returns, comparison).where(has_usable_counts()).select(*RESULT_KEY).distinct()
     names_per_year = reporting.join(linked, list(COUNTY_KEY)).groupBy(*LINEAGE_KEY, "year").count()
-    lookup = broadcast_if_small(linked.join(names_per_year.where("count > 1"), list(LINEAGE_KEY), "left_anti"))
-    renamed = join_on(returns, lookup, COUNTY_KEY, "left")
+    renames = linked.join(names_per_year.where("count > 1"), list(LINEAGE_KEY), "left_anti")
+    renamed = join_lookup(returns, renames, COUNTY_KEY, list(RETURN_TYPES), "left")
     return renamed.withColumn("county_name", F.coalesce("lineage_name", "county_name")).drop("lineage_name")

@@ -10,7 +10,7 @@ from shareshift.functions.nulls import all_present
 from shareshift.functions.numeric import percent, sum_where
 from shareshift.operators import reconcile
 from shareshift.operators.history import COUNTY_KEY, RESULT_KEY
-from shareshift.operators.joins import broadcast_if_small, join_on, join_salted
+from shareshift.operators.joins import join_lookup, join_salted
 from shareshift.operators.staging import has_usable_counts
 from shareshift.operators.trends import compare_counties
 from shareshift.scratch import materialize
@@ -44,7 +44,7 @@ def duplicate_results(returns: DataFrame) -> DataFrame:
     hashed = returns.withColumn("line_hash", F.xxhash64(*LINE_KEY))
     recurring = hashed.groupBy("line_hash").count().where(F.col("count") > 1).select("line_hash")
     return (
-        hashed.join(broadcast_if_small(recurring), "line_hash", "left_semi")
+        join_lookup(hashed, recurring, ["line_hash"], ["county_fips", "candidatevotes", "totalvotes"], "left_semi")
         .groupBy(*LINE_KEY)
         .agg(
             F.count("*").alias("n_rows"),
@@ -157,8 +157,7 @@ def diff_release(stored: DataFrame, release: DataFrame) -> DataFrame:
     """Results that a release adds, removes or changes, within the counties and years it covers."""
     columns = [*LINE_KEY, "candidatevotes", "totalvotes"]
     new = materialize(release.select(*columns))
-    covered = broadcast_if_small(new.select(*RESULT_KEY).distinct())
-    old = join_on(stored.select(*columns), covered, RESULT_KEY, "left_semi")
+    old = join_lookup(stored.select(*columns), new.select(*RESULT_KEY).distinct(), RESULT_KEY, columns, "left_semi")
 
     # Stacking the sides makes one aggregation of what would be two and an outer join.
     is_new = F.col("is_new")

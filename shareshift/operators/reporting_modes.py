@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shareshift.config import DEFAULT, Comparison
 from shareshift.functions.numeric import percent, sum_where
 from shareshift.operators.history import RESULT_KEY, attributable
-from shareshift.operators.joins import broadcast_if_small
+from shareshift.operators.joins import join_lookup
 
 ELECTION = ("year", "state")
 
@@ -70,7 +70,7 @@ def total_channel_gaps(staged: DataFrame, comparison: Comparison = DEFAULT) -> D
     rows = staged.where(F.col("mode").isNotNull()).withColumn("county_hash", F.xxhash64(*RESULT_KEY))
     mixed = rows.groupBy("county_hash").agg((F.min(unified) < F.max(unified)).alias("mixed")).where("mixed")
     return (
-        rows.join(broadcast_if_small(mixed.drop("mixed")), "county_hash", "left_semi")
+        join_lookup(rows, mixed.drop("mixed"), ["county_hash"], rows.columns, "left_semi")
         .groupBy(*RESULT_KEY, "party", "mode")
         .agg(F.sum("candidatevotes").alias("votes"))
         .groupBy(*RESULT_KEY, "party")

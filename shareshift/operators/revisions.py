@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shareshift.config import DEFAULT, Comparison
-from shareshift.operators.joins import broadcast_if_small, join_on
+from shareshift.operators.joins import join_lookup, join_on
 from shareshift.operators.ordering import with_neighbours
 from shareshift.operators.reconcile import STATE, compared_years
 from shareshift.operators.staging import stage
@@ -44,8 +44,8 @@ def revised_returns(returns: DataFrame, winners: DataFrame) -> DataFrame:
 
     ``winners`` are the stored rows of :func:`latest_revisions`.
     """
-    revised_keys = broadcast_if_small(winners.select(*REVISION_KEY), stored=True)
-    untouched = join_on(as_unrevised(returns), revised_keys, REVISION_KEY, "left_anti")
+    revised_keys = winners.select(*REVISION_KEY)
+    untouched = join_lookup(as_unrevised(returns), revised_keys, REVISION_KEY, REVISED_VALUES, "left_anti", stored=True)
     return untouched.unionByName(winners.where("NOT withdrawn").select(*untouched.columns))
 
 

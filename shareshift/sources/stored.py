@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shareshift.filesystem import Folder
-from shareshift.operators.joins import broadcast_if_small, join_on
+from shareshift.operators.joins import join_lookup
 
 FULL, CHANGES = "full", "changes"
 VERSION_NAME = re.compile(rf"(\d{{10}})-({FULL}|{CHANGES})")
@@ -59,7 +59,7 @@ class StoredTable:
         if not change_sets:
             return rows
         changes, key = self._scan(change_sets), self._layout(change_sets[-1])["key"]
-        kept = join_on(rows, broadcast_if_small(changes.select(*key), stored=True), key, "left_anti")
+        kept = join_lookup(rows, changes.select(*key), key, rows.columns, "left_anti", stored=True)
         if len(change_sets) > 1:
             age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_version")))
             changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
