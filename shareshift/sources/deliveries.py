@@ -62,12 +62,14 @@ def table_deliveries(table: DataFrame, one_task_bytes: int = ONE_TASK_BYTES) ->
     """From one row per file: ``file_id, file_name, csv_text``.
 
     The chunks of a file beyond ``one_task_bytes`` are spread over the cluster before they are parsed.
+    So are all chunks of a table that too few tasks read to keep the cores busy.
     """
     text, size = F.col("csv_text"), F.octet_length("csv_text")
     body = F.when(text.startswith(BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
     body = F.replace(body, F.lit("\r\n"), F.lit("\n"))
     header = F.substring_index(body, "\n", 1).alias("header")
-    files = materialize(table.select("file_id", "file_name", header, _digest(text), size.alias("size")))
+    layout = [size.alias("size"), F.spark_partition_id().alias("task")]
+    files = materialize(table.select("file_id", "file_name", header, _digest(text), *layout))
 
     def cut(rows: DataFrame) -> DataFrame:
         def chunk(start: Column) -> Column:
@@ -80,10 +82,14 @@ def table_deliveries(table: DataFrame, one_task_bytes: int = ONE_TASK_BYTES) ->
             .select("file_id", "file_name", "header", F.inline_outer("chunks"))
         )
 
-    if files.where(F.col("size") > one_task_bytes).isEmpty():
-        return Deliveries(files.drop("size"), cut(table))
-    spread = cut(table.where(size > one_task_bytes)).repartition("file_id", "first_line")
-    return Deliveries(files.drop("size"), cut(table.where(size <= one_task_bytes)).union(spread))
+    largest, readers = files.agg(F.zeroifnull(F.max("size")), F.approx_count_distinct("task")).first()
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    if largest > one_task_bytes:
+        spread = cut(table.where(size > one_task_bytes)).repartition("file_id", "first_line")
+        chunks = cut(table.where(size <= one_task_bytes)).union(spread)
+    else:
+        chunks = cut(table) if 2 * readers > cores else cut(table).repartition(cores, "file_id", "first_line")
+    return Deliveries(files.drop("size", "task"), chunks)
 
 
 def folder_deliveries(spark: SparkSession, paths: Sequence[str]) -> Deliveries:

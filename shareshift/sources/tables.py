@@ -13,6 +13,7 @@ SELECTIONS = "dashboard_selections"
 PRESETS = "region_presets"
 
 BYTES_PER_BATCH = 2**40
+SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -27,6 +28,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """As :func:`read_table`, for rows that take much work: a table too small for a split per core is dealt out."""
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    file_bytes = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return rows.repartition(cores) if file_bytes < cores * SMALLEST_SPLIT_BYTES else rows
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
     """A table as a stream of its files, present and future, taken in batches of bounded size."""
     path = table_path(data_dir, name)

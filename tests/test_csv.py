@@ -11,11 +11,11 @@ import pytest
 from shareshift.jobs.build import QUARANTINE
 from shareshift.operators import views
 from shareshift.plans import ingest, marts
-from shareshift.sources.deliveries import CHUNK_LINES, folder_deliveries, table_deliveries
+from shareshift.sources.deliveries import CHUNK_LINES, folder_deliveries, read_deliveries, table_deliveries
 from shareshift.sources.returns_csv import find_rejects, infer_column_types, load_returns
 from shareshift.sources.stored import StoredTable
 from tests.comparing import plan_of, rows_of
-from tests.making import HEADER, delivery, frame
+from tests.making import HEADER, add_tables, delivery, frame
 
 GOOD = "2016,A,AA,X,N,DEMOCRAT,TOTAL,1,4"
 LATER = "2020,A,AA,X,N,DEMOCRAT,TOTAL,3,4"
@@ -96,11 +96,19 @@ def test_a_folder_gives_what_a_table_of_the_same_files_gives(spark, tmp_path, se
     assert (12, "r.csv.gz", 2, "bad_number", f"{GOOD}\r") in rejects
 
 
-def test_the_text_is_parsed_where_it_is_read(spark, small_data):
-    loaded = load_returns(table_deliveries(spark.read.parquet(f"{small_data}/return_files.parquet")))
+def test_the_text_is_parsed_where_it_is_read(spark, tmp_path):
+    for file_id in range(spark.sparkContext.defaultParallelism):
+        add_tables(tmp_path, return_files=[delivery(file_id, f"{HEADER}\n{GOOD}", f"{file_id // 2}.csv")])
+    loaded = load_returns(read_deliveries(spark, str(tmp_path)))
     assert not re.search(r"\b(Sort|SortAggregate|Exchange|sha2)\b", plan_of(loaded))
 
 
+def test_a_table_that_one_task_reads_is_parsed_by_all_cores_without_a_sort(spark, small_data):
+    loaded = load_returns(read_deliveries(spark, small_data))
+    assert not re.search(r"\b(Sort|SortAggregate|sha2)\b", plan_of(loaded))
+    assert loaded.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
 def test_a_folder_without_csv_files_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         ingest.load_returns_csv(spark, write(tmp_path, {"notes.txt": "no returns"}))
