@@ -18,7 +18,7 @@ from shareshift.llm.token_counts import count_tokens
 from shareshift.llm.warc_reader import assemble_captures, metadata_field, read_warc, with_originals
 from shareshift.llm.warc_writer import write_warc
 from shareshift.scratch import output_folder
-from shareshift.sources.tables import read_table
+from shareshift.sources.tables import read_on_all_cores, read_table
 
 DOCUMENTS, PAGES, BENCHMARK = "documents", "pages", "benchmark"
 BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
@@ -27,61 +27,61 @@ BYTE_TOKENIZER, PIECE_MODEL = "byte_bpe_50k.json", "piece_bpe_32k.model"
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language and language spans, by a model that never saw the held-out third."""
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1).alias("held_out")
-    docs = read_table(spark, data_dir, DOCUMENTS).select("doc_id", "text", "lang", held_out)
+    docs = read_on_all_cores(spark, data_dir, DOCUMENTS).select("doc_id", "text", "lang", held_out)
     found = identify_languages(docs, fit_languages(docs.where("NOT held_out")), carry=["doc_id", "held_out"])
     return found.drop("n_letters")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_TOKENIZER, limit: int = 1024) -> DataFrame:
     """Each document's size in bytes and tokens, and whether it overflows a context of ``limit`` tokens."""
-    counts = count_tokens(read_table(spark, data_dir, DOCUMENTS), TokenizerFile.read(tokenizer))
+    counts = count_tokens(read_on_all_cores(spark, data_dir, DOCUMENTS), TokenizerFile.read(tokenizer))
     return counts.withColumn("over_limit", F.col("n_tokens") > limit)
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's main text, without its menus, adverts and other furniture."""
-    texts = extract_main_text(read_table(spark, data_dir, PAGES))
+    texts = extract_main_text(read_on_all_cores(spark, data_dir, PAGES))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document states, if any."""
-    docs = read_table(spark, data_dir, DOCUMENTS)
+    docs = read_on_all_cores(spark, data_dir, DOCUMENTS)
     return license_report(docs, license_matches(docs))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash fingerprint and its group of near copies."""
-    groups = near_duplicates(read_table(spark, data_dir, DOCUMENTS), shingle_words=3, max_distance=2)
+    groups = near_duplicates(read_on_all_cores(spark, data_dir, DOCUMENTS), shingle_words=3, max_distance=2)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 
 def piece_ids(spark: SparkSession, data_dir: str, model: str = PIECE_MODEL) -> DataFrame:
     """Each document's SentencePiece ids, and whether they decode to its text."""
-    return encode_pieces(read_table(spark, data_dir, DOCUMENTS), TokenizerFile.read(model))
+    return encode_pieces(read_on_all_cores(spark, data_dir, DOCUMENTS), TokenizerFile.read(model))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies that differ in white space at most, and which of them stays."""
-    return exact_duplicates(read_table(spark, data_dir, DOCUMENTS)).drop("text_hash")
+    return exact_duplicates(read_on_all_cores(spark, data_dir, DOCUMENTS)).drop("text_hash")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, and the item that it holds most of."""
-    docs = read_table(spark, data_dir, DOCUMENTS)
+    docs = read_on_all_cores(spark, data_dir, DOCUMENTS)
     return contamination_report(docs, find_benchmark_items(docs, read_table(spark, data_dir, BENCHMARK)))
 
 
 def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages of 35 words that repeat, and a digest of the rest."""
-    cleaned = remove_repeated_passages(read_table(spark, data_dir, DOCUMENTS), window_words=35)
+    cleaned = remove_repeated_passages(read_on_all_cores(spark, data_dir, DOCUMENTS), window_words=35)
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the pages as WARC archives, and report each page as it is read back from them."""
     archives = output_folder(spark, "archived_pages", output_dir)
-    write_warc(read_table(spark, data_dir, PAGES), archives, min_revisit_bytes=0)
+    write_warc(read_on_all_cores(spark, data_dir, PAGES), archives, min_revisit_bytes=0)
     measured = F.struct(F.length("payload").cast("long").alias("size"), F.sha1("payload").alias("sha1"))
     records = read_warc(spark, archives).select(
         "record_id", "record_type", "concurrent_to", "refers_to", "fields", "intact", measured.alias("payload")

@@ -34,7 +34,11 @@ def test_the_sample_corpus_gets_the_librarys_ids(spark, small_data, library):
     encoded = queries.piece_ids(spark, small_data)
     expected = [(doc_id, ids := library.encode(text), len(ids), True) for doc_id, text in texts.items()]
     assert ordered(encoded.collect()) == ordered(expected)
-    assert "Exchange" not in plan_of(encoded)
+
+
+def test_encoding_and_decoding_shuffle_nothing(spark, small_data, model):
+    encoded = encode_pieces(spark.read.parquet(f"{small_data}/documents.parquet"), model)
+    assert "Exchange" not in plan_of(encoded) + plan_of(decode_pieces(encoded, model))
 
 
 @pytest.mark.parametrize("memo_bytes", [0, 2**20])
