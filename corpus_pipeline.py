@@ -22,7 +22,7 @@ from shareshift.llm.pre_tokens import TokenizerFile
 from shareshift.llm.queries import BENCHMARK, DOCUMENTS, PIECE_MODEL
 from shareshift.llm.simhash import drop_near_duplicates
 from shareshift.scratch import materialize, supersede
-from shareshift.sources.tables import read_table
+from shareshift.sources.tables import read_on_all_cores, read_table
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -75,7 +75,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and reread."""
     (_, first), *others = STAGES
-    docs = materialize(first(spark, read_table(spark, sf_dir, DOCUMENTS), sf_dir))
+    docs = materialize(first(spark, read_on_all_cores(spark, sf_dir, DOCUMENTS), sf_dir))
     for _, stage in others:
         docs = supersede(docs, stage(spark, docs, sf_dir))
     return docs
