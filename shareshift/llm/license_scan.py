@@ -78,6 +78,19 @@ def license_report(docs: DataFrame, matches: DataFrame) -> DataFrame:
     )
 
 
+def read_templates(spark: SparkSession, path: str) -> list[Template]:
+    """One template for each ``<licence>.txt`` in the folder ``path``, as in the SPDX list's text files."""
+    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.txt")
+    _check_template_size(files.agg(F.sum(F.length("value"))).first()[0] or 0)
+    named = files.select(F.regexp_replace("_metadata.file_name", r"\.txt$", ""), "value")
+    return sorted(Template(*row) for row in named.collect())
+
+
+def _check_template_size(chars: int) -> None:
+    if chars > MAX_TEMPLATE_CHARS:
+        raise ValueError(f"templates go to every task, and may have {MAX_TEMPLATE_CHARS} characters in all")
+
+
 def _folded(text: Column) -> Column:
     return F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
 
@@ -94,8 +107,7 @@ def _bigrams(words: Column) -> Column:
 
 def _known_bigrams(spark: SparkSession, templates: Sequence[Template], threshold: float) -> DataFrame:
     """Each template's bigrams, with the ``least`` and ``most`` that a matching passage can have."""
-    if sum(len(template.text) for template in templates) > MAX_TEMPLATE_CHARS:
-        raise ValueError(f"templates go to every task, and may have {MAX_TEMPLATE_CHARS} characters in all")
+    _check_template_size(sum(len(template.text) for template in templates))
     listed = json.dumps([template._asdict() for template in templates])
     entries = F.posexplode(F.from_json(F.lit(listed), "array<struct<license:string,text:string>>"))
     size, ratio = F.size("bigrams"), threshold / (2 - threshold)

@@ -9,7 +9,8 @@ from shareshift.llm.decontamination import contamination_report, find_benchmark_
 from shareshift.llm.exact_dedup import exact_duplicates
 from shareshift.llm.html_extraction import extract_main_text
 from shareshift.llm.language_id import fit_languages, identify_languages
-from shareshift.llm.license_scan import license_matches, license_report
+from shareshift.llm.license_scan import license_matches, license_report, read_templates
+from shareshift.llm.license_templates import standard_templates
 from shareshift.llm.piece_encoding import encode_pieces
 from shareshift.llm.pre_tokens import TokenizerFile
 from shareshift.llm.simhash import near_duplicates
@@ -44,10 +45,11 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("n_chars", F.length("text").cast("long"))
 
 
-def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licences that each document states, if any."""
+def document_licenses(spark: SparkSession, data_dir: str, template_dir: str | None = None) -> DataFrame:
+    """The licences that each document states, if any; ``template_dir`` adds full texts to the built-in ones."""
     docs = read_on_all_cores(spark, data_dir, DOCUMENTS)
-    return license_report(docs, license_matches(docs))
+    templates = standard_templates() + (read_templates(spark, template_dir) if template_dir else [])
+    return license_report(docs, license_matches(docs, templates))
 
 
 def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:

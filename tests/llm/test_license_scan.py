@@ -6,7 +6,7 @@ import textwrap
 
 import pytest
 
-from shareshift.llm import queries
+from shareshift.llm import license_scan, queries
 from shareshift.llm.license_scan import license_matches, license_report
 from shareshift.llm.license_templates import MIT_TEXT, Template, standard_templates
 from tests.comparing import plan_of, rows_of
@@ -64,6 +64,21 @@ def test_licences_are_found_inside_longer_texts(spark):
     ]
 
 
+def test_full_texts_from_a_folder_join_the_built_in_templates(spark, tmp_path, monkeypatch):
+    # A licence of thirty clauses, made up for the test.
+    clauses = [prose(n, 40) for n in range(30)]
+    (folder := tmp_path / "templates").mkdir()
+    (folder / "Long-1.0.txt").write_text("\n\n".join(clauses))
+    (folder / "README.md").write_text("All about these texts")
+    docs = ["\n\n".join(clauses[2:]), "\n\n".join(clauses[:10]), "All rights reserved", "All about these texts"]
+    frame(spark, list(enumerate(docs))).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.document_licenses(spark, str(tmp_path), str(folder))
+    assert rows_of(found, "doc_id", "license") == [(0, "Long-1.0"), (1, None), (2, RESERVED), (3, None)]
+    monkeypatch.setattr(license_scan, "MAX_TEMPLATE_CHARS", 1000)
+    with pytest.raises(ValueError, match="1000 characters"):
+        license_scan.read_templates(spark, str(folder))
+
+
 def test_odd_rows_each_get_a_row(spark, as_if_large):
     notices = [(1, "All rights reserved"), (1, "All rights reserved"), (None, "all RIGHTS, reserved")]
     others = [(1, "reserved"), *odd_docs()]
