@@ -7,7 +7,7 @@ Conventions that hold for every operator:
 * A null text is an empty text, and bytes that are not UTF-8 become U+FFFD. Texts are always
   processed whole; a task's memory follows the longest text and not the size of the corpus.
 * An id may be null or repeated. Each row is judged by its own text and gets its own result row,
-  and a null id orders after all others. ``text_hash`` tells apart rows that share an id.
+  and a null id orders after all others. ``text_hash``, of 64 bits, tells apart rows that share an id.
 * An empty table gives an empty result with the usual columns.
 """
 

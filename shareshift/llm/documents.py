@@ -14,7 +14,7 @@ from shareshift.scratch import materialize
 from shareshift.session import set_missing
 
 ROW_KEY = ("doc_id", "text_hash")
-ROW_KEY_SCHEMA = "doc_id long, text_hash int"
+ROW_KEY_SCHEMA = "doc_id long, text_hash long"
 
 # Arrow batches live outside the heap, in the executor and again in each Python worker.
 SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
@@ -29,7 +29,7 @@ def whole_text(name: str = "text") -> Column:
 
 def row_key() -> list[Column]:
     """The columns of ``ROW_KEY``, which name a document even where ids are null or repeated."""
-    return [F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash")]
+    return [F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash")]
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -30,7 +30,7 @@ from shareshift.scratch import materialize
 ASCII_WHITE_SPACE = b" \t\n\v\f\r"
 BATCH_BYTES = 4 * 2**20
 
-_GROUP = [("n_chars", pa.int32()), ("doc_id", pa.int64()), ("text_hash", pa.int32()), ("copies", pa.int64())]
+_GROUP = [("n_chars", pa.int32()), ("doc_id", pa.int64()), ("text_hash", pa.int64()), ("copies", pa.int64())]
 _KEYED_GROUP = pa.schema([("key", pa.binary()), *_GROUP])
 
 

@@ -63,3 +63,10 @@ def test_dropping_leaves_one_whole_row_per_group(spark, as_if_large):
     docs = frame(spark, [(1, "a"), (1, "a"), (2, "a"), (2, "b"), (None, "c"), (None, "b"), (3, None), (3, " ")])
     expected = frame(spark, [(1, "a"), (2, "b"), (None, "c"), (3, " ")])
     assert rows_of(drop_exact_duplicates(docs)) == rows_of(expected)
+
+
+def test_many_different_texts_without_ids_all_stay(spark):
+    # So many that some of them agree in any hash of 32 bits.
+    count = 300_000
+    docs = spark.range(count).selectExpr("CAST(NULL AS long) AS doc_id", "md5(CAST(id AS string)) AS text")
+    assert drop_exact_duplicates(docs).count() == count
