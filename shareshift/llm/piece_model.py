@@ -39,8 +39,11 @@ class PieceModel:
         texts = [entry[PIECE_TEXT].decode() for entry in entries]
         kinds = [entry.get(PIECE_TYPE, NORMAL) for entry in entries]
         self._ids = {text: number for number, text in enumerate(texts) if kinds[number] == NORMAL}
-        if trainer.get(MODEL_TYPE, UNIGRAM) not in (UNIGRAM, BPE) or {USER_DEFINED, UNUSED} & set(kinds):
-            raise ValueError("only unigram and BPE models without user-defined or unused pieces are supported")
+        self._reserved = {text: number for number, text in enumerate(texts) if kinds[number] == USER_DEFINED}
+        if trainer.get(MODEL_TYPE, UNIGRAM) not in (UNIGRAM, BPE) or UNUSED in kinds:
+            raise ValueError("only unigram and BPE models without unused pieces are supported")
+        if self._reserved and trainer.get(MODEL_TYPE) != BPE:
+            raise ValueError("user-defined pieces are supported in BPE models only")
         if trainer.get(MARK_AS_SUFFIX) or any(WORD_MARK in text.lstrip(WORD_MARK) for text in self._ids):
             raise ValueError("models whose pieces reach across words are not supported")
 
@@ -50,8 +53,11 @@ class PieceModel:
         self._unknown_id = kinds.index(UNKNOWN)
         self._byte_ids = {int(text[1:-1], 16): number for number, text in enumerate(texts) if kinds[number] == BYTE}
         self._cuts_at_lines = bool(self._byte_ids) and not any("\n" in text for text in self._ids)
+        longest_first = sorted((text.encode() for text in self._reserved), key=len, reverse=True)
+        self._reserved_pattern = re.compile(b"|".join(map(re.escape, longest_first)))
 
-        surfaces = [text.replace(WORD_MARK, " ").encode() if text in self._ids else b"" for text in texts]
+        visible = self._ids.keys() | self._reserved.keys()
+        surfaces = [text.replace(WORD_MARK, " ").encode() if text in visible else b"" for text in texts]
         surfaces[self._unknown_id] = trainer.get(UNKNOWN_SURFACE, " ⁇ ".encode())
         for byte, number in self._byte_ids.items():
             surfaces[number] = bytes([byte])
@@ -62,7 +68,10 @@ class PieceModel:
         self._loses_mark = np.array([bool(trims or adds_prefix) and text.startswith(WORD_MARK) for text in texts])
 
     def marked_words(self, texts: pa.Array) -> Spans:
-        """Normalise texts by the model's rules, and cut them wherever no piece can cross."""
+        """Normalise texts by the model's rules, and cut them wherever no piece can cross.
+
+        A user-defined piece never merges with its neighbours, and so is a word of its own.
+        """
         block = Texts.of(pa.array([self._normalize(text) for text in texts.to_pylist()], pa.string()))
         data, (first, second, third) = block.data, WORD_MARK.encode()
         marks = np.flatnonzero((data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third))
@@ -71,6 +80,12 @@ class PieceModel:
         if self._cuts_at_lines:
             line_ends = np.flatnonzero(data == ord("\n"))
             cuts[line_ends] = cuts[line_ends + 1] = True
+        if self._reserved:
+            raw, offsets = data.tobytes(), block.offsets.tolist()
+            for start, end in zip(offsets, offsets[1:]):
+                for match in self._reserved_pattern.finditer(raw, start, end):
+                    cuts[match.start() : match.end()] = False
+                    cuts[match.start()] = cuts[match.end()] = True
         bounds = np.flatnonzero(cuts)
         return Spans(block, bounds[:-1], bounds[1:])
 
@@ -81,8 +96,8 @@ class PieceModel:
         for start in range(0, len(order), WORDS_PER_STEP):
             branch = words.take(order[start : start + WORDS_PER_STEP]).to_numpy(zero_copy_only=False)
             ids, sizes = [], []
-            for pieces in self._lattice.segment(branch):
-                numbers = list(map(self._ids.get, pieces))
+            for word, pieces in zip(branch, self._lattice.segment(branch)):
+                numbers = [self._reserved[word]] if word in self._reserved else list(map(self._ids.get, pieces))
                 numbers = self._with_fallback(pieces) if None in numbers else numbers
                 ids += numbers
                 sizes.append(len(numbers))

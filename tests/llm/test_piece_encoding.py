@@ -87,6 +87,22 @@ def test_a_unigram_model_gets_the_best_of_all_paths(spark, small_data, model):
         assert row.round_trip
 
 
+def user_defined(*pieces: str) -> bytes:
+    """Protocol buffer fields that add user-defined pieces to a model file."""
+    entries = (b"\x0a%c%b\x18\x04" % (len(piece.encode()), piece.encode()) for piece in pieces)
+    return b"".join(b"\x0a%c%b" % (len(entry), entry) for entry in entries)
+
+
+def test_user_defined_pieces_stay_whole_as_in_the_library(spark, model):
+    added = ["<|endoftext|>", "<|end", "\n\n", "\n", "▁the▁", "s▁t", "中😀", "b'l"]
+    extended = TokenizerFile(".model", model.content + user_defined(*added))
+    library = SentencePieceProcessor(model_proto=extended.content)
+    docs = list(enumerate([*tricky_texts(3000), "<|end", "oftext|>", "is the the end\n\n\n"]))
+    expected = [(n, ids := library.encode(text), len(ids), library.decode(ids) == text) for n, text in docs]
+    assert {number for row in expected for number in row[1]} >= set(library.piece_to_id(added))
+    assert ordered(encode_pieces(frame(spark, docs), extended).collect()) == ordered(expected)
+
+
 def test_a_shared_prefix_is_scored_once():
     lattice, steps = Lattice({"a": -1.0, "b": -1.0, "ab": -1.5, "bc": -0.2}, merges=False), []
     step = lattice._next_column
@@ -98,3 +114,5 @@ def test_a_shared_prefix_is_scored_once():
 def test_other_kinds_of_model_are_refused(model):
     with pytest.raises(ValueError, match="only unigram and BPE"):
         PieceModel(model.content + AS_WORD_MODEL)
+    with pytest.raises(ValueError, match="BPE models only"):
+        PieceModel(model.content + user_defined("<mask>") + AS_UNIGRAM)
