@@ -81,7 +81,7 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the pages as WARC archives, and report each page as it is read back from them."""
+    """Write the pages as WARC archives, and report each row, repeated ones too, as it is read back from them."""
     archives = output_folder(spark, "archived_pages", output_dir)
     write_warc(read_on_all_cores(spark, data_dir, PAGES), archives, min_revisit_bytes=0)
     measured = F.struct(F.length("payload").cast("long").alias("size"), F.sha1("payload").alias("sha1"))
@@ -90,10 +90,11 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
     page_id = metadata_field("page-id").cast("long").alias("page_id")
     captures = assemble_captures(records).select(
-        page_id, "record_id", "refers_to", "response.record_type", "response.payload"
+        page_id, "record_id", "refers_to", "response.record_type", "response.payload", "copies"
     )
     payload = F.coalesce("original.payload", "payload")
-    return with_originals(captures).select(
+    rows = with_originals(captures).withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    return rows.select(
         "page_id",
         payload["size"].alias("payload_bytes"),
         _base32(payload["sha1"]).alias("payload_digest"),

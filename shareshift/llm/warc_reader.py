@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from shareshift.llm.documents import Batches, map_batches
 from shareshift.llm.warc_format import RECORD_BREAK, PartRecord
-from shareshift.operators.joins import join_spread
+from shareshift.operators.joins import join_lookup, join_spread
 from shareshift.scratch import materialize
 
 CAPTURE_TYPES = ("response", "revisit", "resource")
@@ -50,15 +50,16 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def assemble_captures(records: DataFrame, skip_damaged: bool = False) -> DataFrame:
-    """One row per capture: ``record_id``, ``refers_to``, its ``response``, ``requests`` and ``metadata``.
+    """One row per capture: ``record_id``, ``refers_to``, its ``response``, ``requests``, ``metadata`` and ``copies``.
 
     A request or metadata record joins a response, revisit or resource record if either names the
     other as concurrent, whichever archives they lie in. Each is nested with all the columns that
     ``records`` has, so drop those that need not be shuffled, such as the payload.
 
-    Records with one id are copies and count once. A capture without companions has empty lists.
-    Companions without a capture are in no row. A record that is not intact is an error, unless
-    ``skip_damaged`` says to go on without it.
+    Records with one id are nested once, and ``copies`` says how often the capture was archived. A
+    capture without companions has empty lists. Companions without a capture are in no row, and are
+    never gathered, however many name the same missing id. A record that is not intact is an error,
+    unless ``skip_damaged`` says to go on without it.
     """
     records = materialize(records)
     if not skip_damaged and (damaged := records.where("NOT intact").select("record_id").first()):
@@ -72,15 +73,25 @@ def assemble_captures(records: DataFrame, skip_damaged: bool = False) -> DataFra
     wanted = captures.select(F.col("record_id").alias("capture_id"), F.explode("concurrent_to").alias("record_id"))
     named = companions.join(wanted.distinct(), "record_id").select("capture_id", "record")
     own = captures.select(F.col("record_id").alias("capture_id"), "record")
-    transactions = own.union(naming).union(named).groupBy("capture_id").agg(F.collect_set("record").alias("records"))
+    is_capture = F.col("record.record_type").isin(*CAPTURE_TYPES)
+    mentions = own.select("capture_id", F.lit(True).alias("held")).union(naming.select("capture_id", F.lit(False)))
+    missing = mentions.groupBy("capture_id").agg(F.bool_or("held").alias("held")).where("NOT held").drop("held")
+    naming = join_lookup(naming, missing, ["capture_id"], ["record.record_id"], "left_anti")
+    transactions = (
+        own.union(naming)
+        .union(named)
+        .groupBy("capture_id")
+        .agg(F.collect_set("record").alias("records"), F.count_if(is_capture).alias("copies"))
+    )
 
     def of_type(*types: str) -> Column:
         return F.sort_array(F.filter("records", lambda record: record["record_type"].isin(*types)))
 
     nested = transactions.select(
-        F.explode(F.slice(of_type(*CAPTURE_TYPES), 1, 1)).alias("response"),
+        F.get(of_type(*CAPTURE_TYPES), 0).alias("response"),
         of_type("request").alias("requests"),
         of_type("metadata").alias("metadata"),
+        "copies",
     )
     return nested.select("response.record_id", "response.refers_to", "*")
 

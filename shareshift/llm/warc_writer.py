@@ -39,8 +39,8 @@ def write_warc(
 
     A null ``html`` is an empty payload, a null or empty URL is ``about:blank``, and a null id is
     left out of the metadata. Record ids follow from a page's id, URL and payload, so repeated rows
-    give repeated records, which a reader takes as one capture. Other columns are ignored. Each task
-    writes one ``.warc.gz`` file, and an empty table gives an archive without captures.
+    give repeated records, which a reader counts as copies of one capture. Other columns are ignored.
+    Each task writes one ``.warc.gz`` file, and an empty table gives an archive without captures.
     """
     payload = whole_text("html").cast("binary")
     page = F.struct(F.col("page_id").cast("long").alias("page_id"), whole_text("url"))

@@ -39,7 +39,8 @@ ODD_PAGES = [
 
 def test_pages_come_back_whole_and_copies_refer_to_the_largest_id(spark, as_if_large, tmp_path):
     pages = [*ODD_PAGES, *((n, f"http://example.org/{n}", "hot") for n in range(100, 400))]
-    frame(spark, [*pages, pages[2], pages[-1]], PAGES).write.parquet(str(tmp_path / "pages.parquet"))
+    pages += [pages[2], pages[-1], pages[-2], pages[-2]]
+    frame(spark, pages, PAGES).write.parquet(str(tmp_path / "pages.parquet"))
     expected = []
     for page_id, _, html in pages:
         payload = (html or "").encode()
@@ -85,14 +86,22 @@ def test_records_are_assembled_across_archives_whichever_names_the_other(spark,
     (tmp_path / "first.warc").write_bytes(b"".join(first))
     (tmp_path / "second.warc.gz").write_bytes(gzip.compress(b"".join(second)))
     captures = assemble_captures(read_warc(spark, str(tmp_path)))
-    nested = captures.select("record_id", "response.payload", "requests.record_id", "metadata.record_id")
+    nested = captures.select("record_id", "response.payload", "requests.record_id", "metadata.record_id", "copies")
     assert ordered(nested.collect()) == [
-        ("<alone>", b"", [], []),
-        ("<r1>", b"\xff\xfe", ["<q1>"], ["<m1>", "<m2>"]),
-        ("<r2>", b"WARC/1.0", ["<q2>"], ["<m1>"]),
+        ("<alone>", b"", [], [], 1),
+        ("<r1>", b"\xff\xfe", ["<q1>"], ["<m1>", "<m2>"], 2),
+        ("<r2>", b"WARC/1.0", ["<q2>"], ["<m1>"], 1),
     ]
 
 
+def test_companions_of_one_missing_capture_leave_the_others_whole(spark, as_if_large, tmp_path):
+    responses = [record("response", f"r{n}") for n in range(500)]
+    notes = [record("metadata", f"m{n}", b"", "missing", f"r{n}") for n in range(1000)]
+    (tmp_path / "a.warc").write_bytes(b"".join(responses + notes))
+    captures = assemble_captures(read_warc(spark, str(tmp_path))).select("record_id", "metadata.record_id")
+    assert ordered(captures.collect()) == ordered((f"<r{n}>", [f"<m{n}>"]) for n in range(500))
+
+
 def test_a_plain_archive_is_split_among_tasks(spark, set_conf, tmp_path):
     set_conf({"spark.sql.files.maxPartitionBytes": "3001"})
     blocks = {f"<{n}>": prose(n, n).encode() for n in range(100)}
