@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from shareshift.config import DEFAULT, Comparison
 from shareshift.operators import reconcile, views
-from shareshift.operators.joins import broadcast_if_small, fetch_if_few, join_on, join_salted
+from shareshift.operators.joins import broadcast_if_small, fetch_if_few, is_small, join_on, join_salted, join_spread
 from shareshift.operators.reconcile import COUNTY
 from shareshift.operators.revisions import REMOVED, REVISION_KEY, SAME, compare_versions, latest_revisions
 from shareshift.operators.staging import stage
@@ -60,9 +60,9 @@ class StoredCountyMart:
         switched. Returns the rows that were added, changed or removed, with that ``status``.
         """
         winners = materialize(latest_revisions(reconcile.compared_years(revisions, self._comparison)))
-        counties = broadcast_if_small(winners.select(*COUNTY.area), stored=True)
+        counties = _Counties(winners)
         replaced = broadcast_if_small(winners.select(*REVISION_KEY, F.lit(-1).alias("count")), stored=True)
-        touched = join_on(reconcile.compared_years(returns, self._comparison), counties, COUNTY.area, "left_semi")
+        touched = counties.only(reconcile.compared_years(returns, self._comparison))
         # A row counts -1 if a revision replaces it, 1 if it is such a revision, and else null.
         old = self._staged(join_on(touched, replaced, REVISION_KEY, "left"), "count")
         new = self._staged(winners.where("NOT withdrawn").withColumn("count", F.lit(1)), "count")
@@ -72,7 +72,7 @@ class StoredCountyMart:
         counts = self._unrevised_totals.read().union(moves).groupBy("state", "year").agg(F.sum("count").alias("n"))
         totals = _computed(counts.where("n > 0").drop("n"))
         stale = _StaleCounties(counties, self._switched_states(totals))
-        bystanders = self._staged(join_on(stale.in_switched_states(returns), counties, COUNTY.area, "left_anti"))
+        bystanders = counties.all_but(self._staged(stale.in_switched_states(returns)))
         standing = rows.where("count IS DISTINCT FROM -1").drop("count")
         return self._update(stale, self._tally(standing.unionByName(bystanders)), totals)
 
@@ -83,8 +83,7 @@ class StoredCountyMart:
             return
         reported = changed_tallies.where("has_total").select("state", "year")
         totals = _computed(reported.unionByName(self._totals.read()).distinct())
-        counties = broadcast_if_small(changed_tallies.select(*COUNTY.area), stored=True)
-        stale = _StaleCounties(counties, self._switched_states(totals))
+        stale = _StaleCounties(_Counties(changed_tallies), self._switched_states(totals))
         self._update(stale, stale.among(all_tallies), totals)
 
     def _staged(self, returns: DataFrame, *keep: str) -> DataFrame:
@@ -120,17 +119,36 @@ def _computed(state_years: DataFrame) -> DataFrame:
     return materialize(state_years) if fetched is None else fetched.coalesce(1)
 
 
+class _Counties:
+    """The counties that a stored table names. If they are too many to broadcast, hot ones are salted."""
+
+    def __init__(self, stored: DataFrame) -> None:
+        self.keys = stored.select(*COUNTY.area)
+        self._small = is_small(self.keys)
+
+    def only(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, "left_semi")
+
+    def all_but(self, rows: DataFrame) -> DataFrame:
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._small:
+            return join_on(rows, F.broadcast(self.keys), COUNTY.area, how)
+        return join_spread(rows, self.keys.distinct(), COUNTY.area, rows.columns, how)
+
+
 class _StaleCounties:
     """A filter for the rows of some counties and of some whole states.
 
     Those states are nearly always few enough to be named in a condition that reaches the scans.
     """
 
-    def __init__(self, counties: DataFrame, states: DataFrame) -> None:
+    def __init__(self, counties: _Counties, states: DataFrame) -> None:
         fetched = fetch_if_few(states)
         self._counties, self._states = counties, states if fetched is None else fetched
         self._names = None if fetched is None else [row.state for row in fetched.collect()]
-        touched = with_state_group(counties.select("state").union(self._states))
+        touched = with_state_group(counties.keys.select("state").union(self._states))
         self._groups = touched.agg(F.collect_set(STATE_GROUP)).first()[0]
 
     def in_switched_states(self, rows: DataFrame) -> DataFrame:
@@ -141,5 +159,4 @@ class _StaleCounties:
     def among(self, stored: DataFrame) -> DataFrame:
         """The stale rows of a table that is partitioned by state group."""
         rows = stored.where(F.col(STATE_GROUP).isin(self._groups))
-        others = join_on(self.in_switched_states(rows), self._counties, COUNTY.area, "left_anti")
-        return join_on(rows, self._counties, COUNTY.area, "left_semi").unionByName(others)
+        return self._counties.only(rows).unionByName(self._counties.all_but(self.in_switched_states(rows)))

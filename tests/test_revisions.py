@@ -66,3 +66,14 @@ def test_one_total_row_switches_counties_that_no_revision_names(spark, tmp_path)
     ]
     assert refresh(2) == [("A", "X", "changed"), ("A", "Y", "added")]
     assert rows_of(mart.read()) == original
+
+
+def test_a_county_with_most_of_the_rows_is_refreshed_without_a_broadcast(spark, as_if_large, tmp_path):
+    rows = [result(year, "A", "HOT", 1, 4000, candidate=f"C{n}") for year in (2016, 2020) for n in range(1000)]
+    rows += [result(year, "A", county, 1, 4) for year in (2016, 2020) for county in "XY"]
+    feed = [revision(1, 0, rows[1000] | {"candidatevotes": 1001}), revision(2, 0, rows[-1], withdrawn=True)]
+    mart, returns = StoredCountyMart(spark, str(tmp_path)), frame(spark, "election_returns", rows)
+    mart.build(returns)
+    changes = mart.refresh(returns, frame(spark, "return_revisions", feed))
+    assert rows_of(changes, "county_name", "status") == [("HOT", "changed"), ("Y", "removed")]
+    assert rows_of(mart.read(), "county_name", "dem_2016", "dem_2020") == [("HOT", 25, 50), ("X", 25, 25)]
