@@ -88,6 +88,16 @@ EXPECTED = {
         (2020, "BB", "Z", "channels", 2, 1, 3, 2 * THIRD, THIRD),
         (2020, "CC", "W", "channels", 10, 40, 50, 20, 80),
     ],
+    (marts.state_vote_shares, "true"): [
+        (2016, "AA", "AA", DEM, "total", 100, 200, 50),
+        (2016, "AA", "AA", REP, "total", 90, 200, 45),
+        (2016, "CC", "CC", DEM, "total", 20, 200, 10),
+        (2016, "CC", "CC", REP, "total", 70, 100, 70),
+        (2020, "AA", "AA", DEM, "total", 170, 300, 56.67),
+        (2020, "AA", "AA", REP, "total", 130, 300, 43.33),
+        (2020, "CC", "CC", DEM, "channels", 10, 50, 20),
+        (2020, "CC", "CC", REP, "channels", 40, 50, 80),
+    ],
     (marts.state_trends_all_cycles, "true"): [
         (2012, 2016, "AA", "AA", 30, 50, 70, 45, 20, -25, 100),
         (2016, 2020, *AA),
@@ -274,7 +284,9 @@ def tied_counties(tmp_path_factory) -> str:
     later |= {("DUO", "P"): 40, ("DUO", "Q"): 45, ("DISTRICT OF COLUMBIA", "D"): 90, (None, "N"): 90}
     rows = [result(2016, *place, 50, 100) for place in later]
     rows += [result(2020, *place, votes, 100) for place, votes in later.items()]
-    return add_tables(tmp_path_factory.mktemp("tied"), election_returns=rows)
+    drills = [("BIG", True), ("BIG", True), ("BIG", False), ("DUO", False), ("big", True), (None, True)]
+    selections = [{"selection_id": n, "drill_state": state, "show_all": full} for n, (state, full) in enumerate(drills)]
+    return add_tables(tmp_path_factory.mktemp("tied"), election_returns=rows, dashboard_selections=selections)
 
 
 def test_the_weakest_movers_are_the_exact_reverse_of_the_strongest(spark, tied_counties):
@@ -294,6 +306,25 @@ def test_the_extremes_leave_out_the_middle_and_list_no_county_twice(spark, tied_
     ]
 
 
+def test_each_requested_bar_chart_is_drawn_once(spark, tied_counties):
+    series = counties.county_bar_series(spark, tied_counties)
+    assert rows_of(series, "state", "show_all", "position", "county_name") == [
+        *(("BIG", False, position, name) for position, name in enumerate([None, *"aTSRQPONMJIHGFEDCBA"], 1)),
+        *(("BIG", True, position, name) for position, name in enumerate([None, *"aTSRQPONMLKJIHGFEDCBA"], 1)),
+        ("DUO", False, 1, "P"),
+        ("DUO", False, 2, "Q"),
+    ]
+
+
+def test_tied_counties_share_a_national_rank_but_not_a_position(spark, tied_counties):
+    ranking = counties.national_county_ranking(spark, tied_counties)
+    assert rows_of(ranking, "position", "county_name", "rank", "percentile") == [
+        *((position, name, 1, 100) for position, name in enumerate([*"ABCDEFGHIJKLMNOPQRSTa", None], 1)),
+        (23, "Q", 23, pytest.approx(200 / 24)),
+        (24, "P", 24, pytest.approx(100 / 24)),
+    ]
+
+
 def test_a_lineage_follows_a_rename_but_never_merges_two_counties(spark, tmp_path):
     both = [(year, name, code) for year in (2016, 2020) for name, code in (("ASH", 1), ("BAY", 2))]
     named = [*both, (2000, "BAY", 1), (2016, "OLD", 3), (2020, "NEW", 3)]
