@@ -8,6 +8,7 @@ distribution function (2009).
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
 from functools import partial
 from itertools import accumulate
@@ -45,30 +46,47 @@ def extract_main_text(
 
 
 def main_text(page: str, window_lines: int = 3, surge_chars: int = 100) -> str:
-    """The lines from the first surge to the last dive of the page's weighty stretches."""
-    texts, lengths = _laid_out(text_lines(page))
+    """The lines from the first surge to the last dive of the page's weighty stretches, with their headline's box."""
+    lines = text_lines(page)
+    zone = _content_zone(lines)
+    places, lengths = _laid_out(lines, zone)
     stretches = _stretches(lengths, window_lines, surge_chars)
     weights = {(surge, dive): sum(lengths[surge:dive]) for surge, dive in stretches}
     least = MIN_STRETCH_SHARE * max(weights.values(), default=0)
     if not (weighty := [stretch for stretch, weight in weights.items() if weight >= least]):
         return ""
-    return "\n".join(filter(None, texts[weighty[0][0] : weighty[-1][1]]))
+    first, end = bisect_left(places, weighty[0][0]), bisect_left(places, weighty[-1][1])
+    return "\n".join(line.text for line in _with_headed_box(lines, zone, first, end) if line.zone >= zone)
 
 
-def _laid_out(lines: list[Line]) -> tuple[list[str], list[int]]:
-    """The lines with the blank ones between them, and the length that each counts for.
+def _laid_out(lines: list[Line], zone: int) -> tuple[list[int], list[int]]:
+    """Each line's place once blank lines stand between the boxes, and the lengths of them all."""
+    places, lengths = [], []
+    for line in lines:
+        lengths += [0] * (BLANKS_PER_BOX_EDGE * line.box_edges)
+        places.append(len(lengths))
+        lengths.append(_length(line, zone))
+    return places, lengths
+
+
+def _length(line: Line, zone: int) -> int:
+    """Nothing outside the page's content ``zone`` counts, nor a line that is mostly links outside an article."""
+    is_menu = 2 * line.link_chars > len(line.text) and zone != IN_ARTICLE and not line.is_headline
+    return 0 if is_menu or line.zone < zone else len(line.text)
 
-    Lines outside the element that the page names as its content are blank. Outside an article, a
-    line that is mostly links counts for nothing.
+
+def _with_headed_box(lines: list[Line], zone: int, first: int, end: int) -> list[Line]:
+    """``lines[first:end]``, widened from their headline to the end of the box that they share with it.
+
+    A title or a closing remark in a box of its own is too short to surge. A box that holds menus
+    too is the page's frame, and adds nothing.
     """
-    zone, texts, lengths = _content_zone(lines), [], []
-    for line in lines:
-        blanks = BLANKS_PER_BOX_EDGE * line.box_edges
-        text = line.text if line.zone >= zone else ""
-        is_menu = 2 * line.link_chars > len(text) and zone != IN_ARTICLE and not line.is_headline
-        texts += [""] * blanks + [text]
-        lengths += [0] * blanks + [0 if is_menu else len(text)]
-    return texts, lengths
+    start = next((at for at in range(first, -1, -1) if lines[at].is_headline), end)
+    if depth := min((line.shared_boxes for line in lines[start + 1 : end]), default=0):
+        stop = next((at for at in range(end, len(lines)) if lines[at].shared_boxes < depth), len(lines))
+        if all(_length(line, zone) for line in lines[start:first] + lines[end:stop]):
+            return lines[start:stop]
+    return lines[first:end]
 
 
 def _content_zone(lines: list[Line]) -> int:

@@ -30,10 +30,12 @@ CLOSES["tr"] = ("td", "th", "tr")
 FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 FURNITURE_NAMES = frozenset(
     """ad ads adsbygoogle advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
-    consent cookie cookies copyright disclaimer footer gdpr masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe toolbar
-    topbar""".split()
+    consent cookie cookies copyright disclaimer disqus footer gdpr masthead menu modal nav navbar navigation newsletter
+    notice pagination popup promo related replies share sharing sidebar signup social sponsor sponsored subscribe
+    toolbar topbar""".split()
 )
+# Class names with which blogs and microformats make a plain box an article.
+ARTICLE_NAMES = frozenset("h-entry hentry post".split())
 # Class names that begin with these describe a page's state or subject, as in "has-sidebar".
 DESCRIBING_WORDS = frozenset("category has is no tag with without".split())
 
@@ -56,6 +58,7 @@ class Line(NamedTuple):
     text: str
     link_chars: int
     box_edges: int  # crossed since the line before
+    shared_boxes: int  # that hold the line before too
     zone: int
     is_headline: bool
 
@@ -98,7 +101,7 @@ class _Reader:
 
     def __init__(self, trust_articles: bool) -> None:
         self.lines: list[Line] = []
-        self.has_headed_article, self._trust_articles = False, trust_articles
+        self.has_headed_article, self._article_has_body, self._trust_articles = False, False, trust_articles
         self._stack, self._open = [_Element("", False, ANYWHERE, 0)], Counter()
         self._parts, self._link_chars, self._in_link = [], 0, False
         self._last_depth = self._lowest_depth = 0
@@ -113,8 +116,10 @@ class _Reader:
             inner = self._stack[-1]
             # A box that holds text directly serves as a paragraph of the box around it.
             depth = self._stack[-2].depth if inner.tag in BOXES else inner.depth
-            edges = self._last_depth + depth - 2 * min(self._lowest_depth, depth)
-            self.lines.append(Line(text, self._link_chars, edges, inner.zone, self._open["h1"] > 0))
+            shared = min(self._lowest_depth, depth)
+            edges = self._last_depth + depth - 2 * shared
+            self.lines.append(Line(text, self._link_chars, edges, shared, inner.zone, self._open["h1"] > 0))
+            self._article_has_body |= inner.tag == "p" and not self._open["header"]
             self._last_depth = self._lowest_depth = depth
         self._parts, self._link_chars = [], 0
 
@@ -130,6 +135,10 @@ class _Reader:
         parent, zone = self._stack[-1], _zone(tag, attributes)
         self.has_headed_article |= tag == "h1" and parent.zone == IN_ARTICLE
         furniture = _is_furniture(tag, attributes, parent.zone)
+        if tag == "article":
+            self._article_has_body &= self._open["article"] > 0
+            # Articles that are listed within another, after its text, are how HTML marks readers' comments.
+            furniture |= self._article_has_body and parent.tag in ("section", "li")
         if tag in BLOCKS or furniture or self._open[tag]:
             # Whatever holds the main element only looked like furniture, as does a form around an article.
             wrapped = zone == IN_MAIN or zone == IN_ARTICLE and (self._trust_articles or self._open["form"])
@@ -152,7 +161,9 @@ class _Reader:
 
 
 def _zone(tag: str, attributes: dict[str, str]) -> int:
-    if tag == "article" or attributes.get("itemprop") == "articleBody":
+    if "article" in (tag, attributes.get("role")) or attributes.get("itemprop") == "articleBody":
+        return IN_ARTICLE
+    if tag == "div" and not ARTICLE_NAMES.isdisjoint(attributes.get("class", "").split()):
         return IN_ARTICLE
     return IN_MAIN if "main" in (tag, attributes.get("role")) else ANYWHERE
 

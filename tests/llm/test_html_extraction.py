@@ -18,6 +18,7 @@ BLOCKS = ["A title", prose(1, 60), "Short.", "Also.", "Brief.", prose(2, 80), "T
 STORY = f"<h1>{BLOCKS[0]}</h1>" + "".join(f"<p>{block}</p>" for block in BLOCKS[1:])
 LINKS = "<ul>" + "".join(f"<li><a href='/{n}'>{prose(n, 8)}</a>" for n in range(10, 25)) + "</ul>"
 CHATTER = f"<p>{prose(3, 300)}</p>"
+TITLE, BODY, ENDING = re.fullmatch("(<h1>.*</h1>)(.*)(<p>.*)", STORY).groups()
 
 LAYOUTS = {
     "semantic": f"<header>{CHATTER}</header><main><article>{STORY}</article>{CHATTER}</main><aside>{CHATTER}</aside>",
@@ -33,6 +34,12 @@ LAYOUTS = {
     "wrappers": f"<body class='sidebar'><form><div class='has-sidebar'><article>{STORY}</article></div></form>",
     "misleading name": f"<div class=content-sidebar><article>{STORY}</article><div>{CHATTER}</div></div>{LINKS}",
     "teaser cards": f"<div>{STORY}</div><div><article><p>{prose(5, 12)}</article></div>",
+    "boxed title": f"<div>{LINKS}</div><div><div>{TITLE}</div><div>{BODY}{ENDING}</div></div><div>Bye</div>",
+    "boxed ending": f"<main>{TITLE}<div>{BODY}</div><div class=ad>{CHATTER}</div><div>{ENDING}</div></main>",
+    "blog post": f"<div class=post><header>{TITLE}</header>{BODY}{ENDING}</div><div>{CHATTER}</div>",
+    "nested comments": f"<article>{STORY}<section><article>{CHATTER}</article></section><ol><li><article>Me too",
+    "article in article": f"{CHATTER}<article><section><article>{STORY}</article></section></article>",
+    "embedded comments": f"<div>{STORY}</div><div id=disqus_thread>{CHATTER}</div>",
     "hidden": f"<div hidden>{CHATTER}</div><div style='display: none'>{CHATTER}</div>{STORY}",
 }
 
@@ -42,6 +49,11 @@ def test_the_story_is_found_in_each_layout(layout):
     assert main_text(f"<!DOCTYPE html><html><head><title>Site</title></head>{LAYOUTS[layout]}") == "\n".join(BLOCKS)
 
 
+def test_the_site_name_does_not_draw_in_the_frame_of_the_page():
+    page = f"<div><h1>Our site</h1><div>{LINKS}</div><div>{BODY}{ENDING}</div><div><p>Imprint</div></div>"
+    assert main_text(page) == "\n".join(BLOCKS[1:])
+
+
 @pytest.mark.parametrize(
     "page, text",
     [
