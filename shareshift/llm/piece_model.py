@@ -25,6 +25,9 @@ ADD_DUMMY_PREFIX, REMOVE_EXTRA_SPACES = 3, 4
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 
+# A user-defined piece of a unigram model scores this much for each byte after its first.
+USER_DEFINED_BONUS = 0.1
+
 
 class PieceModel:
     """Cuts texts into marked words, words into piece ids, and ids back into text."""
@@ -42,12 +45,14 @@ class PieceModel:
         self._reserved = {text: number for number, text in enumerate(texts) if kinds[number] == USER_DEFINED}
         if trainer.get(MODEL_TYPE, UNIGRAM) not in (UNIGRAM, BPE) or UNUSED in kinds:
             raise ValueError("only unigram and BPE models without unused pieces are supported")
-        if self._reserved and trainer.get(MODEL_TYPE) != BPE:
-            raise ValueError("user-defined pieces are supported in BPE models only")
+        scores = [struct.unpack("<f", entry.get(PIECE_SCORE, bytes(4)))[0] for entry in entries]
+        if trainer.get(MODEL_TYPE) != BPE:
+            for text, number in self._reserved.items():
+                scores[number] = USER_DEFINED_BONUS * (len(text.encode()) - 1)
+            self._ids, self._reserved = self._ids | self._reserved, {}
         if trainer.get(MARK_AS_SUFFIX) or any(WORD_MARK in text.lstrip(WORD_MARK) for text in self._ids):
             raise ValueError("models whose pieces reach across words are not supported")
 
-        scores = [struct.unpack("<f", entry.get(PIECE_SCORE, bytes(4)))[0] for entry in entries]
         self._lattice = Lattice({text: scores[at] for text, at in self._ids.items()}, trainer.get(MODEL_TYPE) == BPE)
         self._normalize = sentencepiece.SentencePieceProcessor(model_proto=content).normalize
         self._unknown_id = kinds.index(UNKNOWN)
@@ -70,7 +75,8 @@ class PieceModel:
     def marked_words(self, texts: pa.Array) -> Spans:
         """Normalise texts by the model's rules, and cut them wherever no piece can cross.
 
-        A user-defined piece never merges with its neighbours, and so is a word of its own.
+        In BPE a user-defined piece never merges with its neighbours, and so is a word of its own.
+        In a unigram model it competes with the other pieces.
         """
         block = Texts.of(pa.array([self._normalize(text) for text in texts.to_pylist()], pa.string()))
         data, (first, second, third) = block.data, WORD_MARK.encode()

@@ -1,7 +1,9 @@
 from __future__ import annotations
 
 import random
+import struct
 from functools import cache
+from itertools import product
 
 import pyarrow as pa
 import pytest
@@ -103,6 +105,24 @@ def test_user_defined_pieces_stay_whole_as_in_the_library(spark, model):
     assert ordered(encode_pieces(frame(spark, docs), extended).collect()) == ordered(expected)
 
 
+@pytest.mark.parametrize("seed", range(3))
+def test_user_defined_pieces_compete_in_a_unigram_model_as_in_the_library(seed):
+    # A vocabulary made up for this test: the unknown piece, and pieces with random scores.
+    chance, added = random.Random(seed), ["<m>", "<m", "abca", "cabc", "é中", "c", "\n\n"]
+    pieces = ["▁", "a", "b", "é", *map("".join, product("▁abc", "abc"))]
+    entries = [b"\x0a\x05<unk>\x18\x02"]
+    for piece in map(str.encode, pieces):
+        entries.append(b"\x0a%c%b\x15%b" % (len(piece), piece, struct.pack("<f", -chance.uniform(0.05, 2))))
+    content = b"".join(b"\x0a%c%b" % (len(entry), entry) for entry in entries) + user_defined(*added) + AS_UNIGRAM
+    library, ours = SentencePieceProcessor(model_proto=content), PieceModel(content)
+    texts = ["".join(chance.choices([*"abcé?", *added], k=chance.randrange(1, 7))) for _ in range(3000)]
+    found = ours.segment(pa.array([library.normalize(text) for text in texts]))
+    # Paths that hold the same pieces in another order tie, and rounding decides among them.
+    assert list(map(sorted, found.to_pylist())) == list(map(sorted, library.encode(texts)))
+    assert ours.decode(found).to_pylist() == library.decode(library.encode(texts))
+    assert set(found.flatten().to_pylist()) >= set(library.piece_to_id(added))
+
+
 def test_a_shared_prefix_is_scored_once():
     lattice, steps = Lattice({"a": -1.0, "b": -1.0, "ab": -1.5, "bc": -0.2}, merges=False), []
     step = lattice._next_column
@@ -114,5 +134,5 @@ def test_a_shared_prefix_is_scored_once():
 def test_other_kinds_of_model_are_refused(model):
     with pytest.raises(ValueError, match="only unigram and BPE"):
         PieceModel(model.content + AS_WORD_MODEL)
-    with pytest.raises(ValueError, match="BPE models only"):
-        PieceModel(model.content + user_defined("<mask>") + AS_UNIGRAM)
+    with pytest.raises(ValueError, match="reach across words"):
+        PieceModel(model.content + user_defined("of▁the") + AS_UNIGRAM)
