@@ -71,7 +71,8 @@ def assemble_captures(records: DataFrame, skip_damaged: bool = False) -> DataFra
 
     naming = companions.select(F.explode("concurrent_to").alias("capture_id"), "record")
     wanted = captures.select(F.col("record_id").alias("capture_id"), F.explode("concurrent_to").alias("record_id"))
-    named = companions.join(wanted.distinct(), "record_id").select("capture_id", "record")
+    # One metadata record can describe a whole crawl, and be named by every capture of it.
+    named = join_spread(materialize(wanted.distinct()), companions, ["record_id"], ["capture_id"])
     own = captures.select(F.col("record_id").alias("capture_id"), "record")
     is_capture = F.col("record.record_type").isin(*CAPTURE_TYPES)
     mentions = own.select("capture_id", F.lit(True).alias("held")).union(naming.select("capture_id", F.lit(False)))
@@ -79,7 +80,7 @@ def assemble_captures(records: DataFrame, skip_damaged: bool = False) -> DataFra
     naming = join_lookup(naming, missing, ["capture_id"], ["record.record_id"], "left_anti")
     transactions = (
         own.union(naming)
-        .union(named)
+        .union(named.select("capture_id", "record"))
         .groupBy("capture_id")
         .agg(F.collect_set("record").alias("records"), F.count_if(is_capture).alias("copies"))
     )

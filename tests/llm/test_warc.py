@@ -14,7 +14,7 @@ from pyspark.errors import AnalysisException
 from shareshift.llm import queries
 from shareshift.llm.warc_reader import assemble_captures, metadata_field, read_warc, with_originals
 from shareshift.llm.warc_writer import write_warc
-from tests.comparing import rows_of
+from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import frame, ordered, prose
 
 PAGES = "page_id long, url string, html string"
@@ -102,6 +102,14 @@ def test_companions_of_one_missing_capture_leave_the_others_whole(spark, as_if_l
     assert ordered(captures.collect()) == ordered((f"<r{n}>", [f"<m{n}>"]) for n in range(500))
 
 
+def test_a_companion_that_every_capture_names_joins_each_of_them(spark, as_if_large, tmp_path):
+    responses = [record("response", f"r{n}", b"", "crawl") for n in range(1000)]
+    (tmp_path / "a.warc").write_bytes(b"".join([*responses, record("metadata", "crawl")]))
+    captures = assemble_captures(read_warc(spark, str(tmp_path))).select("record_id", "metadata.record_id")
+    assert ordered(captures.collect()) == ordered((f"<r{n}>", ["<crawl>"]) for n in range(1000))
+    assert "_salt" in plan_of(captures)
+
+
 def test_a_plain_archive_is_split_among_tasks(spark, set_conf, tmp_path):
     set_conf({"spark.sql.files.maxPartitionBytes": "3001"})
     blocks = {f"<{n}>": prose(n, n).encode() for n in range(100)}
