@@ -1,20 +1,22 @@
 """Licence detection by the Dice coefficient over word bigrams, in built-in Spark functions only.
 
-A licence may be a whole file, a header of a few paragraphs or one sentence, so all of those are
-compared: the whole text, each run of paragraphs, each line and each sentence.
+A licence may be a whole file, a header or one sentence, wrapped and spaced in any way. A text is
+therefore cut into pieces at every line end and sentence end, and every run of pieces is a passage.
 
 Two bounds prune the work, and neither loses a match. For a Dice coefficient of ``t``, a passage
 must have from ``t / (2 - t)`` to ``(2 - t) / t`` times the template's number of bigrams. It must
 also share at least that lower number, and so hold a word of any larger part of the template than
-it may lack. Most documents hold no such key word, and are done with after one pass.
+it may lack. Most documents hold no such key word, and are done with after one pass. The others are
+swept once for each template of which they hold enough bigrams, and only the matches are shuffled.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Sequence
+import zlib
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shareshift.llm.documents import ROW_KEY, keyed_texts, row_key
@@ -23,45 +25,51 @@ from shareshift.operators.joins import join_on
 
 MAX_TEMPLATE_CHARS = 8 * 2**20
 ROUNDING = 1e-9
+BIGRAMS_PER_BUCKET = 4
 
 # A word or a version number, without a "version" or "v" before the number or a ".0" after it.
-WORD = r"(?:v(?:ersion)?\.? ?(?=\d))?(\p{L}+|\d+(?:\.(?!0\b)\d+)?)(?:\.0\b)?"
-PARAGRAPH_BREAK = r"\n[^\p{L}\d]*\n"
-SENTENCE_BREAK = r"[.!?]\s|\n"
+WORD = r"(?:v(?:ersion)?\.?\s*(?=\d))?(\p{L}+|\d+(?:\.(?!0\b)\d+)?)(?:\.0\b)?"
+VERSION_PREFIX = r"(?<!\p{L})v(?:ersion)?\.?(?=\s*\d)"
+PIECE_BREAK = r"[.!?]\s|\n"
 
+BOUNDS = "array<struct<license:string,template_size:int,least:int,most:long>>"
+RUNS = "array<struct<first:int,size:int,shared:int>>"
+MATCHES = "array<struct<dice:double,shared:int,license:string,first:int,last:int>>"
 
-def license_matches(
-    docs: DataFrame,
-    templates: Sequence[Template] | None = None,
-    threshold: float = 0.85,
-    run_paragraphs: int = 6,
-) -> DataFrame:
+
+def license_matches(docs: DataFrame, templates: Sequence[Template] | None = None, threshold: float = 0.85) -> DataFrame:
     """The licences of each document: ``doc_id``, ``text_hash``, ``license``, ``dice`` and ``shared_bigrams``.
 
     A passage counts for its closest template that reaches ``threshold``, on a tie the first licence
-    by name, and a licence is given with the passage that shares most with it. Case, punctuation and
+    by name, unless it overlaps another licence's text that matches more closely and shares no less.
+    A licence is given with the passage that shares most with it. Case, punctuation and
     the spelling "licence" are ignored. A text of fewer than two words, or a null one, matches
     nothing. Rows equal in both id and text give their matches once.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     known = _known_bigrams(docs.sparkSession, standard_templates() if templates is None else templates, threshold)
-    passages = _passages(keyed_texts(docs), _key_words(known), run_paragraphs)
-    sized = passages.withColumn("bigrams", _bigrams(F.col("words"))).withColumn("size", F.size("bigrams"))
-    ours = sized.select(*ROW_KEY, "passage", "size", F.explode_outer("bigrams").alias("our_bigram"))
-    theirs = known.select("*", F.explode_outer("bigrams").alias("bigram")).drop("bigrams")
-
-    in_reach = (F.col("our_bigram") == F.col("bigram")) & F.col("size").between(F.col("least"), F.col("most"))
-    scored = (
-        ours.join(F.broadcast(theirs), in_reach)
-        .groupBy(*ROW_KEY, "passage", "size", "template", "license", "template_size")
-        .agg(F.count_distinct("bigram").alias("shared_bigrams"))
-        .withColumn("dice", 2 * F.col("shared_bigrams") / (F.col("size") + F.col("template_size")))
-        .where(F.col("dice") >= threshold)
+    listed = sorted(known.collect(), key=lambda row: row.template)
+    index = _bigram_index(listed)
+    bounds = _constant([{**row.asDict(), "bigrams": None} for row in listed], BOUNDS)
+
+    def matches_in(pieces: Column) -> Column:
+        def sweeps(seen: Column) -> Column:
+            return F.transform("candidates", lambda at: _sweep(pieces, seen, at, F.get(bounds, at), threshold))
+
+        return _undisputed(_closest(F.flatten(_let(_occurrences(pieces, index), sweeps))))
+
+    text = F.col("folded")
+    candidates = _candidates(_let(_words(text), _bigrams), index, bounds)
+    found = (
+        keyed_texts(docs)
+        .select(*ROW_KEY, _folded(F.col("text")).alias("folded"))
+        .where(F.arrays_overlap(_words(text), _key_words(known)))
+        .withColumn("candidates", F.explode(_not_empty(F.array(candidates))))
+        .select(*ROW_KEY, F.inline(_let(_pieces(text), matches_in)))
     )
-    closest = F.min(F.struct(-F.col("dice"), "license", "shared_bigrams", "dice")).alias("closest")
-    fullest = F.max(F.struct("closest.shared_bigrams", "closest.dice")).alias("fullest")
-    per_license = scored.groupBy(*ROW_KEY, "passage").agg(closest).groupBy(*ROW_KEY, "closest.license").agg(fullest)
+    fullest = F.max(F.struct(F.col("shared").alias("shared_bigrams"), "dice")).alias("fullest")
+    per_license = found.groupBy(*ROW_KEY, "license").agg(fullest)
     return per_license.select(*ROW_KEY, "license", "fullest.dice", "fullest.shared_bigrams")
 
 
@@ -99,6 +107,11 @@ def _words(folded: Column) -> Column:
     return F.regexp_extract_all(folded, F.lit(WORD), 1)
 
 
+def _pieces(folded: Column) -> Column:
+    """The words of each line and sentence. A version's prefix goes first, as a cut may part it from its number."""
+    return _not_empty(F.transform(F.split(F.regexp_replace(folded, VERSION_PREFIX, " "), PIECE_BREAK), _words))
+
+
 def _bigrams(words: Column) -> Column:
     count = F.greatest(F.size(words) - 1, F.lit(0))
     pairs = F.zip_with(F.slice(words, 1, count), F.slice(words, 2, count), lambda a, b: F.concat_ws(" ", a, b))
@@ -133,26 +146,163 @@ def _key_words(known: DataFrame) -> Column:
     return F.split(F.lit(" ".join(sorted(words))), " ")
 
 
-def _passages(texts: DataFrame, key_words: Column, run_paragraphs: int) -> DataFrame:
-    """The ``words`` of each distinct passage that holds a key word, numbered within its document."""
-    text, paragraphs = F.col("folded"), F.col("paragraphs")
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once. Within a lambda, Spark would compute it for each element."""
+    return F.aggregate(F.array(), value, lambda held, _: held, body)
 
-    def cut_at(pattern: str) -> Column:
-        return F.transform(F.split(text, pattern), _words)
 
-    def promising(passages: Column) -> Column:
-        with_key = F.filter(passages, lambda words: F.arrays_overlap(words, key_words))
-        return F.transform(with_key, lambda words: F.array_join(words, " "))
+def _constant(value: list, schema: str) -> Column:
+    return F.from_json(F.lit(json.dumps(value)), schema)
 
-    def runs_of(count: Column) -> Column:
-        return promising(F.transform(paragraphs, lambda _, at: F.flatten(F.slice(paragraphs, at + 1, count))))
 
-    runs = F.flatten(F.transform(F.sequence(F.lit(1), F.least(F.size(paragraphs), F.lit(run_paragraphs))), runs_of))
-    others = promising(F.concat(F.array(F.flatten(paragraphs)), cut_at("\n"), cut_at(SENTENCE_BREAK)))
-    return (
-        texts.select(*ROW_KEY, _folded(F.col("text")).alias("folded"))
-        .where(F.arrays_overlap(_words(text), key_words))
-        .withColumn("paragraphs", cut_at(PARAGRAPH_BREAK))
-        .select(*ROW_KEY, F.posexplode(F.array_distinct(F.concat(runs, others))).alias("passage", "joined"))
-        .select(*ROW_KEY, "passage", F.split("joined", " ").alias("words"))
-    )
+def _not_empty(arrays: Column) -> Column:
+    return F.filter(arrays, lambda array: F.size(array) > 0)
+
+
+def _bigram_index(known: Sequence[Row]) -> Column:
+    """The templates that hold each bigram, as a hash table of small maps, since Spark searches a map key by key."""
+    distinct = len({bigram for row in known for bigram in row.bigrams})
+    buckets = [{} for _ in range(distinct // BIGRAMS_PER_BUCKET + 1)]
+    for row in known:
+        for bigram in row.bigrams:
+            buckets[zlib.crc32(bigram.encode()) % len(buckets)].setdefault(bigram, []).append(row.template)
+    return _constant(buckets, "array<map<string,array<int>>>")
+
+
+def _holders(bigram: Column, index: Column) -> Column:
+    bucket = F.get(index, (F.crc32(bigram.cast("binary")) % F.size(index)).cast("int"))
+    return F.coalesce(F.try_element_at(bucket, bigram), F.array())
+
+
+def _candidates(bigrams: Column, index: Column, bounds: Column) -> Column:
+    """The templates with which a whole document shares as many bigrams as a matching passage must."""
+
+    def frequent(hits: Column) -> Column:
+        return F.filter(hits, lambda hit, at: F.get(hits, at + F.get(bounds, hit)["least"] - 1) == hit)
+
+    hits = F.sort_array(F.flatten(F.transform(bigrams, lambda bigram: _holders(bigram, index))))
+    return F.array_distinct(_let(hits, frequent))
+
+
+def _occurrences(pieces: Column, index: Column) -> Column:
+    """For the bigram that ends at each word, piece by piece: its ``holders``, and the runs to which it is new.
+
+    Those begin after piece ``before``, where it last began, and no later than piece ``origin``, where it does now.
+    """
+
+    def ending_in(words: Column, piece: Column) -> Column:
+        def ending_at(word: Column, at: Column) -> Column:
+            previous = F.coalesce(F.get(words, at - 1), F.try_element_at(F.get(pieces, piece - 1), F.lit(-1)))
+            origin = F.when(at > 0, piece).otherwise(piece - 1).alias("origin")
+            return F.struct(F.concat_ws(" ", previous, word).alias("bigram"), piece.alias("piece"), origin)
+
+        return F.transform(words, ending_at)
+
+    def linked(by_bigram: Column) -> Column:
+        def link(this: Column, at: Column) -> Column:
+            last = F.get(by_bigram, at - 1)
+            before = F.when(last["bigram"] == this["bigram"], last["origin"]).otherwise(-1).alias("before")
+            holders = _holders(this["bigram"], index).alias("holders")
+            return F.struct(this["piece"].alias("piece"), this["origin"].alias("origin"), before, holders)
+
+        return F.transform(by_bigram, link)
+
+    return F.sort_array(_let(F.sort_array(F.flatten(F.transform(pieces, ending_in))), linked))
+
+
+def _sweep(pieces: Column, occurrences: Column, template: Column, bounds: Column, threshold: float) -> Column:
+    """The runs of pieces that reach ``threshold`` against one template.
+
+    Each piece opens a run and lengthens all open ones, and a run ends when it outgrows the template's
+    upper bound. Open runs of one size hold the same bigrams, so the shortest stands for them all.
+    """
+
+    def state(piece: Column, offset: Column, runs: Column, found: Column) -> Column:
+        return F.struct(piece.alias("piece"), offset.alias("offset"), runs.alias("runs"), found.alias("found"))
+
+    def run_of(first: Column, size: Column, shared: Column) -> Column:
+        return F.struct(first.alias("first"), size.alias("size"), shared.alias("shared"))
+
+    def lengthened(runs: Column, added: Column) -> Column:
+        def grow(run: Column, ours: Column) -> Column:
+            def new(seen: Column) -> Column:
+                return F.size(F.filter(seen, lambda it: (it["before"] < run["first"]) & (run["first"] <= it["origin"])))
+
+            return run_of(run["first"], run["size"] + new(added), run["shared"] + new(ours))
+
+        shared = F.filter(added, lambda it: F.array_contains(it["holders"], template))
+        return _let(shared, lambda ours: F.transform(runs, lambda run: grow(run, ours)))
+
+    def sweep(limits: Column) -> Column:
+        def still_open(runs: Column) -> Column:
+            def is_open(run: Column, at: Column) -> Column:
+                return (run["size"] <= limits["most"]) & ~run["size"].eqNullSafe(F.get(runs, at + 1)["size"])
+
+            return F.filter(runs, is_open)
+
+        def dice(run: Column) -> Column:
+            return 2 * run["shared"] / (run["size"] + limits["template_size"])
+
+        def step(so_far: Column, words: Column) -> Column:
+            piece, offset, found = so_far["piece"], so_far["offset"], so_far["found"]
+
+            def match(run: Column) -> Column:
+                return F.struct(dice(run), run["shared"], limits["license"], run["first"], piece)
+
+            def scored(runs: Column) -> Column:
+                matches = F.transform(F.filter(runs, lambda run: dice(run) >= threshold), match).cast(MATCHES)
+                more = F.when(F.exists(runs, lambda run: dice(run) >= threshold), F.concat(found, F.array(matches)))
+                return state(piece + 1, offset + F.size(words), runs, more.otherwise(found))
+
+            opened = F.concat(so_far["runs"], F.array(run_of(piece, F.lit(0), F.lit(0))))
+            grown = _let(F.slice(occurrences, offset, F.size(words)), lambda added: lengthened(opened, added))
+            return _let(_let(grown, still_open), scored)
+
+        start = state(F.lit(0), F.lit(1), F.array().cast(RUNS), F.array().cast(f"array<{MATCHES}>"))
+        return F.flatten(F.aggregate(pieces, start, step)["found"])
+
+    return _let(bounds, sweep)
+
+
+def _closest(matches: Column) -> Column:
+    """Of each passage's matches the closest, on a tie the first licence by name."""
+
+    def keyed(match: Column) -> Column:
+        passage = F.struct(match["first"], match["last"]).alias("passage")
+        return F.struct(passage, -match["dice"], match["license"], match.alias("match"))
+
+    def firsts(ranked: Column) -> Column:
+        return F.filter(ranked, lambda it, at: ~it["passage"].eqNullSafe(F.get(ranked, at - 1)["passage"]))
+
+    return _let(F.sort_array(F.transform(matches, keyed)), firsts)["match"]
+
+
+def _undisputed(matches: Column) -> Column:
+    """The matches, without those that are only a poorer reading of another licence's text.
+
+    A licence cut short may lack what tells it from its relatives. So the closest matches claim their
+    places first, and a match gives way to another licence's claim that is closer and shares no less.
+    """
+
+    def overlap(claim: Column, match: Column) -> Column:
+        return (claim["first"] <= match["last"]) & (match["first"] <= claim["last"])
+
+    def stake(claims: Column, match: Column) -> Column:
+        def covers(claim: Column) -> Column:
+            alike = claim["license"] == match["license"]
+            return overlap(claim, match) & (alike | (claim["shared"] >= match["shared"]))
+
+        return F.when(F.exists(claims, covers), claims).otherwise(F.concat(F.array(match), claims))
+
+    def beats(claim: Column, match: Column) -> Column:
+        better = (claim["dice"] > match["dice"]) & (claim["shared"] >= match["shared"])
+        return overlap(claim, match) & better & (claim["license"] != match["license"])
+
+    def settled(ranked: Column) -> Column:
+        def unbeaten(claims: Column) -> Column:
+            return F.filter(ranked, lambda match: ~F.exists(claims, lambda claim: beats(claim, match)))
+
+        rivals = F.size(F.array_distinct(ranked["license"])) > 1
+        return F.when(rivals, _let(F.aggregate(ranked, F.array().cast(MATCHES), stake), unbeaten)).otherwise(ranked)
+
+    return _let(F.sort_array(matches, asc=False), settled)

@@ -64,6 +64,58 @@ def test_licences_are_found_inside_longer_texts(spark):
     ]
 
 
+def wording(license: str) -> str:
+    return next(template.text for template in standard_templates() if template.license == license)
+
+
+def test_licences_are_found_in_texts_without_blank_lines(spark):
+    before, after = ("\n".join(prose(seed + n, 40) for n in range(30)) for seed in (0, 100))
+    docs, expected = [], []
+    for name in ["MIT", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "ISC", "GPL-3.0", "LGPL-2.1", "MPL-2.0"]:
+        paragraphs = [" ".join(paragraph.split()) for paragraph in wording(name).split("\n\n")]
+        wrapped = textwrap.fill(" ".join(paragraphs), 45, break_long_words=False)
+        for text in ["\n".join(paragraphs), wrapped, " ".join(paragraphs)]:
+            for gap in ["\n", ". "]:
+                expected.append((len(docs), name, 1.0, [name]))
+                docs.append((len(docs), gap.join([before, text, after])))
+    assert report(spark, docs, "doc_id", "license", "dice", "licenses") == expected
+
+
+@pytest.mark.parametrize("threshold", [0.5, 0.85])
+def test_every_run_of_lines_is_scored_as_by_brute_force(spark, threshold):
+    def bigrams(words):
+        return set(zip(words, words[1:]))
+
+    def closest(run):
+        scores = [(len(run & known), 2 * len(run & known) / (len(run) + len(known))) for known in map(bigrams, texts)]
+        return min(scores, key=lambda score: (-score[1], score[0]))
+
+    chance, words = random.Random(1), ["a", "bb", "ccc", "dddd", "e", "ff"]
+    texts = [chance.choices(words, k=size) for size in (4, 9, 20, 45)]
+    docs, expected = [], []
+    for doc_id in range(150):
+        kept = [word for word in chance.choice(texts) * chance.choice([1, 2]) if chance.random() < 0.9]
+        text = [*chance.choices(words, k=12), *kept, *chance.choices(words, k=12)]
+        docs.append((doc_id, "".join(word + chance.choice([*"     \n", ". ", "\n\n"]) for word in text)))
+        lines = [line.split() for line in re.split(r"\. |\n", docs[-1][1])]
+        runs = [bigrams(sum(lines[first:end], [])) for end in range(len(lines) + 1) for first in range(end)]
+        if scores := [(shared, dice) for shared, dice in map(closest, runs) if dice >= threshold]:
+            expected.append((doc_id, *max(scores)))
+    found = license_matches(frame(spark, docs), [Template("L", " ".join(text)) for text in texts], threshold)
+    assert rows_of(found, "doc_id", "shared_bigrams", "dice") == expected != []
+
+
+def test_part_of_a_licence_is_not_taken_for_a_relative_but_neighbours_count(spark):
+    two, three = wording("BSD-2-Clause"), wording("BSD-3-Clause")
+    reworded = two.replace("COPYRIGHT HOLDER", "AUTHOR")
+    docs = ["Licensed under the GNU General Public License,\nversion 3", f"{three}\n{three}", f"{reworded}\n{three}"]
+    assert report(spark, list(enumerate(docs)), "doc_id", "licenses") == [
+        (0, ["GPL-3.0"]),
+        (1, ["BSD-3-Clause"]),
+        (2, ["BSD-2-Clause", "BSD-3-Clause"]),
+    ]
+
+
 def test_full_texts_from_a_folder_join_the_built_in_templates(spark, tmp_path, monkeypatch):
     # A licence of thirty clauses, made up for the test.
     clauses = [prose(n, 40) for n in range(30)]
