@@ -116,6 +116,20 @@ def test_part_of_a_licence_is_not_taken_for_a_relative_but_neighbours_count(spar
     ]
 
 
+def test_a_licence_may_span_any_number_of_paragraphs(spark):
+    # Two licences of many clauses, made up for the test.
+    first, second = ("\n\n".join(prose(100 * size + n, 15) for n in range(size)) for size in (33, 83))
+    spaced = ["\n\n".join(textwrap.wrap(wording(name), 60)) for name in ["MIT", "BSD-3-Clause"]]
+    padded = spaced[0].replace("\n\n", "\n\nand so on\n\n" * 3000, 1)
+    texts = [*spaced, padded, f"{first}\n\n{second}"]
+    docs = frame(spark, [(n, f"{prose(1, 900)}\n\n{text}\n\n{prose(2, 900)}") for n, text in enumerate(texts)])
+    found = license_matches(docs, [*standard_templates(), Template("A", first), Template("B", second)])
+    mit, bsd, long_mit, *both = rows_of(found, "doc_id", "license", "dice", "shared_bigrams")
+    assert (mit[:3], bsd[:3]) == ((0, "MIT", 1.0), (1, "BSD-3-Clause", 1.0))
+    assert (*long_mit[:2], long_mit[3]) == (2, "MIT", mit[3] - 1)  # the padding parts one bigram
+    assert [row[:3] for row in both] == [(3, "A", 1.0), (3, "B", 1.0)]
+
+
 def test_full_texts_from_a_folder_join_the_built_in_templates(spark, tmp_path, monkeypatch):
     # A licence of thirty clauses, made up for the test.
     clauses = [prose(n, 40) for n in range(30)]
