@@ -24,7 +24,7 @@ BLANKS_PER_BOX_EDGE = 2
 
 # An article or main element without a headline is believed if it holds this share of the page's text.
 MIN_ZONE_SHARE = 0.2
-# A stretch is content if it has this share of the text of the page's largest.
+# A stretch outside the parent box of the page's largest is content if it has this share of that one's text.
 MIN_STRETCH_SHARE = 0.5
 
 
@@ -46,7 +46,7 @@ def extract_main_text(
 
 
 def main_text(page: str, window_lines: int = 3, surge_chars: int = 100) -> str:
-    """The lines from the first surge to the last dive of the page's weighty stretches, with their headline's box."""
+    """The page's weighty stretches with their headline's box, and the sections beside the largest with their title."""
     lines = text_lines(page)
     zone = _content_zone(lines)
     places, lengths = _laid_out(lines, zone)
@@ -56,7 +56,13 @@ def main_text(page: str, window_lines: int = 3, surge_chars: int = 100) -> str:
     if not (weighty := [stretch for stretch, weight in weights.items() if weight >= least]):
         return ""
     first, end = bisect_left(places, weighty[0][0]), bisect_left(places, weighty[-1][1])
-    return "\n".join(line.text for line in _with_headed_box(lines, zone, first, end) if line.zone >= zone)
+    kept = set(_with_headed_box(lines, zone, first, end))
+    # An article is one stretch, so those beside it are other articles and not its sections.
+    if zone != IN_ARTICLE:
+        by_weight = sorted(weights, key=weights.get, reverse=True)
+        spans = [(bisect_left(places, surge), bisect_left(places, dive)) for surge, dive in by_weight]
+        kept.update(at for at in _sections(lines, zone, spans) if _length(lines[at], zone))
+    return "\n".join(lines[at].text for at in sorted(kept) if lines[at].zone >= zone)
 
 
 def _laid_out(lines: list[Line], zone: int) -> tuple[list[int], list[int]]:
@@ -75,8 +81,41 @@ def _length(line: Line, zone: int) -> int:
     return 0 if is_menu or line.zone < zone else len(line.text)
 
 
-def _with_headed_box(lines: list[Line], zone: int, first: int, end: int) -> list[Line]:
-    """``lines[first:end]``, widened from their headline to the end of the box that they share with it.
+def _sections(lines: list[Line], zone: int, stretches: list[tuple[int, int]]) -> range:
+    """The lines of all stretches in the parent box of the largest, which is listed first, from their headings on.
+
+    A box that holds only the stretch and headings is no parent. Nor is a box with menus, the page's
+    frame, if the stretch has its headline in its own box.
+    """
+    first, end = stretches[0]
+    depth = min([lines[first].depth, *(line.shared_boxes for line in lines[first + 1 : end])])
+    start, stop = _box_around(lines, first, end, depth)
+    has_headline, added = any(line.is_headline for line in lines[start:stop]), []
+    while depth and all(line.is_heading for line in added):
+        depth -= 1
+        before, after = _box_around(lines, start, stop, depth)
+        added = lines[before:start] + lines[stop:after]
+        if has_headline and not all(_length(line, zone) for line in added):
+            break
+        start, stop = before, after
+    inside = [(max(surge, start), min(dive, stop)) for surge, dive in stretches if surge < stop and start < dive]
+    first, end = min(inside)[0], max(inside)[1]
+    while first > start and lines[first - 1].is_heading:
+        first -= 1
+    return _with_headed_box(lines, zone, first, end)
+
+
+def _box_around(lines: list[Line], first: int, end: int, depth: int) -> tuple[int, int]:
+    """Where the box at ``depth`` that holds ``lines[first:end]`` starts and ends."""
+    while first and lines[first].shared_boxes >= depth:
+        first -= 1
+    while end < len(lines) and lines[end].shared_boxes >= depth:
+        end += 1
+    return first, end
+
+
+def _with_headed_box(lines: list[Line], zone: int, first: int, end: int) -> range:
+    """The lines from ``first`` to ``end``, widened from their headline to the end of the box that they share with it.
 
     A title or a closing remark in a box of its own is too short to surge. A box that holds menus
     too is the page's frame, and adds nothing.
@@ -85,8 +124,8 @@ def _with_headed_box(lines: list[Line], zone: int, first: int, end: int) -> list
     if depth := min((line.shared_boxes for line in lines[start + 1 : end]), default=0):
         stop = next((at for at in range(end, len(lines)) if lines[at].shared_boxes < depth), len(lines))
         if all(_length(line, zone) for line in lines[start:first] + lines[end:stop]):
-            return lines[start:stop]
-    return lines[first:end]
+            return range(start, stop)
+    return range(first, end)
 
 
 def _content_zone(lines: list[Line]) -> int:

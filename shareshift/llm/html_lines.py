@@ -22,6 +22,7 @@ BLOCKS = BOXES | frozenset(
     """address aside blockquote body br caption dd details dialog dl dt fieldset figcaption figure footer form h1 h2 h3
     h4 h5 h6 header hgroup hr legend li menu nav ol p pre section summary table tbody tfoot th thead tr ul""".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NO_CONTENT = frozenset("aside audio button canvas dialog footer form menu nav object select svg video".split())
 CLOSES = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th")}
 CLOSES["tr"] = ("td", "th", "tr")
@@ -61,6 +62,8 @@ class Line(NamedTuple):
     shared_boxes: int  # that hold the line before too
     zone: int
     is_headline: bool
+    is_heading: bool  # of any level
+    depth: int  # of the layout boxes around it
 
 
 class _Element(NamedTuple):
@@ -118,7 +121,9 @@ class _Reader:
             depth = self._stack[-2].depth if inner.tag in BOXES else inner.depth
             shared = min(self._lowest_depth, depth)
             edges = self._last_depth + depth - 2 * shared
-            self.lines.append(Line(text, self._link_chars, edges, shared, inner.zone, self._open["h1"] > 0))
+            is_headline = self._open["h1"] > 0
+            is_heading = is_headline or inner.tag in HEADINGS
+            self.lines.append(Line(text, self._link_chars, edges, shared, inner.zone, is_headline, is_heading, depth))
             self._article_has_body |= inner.tag == "p" and not self._open["header"]
             self._last_depth = self._lowest_depth = depth
         self._parts, self._link_chars = [], 0

@@ -49,6 +49,23 @@ def test_the_story_is_found_in_each_layout(layout):
     assert main_text(f"<!DOCTYPE html><html><head><title>Site</title></head>{LAYOUTS[layout]}") == "\n".join(BLOCKS)
 
 
+@pytest.mark.parametrize("title", ["<h1>A title</h1>", "<h2>A title</h2>", "<div><h3>A title</h3></div>"])
+@pytest.mark.parametrize("section", ["<div><p>{}</p></div>", "<div><div><p>{}</p></div></div>"])
+@pytest.mark.parametrize(
+    "page",
+    ["<body>{}", f"<div>{LINKS}</div>{{}}<div>{LINKS}</div>", f"<div>{{}}</div><div><p>{prose(4, 25)}</div>"],
+    ids=["bare", "between menus", "beside a teaser"],
+)
+def test_small_sections_beside_the_largest_are_kept(title, section, page):
+    sections = [prose(1, 60), prose(2, 290), prose(3, 130)]
+    assert main_text(page.format(title + "".join(map(section.format, sections)))) == "\n".join(["A title", *sections])
+
+
+def test_a_menu_between_sections_is_not_drawn_in():
+    page = f"<div>{CHATTER}</div><div>{LINKS}</div><div><h2>More</h2><p>{prose(4, 25)}</div>"
+    assert main_text(page) == f"{prose(3, 300)}\nMore\n{prose(4, 25)}"
+
+
 def test_the_site_name_does_not_draw_in_the_frame_of_the_page():
     page = f"<div><h1>Our site</h1><div>{LINKS}</div><div>{BODY}{ENDING}</div><div><p>Imprint</div></div>"
     assert main_text(page) == "\n".join(BLOCKS[1:])
