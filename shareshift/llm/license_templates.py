@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from importlib import resources
 from typing import NamedTuple
 
 
@@ -100,8 +101,14 @@ This program is distributed in the hope that it will be useful, but WITHOUT ANY
 warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details."""
 
 
+def full_texts() -> list[Template]:
+    """The whole wording of long licences, from the ``<licence>.txt`` files that come with the package."""
+    files = [file for file in (resources.files(__package__) / "license_texts").iterdir() if file.name.endswith(".txt")]
+    return sorted(Template(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in files)
+
+
 def standard_templates() -> list[Template]:
-    """The short licences, the standard headers, and every notice form with every licence name."""
+    """The short licences, the standard headers, every notice form with every licence name, and the full texts."""
     names = dict(OTHER_NAMES)
     texts = [
         Template("Apache-2.0", APACHE_HEADER),
@@ -123,4 +130,4 @@ def standard_templates() -> list[Template]:
     for license, spellings in names.items():
         texts.append(Template(license, f"SPDX-License-Identifier: {license}"))
         texts += [Template(license, form.format(spelling)) for spelling in spellings for form in NOTICE_FORMS]
-    return texts
+    return texts + full_texts()

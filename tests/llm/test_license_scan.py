@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 import re
 import textwrap
+from importlib import resources
 
 import pytest
 
@@ -130,6 +131,19 @@ def test_a_licence_may_span_any_number_of_paragraphs(spark):
     assert [row[:3] for row in both] == [(3, "A", 1.0), (3, "B", 1.0)]
 
 
+def test_the_full_texts_of_long_licences_are_known_by_default(spark, tmp_path):
+    names = "Apache-2.0 CC-BY-3.0 CC-BY-SA-3.0 CC-BY-SA-4.0 CC0-1.0 GPL-2.0 GPL-3.0 LGPL-2.1 LGPL-3.0 MPL-2.0".split()
+    folder = resources.files("shareshift.llm") / "license_texts"
+    texts = {name: (folder / f"{name}.txt").read_text(encoding="utf-8") for name in names}
+    without_appendix = texts["Apache-2.0"].partition("APPENDIX")[0]
+    notices = "\n".join([prose(1, 500), texts["Apache-2.0"], texts["MPL-2.0"], prose(2, 500)])
+    docs = list(enumerate([*texts.values(), without_appendix, notices]))
+    frame(spark, docs).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [*([name] for name in names), ["Apache-2.0"], ["Apache-2.0", "MPL-2.0"]]
+    found = queries.document_licenses(spark, str(tmp_path))
+    assert ordered(found.select("doc_id", "licenses").collect()) == list(enumerate(expected))
+
+
 def test_full_texts_from_a_folder_join_the_built_in_templates(spark, tmp_path, monkeypatch):
     # A licence of thirty clauses, made up for the test.
     clauses = [prose(n, 40) for n in range(30)]
