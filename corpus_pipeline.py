@@ -51,9 +51,9 @@ def simhash_near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold 80% of a benchmark item's five-word shingles.
+    """Drop the documents that hold 80% of a benchmark item's five-word shingles, or all of a shorter item.
 
-    Null, empty and very short texts hold none and stay. Repeated rows stay or go together.
+    Null texts and those without words hold none and stay. Repeated rows stay or go together.
     """
     return drop_contaminated(docs, read_table(spark, sf_dir, BENCHMARK), shingle_words=5, threshold=0.8)
 

@@ -8,7 +8,8 @@ Items are partitioned by size, in powers of two. Each partition takes ``k`` from
 so that a sketch is longer than the number of shingles that a match may lack. A document that holds
 enough of an item then holds a known part of its sketch, and no match is missed. A partition also
 needs only a document's least hashes, up to the largest in any of its sketches. Candidates are
-verified on the words themselves.
+verified on the words themselves. An item shorter than a shingle is one shingle of its own width,
+and each width has its own partitions.
 
 The index goes to the documents, which are never shuffled. A benchmark too large for one index is
 searched block by block.
@@ -37,8 +38,8 @@ from shareshift.llm.documents import (
     whole_text,
     without,
 )
-from shareshift.llm.scripts import script_class
-from shareshift.llm.spans import Texts, in_blocks, offsets_of, run_hashes, string_hashes
+from shareshift.llm.scripts import UNSPACED_RANGES, script_class
+from shareshift.llm.spans import Texts, in_blocks, is_continuation, offsets_of, run_hashes, string_hashes
 from shareshift.operators.joins import join_on
 from shareshift.scratch import materialize
 
@@ -47,6 +48,8 @@ SPARE_HASHES = 2
 CACHED_ITEMS = 1024
 SLICES_PER_BLOCK = 16
 
+NO_WORD, PART_OF_WORD, WHOLE_WORD = range(3)
+
 
 def find_benchmark_items(
     docs: DataFrame,
@@ -59,8 +62,9 @@ def find_benchmark_items(
 
     ``items`` has an integer ``item_id`` and a ``text``. The result has ``doc_id``, ``text_hash``,
     ``item_id`` and the exact ``containment``. Words are runs of letters, marks and digits in lower
-    case, so punctuation and layout hide nothing. A text with fewer than ``shingle_words`` words,
-    or a null one, has no shingles and matches nothing. Repeated items count once, and repeated
+    case, so punctuation and layout hide nothing; in a script without spaces, each character is a word.
+    An item of fewer than ``shingle_words`` words matches where all of them stand in sequence. A text
+    without words, or a null one, matches nothing. Repeated items count once, and repeated
     documents each give their pairs. ``index_bytes`` bounds what a task receives of the benchmark
     at once, and has no effect on the result.
     """
@@ -68,11 +72,11 @@ def find_benchmark_items(
         raise ValueError("threshold must be above 0 and at most 1")
     distinct = items.select(F.col("item_id").cast("long").alias("item_id"), whole_text()).distinct()
     task = partial(_sketch, size=shingle_words, threshold=threshold)
-    schema = "item_id long, words string, size_class int, sketch array<long>, needed int"
+    schema = "item_id long, words string, width int, size_class int, sketch array<long>, needed int"
     sketches = materialize(map_batches(distinct, task, schema))
 
     def search(block: pa.Table) -> DataFrame:
-        task = partial(_search, items=block, size=shingle_words, threshold=threshold)
+        task = partial(_search, items=block, threshold=threshold)
         return materialize(map_batches(keyed_texts(docs), task, f"{ROW_KEY_SCHEMA}, item_id long, containment double"))
 
     return reduce(DataFrame.unionByName, map(search, _index_blocks(sketches, index_bytes)))
@@ -116,16 +120,33 @@ def _index_blocks(sketches: DataFrame, limit: int) -> Iterator[pa.Table]:
         yield sketches.where(part.isin(numbers)).toArrow().combine_chunks()
 
 
+def _word_class(character: str) -> int:
+    if not (character.isalnum() or script_class(character)):
+        return NO_WORD
+    return WHOLE_WORD if any(first <= ord(character) <= last for first, last in UNSPACED_RANGES) else PART_OF_WORD
+
+
 class _Shingled:
-    """A block of texts as words, with the hash of every shingle and the text that it lies in."""
+    """A block of texts as words, which gives the hashes of its shingles at any width."""
 
-    def __init__(self, column: pa.Array, size: int) -> None:
+    def __init__(self, column: pa.Array) -> None:
         texts = Texts.of(pc.utf8_lower(column))
-        spans = texts.runs(texts.classes(lambda character: character.isalnum() or script_class(character) > 0))
-        self._offsets, (self._distinct, self._codes) = spans.offsets, spans.distinct()
-        firsts = spans.run_starts(size)
-        self.rows = spans.rows[firsts]
-        self.hashes = run_hashes(string_hashes(self._distinct)[self._codes], size)[firsts].view(np.int64)
+        classes = texts.classes(_word_class)
+        # Characters that are whole words take two classes in turn, so that no two of them make a run.
+        alone = np.flatnonzero(classes == WHOLE_WORD)
+        classes[alone] += np.cumsum(~is_continuation(texts.data[alone]), dtype=np.uint8) % 2
+        self._spans = texts.runs(classes)
+        self._offsets, (self._distinct, self._codes) = self._spans.offsets, self._spans.distinct()
+        self._hashes = string_hashes(self._distinct)[self._codes]
+        self.word_counts = np.diff(self._offsets)
+
+    def all_hashes(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """For every shingle, the text that it lies in and its hash."""
+        firsts = self._spans.run_starts(width)
+        return self._spans.rows[firsts], run_hashes(self._hashes, width)[firsts].view(np.int64)
+
+    def hashes(self, row: int, width: int) -> np.ndarray:
+        return run_hashes(self._hashes[self._offsets[row] : self._offsets[row + 1]], width).view(np.int64)
 
     def words(self, row: int) -> np.ndarray:
         codes = self._codes[self._offsets[row] : self._offsets[row + 1]]
@@ -143,10 +164,11 @@ def _may_lack(shingles: int, threshold: float) -> int:
 
 def _sketch(batches: Batches, size: int, threshold: float) -> Batches:
     for block in in_blocks(batches):
-        items = _Shingled(block["text"], size)
-        rows, firsts = np.unique(items.rows, return_index=True)
+        items = _Shingled(block["text"])
+        rows = np.flatnonzero(items.word_counts)
+        widths = np.minimum(items.word_counts[rows], size).tolist()
         classes, sketches, needed = [], [], []
-        for hashes in map(np.unique, np.split(items.hashes, firsts)[1:]):
+        for hashes in map(np.unique, map(items.hashes, rows, widths)):
             classes.append((len(hashes) - 1).bit_length())
             sketches.append(hashes[: _may_lack(2 ** classes[-1], threshold) + 1 + SPARE_HASHES])
             needed.append(len(sketches[-1]) - _may_lack(len(hashes), threshold))
@@ -154,6 +176,7 @@ def _sketch(batches: Batches, size: int, threshold: float) -> Batches:
             {
                 "item_id": block["item_id"].take(rows),
                 "words": pa.array([" ".join(items.words(row)) for row in rows], pa.string()),
+                "width": pa.array(widths, pa.int32()),
                 "size_class": pa.array(classes, pa.int32()),
                 "sketch": pa.array(sketches, pa.list_(pa.int64())),
                 "needed": pa.array(needed, pa.int32()),
@@ -163,46 +186,50 @@ def _sketch(batches: Batches, size: int, threshold: float) -> Batches:
 
 @dataclass
 class _Partition:
-    """The sketches of one size class: ``hashes[i]`` is in those of ``items[offsets[i]:offsets[i + 1]]``."""
+    """Sketches of one width and size class: ``hashes[i]`` is in those of ``items[offsets[i]:offsets[i + 1]]``."""
 
     hashes: np.ndarray
     offsets: np.ndarray
     items: np.ndarray
 
     @classmethod
-    def of(cls, table: pa.Table, size_class: int) -> _Partition:
-        members = np.flatnonzero(table["size_class"].to_numpy() == size_class)
+    def of(cls, table: pa.Table, width: int, size_class: int) -> _Partition:
+        members = np.flatnonzero((table["width"].to_numpy() == width) & (table["size_class"].to_numpy() == size_class))
         sketches = table["sketch"].take(members)
         values = pc.list_flatten(sketches).to_numpy()
         owners = np.repeat(members, pc.list_value_length(sketches).to_numpy())
         hashes, counts = np.unique(values, return_counts=True)
         return cls(hashes, offsets_of(counts), owners[np.argsort(values)])
 
-    def hits(self, docs: _Shingled) -> Iterator[tuple[int, np.ndarray]]:
+    def hits(self, rows: np.ndarray, hashes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
         """For each document and sketch value that it holds: its row, and the items with that value."""
-        least = np.flatnonzero(docs.hashes <= self.hashes[-1])
-        slots = np.searchsorted(self.hashes, docs.hashes[least])
-        found = self.hashes[slots] == docs.hashes[least]
-        for row, slot in set(zip(docs.rows[least[found]].tolist(), slots[found].tolist())):
+        least = np.flatnonzero(hashes <= self.hashes[-1])
+        slots = np.searchsorted(self.hashes, hashes[least])
+        found = self.hashes[slots] == hashes[least]
+        for row, slot in set(zip(rows[least[found]].tolist(), slots[found].tolist())):
             yield row, self.items[self.offsets[slot] : self.offsets[slot + 1]]
 
 
-def _search(batches: Batches, items: pa.Table, size: int, threshold: float) -> Batches:
-    partitions = [_Partition.of(items, size_class) for size_class in pc.unique(items["size_class"]).to_pylist()]
+def _search(batches: Batches, items: pa.Table, threshold: float) -> Batches:
+    widths, words, partitions = items["width"].to_numpy().tolist(), items["words"], {}
+    for width, size_class in set(zip(widths, items["size_class"].to_numpy().tolist())):
+        partitions.setdefault(width, []).append(_Partition.of(items, width, size_class))
     needed, item_ids = items["needed"].to_numpy(), items["item_id"].combine_chunks()
-    item_shingles = lru_cache(CACHED_ITEMS)(lambda item: _shingles(items["words"][item].as_py().split(" "), size))
+    item_shingles = lru_cache(CACHED_ITEMS)(lambda item: _shingles(words[item].as_py().split(" "), widths[item]))
     for block in in_blocks(batches):
-        docs, hits = _Shingled(block["text"], size), {}
-        for partition in partitions:
-            for row, holders in partition.hits(docs):
-                hits.setdefault(row, []).append(holders)
+        docs, hits = _Shingled(block["text"]), {}
+        for width, of_width in partitions.items():
+            shingles = docs.all_hashes(width)
+            for partition in of_width:
+                for row, holders in partition.hits(*shingles):
+                    hits.setdefault(row, []).append(holders)
         rows, matched, shares = [], [], []
         for row, holders in hits.items():
             seen, counts = np.unique(np.concatenate(holders), return_counts=True)
             candidates = seen[counts >= needed[seen]].tolist()
-            held = _shingles(docs.words(row), size) if candidates else set()
+            held = {width: _shingles(docs.words(row), width) for width in {widths[item] for item in candidates}}
             for item in candidates:
-                if (share := len(held & item_shingles(item)) / len(item_shingles(item))) >= threshold:
+                if (share := len(held[widths[item]] & item_shingles(item)) / len(item_shingles(item))) >= threshold:
                     rows.append(row)
                     matched.append(item)
                     shares.append(share)

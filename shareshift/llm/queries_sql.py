@@ -1,5 +1,9 @@
 """DuckDB SQL that states the results of the jobs in :mod:`shareshift.llm.queries`, where SQL can."""
 
+from shareshift.llm.scripts import UNSPACED_RANGES
+
+UNSPACED = "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in UNSPACED_RANGES)
+
 EXACT_DUPLICATE_GROUPS = r"""
 WITH squeezed AS (
     SELECT doc_id, length(coalesce(text, '')) AS code_points,
@@ -14,18 +18,25 @@ SELECT doc_id,
 FROM squeezed
 """
 
-BENCHMARK_CONTAMINATION = r"""
+BENCHMARK_CONTAMINATION = rf"""
 WITH texts AS (
     SELECT true AS is_item, item_id AS id, text FROM benchmark
     UNION SELECT false, doc_id, text FROM documents
 ), words AS (
     SELECT is_item, id, hash(text) AS variant, unnest(found) AS word, generate_subscripts(found, 1) AS place
-    FROM (SELECT *, regexp_extract_all(lower(text), '[\pL\pM\pN]+') AS found FROM texts)
-), shingles AS (
-    SELECT DISTINCT is_item, id, variant, list(word) OVER next_five AS shingle
+    FROM (
+        SELECT *, regexp_extract_all(regexp_replace(lower(text), '[{UNSPACED}]', ' \0 ', 'g'), '[\pL\pM\pN]+') AS found
+        FROM texts
+    )
+), windows AS (
+    SELECT is_item, id, variant, place, list(word) OVER next_five AS ahead
     FROM words
     WINDOW next_five AS (PARTITION BY is_item, id, variant ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
-    QUALIFY len(shingle) = 5
+), widths AS (
+    SELECT DISTINCT len(ahead) AS width FROM windows WHERE is_item AND place = 1
+), shingles AS (
+    SELECT is_item, id, variant, ahead AS shingle FROM windows WHERE is_item AND (len(ahead) = 5 OR place = 1)
+    UNION SELECT is_item, id, variant, ahead[:width] FROM windows, widths WHERE NOT is_item AND len(ahead) >= width
 ), items AS (
     SELECT *, count(*) OVER (PARTITION BY id, variant) AS size FROM shingles WHERE is_item
 ), matches AS (

@@ -34,6 +34,9 @@ SCRIPT_RANGES = {
     "Han": ((0x3005, 0x3007), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x323AF)),
 }
 
+# The blocks of the scripts that are written without spaces between words.
+UNSPACED_RANGES = [span for name in ("Han", "Kana", "Khmer", "Lao", "Myanmar", "Thai") for span in SCRIPT_RANGES[name]]
+
 # Scripts are numbered from 1 in the order above; 0 is for characters that are no part of a word.
 OTHER_SCRIPT = len(SCRIPT_RANGES) + 1
 SCRIPT_NUMBERS = OTHER_SCRIPT + 1

@@ -3,23 +3,29 @@ from __future__ import annotations
 import random
 import re
 
+import pyarrow.parquet as pq
 import pytest
 
+from shareshift.llm import queries, queries_sql
 from shareshift.llm.decontamination import contamination_report, drop_contaminated, find_benchmark_items
-from tests.comparing import rows_of
+from tests.comparing import assert_matches_sql, rows_of
 from tests.llm.corpus import frame, odd_docs, ordered, prose
 
 ITEMS = "item_id long, text string"
 
 
-def shingles(text: str | None) -> set[tuple]:
-    words = re.findall(r"[^\W_]+", (text or "").lower())
-    return {tuple(words[at : at + 5]) for at in range(len(words) - 4)}
+def words_of(text: str | None) -> list[str]:
+    return re.findall(r"[一-鿿]|[^\W_一-鿿]+", (text or "").lower())
+
+
+def shingles(words: list[str], *widths: int) -> set[tuple]:
+    return {tuple(words[at : at + width]) for width in widths for at in range(len(words) - width + 1)}
 
 
 def brute_force(docs, items, threshold: float) -> list[tuple]:
-    wanted = [(item_id, shingles(text)) for item_id, text in set(items) if shingles(text)]
-    held = [(doc_id, shingles(text)) for doc_id, text in docs]
+    worded = [(item_id, words_of(text)) for item_id, text in set(items)]
+    wanted = [(item_id, shingles(words, min(len(words), 5))) for item_id, words in worded if words]
+    held = [(doc_id, shingles(words_of(text), 1, 2, 3, 4, 5)) for doc_id, text in docs]
     shares = ((doc_id, item_id, len(item & doc) / len(item)) for doc_id, doc in held for item_id, item in wanted)
     return ordered(row for row in shares if row[2] >= threshold)
 
@@ -48,6 +54,25 @@ def test_case_punctuation_and_layout_hide_nothing(spark):
     assert rows_of(find_benchmark_items(docs, items), "doc_id", "item_id", "containment") == [(1, 7, 1.0)]
 
 
+def test_short_items_and_unspaced_scripts_are_found(spark, tmp_path):
+    # Test questions made up for this test.
+    items = ["哪条河流经这座古老的小镇？", "このまちをながれるかわはどれですか", "แม่น้ำสายใด", "Name the river", "Zorblat", "?!"]
+    docs = [
+        "他问哪条河流经这座古老的小镇然后走了",
+        "さてこのまちをながれるかわはどれですかときいた",
+        "ถามว่าแม่น้ำสายใดยาว",
+        "Now NAME, the river!",
+        "zorblat",
+        "name the long river of zorblats?! Name the",
+        "river 这座古老的小镇",
+    ]
+    pq.write_table(frame(spark, list(enumerate(items)), ITEMS).toArrow(), tmp_path / "benchmark.parquet")
+    pq.write_table(frame(spark, list(enumerate(docs))).toArrow(), tmp_path / "documents.parquet")
+    report = queries.benchmark_contamination(spark, str(tmp_path))
+    assert rows_of(report) == [*((n, True, 1, 1.0, n) for n in range(5)), *((n, False, 0, 0.0, None) for n in (5, 6))]
+    assert_matches_sql(report, str(tmp_path), queries_sql.BENCHMARK_CONTAMINATION)
+
+
 def test_the_report_has_every_row_and_the_threshold_is_inclusive(spark):
     item = prose(1, 14).split()
     items = frame(spark, [(5, " ".join(item)), (3, " ".join(item))], ITEMS)
