@@ -58,7 +58,7 @@ def match_renamed(returns: DataFrame, comparison: Comparison = DEFAULT) -> DataF
         while not (pairs := materialize(_accepted(candidates(names)))).isEmpty():
             accepted.append(pairs)
             taken = pairs.select("state", F.explode(F.array("county_name", "matched_name")).alias("county_name"))
-            names = supersede(names, names.join(taken, list(COUNTY_KEY), "left_anti"))
+            names = supersede(names, names.join(taken.hint("merge"), list(COUNTY_KEY), "left_anti"))
     unmatched = names.where("is_old").select(*COUNTY_KEY, F.lit(None).cast("string").alias("matched_name"))
     return reduce(DataFrame.union, accepted, unmatched)
 
@@ -93,7 +93,8 @@ def respelled_pairs(names: DataFrame) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("form", "state").orderBy(*by_size))
     rank = F.row_number().over(Window.partitionBy("form", "state", "is_old").orderBy(*by_size))
     ranked = names.where(F.col("form") != "").withColumns({"place": place, "rank": rank, "cost": F.lit(SAME_FORM)})
-    return _pairs(ranked.withColumn("seat", F.expr("explode(array(place, place + 1, -rank))")), ["form", "seat"])
+    seated = ranked.withColumn("seat", F.expr("explode(array(place, place + 1, -rank))"))
+    return _pairs(*_sides(seated), ["form", "seat"])
 
 
 def candidate_pairs(names: DataFrame) -> DataFrame:
@@ -111,24 +112,34 @@ def candidate_pairs(names: DataFrame) -> DataFrame:
         F.transform(_without_a_letter(F.col("core")), lambda text: variant(text, NO_LETTER)),
         F.transform(_wordings(), lambda wording: variant(wording["text"], wording["cost"], wording["whole_side"])),
     )
-    return _pairs(names.select(*NAME_COLUMNS, F.inline(variants)), ["variant"])
+    return _pairs(*_sides(names.select(*NAME_COLUMNS, F.inline(variants))), ["variant"])
 
 
 def misspelled_pairs(names: DataFrame) -> DataFrame:
-    """Names that are within two edits of each other, perhaps once one of them has lost some words."""
+    """Names that are within two edits of each other, perhaps once one of them has lost some words.
+
+    A wording has hundreds of variants, so those travel as two hashes each. The wordings that met
+    are then compared by their texts, once per pair.
+    """
     beginning = F.left("text", F.lit(KEY_LETTERS))
     once = F.array_append(_without_a_letter(beginning), beginning)
     twice = F.array_append(F.flatten(F.transform(once, _without_a_letter)), beginning)
-    keyed = (
+    old, new = _sides(
         names.select(*NAME_COLUMNS, F.inline(_wordings()))
         .withColumn("marks", F.regexp_extract_all("text", F.lit(DISTINGUISHING), 0))
-        .withColumn("variant", F.explode(F.array_distinct(twice)))
-        .where(F.col("variant") != "")
+        .withColumn("wording", F.xxhash64("text", "state", "whole_side"))
     )
+
+    def variants(wordings: DataFrame, name: str) -> DataFrame:
+        listed = wordings.withColumn("rest", F.explode(F.array_distinct(twice))).where(F.col("rest") != "")
+        return listed.select(F.xxhash64("rest", "state", "marks", "whole_side"), "wording").toDF("variant", name)
+
+    met = variants(old, "own").join(variants(new, "wording").hint("merge"), "variant").drop("variant").distinct()
+    asking = old.withColumnRenamed("wording", "own").join(met.hint("merge"), "own")
     edits = F.levenshtein("old.text", "new.text", MAX_EDITS)
     standing = F.greatest(F.length("old.text"), F.length("new.text")) - edits
     plausible = (edits >= 0) & (standing >= edits * LETTERS_PER_EDIT)
-    return _pairs(keyed, ["variant", "marks", "whole_side"], F.when(plausible, edits * NO_LETTER)).dropna()
+    return _pairs(asking, new, ["wording", "marks", "whole_side"], F.when(plausible, edits * NO_LETTER)).dropna()
 
 
 def _without_a_letter(text: Column) -> Column:
@@ -158,13 +169,20 @@ def _wordings() -> Column:
     return F.array_union(F.transform(shorter, lambda text: wording(text, FEWER_WORDS, ~is_old)), whole)
 
 
-def _pairs(keyed: DataFrame, keys: list[str], extra_cost: Column | float = 0.0) -> DataFrame:
-    """The old and new names of a state that agree in ``keys``, with the ``cost`` of each such meeting."""
-    old, new = (keyed.where(F.col("is_old") == side).alias(name) for side, name in ((True, "old"), (False, "new")))
+def _sides(names: DataFrame) -> tuple[DataFrame, DataFrame]:
+    return names.where("is_old"), names.where("NOT is_old")
+
+
+def _pairs(old: DataFrame, new: DataFrame, keys: list[str], extra_cost: Column | float = 0.0) -> DataFrame:
+    """The old and new names of a state that agree in ``keys``, with the ``cost`` of each such meeting.
+
+    Spark sizes a side by its names and not by their many variants, so it must not choose to broadcast one.
+    """
     size_gap = F.zeroifnull(F.abs(F.col("old.log_size") - F.col("new.log_size")))
     cost = F.col("old.cost") + F.col("new.cost") + extra_cost + MAX_SIZE_COST * size_gap / (1 + size_gap)
     names = [F.col("old.county_name").alias("county_name"), F.col("new.county_name").alias("matched_name")]
-    return old.join(new, ["state", *keys]).select("state", *names, cost.alias("cost"))
+    meetings = old.alias("old").join(new.hint("merge").alias("new"), [*keys, "state"])
+    return meetings.select("state", *names, cost.alias("cost"))
 
 
 def _accepted(pairs: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from shareshift.models.name_matching import (
@@ -12,7 +13,8 @@ from shareshift.models.name_matching import (
     respelled_pairs,
 )
 from shareshift.plans import checks
-from tests.comparing import rows_of, sql_rows
+from shareshift.scratch import materialize
+from tests.comparing import plan_of, rows_of, sql_rows
 from tests.making import frame, result
 
 
@@ -82,6 +84,14 @@ def test_names_with_a_common_word_do_not_all_meet(spark):
     assert len(found) == 10_000 and all(new == f"{old} DISTRICT" for _, old, new in found)
 
 
+@pytest.mark.parametrize("candidates", [respelled_pairs, candidate_pairs, misspelled_pairs])
+def test_variants_are_not_broadcast_however_small_the_stored_names_are(spark, candidates):
+    returns = frame(spark, "election_returns", [result(2016, "A", "ELMWOOD", 1, 9), result(2020, "A", "Elmwood", 1, 9)])
+    pairs = candidates(materialize(one_year_names(returns)))
+    assert {row[:3] for row in pairs.collect()} == {("A", "ELMWOOD", "Elmwood")}
+    assert "Broadcast" not in plan_of(pairs)
+
+
 def test_matches_agree_with_the_codes(spark, medium_data):
     names = sql_rows(
         medium_data,
