@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +19,11 @@ SALTS_PER_PARTITION = 8
 SAMPLED_ROWS_PER_PARTITION = 100
 FEW_ROWS = 20_000
 
+# A key filter is a Bloom filter in a table of 64-bit words, where a key sets a few bits of one word.
+KEYS_PER_WORD = 4
+BITS_PER_KEY = 4
+BROADCAST_BYTES_PER_WORD = 64
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``left.join(right, keys, how)``, except that null keys match each other.
@@ -54,11 +60,20 @@ def join_lookup(
     how: str = "inner",
     stored: bool = False,
 ) -> DataFrame:
-    """Measure the lookup as :func:`broadcast_if_small` does, and beyond the limit use :func:`join_spread`."""
+    """Measure the lookup as :func:`broadcast_if_small` does, and beyond the limit use :func:`join_spread`.
+
+    A semi or anti join then shuffles only the rows that pass a filter of the lookup's keys. The
+    filter stays within the limit too: once it is full, more keys let more rows through to the join.
+    """
     saved = lookup if stored else materialize(lookup)
     if is_small(saved):
         return join_on(rows, F.broadcast(saved), keys, how)
-    return join_spread(rows, saved, keys, spread_by, how)
+    most_words = _broadcast_limit(rows) // BROADCAST_BYTES_PER_WORD
+    if how not in ("left_semi", "left_anti") or most_words < 1 or not _hash_alike(rows, saved, keys):
+        return join_spread(rows, saved, keys, spread_by, how)
+    possible, absent = _split_by_key_filter(rows, saved, keys, min(saved.count() // KEYS_PER_WORD + 1, most_words))
+    joined = join_spread(materialize(possible), saved.hint("merge"), keys, spread_by, how)
+    return absent.unionByName(joined) if how == "left_anti" else joined
 
 
 def join_salted(
@@ -147,6 +162,26 @@ def is_small(stored: DataFrame) -> bool:
     return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= _broadcast_limit(stored)
 
 
+def _hash_alike(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> bool:
+    """Whether keys that match are sure to have one hash, which takes equal types and no collation."""
+    own, other = ([kind for _, kind in side.select(*keys).dtypes] for side in (rows, lookup))
+    return own == other and not any("collate" in kind for kind in own)
+
+
+def _split_by_key_filter(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], n_words: int
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be in ``lookup``, and those whose key surely is not, without shuffling them."""
+    key = F.col("_hash")
+    word = F.pmod(F.shiftrightunsigned(key, 6 * BITS_PER_KEY), F.lit(n_words))
+    bits = [F.expr(f"shiftleft(1L, int(shiftright(_hash, {6 * n}) & 63))") for n in range(BITS_PER_KEY)]
+    mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+    hashed, listed = (side.withColumn("_hash", F.xxhash64(*keys)) for side in (rows, lookup))
+    words = listed.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(mask) == mask)
+    return tuple(hashed.join(F.broadcast(words), passes, how).drop("_hash") for how in ("left_semi", "left_anti"))
+
+
 def _broadcast_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 

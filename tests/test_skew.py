@@ -10,7 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shareshift.operators.components import link_to_roots
-from shareshift.operators.joins import broadcast_if_small, join_measured, join_on, join_salted, join_spread
+from shareshift.operators.joins import broadcast_if_small, join_lookup, join_measured, join_on, join_salted, join_spread
 from shareshift.operators.ordering import with_neighbours, with_position, with_rank
 from tests.comparing import plan_of, rows_of
 
@@ -107,6 +107,22 @@ def test_beyond_the_limit_spark_can_split_the_hot_key(lopsided, set_conf, how):
     assert re.search(r"SortMergeJoin\(skew=true\)", plan_of(joined))
 
 
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+@pytest.mark.parametrize("limit, kind", [("64", "bigint"), ("8000", "bigint"), ("8000", "int")])
+def test_a_lookup_beyond_the_limit_filters_exactly(lopsided, set_conf, how, limit, kind):
+    set_conf({"spark.shareshift.broadcastBytes": limit})
+    rows, keys = lopsided.union(lopsided), ["key", "id"]
+    lookup = rows.where("id % 7 = 0").select("key", F.col("id").cast(kind))
+    assert rows_of(join_lookup(rows, lookup, keys, ["value"], how)) == rows_of(join_on(rows, lookup, keys, how))
+
+
+def test_rows_that_a_large_lookup_does_not_name_stay_in_their_task(spark, as_if_large, set_conf):
+    set_conf({"spark.shareshift.broadcastBytes": "4000"})
+    rows = spark.range(N, numPartitions=1)
+    kept = join_lookup(rows, rows.where("id % 10 = 0"), ["id"], ["id"], "left_anti")
+    assert kept.count() == 0.9 * N and largest_task_share(kept) > 0.85
+
+
 def test_components_of_long_chains_and_large_stars(spark):
     draw = random.Random(5)
     chain = draw.sample(range(300), 300)
