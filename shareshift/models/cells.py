@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import copy
 import sys
+from collections.abc import Iterator
 
 import numpy as np
 from pyspark import cloudpickle
 
+PAIRS_PER_PIECE = 2**14
+
 # Tasks get this class with the job, so executors need not have the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -50,17 +53,25 @@ class Cells:
             cell = 2 * cell + ((value > cut[cell]) | ((value == cut[cell]) & (lots >= lot[cell])))
         return cell
 
-    def within(self, points: np.ndarray, radii: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """All pairs of a point's row and a cell whose box comes within the point's radius."""
-        rows, cell = np.arange(len(points)), np.zeros(len(points), dtype=np.int64)
-        gaps = np.zeros_like(points)
-        for axis, cut, _ in self.levels:
-            beyond = points[rows, axis[cell]] - cut[cell]
-            far_gaps = gaps.copy()
-            far_gaps[np.arange(len(rows)), axis[cell]] = beyond
-            reached = np.linalg.norm(far_gaps, axis=1) <= radii[rows]
-            near = 2 * cell + (beyond >= 0)
-            rows = np.concatenate([rows, rows[reached]])
-            cell = np.concatenate([near, near[reached] ^ 1])
-            gaps = np.concatenate([gaps, far_gaps[reached]])
-        return rows, cell
+    def within(self, points: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """All pairs of a point's row and a cell whose box comes within the point's radius.
+
+        They come in pieces of bounded size however wide the radii are, with all pairs of a row in one piece.
+        """
+        pending = [(0, np.arange(len(points)), np.zeros(len(points), dtype=np.int64), np.zeros_like(points))]
+        while pending:
+            level, rows, cell, gaps = pending.pop()
+            if len(rows) > PAIRS_PER_PIECE and rows.min() < rows.max():
+                lower = rows <= (rows.min() + rows.max()) // 2
+                pending += [(level, rows[half], cell[half], gaps[half]) for half in (~lower, lower)]
+            elif level == len(self.levels):
+                yield rows, cell
+            else:
+                axis, cut, _ = self.levels[level]
+                beyond = points[rows, axis[cell]] - cut[cell]
+                far_gaps = gaps.copy()
+                far_gaps[np.arange(len(rows)), axis[cell]] = beyond
+                reached = np.linalg.norm(far_gaps, axis=1) <= radii[rows]
+                near = 2 * cell + (beyond >= 0)
+                both_sides = ([rows, rows[reached]], [near, near[reached] ^ 1], [gaps, far_gaps[reached]])
+                pending.append((level + 1, *map(np.concatenate, both_sides)))

@@ -6,7 +6,8 @@
 4. Spark keeps the nearest of what the cells found.
 
 Counties with one and the same record are each other's neighbours and skip the search, so any
-number of copies costs no more than a handful.
+number of copies costs no more than a handful. A task holds the counties of one cell; those that
+visit it, and what they find, pass through in batches.
 """
 
 from __future__ import annotations
@@ -14,11 +15,13 @@ from __future__ import annotations
 import math
 import sys
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shareshift.models.cells import Cells
@@ -43,7 +46,7 @@ BLOCK = 2048
 SLACK = 1 + 1e-9
 
 PEER = ("peer_state", "peer_county")
-VISIT_SCHEMA = "cell int, state string, county_name string, shares array<double>, radius double"
+VISIT_SCHEMA = "state string, county_name string, shares array<double>, radius double, cell int, away boolean"
 FOUND_SCHEMA = "state string, county_name string, peer_state string, peer_county string, distance double"
 
 # Tasks get this module's functions with the job, so executors need not have the package.
@@ -83,30 +86,64 @@ def _search(points: DataFrame, wanted: int, counties_per_cell: int) -> DataFrame
     cells = bounded_cells(points, counties_per_cell)
     tasks = 2 ** len(cells.levels)
 
-    def visits(home: pd.DataFrame) -> pd.DataFrame:
-        leaves = _Leaves(home, wanted, RADIUS_LEAF_SIZE)
-        home = home.assign(radius=leaves.safe_radii())
-        rows, reached = cells.within(leaves.points, home["radius"].to_numpy())
-        visitors = home.iloc[rows].assign(cell=reached)
-        return visitors.loc[~visitors["crowded"], ["cell", *COUNTY_KEY, "shares", "radius"]]
+    def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if held := list(batches):
+            yield from _visits(_joined(held), cells, wanted)
 
-    def meet(visitors: pd.DataFrame, home: pd.DataFrame) -> pd.DataFrame:
-        if visitors.empty or home.empty:
-            return pd.DataFrame()
-        leaves = _Leaves(home, wanted, SEARCH_LEAF_SIZE)
-        blocks = leaves.nearest(np.stack(visitors["shares"]), visitors["radius"].to_numpy())
-        visitor, peer, distance = (np.concatenate(parts) for parts in zip(*blocks))
-        columns = {name: visitors[name].to_numpy()[visitor] for name in COUNTY_KEY}
-        columns |= {alias: home[name].to_numpy()[peer] for alias, name in zip(PEER, COUNTY_KEY)}
-        return pd.DataFrame(columns | {"distance": distance})
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
+        for batch in batches:
+            held.append(batch)
+            if batch["away"].true_count:
+                break
+        if held and not held[0]["away"][0].as_py():
+            first = _joined(held)
+            yield from _meetings(first.slice(0, first["away"].false_count), chain(held, batches), wanted)
 
-    def by_cell(rows: DataFrame) -> GroupedData:
-        # The search is bound by processing and not by bytes, so each cell gets a task of its own.
-        return rows.repartitionById(tasks, "cell").groupBy("cell")
+    # The search is bound by processing and not by bytes, so each cell gets a task of its own.
+    shares = F.col("shares").cast("array<double>")
+    homes = points.select(*COUNTY_KEY, shares, "crowded", _cell_in(cells).alias("cell")).repartitionById(tasks, "cell")
+    arrivals = homes.mapInArrow(visits, VISIT_SCHEMA).repartitionById(tasks, "cell")
+    return arrivals.sortWithinPartitions("away").mapInArrow(meet, FOUND_SCHEMA)
 
-    homes = by_cell(points.withColumn("cell", _cell_in(cells)))
-    visitors = by_cell(homes.applyInPandas(visits, VISIT_SCHEMA))
-    return visitors.cogroup(homes).applyInPandas(meet, FOUND_SCHEMA)
+
+def _visits(home: pa.RecordBatch, cells: Cells, wanted: int) -> Iterator[pa.RecordBatch]:
+    """The counties of one cell, once for that cell and once, ``away``, for each other that their radius reaches.
+
+    A crowded county is only there to be found, so it gets a radius that holds nothing.
+    """
+    leaves, own = _Leaves(_points(home), wanted, RADIUS_LEAF_SIZE), home["cell"][0].as_py()
+    radii = np.where(home["crowded"].to_numpy(zero_copy_only=False), -1.0, leaves.safe_radii())
+    counties = home.select([*COUNTY_KEY, "shares"]).append_column("radius", pa.array(radii))
+
+    def sent(rows: np.ndarray, to: np.ndarray) -> pa.RecordBatch:
+        addressed = counties.take(rows).append_column("cell", pa.array(to, pa.int32()))
+        return addressed.append_column("away", pa.array(to != own))
+
+    for block in _blocks(len(radii)):
+        rows = np.arange(*block.indices(len(radii)))
+        yield sent(rows, np.full(len(rows), own))
+        for row, reached in cells.within(leaves.points[block], radii[block]):
+            if (away := reached != own).any():
+                yield sent(rows[row[away]], reached[away])
+
+
+def _meetings(home: pa.RecordBatch, seekers: Iterator[pa.RecordBatch], wanted: int) -> Iterator[pa.RecordBatch]:
+    """The counties of ``home`` that are nearest to each seeker and within its radius."""
+    leaves = _Leaves(_points(home), wanted, SEARCH_LEAF_SIZE)
+    for batch in seekers:
+        for seeker, peer, distance in leaves.nearest(_points(batch), batch["radius"].to_numpy()):
+            names = [side[name].take(rows) for side, rows in ((batch, seeker), (home, peer)) for name in COUNTY_KEY]
+            yield pa.record_batch([*names, pa.array(distance)], [*COUNTY_KEY, *PEER, "distance"])
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    (whole,) = pa.Table.from_batches(batches).combine_chunks().to_batches()
+    return whole
+
+
+def _points(counties: pa.RecordBatch) -> np.ndarray:
+    return counties["shares"].flatten().to_numpy().reshape(len(counties), -1)
 
 
 def bounded_cells(points: DataFrame, counties_per_cell: int) -> Cells:
@@ -154,8 +191,8 @@ def _cut_further(cells: Cells, sample: DataFrame, depth: int) -> Cells:
 class _Leaves:
     """One task's points, split once more so that each is compared with nearby ones only."""
 
-    def __init__(self, home: pd.DataFrame, wanted: int, leaf_size: int) -> None:
-        self.points, self.wanted = np.stack(home["shares"]), wanted
+    def __init__(self, points: np.ndarray, wanted: int, leaf_size: int) -> None:
+        self.points, self.wanted = points, wanted
         n = len(self.points)
         lots = np.arange(n)
         self.cells = Cells(self.points, lots, int(math.log2(max(n // max(leaf_size, wanted), 1))))
@@ -179,14 +216,14 @@ class _Leaves:
     def nearest(self, queries: np.ndarray, radii: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
         """Blocks of ``(query, point, distance)``: each query's nearest points within its radius."""
         for block in _blocks(len(queries)):
-            rows, leaves = self.cells.within(queries[block], radii[block])
-            rows += block.start
-            hits = [self._hits(queries, radii, rows[part], leaves[part]) for part in _blocks(len(rows))]
-            query, point, distance = (np.concatenate(parts) for parts in zip(*hits))
-            order = np.lexsort((distance, query))
-            place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
-            kept = order[place < self.wanted]
-            yield query[kept], point[kept], distance[kept]
+            for rows, leaves in self.cells.within(queries[block], radii[block]):
+                rows = rows + block.start
+                hits = [self._hits(queries, radii, rows[part], leaves[part]) for part in _blocks(len(rows))]
+                query, point, distance = (np.concatenate(parts) for parts in zip(*hits))
+                order = np.lexsort((distance, query))
+                place = np.arange(len(order)) - np.searchsorted(query[order], query[order])
+                kept = order[place < self.wanted]
+                yield query[kept], point[kept], distance[kept]
 
     def _hits(
         self, queries: np.ndarray, radii: np.ndarray, rows: np.ndarray, leaves: np.ndarray

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import tracemalloc
+
 import numpy as np
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from shareshift.models import forecasts, peers
+from shareshift.models.cells import Cells
 from shareshift.models.peers import nearest_counties
 from shareshift.models.robust_line import huber_lines
 from shareshift.models.trajectories import trajectory_clusters
@@ -78,6 +81,26 @@ def test_cells_that_a_poor_sample_left_too_large_are_cut_again(spark, monkeypatc
     assert_exact_neighbours(nearest_counties(points.drop("lot"), counties_per_cell=100), records)
 
 
+def test_wide_radii_reach_every_cell_in_bounded_memory():
+    points = np.random.default_rng(5).uniform(size=(2048, 5))
+    cells, reached = Cells(points, np.arange(len(points)), 10), np.zeros((len(points), 2**10), dtype=int)
+    tracemalloc.start()
+    try:
+        for piece in cells.within(points, np.full(len(points), 10.0)):
+            assert tracemalloc.get_traced_memory()[1] < 32 * 2**20
+            np.add.at(reached, piece, 1)
+    finally:
+        tracemalloc.stop()
+    assert (reached == 1).all()
+
+
+def test_peers_when_a_cell_and_its_visitors_come_in_many_batches(spark, set_conf):
+    records = made_up_records(np.random.default_rng(6).standard_cauchy((400, 5)))
+    counties = spark.createDataFrame(records)
+    set_conf({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    assert_exact_neighbours(nearest_counties(counties, counties_per_cell=100), records)
+
+
 @pytest.mark.parametrize("n", [1, 3])
 def test_fewer_counties_than_peers(spark, n):
     records = made_up_records(np.arange(5.0 * n).reshape(n, 5))
