@@ -71,13 +71,17 @@ def _spread_out(counties: DataFrame, k: int, n_axes: int) -> np.ndarray:
 
     The county whose exponential clock, running at the rate of its cost, rings first is a draw in
     proportion to cost. That is what finds a type of only a few counties.
+
+    Each start has an aggregate of its own, since grouping by start would sort all rows. A filter
+    on the cost would repeat its sums in a method too long for the JVM to compile.
     """
     starts = np.empty((STARTS, 0, n_axes))
+    firsts = [f"min(struct(clock, path)) FILTER (WHERE start = {start} AND cost > 0)" for start in range(STARTS)]
     for draw in range(k):
         uniform = (F.shiftrightunsigned(F.xxhash64("lot", "start", F.lit(draw)), 11) + 1) / 2.0**53
-        first = F.min(F.struct(-F.log(uniform) / F.col("cost"), "path"))["path"]
-        drawn = sorted(_assigned(counties, starts).where("cost > 0").groupBy("start").agg(first).collect())
-        if not drawn:
+        clocks = _assigned(counties, starts).withColumn("clock", F.try_divide(-F.log(uniform), "cost"))
+        drawn = clocks.selectExpr(*firsts).first()
+        if None in tuple(drawn):
             break
         starts = np.concatenate([starts, [[path] for _, path in drawn]], axis=1)
     return starts

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import uuid
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 
 import pytest
 from pyspark.sql import SparkSession
@@ -17,6 +19,21 @@ AS_IF_LARGE = {
 }
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the physical plans of the queries that ran in it."""
+    plans, label = [], uuid.uuid4().hex
+    spark.sparkContext.setJobDescription(label)
+    try:
+        yield plans
+    finally:
+        spark.sparkContext.setJobDescription(None)
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    own = [run for run in map(runs.apply, range(runs.size())) if run.description() == label]
+    plans += [run.physicalPlanDescription() for run in own]
+
+
 class SideBySide:
     """Runs the cases of a parametrized test at the same time, each in a session of its own.
 
