@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from shareshift.config import CYCLE_YEARS, DEFAULT, Comparison
 from shareshift.functions.numeric import round2
 from shareshift.operators.joins import join_salted
+from shareshift.operators.partitioning import repartition_by_input
 
 TOTAL, CHANNELS = BASES = ("total", "channels")
 
@@ -70,7 +71,7 @@ def with_channel_totals(tallies: DataFrame, grain: Grain, comparison: Comparison
     """Add the denominators of the channel readings: the channel votes of all parties in the area.
 
     ``dem_channels_cast`` is null where that reading gives no share. The result is partitioned by
-    area, which the later grouping by place reuses.
+    area, which the later grouping by place reuses. Counties grow with the returns, and so do their tasks.
     """
     summed = F.expr(f"sum(all_channels) OVER (PARTITION BY {', '.join(grain.area)}, year)")
     usable = f"area_votes > 0 AND {grain.area[0]} IS NOT NULL"
@@ -78,7 +79,8 @@ def with_channel_totals(tallies: DataFrame, grain: Grain, comparison: Comparison
         f"if({usable} AND {p}_channels IS NOT NULL, area_votes, NULL) AS {p}_channels_cast"
         for p in comparison.prefixes
     ]
-    return tallies.repartition(*grain.area).withColumn("area_votes", summed).selectExpr("*", *denominators)
+    by_area = repartition_by_input(tallies, grain.area) if grain == COUNTY else tallies.repartition(*grain.area)
+    return by_area.withColumn("area_votes", summed).selectExpr("*", *denominators)
 
 
 def in_pairs(rows: DataFrame, comparison: Comparison, all_cycles: bool = False) -> DataFrame:

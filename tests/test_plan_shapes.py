@@ -46,6 +46,15 @@ def test_filters_and_columns_reach_every_scan(spark, small_data):
     assert not re.search("ReadSchema: .*(candidate:|office|county_fips)", plan)
 
 
+def test_the_tasks_that_compare_counties_grow_with_the_returns(spark, small_data, medium_data, set_conf):
+    expected = rows_of(marts.county_trends_all_cycles(spark, medium_data))
+    set_conf({"spark.shareshift.inputBytesPerTask": "8000"})
+    small, medium = (marts.county_trends_all_cycles(spark, data) for data in (small_data, medium_data))
+    by_county = r"hashpartitioning\(county_name#\d+, state#\d+, (\d+)\)"
+    few, many = (int(re.search(by_county, plan_of(mart))[1]) for mart in (small, medium))
+    assert many >= 5 * few and rows_of(medium) == expected
+
+
 def test_top_counties_are_cut_before_the_shuffle(spark, small_data):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(counties.county_movers(spark, small_data)))
 
