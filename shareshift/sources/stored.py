@@ -20,12 +20,16 @@ from pyspark.sql.types import StructType
 
 from shareshift.filesystem import Folder
 from shareshift.operators.joins import join_lookup
+from shareshift.session import preferring
 
 FULL, CHANGES = "full", "changes"
 VERSION_NAME = re.compile(rf"(\d{{10}})-({FULL}|{CHANGES})")
 COMMIT_FILE = "_commit.json"
 MAX_CHANGE_SETS = 8
 
+# With a file open per partition, a task need not sort and spill its rows. Past this many, Spark sorts the rest.
+WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 class StoredTable:
     """A table with one writer at a time. ``key`` is needed only to merge into it.
@@ -121,7 +125,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str, partition_by: Sequence[str] = ()) -> DataFrame:
         version = f"{number:010d}-{kind}"
-        rows.write.partitionBy(list(partition_by)).parquet(f"{self.path}/{version}")
+        with preferring(rows.sparkSession, WRITE_UNSORTED if partition_by else {}):
+            rows.write.partitionBy(list(partition_by)).parquet(f"{self.path}/{version}")
         self._own_versions.add(version)
         layout = {"schema": rows.schema.jsonValue(), "key": self.key}
         self._folder.create_text(f"{version}/{COMMIT_FILE}", json.dumps(layout))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -16,6 +17,7 @@ from shareshift.sources.export import DATASETS, MartExport
 from shareshift.sources.stored import MAX_CHANGE_SETS, StoredTable
 from tests.comparing import plan_of, rows_of
 from tests.making import add_tables, result
+from tests.running import executed_plans
 
 
 def pairs(spark, *rows):
@@ -61,6 +63,14 @@ def test_a_writer_without_history_frees_only_its_own_old_versions(spark, tmp_pat
     assert rows_of(previous) == [("A", 4)]
 
 
+def test_a_partitioned_table_is_written_without_sorting_its_rows(spark, tmp_path):
+    rows = spark.range(100).selectExpr("id", "nullif(int(id % 7), 0) AS year")
+    with executed_plans(spark) as plans:
+        stored = StoredTable(spark, tmp_path, partition_by=["year"]).replace(rows)
+    assert any("WriteFiles" in plan for plan in plans) and not any(re.search(r"\bSort\b", plan) for plan in plans)
+    assert rows_of(stored) == rows_of(rows) and len(list(tmp_path.glob("*/year=*"))) == 7
+
+
 def test_misuse_is_reported(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         StoredTable(spark, tmp_path).read()
