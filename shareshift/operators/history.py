candidate_standings: shuffle once, into tasks sized by the input

Symptom: Each task held more as the returns grew, until it spilled to disk.
Evidence: On 11.0 million returns the sum in the scan still held 8.0 million rows, which were then shuffled twice into a fixed 12 tasks.
Fix: Shuffle once by county into tasks that grow with the input, and sum and find winners there. Only hot counties, found by a sampled scan, are summed before the shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1006 -> 672 s, shuffle 5.19 -> 2.14 GB, spill 1.32 -> 0.00 GB, read 0.62 -> 1.23 GB, longest task 40 -> 5 s, peak JVM execution memory of a task 671 -> 151 MB; at 6 GB of input CPU 4482 -> 2808 s, shuffle 30.61 -> 14.20 GB, spill 7.70 -> 0.00 GB, read 3.73 -> 7.41 GB, longest task 37 -> 5 s, peak JVM execution memory of a task 839 -> 151 MB; with hot keys, at 1 GB of input CPU 699 -> 668 s, shuffle 4.55 -> 2.18 GB, spill 0.65 -> 0.00 GB, read 0.65 -> 1.95 GB, longest task 27 -> 6 s, peak JVM execution memory of a task 705 -> 139 MB.

@@ -14,11 +14,15 @@ from pyspark.sql import functions as F
 from shareshift.config import CYCLE_YEARS, DEFAULT, Comparison
 from shareshift.functions.nulls import all_present
 from shareshift.functions.numeric import sum_where
+from shareshift.operators.partitioning import repartition_by_input, sum_hot_keys
 from shareshift.operators.reconcile import CHANNELS, TOTAL, with_row_kinds
 
 COUNTY_KEY = ("state", "county_name")
 RESULT_KEY = ("year", *COUNTY_KEY)
 
+# Finding winners holds a row per candidate instead of one per county, first to sum and again to sort.
+WINNER_TASK_FACTOR = 8
+
 
 def per_county(*also: str) -> WindowSpec:
     """A window over one county. The name leads, because Spark sorts fastest by a varied first key."""
@@ -58,12 +62,16 @@ def county_votes_by(staged: DataFrame, by: str, comparison: Comparison = DEFAULT
     """The ``votes`` that count in each county and year, per party or per candidate (``by``).
 
     ``won`` marks the one with the most votes; in a tie there is none.
+
+    A county has few rows per candidate, so summing them in the scan would hold nearly all and save
+    little. Only hot counties are summed there, and one shuffle by county serves both sums and winners.
     """
-    unified = sum_where(F.col("mode") == comparison.total_mode, "candidatevotes")
+    rows = with_row_kinds(attributable(staged), comparison).select(*RESULT_KEY, by, "unified", "candidatevotes")
+    unified = sum_where(F.col("unified"), "candidatevotes")
     # Those with totals sort first, so one pass tells both the county's basis and its leader.
     so_far = per_county("year").orderBy(F.desc("by_total"), F.desc("votes"))
     return (
-        attributable(staged)
+        repartition_by_input(sum_hot_keys(rows, RESULT_KEY, "candidatevotes"), RESULT_KEY, WINNER_TASK_FACTOR)
         .groupBy(*RESULT_KEY, by)
         .agg(unified.isNotNull().alias("by_total"), F.coalesce(unified, F.sum("candidatevotes")).alias("votes"))
         .withColumns({"has_total": F.first("by_total").over(so_far), "won": F.count("*").over(so_far) == 1})
@@ -73,7 +81,7 @@ def county_votes_by(staged: DataFrame, by: str, comparison: Comparison = DEFAULT
 
 
 def state_votes_by(staged: DataFrame, by: str, comparison: Comparison = DEFAULT) -> DataFrame:
-    """The sums of :func:`county_votes_by` per state, for a third of its shuffle.
+    """The sums of :func:`county_votes_by` per state, without shuffling every county's totals.
 
     A total row always counts, so it goes straight to its state's sum and leaves only a mark, an
     entry without votes, with its county. Channel rows wait with their county for such a mark.

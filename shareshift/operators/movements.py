@@ -9,8 +9,10 @@ from shareshift.config import CYCLE_YEARS, DEFAULT, Comparison
 from shareshift.functions.numeric import difference, exact_mean, percent
 from shareshift.operators.history import COUNTY_KEY, county_votes_by, per_county, previous_election, state_votes_by
 from shareshift.operators.joins import join_salted
+from shareshift.operators.partitioning import splits_by_input
 from shareshift.operators.reconcile import COUNTY, STATE
 from shareshift.operators.selection import with_preset_list
+from shareshift.scratch import materialize
 
 
 def flips(marts: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame:
@@ -108,21 +110,20 @@ def party_shifts(staged: DataFrame, comparison: Comparison = DEFAULT) -> DataFra
 
 
 def candidate_standings(staged: DataFrame, comparison: Comparison = DEFAULT) -> DataFrame:
-    """Votes, rank, distance to the leader and counties won outright, per state and election."""
+    """Votes, rank, distance to the leader and counties won outright, per state and election. The sums run at once."""
+    counties = county_votes_by(staged, "candidate", comparison)
+    sums = [F.sum("votes").alias("votes"), F.count_if("won").alias("counties_won")]
+    with splits_by_input(staged):
+        candidates = materialize(counties.groupBy("year", "state", "candidate").agg(*sums))
     election = Window.partitionBy("year", "state")
-    return (
-        county_votes_by(staged, "candidate", comparison)
-        .groupBy("year", "state", "candidate")
-        .agg(F.sum("votes").alias("votes"), F.count_if("won").alias("counties_won"))
-        .select(
-            "year",
-            "state",
-            "candidate",
-            "votes",
-            F.rank().over(election.orderBy(F.desc("votes"))).cast("bigint").alias("rank"),
-            (F.max("votes").over(election) - F.col("votes")).alias("behind"),
-            "counties_won",
-        )
+    return candidates.select(
+        "year",
+        "state",
+        "candidate",
+        "votes",
+        F.rank().over(election.orderBy(F.desc("votes"))).cast("bigint").alias("rank"),
+        (F.max("votes").over(election) - F.col("votes")).alias("behind"),
+        "counties_won",
     )
 
 

@@ -4,27 +4,65 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from shareshift.session import preferring
 
 TASK_BYTES_SETTING = "spark.shareshift.inputBytesPerTask"
 DEFAULT_TASK_BYTES = 8 * 2**20
 UNKNOWN_SIZE = 2**63 - 1
 
+HOT_KEY_ROWS = 100_000
+SAMPLED_ROWS_PER_HOT_KEY = 20
+MAX_HOT_KEYS = 1024
+
 
-def repartition_by_input(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def repartition_by_input(rows: DataFrame, keys: Sequence[str], factor: int = 1) -> DataFrame:
     """Partition by ``keys``, into a task per ``spark.shareshift.inputBytesPerTask`` of the files behind ``rows``.
 
     Spark merges partitions by their compressed size and never adds any, which overloads steps that
     hold their rows in memory. An input with less than that per core is left to Spark. Nothing runs yet.
+    A step that holds more per byte of input asks for ``factor`` times as many tasks.
     """
-    spark = rows.sparkSession
-    tasks = math.ceil(_file_bytes(rows) / int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES))))
+    spark, tasks = rows.sparkSession, _tasks(rows, factor)
     if tasks <= min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions"))):
         return rows.repartition(*keys)
     return rows.repartition(tasks, *keys)
 
 
+def splits_by_input(rows: DataFrame) -> AbstractContextManager[None]:
+    """A block in which the files of ``rows`` are scanned in splits of half ``spark.shareshift.inputBytesPerTask``.
+
+    A task that writes to many partitions holds its rows to sort them, and a split of Spark's usual
+    size can unpack to gigabytes.
+    """
+    tasks = max(_tasks(rows, factor=2), rows.sparkSession.sparkContext.defaultParallelism)
+    return preferring(rows.sparkSession, {"spark.sql.files.minPartitionNum": str(tasks)})
+
+
+def sum_hot_keys(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Sum the rows of hot keys that differ only in ``value``, so that partitioning by ``keys`` overloads no task.
+
+    The hottest keys are found at once, in a sample, which steers the layout and never the result.
+    """
+    key = F.xxhash64(*keys)
+    sample = rows.select(*keys).sample(SAMPLED_ROWS_PER_HOT_KEY / HOT_KEY_ROWS, seed=0)
+    counts = sample.groupBy(key.alias("key")).count().where(F.col("count") >= SAMPLED_ROWS_PER_HOT_KEY)
+    hot = [row.key for row in counts.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    if not hot:
+        return rows
+    sums = rows.where(key.isin(hot)).groupBy(*rows.drop(value).columns).agg(F.sum(value).alias(value))
+    return rows.where(~key.isin(hot)).unionByName(sums)
+
+
+def _tasks(rows: DataFrame, factor: int) -> int:
+    task_bytes = int(rows.sparkSession.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
+    return math.ceil(factor * _file_bytes(rows) / task_bytes)
+
+
 def _file_bytes(rows: DataFrame) -> int:
     """The size of the tables that are read. Spark's estimate for ``rows`` would multiply with each join."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
