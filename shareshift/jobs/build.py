@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shareshift.config import DEFAULT, Comparison
 from shareshift.operators import views
-from shareshift.operators.history import RESULT_KEY
+from shareshift.operators.history import COUNTY_KEY, RESULT_KEY
 from shareshift.operators.joins import join_lookup
 from shareshift.operators.staging import stage
 from shareshift.operators.trends import both_trends
@@ -39,7 +40,7 @@ def apply_release(returns: DataFrame, release: DataFrame, folder: str) -> DataFr
     table, columns = loaded_returns_table(returns.sparkSession, folder), [*RETURN_TYPES, "file_id", "line_no"]
     old = table.read().select(*columns) if table.exists() else returns.select(*RETURN_TYPES)
     new = materialize(release.select(*columns))
-    uncovered = join_lookup(old, new.select(*RESULT_KEY).distinct(), RESULT_KEY, old.columns, "left_anti")
+    uncovered = join_lookup(old, _covered_years(new), RESULT_KEY, old.columns, "left_anti", listed="year")
     return table.replace(new.unionByName(uncovered, allowMissingColumns=True))
 
 
@@ -54,3 +55,10 @@ def build_marts(returns: DataFrame, folder: str, comparison: Comparison = DEFAUL
     marts = publish_tables(folder, {views.STATE_MART: states, views.COUNTY_MART: counties})
     states, counties = (views.publish_view(rows, name) for name, rows in marts.items())
     return states, counties
+
+
+def _covered_years(release: DataFrame) -> DataFrame:
+    """Each county of a release once, with the array of its years as ``year``."""
+    # A null year is covered like any other, and only inside a struct is it collected.
+    years = F.collect_list(F.struct("year"))["year"]
+    return release.select(*RESULT_KEY).distinct().groupBy(*COUNTY_KEY).agg(years.alias("year"))

@@ -14,6 +14,7 @@ from shareshift.session import SKEW_SETTINGS, set_missing
 BROADCAST_SETTING = "spark.shareshift.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 2**20
 BYTES_PER_FIELD = 16
+BYTES_PER_LISTED_NUMBER = 8
 MAX_SALTS = 1024
 SALTS_PER_PARTITION = 8
 SAMPLED_ROWS_PER_PARTITION = 100
@@ -25,13 +26,17 @@ BITS_PER_KEY = 4
 BROADCAST_BYTES_PER_WORD = 64
 
 
-def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_on(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", listed: str | None = None
+) -> DataFrame:
     """Like ``left.join(right, keys, how)``, except that null keys match each other.
 
     Unless one side is broadcast both are shuffled afresh, which lets Spark split a hot key.
+    ``right`` may hold one key, ``listed``, as a non-empty array of the values that match.
     """
     twins = {key: f"_right_{key}" for key in keys}
-    matches = F.expr(" AND ".join(f"`{key}` <=> `{twin}`" for key, twin in twins.items()))
+    tests = [_is_among(key, twin) if key == listed else f"`{key}` <=> `{twin}`" for key, twin in twins.items()]
+    matches = F.expr(" AND ".join(tests))
     joined = left.join(right.withColumnsRenamed(twins), matches, how)
     if how in ("full", "right"):
         joined = joined.withColumns({key: F.coalesce(key, twin) for key, twin in twins.items()})
@@ -59,15 +64,21 @@ def join_lookup(
     spread_by: Sequence[str],
     how: str = "inner",
     stored: bool = False,
+    listed: str | None = None,
 ) -> DataFrame:
     """Measure the lookup as :func:`broadcast_if_small` does, and beyond the limit use :func:`join_spread`.
 
     A semi or anti join then shuffles only the rows that pass a filter of the lookup's keys. The
     filter stays within the limit too: once it is full, more keys let more rows through to the join.
+
+    Beyond the limit ``rows`` are read more than once. A semi or anti join stays within it for longer if
+    the lookup holds a numeric key, ``listed``, as an array and so has the other keys only once.
     """
     saved = lookup if stored else materialize(lookup)
-    if is_small(saved):
-        return join_on(rows, F.broadcast(saved), keys, how)
+    if is_small(saved, listed):
+        return join_on(rows, F.broadcast(saved), keys, how, listed)
+    if listed:
+        saved = saved.withColumn(listed, F.explode(listed))
     most_words = _broadcast_limit(rows) // BROADCAST_BYTES_PER_WORD
     if how not in ("left_semi", "left_anti") or most_words < 1 or not _hash_alike(rows, saved, keys):
         return join_spread(rows, saved, keys, spread_by, how)
@@ -155,13 +166,19 @@ def fetch_if_few(lookup: DataFrame) -> DataFrame | None:
     return lookup.sparkSession.createDataFrame(rows, lookup.schema)
 
 
-def is_small(stored: DataFrame) -> bool:
-    """Whether a table without nested columns is within ``spark.shareshift.broadcastBytes``."""
+def is_small(stored: DataFrame, listed: str | None = None) -> bool:
+    """Whether a table is within ``spark.shareshift.broadcastBytes``. Only the ``listed`` numbers may be nested."""
     texts = [f"coalesce(octet_length(`{name}`), 0)" for name, kind in stored.dtypes if kind in ("string", "binary")]
-    row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(stored.columns)}L", *texts])
+    numbers = [f"{BYTES_PER_LISTED_NUMBER}L * size(`{listed}`)"] if listed else []
+    row_bytes = " + ".join([f"{BYTES_PER_FIELD * len(stored.columns)}L", *texts, *numbers])
     return stored.selectExpr(f"coalesce(sum({row_bytes}), 0)").first()[0] <= _broadcast_limit(stored)
 
 
+def _is_among(value: str, values: str) -> str:
+    """Whether an array holds a value. ``array_contains`` never finds a null, but a null sorts first."""
+    return f"if(`{value}` IS NULL, sort_array(`{values}`)[0] IS NULL, array_contains(`{values}`, `{value}`))"
+
+
 def _hash_alike(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> bool:
     """Whether keys that match are sure to have one hash, which takes equal types and no collation."""
     own, other = ([kind for _, kind in side.select(*keys).dtypes] for side in (rows, lookup))
