op5_simhash_near_dedup: shuffle once per group of anchors

Symptom: The shuffle of the near-duplicate search grew faster than the corpus, as the input to the power 1.21.
Evidence: Each fingerprint was shuffled once per anchor, 18.6 million rows and 273 of 306 MB on 0.51 GB. These copies compress worse the more partitions they are spread over.
Fix: Deal anchors to tasks in groups of neighbours (districts), ship a fingerprint once per group, and make its visits to the anchors there. The same pairs are found. The longer code, now as cheap to shuffle as the short one was, takes over from 2^28 documents so that groups stay small.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 386 -> 398 s, shuffle 0.54 -> 0.11 GB, spill 0.00 -> 0.00 GB, read 0.64 -> 0.64 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 120 -> 120 MB; at 6 GB of input CPU 1504 -> 670 s, shuffle 5.40 -> 1.20 GB, spill 0.00 -> 0.00 GB, read 6.42 -> 6.39 GB, longest task 28 -> 13 s, peak JVM execution memory of a task 84 -> 84 MB; with hot keys, at 0.6 GB of input CPU 348 -> 177 s, shuffle 0.42 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 78 -> 78 MB.

@@ -3,6 +3,9 @@
 The Hamming code of order ``r`` is a perfect covering code of radius 1: every word of ``2^r - 1``
 bits is within one bit of exactly one codeword, its home. A fingerprint is folded to that length
 by XOR, which uses all of its bits and never increases a distance.
+
+Folding an anchor in half gives an anchor of the next lower order, its *district*. The anchors
+near a word lie in about a quarter as many districts.
 """
 
 from __future__ import annotations
@@ -42,6 +45,14 @@ class HammingCode:
         masks = [sum(1 << bit for bit in range(self.length) if (bit + 1) >> digit & 1) for digit in range(self.order)]
         return reduce(add, (F.bit_count(word.bitwiseAND(mask)) % 2 * 2**digit for digit, mask in enumerate(masks)))
 
+    def district(self, word: Column) -> Column:
+        """The word folded in half: the bits above its middle one, XOR those below."""
+        return self.lower_half(F.shiftrightunsigned(word, self.length // 2 + 1).bitwiseXOR(word))
+
+    def lower_half(self, word: Column) -> Column:
+        """The bits below the middle one. They tell apart a district's anchors, which never differ in one bit only."""
+        return word.bitwiseAND(2 ** (self.length // 2) - 1).cast("int")
+
     def steps(self, radius: int) -> pa.Table:
         """Every ``step`` of at most ``radius`` flipped bits, with its ``syndrome``.
 

@@ -5,7 +5,8 @@ and visits all anchors within the covering radius plus the distance threshold. B
 inequality it so visits the home of each of its partners, where the two are compared: no link is
 missed, and nothing is capped. The scheme is from Afrati et al., "Fuzzy Joins Using MapReduce" (2012).
 
-Only distinct fingerprints take part, so a group of copies of any size is one row.
+Only distinct fingerprints take part, so a group of copies of any size is one row. Anchors are
+dealt to tasks by district: a fingerprint is shuffled once per district, and there visits its anchors.
 """
 
 from __future__ import annotations
@@ -27,14 +28,18 @@ from shareshift.llm.spans import Texts, in_blocks
 from shareshift.operators.components import link_to_roots
 from shareshift.operators.joins import join_spread
 from shareshift.scratch import materialize
+from shareshift.session import preferring
 
 SHINGLE_SEED = 42
 SHINGLES_PER_STEP = 2**17
 LINKS_PER_TASK = 2**20
 
-# With a threshold of 2, order 5 has 156 anchors in reach and order 6 has 652. Order 5 has only
-# 2^26 anchors though, so from this many fingerprints its chance meetings cost more than the copies.
-FINGERPRINTS_FOR_ORDER_6 = 2**33
+# With a threshold of 2, order 5 has 36 districts in reach and order 6 has 156. Order 5 has only 2^11 districts
+# and 2^26 anchors though, so from this many fingerprints its tasks grow and its chance meetings outweigh the copies.
+FINGERPRINTS_FOR_ORDER_6 = 2**28
+
+# Rows that are partitioned by district need no second shuffle to be joined by district and anchor.
+JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 2) -> DataFrame:
@@ -81,35 +86,66 @@ def close_pairs(prints: DataFrame, max_distance: int, code: HammingCode | None =
 
     Every code gives the same pairs. By default the cheaper one for this many rows is taken.
     """
-    spark = prints.sparkSession
     code = code or HammingCode(5 if prints.count() < FINGERPRINTS_FOR_ORDER_6 else 6)
+    # A nullable column would get other null checks for visitors than for residents, and so be read twice.
+    distinct = prints.select("fingerprint").dropna().fillna(0).distinct()
     # A stated number of partitions keeps Spark from merging these narrow rows before they multiply.
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct = prints.select("fingerprint").distinct().withColumn("word", code.fold(F.col("fingerprint")))
-    distinct = distinct.withColumn("syndrome", code.syndrome(F.col("word"))).repartition(partitions, "word")
-
-    def anchors_within(rows: DataFrame, radius: int, name: str) -> DataFrame:
-        steps = F.broadcast(spark.createDataFrame(code.steps(radius)))
-        return rows.join(steps, "syndrome").withColumn(name, F.col("word").bitwiseXOR(F.col("step"))).drop("step")
-
-    housed = anchors_within(distinct, COVERING_RADIUS, "home")
-    residents = housed.select(F.col("home").alias("anchor"), F.col("fingerprint").alias("resident"))
-    visits = anchors_within(housed, COVERING_RADIUS + max_distance, "anchor")
-    # Two partners visit each other's homes. One meeting is enough, so the other is never shuffled.
-    visitors = visits.where("anchor >= home").select("anchor", "fingerprint", F.expr("anchor = home").alias("at_home"))
-    meetings = visitors.join(residents.hint("shuffle_hash"), "anchor").where("NOT at_home OR fingerprint > resident")
-    close = meetings.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("resident"))) <= max_distance)
+    partitions = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    housed = _housed(distinct.repartition(partitions, code.fold(F.col("fingerprint"))), code)
+    residents = housed.select(
+        F.col("home_district").alias("district"),
+        code.lower_half(F.col("home")).alias("anchor"),
+        F.col("fingerprint").alias("resident"),
+    ).repartition(partitions, "district")
+    visitors = _visitors(housed, code, COVERING_RADIUS + max_distance, partitions)
+    meetings = visitors.join(residents.hint("shuffle_hash"), ["district", "anchor"])
+    once = meetings.where("NOT at_home OR fingerprint > resident")
+    close = once.where(F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("resident"))) <= max_distance)
     ends = ("fingerprint", "resident")
     return close.select(F.greatest(*ends).alias("child"), F.least(*ends).alias("parent"))
 
 
+def _housed(prints: DataFrame, code: HammingCode) -> DataFrame:
+    """Add each fingerprint's folded ``word``, its ``syndrome``, its ``home`` anchor and its ``home_district``."""
+    steps = F.broadcast(prints.sparkSession.createDataFrame(code.steps(COVERING_RADIUS)))
+    return (
+        prints.withColumn("word", code.fold(F.col("fingerprint")))
+        .withColumn("syndrome", code.syndrome(F.col("word")))
+        .join(steps, "syndrome")
+        .withColumn("home", F.expr("word ^ step"))
+        .withColumn("home_district", code.district(F.col("home")))
+        .drop("step")
+    )
+
+
+def _visitors(housed: DataFrame, code: HammingCode, radius: int, partitions: int) -> DataFrame:
+    """A row per fingerprint and ``anchor`` within ``radius``, made in the task that has the anchor's ``district``."""
+    steps = housed.sparkSession.createDataFrame(code.steps(radius)).withColumn("hop", code.district(F.col("step")))
+    start = code.district(F.col("word"))
+    trips = (
+        housed.join(F.broadcast(steps.select("syndrome", "hop").distinct()), "syndrome")
+        .withColumn("district", start.bitwiseXOR(F.col("hop")))
+        # Two partners visit each other's districts. One meeting is enough, so the other is never shuffled.
+        .where("district >= home_district")
+        .select("district", "fingerprint")
+    )
+    return (
+        _housed(trips.repartition(partitions, "district"), code)
+        .withColumn("hop", start.bitwiseXOR(F.col("district")))
+        .join(F.broadcast(steps), ["syndrome", "hop"])
+        .withColumn("anchor", code.lower_half(F.expr("word ^ step")))
+        .selectExpr("district", "anchor", "fingerprint", "district = home_district AS at_home")
+    )
+
+
 def _roots(links: DataFrame) -> DataFrame:
     """Point every linked fingerprint at the least one of its component.
 
     Each task first shrinks a bounded share of the links to stars, which spares the distributed
     passes the dense insides of groups of near copies.
     """
-    links = materialize(links)
+    with preferring(links.sparkSession, JOIN_IN_PLACE):
+        links = materialize(links)
     shares = links.repartitionByRange(math.ceil(links.count() / LINKS_PER_TASK) or 1, "parent", "child")
     return link_to_roots(map_batches(shares, _as_stars, "child long, parent long"))
 

@@ -2,6 +2,7 @@ from __future__ import annotations
 
 import itertools
 import random
+import re
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from shareshift.llm import queries, simhash
 from shareshift.llm.covering_code import COVERING_RADIUS, HammingCode
 from tests.comparing import plan_of, rows_of
 from tests.llm.corpus import frame, odd_docs, ordered, prose, table_rows
+from tests.running import executed_plans
 
 
 def signed(value: int) -> int:
@@ -75,6 +77,30 @@ def test_every_code_finds_each_close_pair_once(spark, as_if_large, order, distan
     assert "Cartesian" not in plan_of(found) and "NestedLoop" not in plan_of(found)
 
 
+def test_the_visits_to_anchors_are_never_shuffled(spark, as_if_large):
+    with executed_plans(spark) as plans:
+        simhash.near_duplicates(frame(spark, list(enumerate(drifting_copies(5)))))
+    shuffle_keys = re.findall(r"hashpartitioning\((.*)\)", "".join(plans))
+    assert any("district" in keys for keys in shuffle_keys) and not any("anchor" in keys for keys in shuffle_keys)
+
+
+@pytest.mark.parametrize("order, anchors, districts", [(5, 156, 36), (6, 652, 156)])
+def test_the_anchors_in_reach_lie_in_few_districts_and_differ_within_them(spark, order, anchors, districts):
+    code, step = HammingCode(order), F.col("step")
+    steps = spark.createDataFrame(code.steps(COVERING_RADIUS + 2))
+    reach = steps.groupBy("syndrome").agg(
+        F.count_distinct(code.district(step), code.lower_half(step)).alias("anchors"),
+        F.count_distinct(code.district(step)).alias("districts"),
+    )
+    assert set(rows_of(reach, "anchors", "districts")) == {(anchors, districts)}
+
+
+@pytest.mark.parametrize("values, pairs", [([], []), ([None, None, 0, 0, 3, -1], [(3, 0)])])
+def test_null_and_repeated_fingerprints_add_no_pairs(spark, values, pairs):
+    prints = frame(spark, [(value,) for value in values], "fingerprint long")
+    assert rows_of(simhash.close_pairs(prints, 2)) == pairs
+
+
 def test_every_word_has_exactly_one_home_anchor(spark):
     code = HammingCode(4)
     words = spark.range(2**code.length).withColumn("syndrome", code.syndrome(F.col("id")))
