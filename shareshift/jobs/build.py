@@ -12,7 +12,6 @@ from shareshift.operators.joins import join_lookup
 from shareshift.operators.staging import stage
 from shareshift.operators.trends import both_trends
 from shareshift.schema import RETURN_TYPES
-from shareshift.scratch import materialize
 from shareshift.sources.deliveries import Deliveries
 from shareshift.sources.returns import loaded_returns_table
 from shareshift.sources.returns_csv import find_rejects, load_returns
@@ -39,9 +38,14 @@ def apply_release(returns: DataFrame, release: DataFrame, folder: str) -> DataFr
     """
     table, columns = loaded_returns_table(returns.sparkSession, folder), [*RETURN_TYPES, "file_id", "line_no"]
     old = table.read().select(*columns) if table.exists() else returns.select(*RETURN_TYPES)
-    new = materialize(release.select(*columns))
-    uncovered = join_lookup(old, _covered_years(new), RESULT_KEY, old.columns, "left_anti", listed="year")
-    return table.replace(new.unionByName(uncovered, allowMissingColumns=True))
+    # Old and new rows are written apart, so each is put below this empty table, whose types hold both.
+    layout = release.select(*columns).unionByName(old, allowMissingColumns=True).limit(0)
+
+    def uncovered(new: DataFrame) -> DataFrame:
+        rows = join_lookup(old, _covered_years(new), RESULT_KEY, old.columns, "left_anti", listed="year")
+        return layout.unionByName(rows, allowMissingColumns=True)
+
+    return table.replace(layout.unionByName(release.select(*columns)), further=uncovered)
 
 
 def build_marts(returns: DataFrame, folder: str, comparison: Comparison = DEFAULT) -> tuple[DataFrame, DataFrame]:

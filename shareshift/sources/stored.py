@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -30,6 +30,8 @@ MAX_CHANGE_SETS = 8
 # With a file open per partition, a task need not sort and spill its rows. Past this many, Spark sorts the rest.
 WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
 
+FurtherRows = Callable[[DataFrame], DataFrame]
+
 
 class StoredTable:
     """A table with one writer at a time. ``key`` is needed only to merge into it.
@@ -69,10 +71,13 @@ class StoredTable:
             changes = changes.withColumn("_age", age).where(F.col("_age") == 1)
         return kept.unionByName(changes.where(~F.col("_deleted")).select(*rows.columns))
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Publish ``rows`` in place of whatever the table held, and return them as stored."""
+    def replace(self, rows: DataFrame, further: FurtherRows | None = None) -> DataFrame:
+        """Publish ``rows`` in place of whatever the table held, and return them as stored.
+
+        ``further`` gets ``rows`` as written, and returns more rows of their schema to publish with them.
+        """
         replaced = self._current()
-        stored = self._write(rows, self._next_number(), FULL, self.partition_by)
+        stored = self._write(rows, self._next_number(), FULL, self.partition_by, further)
         if replaced and not self._keep_history:
             for version in [name for name in self._own_versions if name < replaced[0]]:
                 self._folder.remove_own(version)
@@ -123,10 +128,21 @@ class StoredTable:
     def _layout(self, version: str) -> dict:
         return json.loads(self._folder.read_text(f"{version}/{COMMIT_FILE}"))
 
-    def _write(self, rows: DataFrame, number: int, kind: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    def _write(
+        self,
+        rows: DataFrame,
+        number: int,
+        kind: str,
+        partition_by: Sequence[str] = (),
+        further: FurtherRows | None = None,
+    ) -> DataFrame:
         version = f"{number:010d}-{kind}"
+        path = f"{self.path}/{version}"
         with preferring(rows.sparkSession, WRITE_UNSORTED if partition_by else {}):
-            rows.write.partitionBy(list(partition_by)).parquet(f"{self.path}/{version}")
+            rows.write.partitionBy(list(partition_by)).parquet(path)
+            if further:
+                written = self._spark.read.schema(rows.schema).parquet(path).select(*rows.columns)
+                further(written).write.mode("append").partitionBy(list(partition_by)).parquet(path)
         self._own_versions.add(version)
         layout = {"schema": rows.schema.jsonValue(), "key": self.key}
         self._folder.create_text(f"{version}/{COMMIT_FILE}", json.dumps(layout))

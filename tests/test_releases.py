@@ -6,10 +6,13 @@ import re
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
+from shareshift.jobs import build
 from shareshift.plans import ingest, ingest_sql
-from tests.comparing import assert_matches_sql
-from tests.making import HEADER, add_tables, delivery, result
+from shareshift.sources.returns import loaded_returns_table
+from tests.comparing import assert_matches_sql, rows_of
+from tests.making import HEADER, add_tables, delivery, frame, result
 from tests.running import executed_plans
 
 
@@ -44,3 +47,37 @@ def test_null_blank_and_repeated_keys_cover_only_their_equals(spark, tmp_path, s
 def test_an_empty_release_or_table(spark, tmp_path, stored, covered):
     data = with_release(tmp_path, stored, covered)
     assert_matches_sql(ingest.apply_release(spark, data), data, ingest_sql.RETURNS_AFTER_RELEASE)
+
+
+@pytest.fixture
+def returns(spark):
+    return frame(spark, "election_returns", [result(2020, "A", "X", 1, 9), result(2020, "A", "Y", 3, 9)])
+
+
+@pytest.fixture
+def release(spark):
+    rows = frame(spark, "election_returns", [result(2020, "A", "X", 2**40, 9)])
+    return rows.selectExpr("*", "1L AS file_id", "2L AS line_no")
+
+
+def test_delivered_lines_are_written_once_and_never_read_back_whole(spark, tmp_path, returns, release):
+    with executed_plans(spark) as plans:
+        build.apply_release(returns, release, str(tmp_path))
+    assert plans and not re.search("ReadSchema: .*line_no", "".join(plans))
+
+
+@pytest.mark.parametrize("kind, widened", [("int", "bigint"), ("double", "double")])
+def test_old_and_new_rows_get_types_that_hold_both(tmp_path, returns, release, kind, widened):
+    retyped = {"year": returns.year.cast("bigint"), "candidatevotes": returns.candidatevotes.cast(kind)}
+    updated = build.apply_release(returns.withColumns(retyped), release, str(tmp_path)).select(*retyped, "file_id")
+    assert [kind for _, kind in updated.dtypes] == ["bigint", widened, "bigint"]
+    assert rows_of(updated) == [(2020, 3, None), (2020, 2**40, 1)]
+
+
+def test_a_run_that_stops_at_the_old_rows_publishes_nothing_and_can_be_repeated(spark, tmp_path, returns, release):
+    unreadable = returns.withColumn("party", F.raise_error("unreadable").cast("string"))
+    with pytest.raises(Exception, match="unreadable"):
+        build.apply_release(unreadable, release, str(tmp_path))
+    assert not loaded_returns_table(spark, str(tmp_path)).exists()
+    updated = build.apply_release(returns, release, str(tmp_path))
+    assert rows_of(updated, "county_name", "file_id") == [("X", 1), ("Y", None)]
